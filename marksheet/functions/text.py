@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marksheet.functions import ColumnOrName
+from marksheet.functions import ColumnOrName, as_column
 
 # The 29 characters that Python strips. Spark's trim() knows one of them, and \s knows six.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -15,6 +15,10 @@ CURLY_SINGLE_QUOTES = "‘’"
 
 _COMBINING_ACCENTS = f"[{chr(0x300)}-{chr(0x36F)}]"
 
+# The two bytes that begin each typographic quote in UTF-8. Searching for them is far cheaper than
+# translating text, and little text has them.
+_CURLY_QUOTE_LEAD = CURLY_DOUBLE_QUOTES.encode()[:2]
+
 
 def strip(text: ColumnOrName) -> Column:
     """Text without the Unicode white space around it."""
@@ -26,21 +30,29 @@ def empty_to_null(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean_text(text: ColumnOrName) -> Column:
-    """Stripped text, or null if nothing is left."""
-    return empty_to_null(strip(text))
+def clean_text(name: str) -> Column:
+    """A column's text stripped, or null if nothing is left.
+
+    Trimming by a long list of characters is slow. Most values begin with a visible ASCII character
+    and do not end in white space, and these are passed on untouched.
+    """
+    column = f"`{name.replace('`', '``')}`"
+    spaces = ", ".join(f"'{character}'" for character in WHITE_SPACE)
+    suspect = F.expr(f"{column} < '!' OR {column} > '~' OR substr({column}, -1) IN ({spaces})")
+    return F.when(suspect, empty_to_null(strip(column))).otherwise(F.col(column))
 
 
 def straight_quotes(text: ColumnOrName) -> Column:
     """Text with each typographic quote replaced by the plain quote of its kind."""
+    text = as_column(text)
     plain = '"' * len(CURLY_DOUBLE_QUOTES) + "'" * len(CURLY_SINGLE_QUOTES)
-    return F.translate(text, CURLY_DOUBLE_QUOTES + CURLY_SINGLE_QUOTES, plain)
+    straightened = F.translate(text, CURLY_DOUBLE_QUOTES + CURLY_SINGLE_QUOTES, plain)
+    return F.when(F.contains(text.cast("binary"), F.lit(_CURLY_QUOTE_LEAD)), straightened).otherwise(text)
 
 
 def quotes_to_apostrophes(text: ColumnOrName) -> Column:
     """Text with every quote, single or double, replaced by an apostrophe."""
-    quotes = '"' + CURLY_DOUBLE_QUOTES + CURLY_SINGLE_QUOTES
-    return F.translate(text, quotes, "'" * len(quotes))
+    return F.replace(straight_quotes(text), F.lit('"'), F.lit("'"))
 
 
 def without_leading_zeros(code: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Cleaning of whole tables. Columns are chosen by type, and nothing here shuffles."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def blank_to_null(frame: DataFrame) -> DataFrame:
     return _rewrite(frame, columns_of_type(frame, "string"), text.empty_to_null)
 
 
+def clean_strings(frame: DataFrame) -> DataFrame:
+    """``strip_strings`` and ``blank_to_null`` in one, faster, step."""
+    return _rewrite(frame, columns_of_type(frame, "string"), text.clean_text)
+
+
 def nan_to_null(frame: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would otherwise count it and let it spoil means and maxima."""
     return _rewrite(frame, columns_of_type(frame, "double"), without_nan)
@@ -33,7 +39,7 @@ def sentinels_to_null(
     frame: DataFrame, columns: Iterable[str], sentinels: Sequence[float]
 ) -> DataFrame:
     """Turn placeholder numbers into null in the named columns only."""
-    return _rewrite(frame, columns, lambda name: F.when(~F.col(name).isin(*sentinels), F.col(name)))
+    return _rewrite(frame, columns, _unless_among, *sentinels)
 
 
 def fold_quotes(frame: DataFrame) -> DataFrame:
@@ -41,5 +47,16 @@ def fold_quotes(frame: DataFrame) -> DataFrame:
     return _rewrite(frame, columns_of_type(frame, "string"), text.straight_quotes)
 
 
-def _rewrite(frame: DataFrame, columns: Iterable[str], rule: Callable[[str], Column]) -> DataFrame:
-    return frame.withColumns({name: rule(name) for name in columns})
+def _rewrite(frame: DataFrame, columns: Iterable[str], rule: Callable[..., Column], *arguments) -> DataFrame:
+    return frame.withColumns({name: _expression(rule, name, *arguments) for name in columns})
+
+
+@lru_cache(maxsize=1024)
+def _expression(rule: Callable[..., Column], name: str, *arguments) -> Column:
+    """Each node of an expression costs a call to the JVM, and most jobs clean the same columns."""
+    return rule(name, *arguments)
+
+
+def _unless_among(name: str, *values: float) -> Column:
+    column = F.col(name)
+    return F.when(~column.isin(*values), column)

@@ -173,28 +173,22 @@ def _parents(checked: Sequence[Link]) -> list[Table]:
 
 def _primary_keys(tables: Tables, model: Sequence[Table]) -> DataFrame:
     return union_all(
-        tables[table.name].select(F.lit(table.name).alias("parent"), F.col(table.key).alias("id"))
-        for table in model
+        tables[table.name].selectExpr(f"'{table.name}' AS parent", f"{table.key} AS id") for table in model
     )
 
 
 def _foreign_key_values(tables: Tables, checked: Sequence[Link]) -> DataFrame:
     """One row per child row and foreign key. ``link_no`` is the key's place in ``checked``."""
-    records: dict[Table, list[dict]] = {}
-    for link_no, (table, foreign_key) in enumerate(checked):
-        records.setdefault(table, []).append(
-            {
-                "link_no": F.lit(link_no),
-                "column_name": F.lit(foreign_key.column),
-                "parent": F.lit(foreign_key.parent.name),
-                "id": foreign_key.column,
-            }
-        )
     return union_all(
-        tables[table.name].select(
-            F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), rows_of(own)
+        tables[table.name].selectExpr(
+            f"{link_no} AS link_no",
+            f"'{table.name}' AS table_name",
+            f"'{foreign_key.column}' AS column_name",
+            f"{table.key} AS row_id",
+            f"'{foreign_key.parent.name}' AS parent",
+            f"{foreign_key.column} AS id",
         )
-        for table, own in records.items()
+        for link_no, (table, foreign_key) in enumerate(checked)
     )
 
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.operators.reshape import rows_of
+from marksheet.functions import sum_if
+from marksheet.operators.reshape import rows_of, union_all
 
 
 def distribution(frame: DataFrame, column: str, count_name: str) -> DataFrame:
@@ -26,6 +27,27 @@ def values_per_key(frame: DataFrame, key: str, column: str) -> DataFrame:
     )
 
 
+def row_differences(expected: DataFrame, found: DataFrame) -> DataFrame:
+    """One row that compares two bags of rows on the columns of ``expected``.
+
+    Gives ``expected_rows``, the ``missing_rows`` among them, and the ``surplus_rows`` found.
+    """
+    columns = expected.columns
+    sides = union_all(
+        rows.select(*columns, F.lit(sign).alias("_sign")) for rows, sign in ((expected, 1), (found, -1))
+    )
+    balance = F.col("balance")
+    return (
+        sides.groupBy(*columns)
+        .agg(F.count_if(F.col("_sign") == 1).alias("expected"), F.sum("_sign").alias("balance"))
+        .agg(
+            F.zeroifnull(F.sum("expected")).alias("expected_rows"),
+            sum_if(balance > 0, balance).alias("missing_rows"),
+            sum_if(balance < 0, -balance).alias("surplus_rows"),
+        )
+    )
+
+
 def cell_counts(frame: DataFrame, columns: Sequence[str], values: Mapping[str, float]) -> DataFrame:
     """One row per ``column_name``, with a count of the cells equal to each named value."""
     return frame.agg(

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksheet.operators.dedup import keep_first
@@ -81,17 +81,22 @@ KeyMaps = Mapping[str, Measured]
 """By table name, a dimension's ids with their natural keys, one row per key."""
 
 
+def per_dimension(
+    spark: SparkSession, make: Callable[[Dimension], Measured], wanted: Sequence[Dimension] = DIMENSIONS
+) -> KeyMaps:
+    """Make the key maps of several dimensions side by side."""
+    return dict(zip((each.table.name for each in wanted), for_each(spark, make, wanted), strict=True))
+
+
 def build_dimensions(entries: DataFrame, wanted: Sequence[Dimension] = DIMENSIONS) -> KeyMaps:
     """The dimensions of a new load."""
-    built = for_each(entries.sparkSession, lambda dimension: dimension.build(entries), wanted)
-    return {dimension.table.name: rows for dimension, rows in zip(wanted, built, strict=True)}
+    return per_dimension(entries.sparkSession, lambda dimension: dimension.build(entries), wanted)
 
 
 def stored_key_maps(tables: Tables) -> KeyMaps:
     """The key maps of stored dimension tables."""
-    ids = {each.table.name: each.stored_ids(tables[each.table.name]) for each in DIMENSIONS}
-    measured = for_each(tables[SCHOOLS.name].sparkSession, measure, ids.values())
-    return dict(zip(ids, measured, strict=True))
+    spark = tables[SCHOOLS.name].sparkSession
+    return per_dimension(spark, lambda each: measure(each.stored_ids(tables[each.table.name])))
 
 
 def with_school_and_specialization(rows: DataFrame, key_maps: KeyMaps) -> DataFrame:

@@ -1,5 +1,6 @@
 """Full loads: build the five tables, check them, and only then let them replace the old ones."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,8 @@ from marksheet.plans.exchange.export import sections_in_load_order
 from marksheet.plans.ingest.profiles import sentinel_profile
 from marksheet.plans.ingest.staging import sheet_entries, workbook_entries
 from marksheet.schema.relational import Tables
-from marksheet.schema.tables import CANDIDATES, MODEL
-from marksheet.sinks.dialects import SQLITE
+from marksheet.schema.tables import MODEL
+from marksheet.sinks.dialects import SQLITE, Dialect
 from marksheet.sinks.script import insert_batches, write_script
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
@@ -51,9 +52,10 @@ def publish(tables: Tables, store: Store) -> Load:
 def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
     """Rebuild the store from labelled sheets. Also gives the run's log of counts."""
     entries = sheet_entries(sheets)
+    store.start_over()
     load, input_counts = together(
         store.spark,
-        lambda: _written_and_checked(_folded(normalize(entries)), store),
+        lambda: _written_and_checked(normalize(entries), store),
         lambda: checkpoint(_input_counts(sheets, entries)),
     )
     table_rows = load.checks.select(F.lit("table_rows"), "table_name", "row_count")
@@ -63,16 +65,19 @@ def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
     return load, log
 
 
-def from_workbooks(workbooks: DataFrame, store: Store) -> Load:
-    """Rebuild the store from a table of workbooks, along with its SQLite load script."""
+def from_workbooks(workbooks: DataFrame, store: Store, dialects: Sequence[Dialect] = (SQLITE,)) -> Load:
+    """Rebuild the store from a table of workbooks, along with a load script in each dialect."""
     intake = read_workbooks(workbooks)
-    tables = _folded(normalize(workbook_entries(intake.rows)))
-    load = _written_and_checked(tables, store)
+    tables = normalize(workbook_entries(intake.rows))
+
+    def write_scripts() -> None:
+        sections = sections_in_load_order(tables, intake.rows.count())
+        for dialect in dialects:
+            write_script(store, insert_batches(sections, dialect), MODEL, dialect)
+
+    store.start_over()
+    load, _ = together(store.spark, lambda: _written_and_checked(tables, store), write_scripts)
     _report(store, checks=load.checks, refused_workbooks=intake.refused)
-    if load.published:
-        # Only the candidates' order is not recorded in what was written.
-        sections = sections_in_load_order({**load.tables, CANDIDATES.name: tables[CANDIDATES.name]})
-        write_script(store, insert_batches(sections, SQLITE), MODEL, SQLITE)
     _conclude(store, load)
     return load
 
@@ -89,8 +94,7 @@ def _checked(tables: Tables) -> Load:
 
 def _written_and_checked(tables: Tables, store: Store) -> Load:
     """Writing first computes each table once. No reader sees the files before the commit."""
-    store.start_over()
-    store.replace_tables(tables, MODEL)
+    store.replace_tables(_folded(tables), MODEL)
     return _checked(store.read_tables(MODEL))
 
 

@@ -12,20 +12,23 @@ from marksheet.operators.ordering import number_rows
 from marksheet.operators.parallel import for_each
 from marksheet.schema.relational import Table, Tables
 from marksheet.schema.sheet import POSITION
-from marksheet.schema.tables import CANDIDATES, MODEL
+from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
 from marksheet.sinks.dialects import Dialect
 from marksheet.sinks.script import Section, insert_batches, write_script
 from marksheet.sinks.store import Store
 
 
-def sections_in_load_order(tables: Tables) -> list[Section]:
-    """Newly built tables by first appearance: by their id, and candidates by their position."""
+def sections_in_load_order(tables: Tables, entry_count: int) -> list[Section]:
+    """Newly built tables by first appearance: by their id, and candidates by their position.
+
+    There is one result per entry, so ``entry_count`` saves building the results only to count them.
+    """
 
     def section(table: Table) -> Section:
         rows = tables[table.name]
         if table is CANDIDATES:
             return _sorted_section(table, rows, POSITION)
-        return Section(table, rows, table.key, rows.count())
+        return Section(table, rows, table.key, entry_count if table is EXAM_RESULTS else rows.count())
 
     return for_each(tables[CANDIDATES.name].sparkSession, section, MODEL)
 

@@ -15,6 +15,7 @@ from marksheet.schema.sheet import PASSED
 from marksheet.schema.tables import MODEL
 from marksheet.sinks.database import Database, configured_database, load_tables, table_figures
 from marksheet.sinks.dialects import ORACLE, SQLITE
+from marksheet.sinks.script import script_name
 from marksheet.sources.dataset import Dataset
 
 # One sheet column of each kind that an export has to encode.
@@ -35,8 +36,8 @@ def encode_sql_literals(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_oracle_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from the raw sheets to a load script for Oracle, and give its INSERT batches."""
-    tables = normalize(sheet_entries(Dataset(spark, folder).sheets()))
-    sections = export.sections_in_load_order(tables)
+    entries = sheet_entries(Dataset(spark, folder).sheets())
+    sections = export.sections_in_load_order(normalize(entries), entries.count())
     return export.export_script(sections, ORACLE, output_store(spark, output, "script"))
 
 
@@ -46,6 +47,14 @@ def export_sqlite_script(spark: SparkSession, folder: str, output: str | None =
     return export.export_script(sections, SQLITE, output_store(spark, output, "script"))
 
 
+def verify_exported_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the stored tables for SQLite, read the files back, and count the rows that differ."""
+    tables, store = Dataset(spark, folder).tables(), output_store(spark, output, "script")
+    export.export_script(export.sections_in_value_order(tables), SQLITE, store)
+    (script_folder,) = store.folders(script_name(SQLITE))
+    return restore.reconcile_script(script_folder, tables, SQLITE)
+
+
 def restore_sql_scripts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Restore archived SQL scripts, each wholly or not at all, and list their results."""
     scripts = Dataset(spark, folder).read("sql_scripts")

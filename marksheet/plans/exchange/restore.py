@@ -1,12 +1,17 @@
-"""Bring archived load scripts back into tables."""
+"""Bring load scripts back into tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from marksheet.operators.cleaning import columns_of_type, nan_to_null
+from marksheet.operators.counts import row_differences
 from marksheet.operators.joins import lookup
+from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Tables
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, GRADES, MODEL, SCHOOLS
+from marksheet.sinks.dialects import Dialect
 from marksheet.sinks.store import Store
-from marksheet.sources.scripts import read_scripts
+from marksheet.sources.scripts import read_scripts, script_files
 
 
 def restore_archive(scripts: DataFrame, store: Store) -> Tables:
@@ -17,6 +22,26 @@ def restore_archive(scripts: DataFrame, store: Store) -> Tables:
     return store.read_tables(MODEL)
 
 
+def reconcile_script(script_folder: str, tables: Tables, dialect: Dialect) -> DataFrame:
+    """Read an exported script's files back and compare their rows with the tables they came from.
+
+    Per table, ``missing_rows`` are absent from the script and ``surplus_rows`` are only there. The
+    dialect's rewriting of quotes is expected and is no difference.
+    """
+    spark = tables[EXAM_RESULTS.name].sparkSession
+    # Each file holds whole statements, so it reads as a script of its own once it is closed.
+    files = script_files(spark, script_folder)
+    closed = files.withColumn("script_text", F.concat("script_text", F.lit("COMMIT;")))
+    exported = read_scripts(closed, MODEL).tables
+    counts = []
+    for table in MODEL:
+        stored = nan_to_null(tables[table.name].select(*table.columns))
+        quoted = {name: dialect.quote_rule(F.col(name)) for name in columns_of_type(stored, "string")}
+        differences = row_differences(stored.withColumns(quoted), exported[table.name])
+        counts.append(differences.select(F.lit(table.name).alias("table_name"), "*"))
+    return union_all(counts)
+
+
 def archived_results(archive: Tables) -> DataFrame:
     """Each archived result with its candidate's class and school. Ids are local to a script."""
     candidates = archive[CANDIDATES.name].select("script_id", "candidate_id", "class", "school_id")

@@ -42,8 +42,7 @@ def stack_sheets(sheets: Sheets) -> DataFrame:
 def clean_rows(rows: DataFrame) -> DataFrame:
     """Strip all text, and make blanks, NaN and the grades' sentinels null. Safe to repeat."""
     return (
-        rows.transform(cleaning.strip_strings)
-        .transform(cleaning.blank_to_null)
+        rows.transform(cleaning.clean_strings)
         .transform(cleaning.sentinels_to_null, SHEET_GRADES, SENTINELS)
         .transform(cleaning.nan_to_null)
     )

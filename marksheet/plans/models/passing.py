@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.functions.marks import has_passed
-from marksheet.operators import cleaning
+from marksheet.operators.cleaning import clean_strings
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import Measured, checkpoint, measure
 from marksheet.operators.reshape import union_all
@@ -18,6 +18,8 @@ from marksheet.plans.reports.wide import with_background
 from marksheet.schema.relational import Tables
 from marksheet.schema.tables import EXAM_RESULTS
 
+MODEL_TABLE = "pass_model"
+
 # Broad features come first, so that a school is credited only with what they do not explain.
 STAGES = {
     "course": ("track", "profile"),
@@ -40,7 +42,7 @@ def learning_rows(tables: Tables, session: str) -> DataFrame:
     results = tables[EXAM_RESULTS.name].select("exam_session", "candidate_id", "final_status")
     rows = with_background(results.where(F.col("exam_session") == session), tables, "inner")
     labelled = rows.withColumn("passed", has_passed()).drop("final_status")
-    return cleaning.blank_to_null(cleaning.strip_strings(labelled))
+    return clean_strings(labelled)
 
 
 def fit(rows: DataFrame) -> DataFrame:
@@ -73,10 +75,12 @@ def score(entries: DataFrame, model: DataFrame) -> DataFrame:
 
 def _with_levels(rows: DataFrame) -> DataFrame:
     """Add one column per stage that holds the row's features for it, joined by a bar."""
-    years = _last_year("exam_session") - _last_year("promotion_year")
+    years = F.col("years")
     capped = F.when(years > _MOST_YEARS, _MOST_YEARS).when(years < 0, 0).otherwise(years)
-    return rows.withColumn("years_since_graduation", capped.cast("string")).withColumns(
-        {stage: F.array_join(F.array(*features), "|", "") for stage, features in STAGES.items()}
+    return (
+        rows.withColumn("years", _last_year("exam_session") - _last_year("promotion_year"))
+        .withColumn("years_since_graduation", capped.cast("string"))
+        .withColumns({stage: F.array_join(F.array(*features), "|", "") for stage, features in STAGES.items()})
     )
 
 

@@ -33,9 +33,9 @@ def cluster_schools(spark: SparkSession, folder: str) -> DataFrame:
 def predict_passing(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from last June who passes, save the model, and score this June's candidates."""
     data, store = Dataset(spark, folder), output_store(spark, output, "model")
-    store.replace("pass_model", passing.fit(passing.learning_rows(data.tables(), PREVIOUS_JUNE)))
+    store.replace(passing.MODEL_TABLE, passing.fit(passing.learning_rows(data.tables(), PREVIOUS_JUNE)))
     store.commit()
-    scored = passing.score(sheet_entries(data.sheets(JUNE)), store.read("pass_model"))
+    scored = passing.score(sheet_entries(data.sheets(JUNE)), store.read(passing.MODEL_TABLE))
     return scored.select("row_no", "candidate_id", "pass_probability")
 
 

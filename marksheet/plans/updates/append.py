@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from marksheet.functions import any_of
 from marksheet.operators.joins import flag_members, lookup
-from marksheet.operators.materialize import measure
-from marksheet.operators.parallel import for_each, together
+from marksheet.operators.materialize import Measured, measure
+from marksheet.operators.parallel import together
 from marksheet.operators.reshape import union_all
 from marksheet.operators.sequences import PositionIndex
 from marksheet.plans.build import dimensions, tables
-from marksheet.plans.build.dimensions import DIMENSIONS, SCHOOL, Dimension
+from marksheet.plans.build.dimensions import SCHOOL, Dimension
 from marksheet.plans.ingest.staging import sheet_entries
 from marksheet.schema.relational import Table
 from marksheet.schema.sheet import POSITION
@@ -59,20 +59,17 @@ def merge_schools(entries: DataFrame, schools: DataFrame) -> DataFrame:
 def _append(entries: DataFrame, store: Store) -> None:
     spark, stored = store.spark, store.read_tables(MODEL)
 
-    def extend(dimension: Dimension) -> None:
+    def extend(dimension: Dimension) -> Measured:
         known = stored[dimension.table.name].dropna(subset=dimension.table.key)
-        offered = dimension.matchable(dimension.first_rows(entries))
-        store.append(dimension.table.name, _new_rows(dimension, offered, known))
-
-    def extend_dimensions() -> dimensions.KeyMaps:
-        for_each(spark, extend, DIMENSIONS)
-        return dimensions.stored_key_maps(store.read_tables([each.table for each in DIMENSIONS]))
+        added = _new_rows(dimension, dimension.matchable(dimension.first_rows(entries)), known)
+        store.append(dimension.table.name, added)
+        return measure(dimension.stored_ids(union_all([known, added])))
 
     codes = entries.select(CANDIDATES.key).distinct()
     stored_codes = stored[CANDIDATES.name].select(CANDIDATES.key).distinct()
     key_maps, positions, returning, last_result = together(
         spark,
-        extend_dimensions,
+        lambda: dimensions.per_dimension(spark, extend),
         lambda: PositionIndex(entries, POSITION),
         lambda: measure(codes.join(stored_codes, CANDIDATES.key)),
         lambda: _largest_id(stored[EXAM_RESULTS.name], EXAM_RESULTS),
@@ -103,9 +100,13 @@ def _append(entries: DataFrame, store: Store) -> None:
 def _new_rows(dimension: Dimension, offered: DataFrame, known: DataFrame) -> DataFrame:
     """The offered rows whose natural key is not known, numbered on from the largest known id."""
     keys = dimension.natural_key
-    taken = known.select(*keys).distinct()
+    taken, largest = together(
+        known.sparkSession,
+        lambda: measure(known.select(*keys).distinct()),
+        lambda: _largest_id(known, dimension.table),
+    )
     unknown = lookup(offered, taken, keys, how="anti", match_nulls=True, may_be_skewed=False)
-    return dimension.numbered(unknown, after=_largest_id(known, dimension.table)).frame
+    return dimension.numbered(unknown, after=largest).frame
 
 
 def _largest_id(rows: DataFrame, table: Table) -> int:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marksheet.plans import output_store
+from marksheet.plans.build import rebuild
 from marksheet.plans.validation import reports, suite
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, SCHOOLS
 from marksheet.sources.dataset import Dataset
@@ -13,6 +14,13 @@ def run_validation_suite(spark: SparkSession, folder: str, output: str | None =
     return suite.run_suite(Dataset(spark, folder).tables(), output_store(spark, output, "reports"))
 
 
+def validate_new_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rebuild the five tables from the sheets, then run the validation suite on what was built."""
+    store = output_store(spark, output, "tables")
+    load, _ = rebuild.from_sheets(Dataset(spark, folder).sheets(), store)
+    return suite.run_suite(load.tables, rebuild.run_reports(store))
+
+
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rows in each of the five tables."""
     return reports.table_counts(Dataset(spark, folder).tables())

@@ -11,6 +11,8 @@ from marksheet.schema.relational import Tables
 from marksheet.schema.tables import EXAM_RESULTS
 from marksheet.sinks.store import Store
 
+REPORT_NAMES = tuple(report.__name__ for report in reports.REPORTS)
+
 
 def run_suite(tables: Tables, store: Store) -> DataFrame:
     """Save the ten reports and their ``verdicts``: ``observed``, ``expected`` and ``ok``.

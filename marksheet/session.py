@@ -1,14 +1,17 @@
-"""The Spark session used by the command line."""
+"""Spark settings that suit these jobs. None of them changes a result."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Cleaning or encoding a wide row can generate a method too long for the JVM to compile, which halves
+# the speed. At HotSpot's own limit, Spark generates many small methods instead.
+_METHOD_LIMIT, _HOTSPOT_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Cleaning or encoding a wide row generates methods too long for the JVM to compile.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    _METHOD_LIMIT: _HOTSPOT_METHOD_BYTES,
     # Recording a call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -24,3 +27,9 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``overrides`` take precedence."""
     settings = {**RECOMMENDED, **(overrides or {})}
     return SparkSession.builder.appName("marksheet").config(map=settings).getOrCreate()
+
+
+def prepare_for_wide_rows(spark: SparkSession) -> None:
+    """Set the limit on generated methods in a session that has not chosen its own."""
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, _HOTSPOT_METHOD_BYTES)

@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, DataType, StructField, StructType, Tim
 from marksheet.schema.relational import INTEGER, TEXT, Table
 from marksheet.schema.sheet import JUNE, SECOND, SHEET_COLUMNS
 from marksheet.schema.tables import MODEL
+from marksheet.session import prepare_for_wide_rows
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
 
@@ -46,6 +47,7 @@ class Dataset:
     """Reads the inputs in a data folder against their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        prepare_for_wide_rows(spark)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 

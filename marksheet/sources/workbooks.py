@@ -37,6 +37,7 @@ _MOST_SHARES = 16
 _ROWS_PER_TURN = 512
 _ROWS_PER_BATCH = 2_048
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _IDENTITY = ("workbook_id", "file_name", "exam_session")
 _REFUSALS = ("unreadable", "missing_code")
 
@@ -62,6 +63,18 @@ def workbook_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> D
     )
 
 
+def arriving_workbook_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
+    """A stream of the workbooks that appear in (session label, folder) pairs.
+
+    Arrivals have no place in a list, so ``workbook_id`` is a hash of the path.
+    """
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("pathGlobFilter", "*.xlsx")
+    files = union_sources(((label, reader.load(path)) for label, path in sources), "exam_session")
+    return files.select(
+        F.xxhash64("path").alias("workbook_id"), F.col("path").alias("file_name"), "exam_session", "content"
+    )
+
+
 def read_workbooks(workbooks: DataFrame) -> Intake:
     """Read each first sheet against the sheet layout. Text stays as written.
 

@@ -29,6 +29,7 @@ DAMAGE = (
 )
 
 _READ_BYTES = 64 * 1024
+_SHEET_DATA = "*/{*}sheetData"
 _ROW_NUMBER = re.compile(rb'<row\b(?: r="(\d+)")?')
 
 
@@ -41,8 +42,10 @@ def first_sheet_rows(
         strings = _shared_strings(archive, strings_path) if strings_path else []
         columns: dict[str, int] = {}
         with archive.open(sheet_path) as sheet:
-            for number, row in _row_elements(sheet, wanted):
-                if cells := _cells(row, strings, columns):
+            number = 0
+            for row in _row_elements(sheet, wanted):
+                number = int(row.get("r", number + 1))
+                if wanted(number) and (cells := _cells(row, strings, columns)):
                     yield number, cells
 
 
@@ -88,29 +91,29 @@ def _pieces(sheet: IO[bytes]) -> Iterator[bytes]:
     yield rest
 
 
-def _row_elements(
-    sheet: IO[bytes], wanted: Callable[[int], bool]
-) -> Iterator[tuple[int, ElementTree.Element]]:
-    """Parse the wanted rows. A piece that plainly holds only other rows is skipped unparsed."""
-    parser = ElementTree.XMLPullParser()
-    number, plain = 0, True
+def _row_elements(sheet: IO[bytes], wanted: Callable[[int], bool]) -> Iterator[ElementTree.Element]:
+    """Parse the sheet piece by piece, handing over and forgetting each finished row.
+
+    A piece that plainly holds no wanted row is not parsed. One empty row stands in for it, so that
+    a later row that does not state its number can still be counted.
+    """
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
+    plain = True
     for piece in _pieces(sheet):
         # Inside a comment or CDATA section, text could look like rows.
         plain = plain and b"<!" not in piece
         if plain and piece.lstrip().startswith(b"<row ") and piece.endswith(b"</row>"):
             stated = _ROW_NUMBER.findall(piece)
             if all(digits and not wanted(int(digits)) for digits in stated):
-                number = int(stated[-1])
-                continue
+                piece = b'<row r="%b"/>' % stated[-1]
         parser.feed(piece)
-        parser.flush()
-        for _, element in parser.read_events():
-            if element.tag.endswith("}row"):
-                number = int(element.get("r", number + 1))
-                if wanted(number):
-                    yield number, element
-                element.clear()
+        for rows in document.iterfind(_SHEET_DATA):
+            yield from rows[:-1]
+            del rows[:-1]
     parser.close()
+    yield from document.iterfind(f"{_SHEET_DATA}/*")
 
 
 def _cells(row: ElementTree.Element, strings: list[str], columns: dict[str, int]) -> dict[int, str]:
@@ -124,8 +127,8 @@ def _cells(row: ElementTree.Element, strings: list[str], columns: dict[str, int]
             columns[letters] = sum((ord(c) - 64) * 26**i for i, c in enumerate(reversed(letters)))
         column = columns[letters] or column + 1
         kind, text = cell.get("t", "n"), cell.findtext(value_tag)
-        if kind == "inlineStr":
-            text = "".join(_joined_text(item, namespace) for item in cell.findall(inline_tag))
+        if kind == "inlineStr" and (item := cell.find(inline_tag)) is not None:
+            text = _joined_text(item, namespace)
         elif not text or kind == "e":
             continue
         elif kind == "s":
