@@ -46,20 +46,25 @@ def decimal_text(number: ColumnOrName) -> Column:
     """
     value = as_column(number)
     size = F.abs(value)
-    printed = value.cast("string")
-    # Before version 19, Java prints a needless 17th digit for some very small numbers.
-    sixteen_digits = F.format_string("%.15E", value)
-    overlong = (size < 1e-3) & printed.rlike("[0-9]{16}") & (sixteen_digits.cast("double") == value)
     return (
         F.when(value.isNull() | F.isnan(value), None)
         .when(size == float("inf"), F.raise_error("An infinite number has no decimal text"))
         .when(size >= _BIGINT_LIMIT, F.format_string("%.0f", value))
         .when(value == F.rint(value), value.cast("bigint").cast("string"))
-        .when(overlong, sixteen_digits)
-        .otherwise(printed)
+        .when(size < 1e-3, _tiny_number_text(value))
+        .otherwise(value.cast("string"))
     )
 
 
+def _tiny_number_text(value: Column) -> Column:
+    """Before version 19, Java prints a needless 16th or 17th digit for some very small numbers."""
+    shortest = value.cast("string")
+    for decimals in (15, 14):
+        rounded = F.format_string(f"%.{decimals}E", value)
+        shortest = F.when(rounded.cast("double") == value, rounded).otherwise(shortest)
+    return F.regexp_replace(shortest, r"\.?0+E", "E")
+
+
 def to_fixed_point(number: ColumnOrName) -> Column:
     """A mark in whole units of 1e-12. Sums of these do not depend on the order of rows."""
     return F.rint(as_column(number) * _FIXED_POINT_UNITS).cast("bigint").cast("decimal(20,0)")

@@ -8,6 +8,9 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from marksheet import crosscheck
+from marksheet.sinks.dialects import Dialect
+from marksheet.sinks.script import script_name
+from marksheet.sinks.store import Store
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -21,6 +24,17 @@ def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
+
+
+def script_of(store: Store, dialect: Dialect) -> str:
+    """A store's script: its files joined in name order."""
+    (folder,) = store.folders(script_name(dialect))
+    return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))).decode()
+
+
 def sql_rows(name: str, folder: str | Path) -> list[dict]:
     """The rows that a cross-check statement gives on a data folder."""
     with duckdb.connect() as connection:
