@@ -47,7 +47,8 @@ def _rebuild(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build and publish the five tables and their SQL script from XLSX workbooks."""
     store = Store(spark, options.output)
     dialects = [_SCRIPT_DIALECTS[name] for name in options.dialect or [SQLITE.name]]
-    load = rebuild.from_workbooks(workbook_files(spark, options.sources), store, dialects)
+    sessions = [label for label, _ in options.sources]
+    load = rebuild.from_workbooks(workbook_files(spark, options.sources), store, dialects, sessions)
     refused = rebuild.run_reports(store).read("refused_workbooks")
     if not refused.isEmpty():
         print("Refused workbooks:")

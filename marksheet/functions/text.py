@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from marksheet.functions import ColumnOrName, as_column
 
-# The 29 characters that Python strips. Spark's trim() knows one of them, and \s knows six.
+# The 29 characters that Python strips, as text and as a Java pattern. Spark's trim() knows one of
+# them, and \s knows six.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE_CLASS = r"[\t-\r\x1C-\x20\x85\p{Z}]"
 
 # Typographic quotes, which word processors put in place of " and '.
 CURLY_DOUBLE_QUOTES = "“”„"
@@ -73,4 +75,4 @@ def spelling_key(text: ColumnOrName) -> Column:
         return decomposed.str.replace(_COMBINING_ACCENTS, "", regex=True).str.lower()
 
     plain = quotes_to_apostrophes(unaccented_lower_case(text))
-    return F.regexp_replace(plain, f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(plain, f"{WHITE_SPACE_CLASS}+", " ")

@@ -4,7 +4,7 @@ Every audit first aggregates the key columns alone to find the offending values.
 few, so the wide rows meet them through a broadcast and are not shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,24 +15,21 @@ from marksheet.operators.counts import repeated_values
 from marksheet.operators.joins import flag_members, lookup
 from marksheet.operators.materialize import Measured, measure
 from marksheet.operators.parallel import together
-from marksheet.operators.reshape import rows_of, union_all
+from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Link, Table, Tables, links
 
-_OWN_KEY = -1
+IdSets = Mapping[Table, Measured]
+"""Some distinct ids of each table, in a column named ``id``."""
 
 
 def primary_key_violations(tables: Tables, model: Sequence[Table]) -> DataFrame:
     """Each repeated or null key, with its ``row_count`` and the ``distinct_rows`` among them."""
-    counts = _primary_keys(tables, model).groupBy("parent", "id").count()
-    faulty = measure(counts.where((F.col("count") > 1) | F.isnull("id")))
+    usage = _id_usage(tables, model, checked=[])
+    faulty = _by_table(measure(usage.where((F.col("holders") > 1) | F.isnull("id"))), model)
     variants = union_all(
-        lookup(
-            nan_to_null(tables[table.name]),
-            ids_of(faulty, table),
-            [table.key],
-            how="semi",
-            match_nulls=True,
-        )
+        nan_to_null(tables[table.name])
+        .withColumn("id", F.col(table.key))
+        .transform(lookup, faulty[table], ["id"], how="semi", match_nulls=True)
         .groupBy(*table.columns)
         .count()
         .select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("key_value"), "count")
@@ -92,23 +89,30 @@ def foreign_key_counts(tables: Tables, checked: Sequence[Link]) -> DataFrame:
     return usage.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def dangling_ids(tables: Tables, checked: Sequence[Link]) -> Measured:
-    """The distinct (``parent``, ``id``) pairs that are referred to but that no parent row has."""
-    usage = _id_usage(tables, _parents(checked), checked)
-    return measure(usage.where(F.isnotnull("id") & (F.col("holders") == 0)).select("parent", "id"))
+def dangling_ids(tables: Tables, checked: Sequence[Link]) -> IdSets:
+    """For each parent table, the ids that are referred to but that none of its rows has."""
+    parents = _parents(checked)
+    usage = _id_usage(tables, parents, checked)
+    dangling = measure(usage.where(F.isnotnull("id") & (F.col("holders") == 0)).select("parent", "id"))
+    return _by_table(dangling, parents)
 
 
 def orphan_rows(tables: Tables, model: Sequence[Table]) -> DataFrame:
     """One row per child row and broken foreign key. Null breaks only a required one."""
     checked = links(model)
-    columns = ["table_name", "column_name", "row_id", F.col("id").alias("missing_id")]
-    pointers = _foreign_key_values(tables, checked)
-    found = [lookup(pointers, dangling_ids(tables, checked), ["parent", "id"], how="semi")]
-    for table, foreign_key in checked:
-        if foreign_key.column in table.required_columns:
-            unset = {table.name: tables[table.name].where(F.isnull(foreign_key.column))}
-            found.append(_foreign_key_values(unset, [(table, foreign_key)]))
-    return union_all(found).select(*columns)
+    dangling = dangling_ids(tables, checked)
+    found = []
+    for table, key in checked:
+        pointers = tables[table.name].select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(key.column).alias("column_name"),
+            F.col(table.key).alias("row_id"),
+            F.col(key.column).alias("id"),
+        )
+        found.append(lookup(pointers, dangling[key.parent], ["id"], how="semi"))
+        if key.column in table.required_columns:
+            found.append(pointers.where(F.isnull("id")))
+    return union_all(found).withColumnRenamed("id", "missing_id")
 
 
 def bad_row_counts(tables: Tables, model: Sequence[Table]) -> DataFrame:
@@ -120,10 +124,11 @@ def bad_row_counts(tables: Tables, model: Sequence[Table]) -> DataFrame:
         lambda: measure(faults.select("parent", "id", "holders")),
         lambda: [flag_unique_clashes(tables[table.name], table, "_clash") for table in model],
     )
-    repeated, dangling = faulty.where(F.col("holders") > 1), faulty.where(F.col("holders") == 0)
+    repeated = _by_table(faulty.where(F.col("holders") > 1), model)
+    dangling = _by_table(faulty.where(F.col("holders") == 0), model)
     counts = []
     for table, rows in zip(model, marked, strict=True):
-        rows = flag_members(rows, table.key, ids_of(repeated, table), "_repeated")
+        rows = flag_members(rows, table.key, repeated[table], "_repeated")
         rows = flag_orphans(rows, table, dangling, "_orphan")
         bad = lacks_value(table) | F.col("_repeated") | F.col("_clash") | F.col("_orphan")
         counts.append(
@@ -147,15 +152,14 @@ def flag_unique_clashes(rows: DataFrame, table: Table, flag: str) -> DataFrame:
     return _flag_any_member(rows, clashes, flag)
 
 
-def flag_orphans(rows: DataFrame, table: Table, dangling: Measured, flag: str) -> DataFrame:
+def flag_orphans(rows: DataFrame, table: Table, dangling: IdSets, flag: str) -> DataFrame:
     """Add ``flag``: whether one of the row's foreign keys is among the ``dangling_ids``."""
-    missing = {key.column: ids_of(dangling, key.parent) for key in table.foreign_keys}
+    missing = {key.column: dangling[key.parent] for key in table.foreign_keys}
     return _flag_any_member(rows, missing, flag)
 
 
-def ids_of(pairs: Measured, table: Table) -> Measured:
-    """The ids of one table among (``parent``, ``id``) pairs, named like its key."""
-    return pairs.where(F.col("parent") == table.name).select(F.col("id").alias(table.key))
+def _by_table(ids: Measured, model: Sequence[Table]) -> IdSets:
+    return {table: ids.where(F.col("parent") == table.name).select("id") for table in model}
 
 
 def _flag_any_member(rows: DataFrame, values: dict[str, Measured], flag: str) -> DataFrame:
@@ -171,41 +175,22 @@ def _parents(checked: Sequence[Link]) -> list[Table]:
     return list(dict.fromkeys(foreign_key.parent for _, foreign_key in checked))
 
 
-def _primary_keys(tables: Tables, model: Sequence[Table]) -> DataFrame:
-    return union_all(
-        tables[table.name].selectExpr(f"'{table.name}' AS parent", f"{table.key} AS id") for table in model
-    )
-
-
-def _foreign_key_values(tables: Tables, checked: Sequence[Link]) -> DataFrame:
-    """One row per child row and foreign key. ``link_no`` is the key's place in ``checked``."""
-    return union_all(
-        tables[table.name].selectExpr(
-            f"{link_no} AS link_no",
-            f"'{table.name}' AS table_name",
-            f"'{foreign_key.column}' AS column_name",
-            f"{table.key} AS row_id",
-            f"'{foreign_key.parent.name}' AS parent",
-            f"{foreign_key.column} AS id",
-        )
-        for link_no, (table, foreign_key) in enumerate(checked)
-    )
-
-
 def _id_usage(tables: Tables, parents: Sequence[Table], checked: Sequence[Link]) -> DataFrame:
-    """Per (``parent``, ``id``): its ``holders``, and its uses under each foreign key's name.
+    """Per ``parent`` table and ``id``: its ``holders``, and its uses under each foreign key's name.
 
-    Parents and children meet in one aggregate, so any number of keys costs one shuffle, no join.
+    A parent and all its children meet in one aggregate of the id, so there is no join to be skewed.
     """
-    held = _primary_keys(tables, parents).withColumn("link_no", F.lit(_OWN_KEY))
-    mentions = union_all([held, _foreign_key_values(tables, checked)]) if checked else held
-    return mentions.groupBy("parent", "id").agg(
-        F.count_if(F.col("link_no") == _OWN_KEY).alias("holders"),
-        *(
-            F.count_if(F.col("link_no") == link_no).alias(foreign_key.name)
-            for link_no, (_, foreign_key) in enumerate(checked)
-        ),
-    )
+    usage = []
+    for parent in parents:
+        roles = {"holders": (parent, parent.key)}
+        roles |= {key.name: (table, key.column) for table, key in checked if key.parent == parent}
+        mentions = union_all(
+            tables[table.name].selectExpr(f"{column} AS id", f"{role_no} AS role_no")
+            for role_no, (table, column) in enumerate(roles.values())
+        )
+        counts = (F.expr(f"count_if(role_no = {role_no}) AS {role}") for role_no, role in enumerate(roles))
+        usage.append(mentions.groupBy("id").agg(F.lit(parent.name).alias("parent"), *counts))
+    return union_all(usage)
 
 
 def _width_counts(rows: DataFrame, table: Table) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marksheet import settings
 from marksheet.functions import all_of
+from marksheet.operators.cleaning import columns_of_type
 from marksheet.operators.materialize import Measured, measure
 
 # A key that is not among this many heaviest holds under a ten-thousandth of the rows, so it joins
@@ -64,8 +65,9 @@ def _split_hot_keys(
 ) -> tuple[DataFrame, DataFrame]:
     """Add the piece of its key that a row belongs to, and every such piece to the table.
 
-    The piece follows from the partition that a row comes from. That is the same when a task is
-    retried, and unlike a hash of the row it also separates identical rows.
+    The piece is a hash of a row's first two integer columns, which are usually ids, and of the
+    partition it comes from, which separates identical rows. Unlike a random number, it stays the same
+    when a task is retried.
     """
     needed = F.ceil(F.col("count") / settings.hot_key_rows(rows.sparkSession))
     hashed = rows.withColumn("_key_hash", F.xxhash64(*table_keys))
@@ -74,9 +76,10 @@ def _split_hot_keys(
         heaviest.select("_key_hash", F.least(needed, F.lit(_MOST_PIECES_PER_KEY)).alias("_pieces"))
     )
     pieces = F.coalesce("_pieces", F.lit(1))
+    ids = [name for name in columns_of_type(rows, "bigint") if name not in table_keys][:2]
     dealt = (
         hashed.join(F.broadcast(split.frame), "_key_hash", "left")
-        .withColumn("_piece", F.spark_partition_id() % pieces)
+        .withColumn("_piece", F.pmod(F.xxhash64(F.spark_partition_id(), *ids), pieces))
         .drop("_key_hash", "_pieces")
     )
     copied = (

@@ -68,7 +68,9 @@ class Measured:
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
     def where(self, condition: Column) -> Measured:
-        return replace(self, frame=self.frame.where(condition))
+        """Some of the rows. If all were too large to broadcast, these are measured anew."""
+        rows = self.frame.where(condition)
+        return replace(self, frame=rows) if self.fits_broadcast else measure(rows)
 
     def select(self, *columns: ColumnOrName) -> Measured:
         """Pick or rename columns. The result must not be wider than the measured rows."""

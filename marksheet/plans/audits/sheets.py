@@ -72,7 +72,7 @@ def misspelt_specializations(
 ) -> DataFrame:
     """Each specialization name that is not stored, with the stored name it most likely means."""
     name = "specialization_name"
-    known = specializations.select(name)
+    known = specializations.select(name).distinct()
     unknown = distribution(entries.dropna(subset=name), name, "row_count").join(known, name, "anti")
     matched = nearest_names(unknown, name, known, max_distance)
     return matched.toDF("sheet_name", "row_count", "stored_name", "distance")

@@ -61,12 +61,17 @@ def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
     table_rows = load.checks.select(F.lit("table_rows"), "table_name", "row_count")
     log = input_counts.union(table_rows).withColumn("published", F.lit(load.published))
     _report(store, checks=load.checks, log=log)
-    _conclude(store, load, sessions=[label for label, _ in sheets])
+    _conclude(store, load, [label for label, _ in sheets])
     return load, log
 
 
-def from_workbooks(workbooks: DataFrame, store: Store, dialects: Sequence[Dialect] = (SQLITE,)) -> Load:
-    """Rebuild the store from a table of workbooks, along with a load script in each dialect."""
+def from_workbooks(
+    workbooks: DataFrame, store: Store, dialects: Sequence[Dialect] = (SQLITE,), sessions: Sequence[str] = ()
+) -> Load:
+    """Rebuild the store from a table of workbooks, along with a load script in each dialect.
+
+    ``sessions`` are recorded as loaded, so that a later append does not add them again.
+    """
     intake = read_workbooks(workbooks)
     tables = normalize(workbook_entries(intake.rows))
 
@@ -78,7 +83,7 @@ def from_workbooks(workbooks: DataFrame, store: Store, dialects: Sequence[Dialec
     store.start_over()
     load, _ = together(store.spark, lambda: _written_and_checked(tables, store), write_scripts)
     _report(store, checks=load.checks, refused_workbooks=intake.refused)
-    _conclude(store, load)
+    _conclude(store, load, sessions)
     return load
 
 
@@ -98,9 +103,9 @@ def _written_and_checked(tables: Tables, store: Store) -> Load:
     return _checked(store.read_tables(MODEL))
 
 
-def _conclude(store: Store, load: Load, **notes) -> None:
+def _conclude(store: Store, load: Load, sessions: Sequence[str]) -> None:
     if load.published:
-        store.commit(**notes)
+        store.commit(sessions=list(sessions))
     else:
         store.reopen()
 

@@ -1,7 +1,7 @@
 """Pass rates by school, specialization and background.
 
 Rows match on equal ids, so repeated ids multiply. To keep that cheap, results are reduced to
-additive tallies before every join: a hot id then meets a few tallies, not a third of the table.
+additive tallies before every join, and copies of a parent row to one row with a count.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -37,7 +37,7 @@ def by_specialization(tables: Tables) -> DataFrame:
     levels = [_HIERARCHY[:depth] for depth in range(1, len(_HIERARCHY) + 1)]
     depth = len(_HIERARCHY) - F.bit_count(F.grouping_id())
     return (
-        tallies.join(tables[SPECIALIZATIONS.name], "specialization_id")
+        _matched(tallies, tables[SPECIALIZATIONS.name], "specialization_id", *_HIERARCHY[1:])
         .groupingSets(levels, *_HIERARCHY)
         .agg(depth.alias("depth"), *_summed())
         .select("depth", *_HIERARCHY, *_outcomes())
@@ -49,7 +49,7 @@ def by_background(tables: Tables) -> DataFrame:
     place = ["exam_session", "residency_area"]
     return (
         _by_candidate_columns(tables, tables[EXAM_RESULTS.name], "school_id", *_TRAITS)
-        .join(tables[SCHOOLS.name], "school_id")
+        .transform(_matched, tables[SCHOOLS.name], "school_id", "residency_area")
         .withColumn("all", F.lit(None).cast("string"))
         .unpivot([*place, *_TALLIES], [*_TRAITS, "all"], "trait", "trait_value")
         .groupBy(*place, "trait", "trait_value")
@@ -127,11 +127,18 @@ def _outcomes() -> list[Column]:
     ]
 
 
+def _matched(tallies: DataFrame, parent: DataFrame, key: str, *columns: str) -> DataFrame:
+    """Tallies with some columns of their parent rows, counted once for each such row."""
+    variants = parent.groupBy(key, *columns).agg(F.count("*").alias("copies"))
+    scaled = {name: F.expr(f"{name} * copies") for name in _TALLIES}
+    return tallies.join(variants, key).withColumns(scaled).drop("copies")
+
+
 def _by_candidate_columns(tables: Tables, results: DataFrame, *columns: str) -> DataFrame:
     """Tallies per session and the given columns of the results' candidates."""
     return (
         _tally(results, "candidate_id", "exam_session")
-        .join(tables[CANDIDATES.name], "candidate_id")
+        .transform(_matched, tables[CANDIDATES.name], "candidate_id", *columns)
         .groupBy("exam_session", *columns)
         .agg(*_summed())
     )
@@ -140,7 +147,8 @@ def _by_candidate_columns(tables: Tables, results: DataFrame, *columns: str) ->
 def _by_school_code(tables: Tables, results: DataFrame) -> DataFrame:
     return (
         _by_candidate_columns(tables, results, "school_id")
-        .join(tables[SCHOOLS.name].where(F.isnotnull("siiir_code")), "school_id")
+        .transform(_matched, tables[SCHOOLS.name], "school_id", "siiir_code")
+        .where(F.isnotnull("siiir_code"))
         .groupBy("exam_session", "siiir_code")
         .agg(*_summed())
     )

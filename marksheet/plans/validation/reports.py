@@ -11,6 +11,9 @@ from marksheet.functions.marks import has_passed
 from marksheet.operators.cleaning import nan_to_null
 from marksheet.operators.constraints import foreign_key_counts
 from marksheet.operators.counts import distribution, values_per_key
+from marksheet.operators.joins import lookup
+from marksheet.operators.materialize import checkpoint, measure
+from marksheet.operators.parallel import for_each
 from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Tables, links
 from marksheet.schema.sheet import SENTINELS
@@ -76,34 +79,39 @@ def fk_integrity(tables: Tables) -> DataFrame:
 def result_detail(tables: Tables, limit: int = 10) -> DataFrame:
     """The first results by id, joined across all five tables. Ties go by the output columns.
 
-    The leading results are found from key columns alone, and only they are joined in full. Repeated
-    ids multiply rows, but a parent row that is not among the first ``limit`` of its id cannot reach
-    the output. It is left out before the join, so nothing broadcast exceeds ``limit`` squared rows.
+    The candidates with the lowest result ids are found from key columns alone, and only they are
+    joined in full. Repeated ids multiply rows, but a parent row that is not among the first ``limit``
+    of its id cannot reach the output. It is left out before the join, which also keeps the candidates
+    that are broadcast within ``limit`` squared rows.
     """
-    results, schools = tables[EXAM_RESULTS.name], tables[SCHOOLS.name].drop("sirues_code")
-    specializations = tables[SPECIALIZATIONS.name]
-    subjects = tables[EXAM_SUBJECTS.name].select(
-        F.col("subject_id").alias("subject_ea_id"), F.col("subject_name").alias("materie_ea")
-    )
-    placed = (
-        tables[CANDIDATES.name]
-        .join(specializations, "specialization_id", "semi")
-        .join(schools, "school_id", "semi")
+    results = nan_to_null(tables[EXAM_RESULTS.name])
+    specializations, schools, subjects = for_each(
+        results.sparkSession,
+        lambda parent: measure(_first_per_id(parent, limit)),
+        [
+            tables[SPECIALIZATIONS.name],
+            tables[SCHOOLS.name].drop("sirues_code"),
+            tables[EXAM_SUBJECTS.name].selectExpr("subject_id AS subject_ea_id", "subject_name AS materie_ea"),
+        ],
     )
+
+    def placed(candidates: DataFrame, how: str) -> DataFrame:
+        candidates = lookup(candidates, specializations, ["specialization_id"], how=how)
+        return lookup(candidates, schools, ["school_id"], how=how)
+
     ids = ["exam_result_id", "candidate_id"]
-    joinable = results.select(*ids).join(placed, "candidate_id", "semi")
-    leading = joinable.orderBy(*map(F.asc_nulls_last, ids)).limit(limit)
-    candidates = (
-        tables[CANDIDATES.name]
-        .join(F.broadcast(leading), "candidate_id", "semi")
-        .join(_first_per_id(specializations, limit), "specialization_id")
-        .join(_first_per_id(schools, limit), "school_id")
-        .select("candidate_id", *_CANDIDATE_DETAIL)
+    leading = (
+        results.groupBy("candidate_id")
+        .agg(F.min("exam_result_id").alias("exam_result_id"))
+        .join(placed(tables[CANDIDATES.name], "semi").select("candidate_id").distinct(), "candidate_id")
+        .orderBy(*map(F.asc_nulls_last, ids))
+        .limit(limit)
     )
+    chosen = tables[CANDIDATES.name].join(F.broadcast(leading), "candidate_id", "semi")
+    details = _first_per_id(placed(chosen, "inner").select("candidate_id", *_CANDIDATE_DETAIL), limit)
     return (
-        nan_to_null(results)
-        .join(F.broadcast(_first_per_id(candidates, limit)), "candidate_id")
-        .join(_first_per_id(subjects, limit), "subject_ea_id", "left")
+        results.join(F.broadcast(checkpoint(details)), "candidate_id")
+        .transform(lookup, subjects, ["subject_ea_id"])
         .orderBy(*map(F.asc_nulls_last, [*ids, *_CANDIDATE_DETAIL, *_RESULT_DETAIL]))
         .limit(limit)
         .select("candidate_id", *_CANDIDATE_DETAIL, *_RESULT_DETAIL)
@@ -132,12 +140,13 @@ def final_status_distribution(tables: Tables) -> DataFrame:
 
 
 def residency_distribution(tables: Tables) -> DataFrame:
-    """The number of candidates by their school's area, counted per school before the join."""
+    """The number of candidates by their school's area. Both sides are counted before the join."""
+    areas = tables[SCHOOLS.name].groupBy("school_id", "residency_area").count()
     return (
         distribution(tables[CANDIDATES.name], "school_id", "candidates")
-        .join(tables[SCHOOLS.name], "school_id")
+        .join(areas, "school_id")
         .groupBy("residency_area")
-        .agg(F.sum("candidates").alias("nr_candidati"))
+        .agg(F.sum(F.col("candidates") * F.col("count")).alias("nr_candidati"))
     )
 
 

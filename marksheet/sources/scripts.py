@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksheet.functions.literals import literal_content, typed_content
-from marksheet.functions.text import WHITE_SPACE
+from marksheet.functions.text import WHITE_SPACE_CLASS
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import checkpoint, measure
 from marksheet.operators.ordering import number_rows
 from marksheet.schema.relational import Table
 
 # Every repetition is possessive, which keeps matching linear and off the call stack.
-_SPACE = f"[{WHITE_SPACE}]*+"
+_SPACE = f"{WHITE_SPACE_CLASS}*+"
 _NAME = r"\w++"
 _TEXT = r"'(?:[^']++|'')*+'"
 _NUMBER = r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+"

@@ -5,7 +5,7 @@ A table of workbooks has ``workbook_id`` (the place in the source list), ``file_
 judging each workbook and leaving out the refused ones are Spark's work.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from math import ceil
 from typing import NamedTuple
@@ -75,13 +75,15 @@ def arriving_workbook_files(spark: SparkSession, sources: Sequence[tuple[str, st
     )
 
 
-def read_workbooks(workbooks: DataFrame) -> Intake:
+def read_workbooks(
+    workbooks: DataFrame, keep: Callable[[DataFrame], DataFrame] = checkpoint_as_parquet
+) -> Intake:
     """Read each first sheet against the sheet layout. Text stays as written.
 
     A workbook that cannot be opened, or has a row without candidate code, is refused whole and
-    does not stop the others.
+    does not stop the others. ``keep`` saves the decoded rows, so that files are decoded only once.
     """
-    decoded = checkpoint_as_parquet(_decode(workbooks, SHEET_COLUMNS))
+    decoded = keep(_decode(workbooks, SHEET_COLUMNS))
     refused = measure(_findings(decoded).where(F.col("verdict").isin(*_REFUSALS)))
     rows = decoded.where(F.isnotnull("row_no")).select(
         "workbook_id", "exam_session", "row_no", *SHEET_SCHEMA.fieldNames()

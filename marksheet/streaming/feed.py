@@ -1,4 +1,4 @@
-"""Streaming jobs over the entries of the correction feed."""
+"""Streaming jobs over the correction feed. Each takes the raw feed and cleans what it needs of it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from marksheet.operators.parallel import together
 from marksheet.operators.reshape import union_all
 from marksheet.plans.build.dimensions import SCHOOL
 from marksheet.plans.build.tables import CANDIDATE_TRAITS
-from marksheet.plans.ingest.staging import RESULT_KEY, RESULT_VALUES
+from marksheet.plans.ingest.staging import RESULT_KEY, RESULT_VALUES, feed_entries
 from marksheet.plans.updates.corrections import EDIT_ORDER, names_a_result
 from marksheet.schema.sheet import PAPERS
 from marksheet.sinks.keyed import KeyedTable
@@ -67,7 +67,7 @@ def route_rows(feed: DataFrame, schools: DataFrame) -> StreamJob:
             lambda: store.append("quarantine", routed.where(~usable)),
         )
 
-    return StreamJob(feed.select("arrival_no", *RESULT_KEY, *RESULT_VALUES), apply)
+    return StreamJob(feed_entries(feed).select("arrival_no", *RESULT_KEY, *RESULT_VALUES), apply)
 
 
 def register_candidates(feed: DataFrame, candidates: DataFrame) -> StreamJob:
@@ -78,20 +78,19 @@ def register_candidates(feed: DataFrame, candidates: DataFrame) -> StreamJob:
         NEW_CANDIDATES.upsert(store, _first_arrival(batch).join(stored, "candidate_id", "anti"))
 
     columns = ["candidate_id", "arrival_no", "received_at", *CANDIDATE_TRAITS, "siiir_code"]
-    return StreamJob(feed.where(F.isnotnull("candidate_id")).select(*columns), apply)
+    return StreamJob(feed_entries(feed).where(F.isnotnull("candidate_id")).select(*columns), apply)
 
 
 def upsert_results(feed: DataFrame) -> StreamJob:
     """Keep ``CURRENT_RESULTS`` at each result's latest edit. Unusable rows are ``SET_ASIDE``."""
 
     def apply(batch: DataFrame, store: Store) -> None:
-        edits = batch.where(names_a_result()).select(
-            *RESULT_KEY, "arrival_no", "changed_at", *RESULT_VALUES
-        )
+        entries = feed_entries(batch)
+        edits = entries.where(names_a_result()).select(*RESULT_KEY, "arrival_no", "changed_at", *RESULT_VALUES)
         together(
             store.spark,
             lambda: CURRENT_RESULTS.upsert(store, edits),
-            lambda: SET_ASIDE.upsert(store, batch.where(~names_a_result())),
+            lambda: SET_ASIDE.upsert(store, entries.where(~names_a_result())),
         )
 
     return StreamJob(feed, apply)
@@ -121,7 +120,7 @@ def count_statuses(feed: DataFrame) -> StreamJob:
         )
 
     columns = [*RESULT_KEY, *EDIT_ORDER, "final_status", "final_average"]
-    return StreamJob(feed.where(names_a_result()).select(*columns), apply)
+    return StreamJob(feed_entries(feed).where(names_a_result()).select(*columns), apply)
 
 
 def status_counts(store: Store) -> DataFrame:
@@ -139,7 +138,8 @@ def monitor_days(feed: DataFrame) -> StreamJob:
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("changed_at")) / 1_000_000)
     appealed = any_of(was_appealed(f"contest_{paper}") for paper in PAPERS)
     days = (
-        feed.where(F.isnotnull("changed_at"))
+        feed_entries(feed)
+        .where(F.isnotnull("changed_at"))
         .groupBy(day.alias("change_day"), "exam_session")
         .agg(
             F.count("*").alias("row_count"),
@@ -158,7 +158,8 @@ def spot_resitters(feed: DataFrame, june: str, second: str) -> StreamJob:
     """
     in_june, in_second = (F.col("exam_session") == session for session in (june, second))
     sightings = (
-        feed.where(F.isnotnull("candidate_id") & (in_june | in_second))
+        feed_entries(feed)
+        .where(F.isnotnull("candidate_id") & (in_june | in_second))
         .groupBy("candidate_id")
         .agg(
             F.min(F.when(in_june, F.col("received_at"))).alias("first_june_at"),

@@ -6,7 +6,6 @@ Called again with the same ``output``, a job goes on from where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from marksheet.operators.materialize import fresh_folder
-from marksheet.plans.ingest.staging import feed_entries
 from marksheet.schema.sheet import JUNE, SECOND
 from marksheet.schema.tables import CANDIDATES, SCHOOLS
 from marksheet.sources.dataset import Dataset
@@ -57,4 +56,4 @@ def stream_both_sessions(spark: SparkSession, folder: str, output: str | None =
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_entries(Dataset(spark, folder).stream("late_rows"))
+    return Dataset(spark, folder).stream("late_rows")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.functions.marks import has_passed
+from marksheet.operators.materialize import checkpoint
 from marksheet.operators.parallel import together
 from marksheet.plans.ingest.staging import as_entries, clean_rows
 from marksheet.sinks.keyed import KeyedTable
@@ -29,7 +30,8 @@ def ingest_workbooks(workbooks: DataFrame) -> StreamJob:
     """
 
     def apply(batch: DataFrame, store: Store) -> None:
-        intake = read_workbooks(batch)
+        # Spark can clear away its own checkpoints, which matters in a job that never ends.
+        intake = read_workbooks(batch, keep=checkpoint)
         rows = clean_rows(intake.rows)
         per_workbook = (
             as_entries(rows)

@@ -33,4 +33,5 @@ def test_filters_reach_the_scan(spark, awkward_folder):
 @pytest.mark.parametrize("name", ["fk_integrity", "audit_foreign_keys"])
 def test_foreign_keys_are_counted_without_a_join(spark, awkward_folder, name):
     plan = plan_of(QUERIES[name](spark, awkward_folder))
-    assert "Join" not in plan and plan.count("hashpartitioning") == 1
+    parents = 4
+    assert "Join" not in plan and plan.count("hashpartitioning") == parents
