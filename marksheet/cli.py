@@ -74,8 +74,9 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write stored tables as a SQL load script."""
     store = Store(spark, options.output)
-    sections = export.sections_in_value_order(Dataset(spark, options.tables).tables())
-    export.export_script(sections, _SCRIPT_DIALECTS[options.dialect], store)
+    order = export.in_value_order(Dataset(spark, options.tables).tables())
+    export.write_scripts(order, [_SCRIPT_DIALECTS[options.dialect]], store)
+    store.commit()
     return _show_store(store)
 
 
@@ -89,6 +90,14 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return verdicts.where("NOT ok").isEmpty()
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a Spark SQL query on the five stored tables."""
+    for name, rows in Dataset(spark, options.tables).tables().items():
+        rows.createOrReplaceTempView(name)
+    _show(spark.sql(options.query))
+    return True
+
+
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Replace the five tables of a relational database by stored tables."""
     database = Database(spark, options.url, connections=options.connections)
@@ -191,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         "--dialect", choices=_SCRIPT_DIALECTS, default=SQLITE.name
     )
     add("validate", _validate, "tables", "output")
+    add("sql", _sql, "tables", "query")
     add("load-database", _load_database, "tables", "url").add_argument(
         "--connections", type=int, default=Database.connections, help="tasks that write at once"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass, replace
+from threading import Thread
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from marksheet.functions import ColumnOrName
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_OBSERVATION_SECONDS = 30
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,7 +52,7 @@ def checkpoint_as_parquet(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """Checkpointed rows with their count and uncompressed size.
+    """Checkpointed rows with their count, uncompressed size and number of partitions in use.
 
     After ``where`` or ``select`` the figures are upper bounds.
     """
@@ -58,6 +60,7 @@ class Measured:
     frame: DataFrame
     rows: int
     size_bytes: int
+    partitions: int
 
     @property
     def fits_broadcast(self) -> bool:
@@ -79,15 +82,30 @@ class Measured:
 
 def measure(frame: DataFrame) -> Measured:
     """Checkpoint the rows, counting them and their bytes in the same pass."""
-    observation = Observation()
-    counted = frame.observe(
-        observation,
+    metrics = [
         F.count(F.lit(1)).alias("rows"),
         F.sum(_row_bytes(frame.schema)).alias("size_bytes"),
-    )
-    stored = checkpoint(counted)
-    figures = observation.get
-    return Measured(stored, figures["rows"], figures["size_bytes"] or 0)
+        F.max(F.spark_partition_id() + 1).alias("partitions"),
+    ]
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, *metrics))
+    figures = _wait_for(observation) or _count_again(stored)
+    return Measured(stored, **{name: figure or 0 for name, figure in figures.items()})
+
+
+def _wait_for(observation: Observation) -> dict:
+    """The observed figures, or none. They come as an event, which a very busy cluster may drop."""
+    figures = {}
+    waiter = Thread(target=lambda: figures.update(observation.get), daemon=True)
+    waiter.start()
+    waiter.join(_OBSERVATION_SECONDS)
+    return figures
+
+
+def _count_again(stored: DataFrame) -> dict:
+    sizes = stored.select(_row_bytes(stored.schema).alias("size"), F.spark_partition_id().alias("index"))
+    figures = ("count(*) AS rows", "sum(size) AS size_bytes", "max(index) + 1 AS partitions")
+    return sizes.selectExpr(*figures).first().asDict()
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -27,7 +27,7 @@ def number_rows(
     """Add ``name`` as the first column: gap-free numbers in ``order``, from ``after + 1``."""
     sliced = _sort_into_slices(frame, order)
     index = F.col("_place").bitwiseAND((1 << _ROW_INDEX_BITS) - 1)
-    number = _total_of_earlier_slices(sliced.frame, F.lit(1)) + index + (after + 1)
+    number = _total_of_earlier_slices(sliced, F.lit(1)) + index + (after + 1)
     return sliced.select(number.alias(name), *frame.columns)
 
 
@@ -41,7 +41,7 @@ def running_total(
         .orderBy("_place")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = _total_of_earlier_slices(sliced.frame, amount) + F.sum(amount).over(so_far) - amount
+    total = _total_of_earlier_slices(sliced, amount) + F.sum(amount).over(so_far) - amount
     return replace(sliced, frame=sliced.frame.select(*frame.columns, total.alias(name)))
 
 
@@ -103,10 +103,9 @@ def _slice() -> Column:
     return F.shiftright("_place", _ROW_INDEX_BITS).cast("int")
 
 
-def _total_of_earlier_slices(sliced: DataFrame, amount: Column) -> Column:
-    slices = sliced.rdd.getNumPartitions()
-    if slices <= 1:
+def _total_of_earlier_slices(sliced: Measured, amount: Column) -> Column:
+    if sliced.partitions <= 1:
         return F.lit(0)
-    totals = dict(sliced.groupBy(_slice()).agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(slices)), initial=0)
+    totals = dict(sliced.frame.groupBy(_slice()).agg(F.sum(amount)).collect())
+    starts = accumulate((totals.get(index, 0) for index in range(sliced.partitions)), initial=0)
     return F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), _slice())

@@ -85,14 +85,13 @@ def frequent_keys(entries: DataFrame, one_in: int = 1250) -> DataFrame:
     the many rare values are never shuffled.
     """
     keys = entries.select(*_under_sheet_names(_KEY_COLUMNS))
-    # The summary has at most 2 * one_in values per column, which bounds the broadcast.
     summary = keys.stat.freqItems(_KEY_COLUMNS, support=1 / (2 * one_in)).toDF(*_KEY_COLUMNS)
     nominated = summary.unpivot([], None, "column_name", "values").select(
         "column_name", F.explode("values").alias("key_value")
     )
     return (
         _cells(entries, _KEY_COLUMNS, "key_value")
-        .join(F.broadcast(nominated), ["column_name", "key_value"], "semi")
+        .transform(lookup, nominated, ["column_name", "key_value"], how="semi")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
         .where(F.col("estimated_rows") * one_in >= entries.agg(F.count("*")).scalar())

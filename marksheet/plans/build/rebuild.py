@@ -13,13 +13,12 @@ from marksheet.operators.materialize import checkpoint
 from marksheet.operators.parallel import together
 from marksheet.operators.reshape import union_all
 from marksheet.plans.build.tables import normalize
-from marksheet.plans.exchange.export import sections_in_load_order
+from marksheet.plans.exchange import export
 from marksheet.plans.ingest.profiles import sentinel_profile
 from marksheet.plans.ingest.staging import sheet_entries, workbook_entries
 from marksheet.schema.relational import Tables
 from marksheet.schema.tables import MODEL
 from marksheet.sinks.dialects import SQLITE, Dialect
-from marksheet.sinks.script import insert_batches, write_script
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
 from marksheet.sources.workbooks import read_workbooks
@@ -74,14 +73,12 @@ def from_workbooks(
     """
     intake = read_workbooks(workbooks)
     tables = normalize(workbook_entries(intake.rows))
-
-    def write_scripts() -> None:
-        sections = sections_in_load_order(tables, intake.rows.count())
-        for dialect in dialects:
-            write_script(store, insert_batches(sections, dialect), MODEL, dialect)
-
     store.start_over()
-    load, _ = together(store.spark, lambda: _written_and_checked(tables, store), write_scripts)
+    load, _ = together(
+        store.spark,
+        lambda: _written_and_checked(tables, store),
+        lambda: export.write_scripts(export.in_load_order(tables, intake.rows.count()), dialects, store),
+    )
     _report(store, checks=load.checks, refused_workbooks=intake.refused)
     _conclude(store, load, sessions)
     return load

@@ -1,6 +1,6 @@
 """Put the five tables in order and write them as a load script."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from marksheet.operators.cleaning import nan_to_null
 from marksheet.operators.materialize import checkpoint
 from marksheet.operators.ordering import number_rows
 from marksheet.operators.parallel import for_each
+from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Table, Tables
 from marksheet.schema.sheet import POSITION
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
@@ -17,8 +18,11 @@ from marksheet.sinks.dialects import Dialect
 from marksheet.sinks.script import Section, insert_batches, write_script
 from marksheet.sinks.store import Store
 
+RowOrder = Callable[[Table], Section]
+"""Gives a table's rows with their places in the script."""
 
-def sections_in_load_order(tables: Tables, entry_count: int) -> list[Section]:
+
+def in_load_order(tables: Tables, entry_count: int) -> RowOrder:
     """Newly built tables by first appearance: by their id, and candidates by their position.
 
     There is one result per entry, so ``entry_count`` saves building the results only to count them.
@@ -30,25 +34,36 @@ def sections_in_load_order(tables: Tables, entry_count: int) -> list[Section]:
             return _sorted_section(table, rows, POSITION)
         return Section(table, rows, table.key, entry_count if table is EXAM_RESULTS else rows.count())
 
-    return for_each(tables[CANDIDATES.name].sparkSession, section, MODEL)
+    return section
 
 
-def sections_in_value_order(tables: Tables) -> list[Section]:
+def in_value_order(tables: Tables) -> RowOrder:
     """Stored tables sorted by all their columns, since their ids may repeat or be missing."""
 
     def section(table: Table) -> Section:
         order = [F.asc_nulls_last(name) for name in table.columns]
         return _sorted_section(table, nan_to_null(tables[table.name]), order)
 
-    return for_each(tables[CANDIDATES.name].sparkSession, section, MODEL)
+    return section
+
+
+def write_scripts(order: RowOrder, dialects: Sequence[Dialect], store: Store) -> None:
+    """Write a script in each dialect, as part of the store's next commit."""
+    sections = for_each(store.spark, order, MODEL)
+
+    def write(dialect: Dialect) -> None:
+        batches = for_each(store.spark, lambda section: insert_batches(section, dialect), sections)
+        write_script(store, dict(zip(MODEL, batches, strict=True)), dialect)
+
+    for_each(store.spark, write, dialects)
 
 
-def export_script(sections: Sequence[Section], dialect: Dialect, store: Store) -> DataFrame:
-    """Replace the store's script in that dialect, and return its INSERT batches."""
-    batches = checkpoint(insert_batches(sections, dialect))
-    write_script(store, batches, MODEL, dialect)
+def export_script(order: RowOrder, dialect: Dialect, store: Store) -> DataFrame:
+    """Replace the store's script in one dialect, and also give its INSERT batches as rows."""
+    batches = for_each(store.spark, lambda table: checkpoint(insert_batches(order(table), dialect)), MODEL)
+    write_script(store, dict(zip(MODEL, batches, strict=True)), dialect)
     store.commit()
-    return batches
+    return union_all(batches)
 
 
 def _sorted_section(table: Table, rows: DataFrame, order: Sequence[ColumnOrName]) -> Section:

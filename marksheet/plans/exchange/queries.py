@@ -37,20 +37,21 @@ def encode_sql_literals(spark: SparkSession, folder: str) -> DataFrame:
 def export_oracle_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from the raw sheets to a load script for Oracle, and give its INSERT batches."""
     entries = sheet_entries(Dataset(spark, folder).sheets())
-    sections = export.sections_in_load_order(normalize(entries), entries.count())
-    return export.export_script(sections, ORACLE, output_store(spark, output, "script"))
+    order = export.in_load_order(normalize(entries), entries.count())
+    return export.export_script(order, ORACLE, output_store(spark, output, "script"))
 
 
 def export_sqlite_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the stored tables as a load script for SQLite, and give its INSERT batches."""
-    sections = export.sections_in_value_order(Dataset(spark, folder).tables())
-    return export.export_script(sections, SQLITE, output_store(spark, output, "script"))
+    order = export.in_value_order(Dataset(spark, folder).tables())
+    return export.export_script(order, SQLITE, output_store(spark, output, "script"))
 
 
 def verify_exported_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the stored tables for SQLite, read the files back, and count the rows that differ."""
     tables, store = Dataset(spark, folder).tables(), output_store(spark, output, "script")
-    export.export_script(export.sections_in_value_order(tables), SQLITE, store)
+    export.write_scripts(export.in_value_order(tables), [SQLITE], store)
+    store.commit()
     (script_folder,) = store.folders(script_name(SQLITE))
     return restore.reconcile_script(script_folder, tables, SQLITE)
 

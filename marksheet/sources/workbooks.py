@@ -52,14 +52,15 @@ class Intake(NamedTuple):
 def workbook_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
     """A table of workbooks from (session label, path) pairs, in that order.
 
-    A path may be a file, a folder or a glob; its files follow each other by name.
+    A path may be a file, a folder or a glob; its files follow each other by name. The extra column
+    ``length`` lets the work be shared out without reading the files twice.
     """
     reader = spark.read.format("binaryFile")
     files = union_sources(((label, reader.load(path)) for label, path in sources), "exam_session")
     listing = ["source_no", "path"]
     ids = number_rows(files.select(*listing), listing, "workbook_id")
     return files.join(ids.join_side(), listing).select(
-        "workbook_id", F.col("path").alias("file_name"), "exam_session", "content"
+        "workbook_id", F.col("path").alias("file_name"), "exam_session", "content", "length"
     )
 
 
@@ -129,7 +130,7 @@ def _findings(decoded: DataFrame) -> DataFrame:
 def _share_out(workbooks: DataFrame) -> DataFrame:
     """Spread the workbooks evenly over tasks, repeating a large one once per ``share``."""
     cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    size = F.octet_length("content")
+    size = F.col("length") if "length" in workbooks.columns else F.octet_length("content")
     total = workbooks.agg(F.sum(size)).first()[0] or 0
     task_bytes = min(max(ceil(total / cores), _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
     shares = F.least(F.floor(size / task_bytes) + 1, F.lit(_MOST_SHARES))

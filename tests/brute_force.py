@@ -279,7 +279,11 @@ def match_misspelt_specializations(folder: str) -> list[dict]:
 
 def subject_difficulty(folder: str) -> list[dict]:
     sittings = [
-        {(p, row[f"subiect_{p}"]): row[f"nota_{p}"] for p in PAPERS if row[f"subiect_{p}"] and is_mark(row[f"nota_{p}"])}
+        {
+            (paper, row[f"subiect_{paper}"]): row[f"nota_{paper}"]
+            for paper in PAPERS
+            if row[f"subiect_{paper}"] and is_mark(row[f"nota_{paper}"])
+        }
         for row in sql_rows("cleaned_june_sheet", folder)
     ]
     sittings = [grades for grades in sittings if len(grades) >= 2]

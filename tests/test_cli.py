@@ -85,6 +85,11 @@ def test_score_uses_a_saved_model(spark, tmp_path, output):
     assert [round(chance, 2) for _, chance in scores] == [1.0, 1.0, 0.5, 0.5]
 
 
+def test_sql_sees_the_five_tables(published, capsys):
+    assert main(["sql", published.root, "SELECT class FROM candidates JOIN schools USING (school_id)"]) == 0
+    assert "d'Arc" in capsys.readouterr().out
+
+
 def test_list_run_and_status(spark, published, output, capsys):
     assert main(["list"]) == main(["status", published.root]) == 0
     printed = capsys.readouterr().out

@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import accumulate, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -106,6 +108,13 @@ def test_measuring_counts_text_and_decides_on_broadcast(spark, stretched_spark):
     assert not measure(stretched_spark.range(1)).fits_broadcast
 
 
+def test_measuring_survives_a_dropped_event(spark):
+    rows = spark.range(0, 10, 1, 3)
+    observed = measure(rows)
+    with patch("marksheet.operators.materialize._wait_for", return_value={}):
+        assert replace(measure(rows), frame=None) == replace(observed, frame=None)
+
+
 def test_intermediate_files_go_to_the_configured_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert configured in fresh_folder(spark, "rows")

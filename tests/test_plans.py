@@ -16,8 +16,8 @@ def columns_read(plan: str) -> set[str]:
     "name", ["build_staging", "build_exam_results", "stack_session_sheets", "resolve_stored_keys", "audit_marks"]
 )
 def test_wide_rows_are_not_shuffled(spark, awkward_folder, name):
-    for columns in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan_of(QUERIES[name](spark, awkward_folder), "formatted")):
-        assert int(columns) <= 6
+    plan = plan_of(QUERIES[name](spark, awkward_folder), "formatted")
+    assert all(int(columns) <= 6 for columns in re.findall(r"\) Exchange\nInput \[(\d+)\]", plan))
 
 
 def test_only_the_needed_columns_are_read_and_cleaned(spark, awkward_folder):

@@ -32,13 +32,14 @@ def restored(spark, *texts: str):
 
 @pytest.mark.parametrize(("rows", "sizes"), [(0, []), (1, [1]), (500, [500]), (501, [500, 1]), (1000, [500, 500])])
 def test_batches_hold_five_hundred_rows(spark, rows, sizes):
-    batches = insert_batches([section(spark, SCHOOLS, rows)], SQLITE)
+    batches = insert_batches(section(spark, SCHOOLS, rows), SQLITE)
     assert tuples_of(batches, "batch_no", "row_count") == list(enumerate(sizes, 1))
 
 
 def test_many_files_form_one_script_that_sqlite_runs(spark, output):
-    store, sections = Store(spark, output), [section(spark, SCHOOLS, 205), section(spark, SPECIALIZATIONS, 205)]
-    write_script(store, insert_batches(sections, SQLITE, batch_rows=3), MODEL, SQLITE)
+    store = Store(spark, output)
+    sections = [section(spark, table, 205 if table in (SCHOOLS, SPECIALIZATIONS) else 0) for table in MODEL]
+    write_script(store, {own.table: insert_batches(own, SQLITE, batch_rows=3) for own in sections}, SQLITE)
     script = script_of(store, SQLITE)
     assert script.startswith("PRAGMA foreign_keys = ON;\n\nBEGIN TRANSACTION;\n\nCREATE TABLE IF NOT EXISTS")
     assert script.endswith(");\n\nCOMMIT;\n")
@@ -61,7 +62,8 @@ def test_many_files_form_one_script_that_sqlite_runs(spark, output):
 
 def test_the_oracle_script_and_its_replacement(spark, tmp_path, output):
     store = Store(spark, output)
-    export.export_script([section(spark, SCHOOLS, 600)], ORACLE, store)
+    write_script(store, {SCHOOLS: insert_batches(section(spark, SCHOOLS, 600), ORACLE)}, ORACLE)
+    store.commit()
     export_oracle_script(spark, write_dataset(tmp_path, june_sheet=JUNE_ROWS), output)
     script = script_of(Store(spark, output), ORACLE)
     names = [table.name for table in MODEL]
@@ -79,7 +81,7 @@ def test_the_oracle_script_and_its_replacement(spark, tmp_path, output):
 def test_a_changed_script_no_longer_reconciles(spark, tmp_path, output):
     schools = records("school_id siiir_code", (1, "„a”"), (2, "b"))
     tables, store = Dataset(spark, write_dataset(tmp_path, schools=schools)).tables(), Store(spark, output)
-    export.export_script([Section(SCHOOLS, tables["schools"], "school_id", 2)], ORACLE, store)
+    write_script(store, {SCHOOLS: insert_batches(export.in_value_order(tables)(SCHOOLS), ORACLE)}, ORACLE)
     changed = Path(output) / "changed.sql"
     changed.write_text(script_of(store, ORACLE).replace("'b'", "'c'"), encoding="utf-8")
     differences = restore.reconcile_script(str(changed), tables, ORACLE).where("table_name = 'schools'")
