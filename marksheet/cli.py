@@ -80,6 +80,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     return _show_store(store)
 
 
+def _export_sheets(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Go from Parquet sheets straight to a SQL load script."""
+    store = Store(spark, options.output)
+    export.export_sheets(read_sheets(spark, options.sources), _SCRIPT_DIALECTS[options.dialect], store)
+    return _show_store(store)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Save the ten validation reports on stored tables, and judge them."""
     store = Store(spark, options.output)
@@ -196,9 +203,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     add("rebuild-sheets", _rebuild_sheets, "output", sources=True)
     add("append", _append, "tables", sources=True)
-    add("export", _export, "tables", "output").add_argument(
-        "--dialect", choices=_SCRIPT_DIALECTS, default=SQLITE.name
-    )
+    for exporter in (
+        add("export", _export, "tables", "output"),
+        add("export-sheets", _export_sheets, "output", sources=True),
+    ):
+        exporter.add_argument("--dialect", choices=_SCRIPT_DIALECTS, default=SQLITE.name)
     add("validate", _validate, "tables", "output")
     add("sql", _sql, "tables", "query")
     add("load-database", _load_database, "tables", "url").add_argument(

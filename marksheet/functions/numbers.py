@@ -57,12 +57,14 @@ def decimal_text(number: ColumnOrName) -> Column:
 
 
 def _tiny_number_text(value: Column) -> Column:
-    """Before version 19, Java prints a needless 16th or 17th digit for some very small numbers."""
-    shortest = value.cast("string")
+    """Before version 19, Java overlooks shorter forms just above some very small powers of two."""
+    size = F.abs(value)
+    shortest = size.cast("string")
+    digits, exponent = (F.substring_index(shortest, "E", side) for side in (1, -1))
     for decimals in (15, 14):
-        rounded = F.format_string(f"%.{decimals}E", value)
-        shortest = F.when(rounded.cast("double") == value, rounded).otherwise(shortest)
-    return F.regexp_replace(shortest, r"\.?0+E", "E")
+        above = F.concat(F.ceil(digits.cast("decimal(20,18)"), decimals), F.lit("E"), exponent)
+        shortest = F.when(above.cast("double") == size, above).otherwise(shortest)
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.regexp_replace(shortest, r"\.?0+E", "E"))
 
 
 def to_fixed_point(number: ColumnOrName) -> Column:

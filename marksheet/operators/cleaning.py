@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Sequence
 from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +49,13 @@ def fold_quotes(frame: DataFrame) -> DataFrame:
 
 
 def _rewrite(frame: DataFrame, columns: Iterable[str], rule: Callable[..., Column], *arguments) -> DataFrame:
-    return frame.withColumns({name: _expression(rule, name, *arguments) for name in columns})
+    context = frame.sparkSession.sparkContext
+    return frame.withColumns({name: _expression(context, rule, name, *arguments) for name in columns})
 
 
 @lru_cache(maxsize=1024)
-def _expression(rule: Callable[..., Column], name: str, *arguments) -> Column:
-    """Each node of an expression costs a call to the JVM, and most jobs clean the same columns."""
+def _expression(_context: SparkContext, rule: Callable[..., Column], name: str, *arguments) -> Column:
+    """Built once per application: each node costs a call to its JVM, and most jobs clean the same columns."""
     return rule(name, *arguments)
 
 

@@ -16,7 +16,7 @@ class PositionIndex:
     """Turns unique (source, row number) positions into the gap-free numbers 1..N.
 
     A row's number is the count of positions in earlier words plus the bits set up to its own, so
-    the wide rows are never sorted. No word matches more than 64 rows, so the join has no hot key.
+    the wide rows need only a join. No word matches more than 64 rows, so no key is hot.
     """
 
     def __init__(self, frame: DataFrame, position: Sequence[str]):

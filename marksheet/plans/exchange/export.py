@@ -9,14 +9,17 @@ from marksheet.functions import ColumnOrName
 from marksheet.operators.cleaning import nan_to_null
 from marksheet.operators.materialize import checkpoint
 from marksheet.operators.ordering import number_rows
-from marksheet.operators.parallel import for_each
+from marksheet.operators.parallel import for_each, together
 from marksheet.operators.reshape import union_all
+from marksheet.plans.build.tables import normalize
+from marksheet.plans.ingest.staging import sheet_entries
 from marksheet.schema.relational import Table, Tables
 from marksheet.schema.sheet import POSITION
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
 from marksheet.sinks.dialects import Dialect
 from marksheet.sinks.script import Section, insert_batches, write_script
 from marksheet.sinks.store import Store
+from marksheet.sources.sheets import Sheets
 
 RowOrder = Callable[[Table], Section]
 """Gives a table's rows with their places in the script."""
@@ -66,6 +69,13 @@ def export_script(order: RowOrder, dialect: Dialect, store: Store) -> DataFrame:
     return union_all(batches)
 
 
+def export_sheets(sheets: Sheets, dialect: Dialect, store: Store) -> DataFrame:
+    """Like ``export_script``, for the tables that raw sheets give. No table is stored."""
+    entries = sheet_entries(sheets)
+    tables, entry_count = together(store.spark, lambda: normalize(entries), entries.count)
+    return export_script(in_load_order(tables, entry_count), dialect, store)
+
+
 def _sorted_section(table: Table, rows: DataFrame, order: Sequence[ColumnOrName]) -> Section:
     numbered = number_rows(rows, order, "line_no")
     return Section(table, numbered.frame, "line_no", numbered.rows)

@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksheet.functions.literals import row_tuple
-from marksheet.operators.cleaning import fold_quotes
-from marksheet.operators.materialize import checkpoint_as_parquet
-from marksheet.operators.parallel import for_each
 from marksheet.plans import output_store
-from marksheet.plans.build.tables import normalize
-from marksheet.plans.exchange import export, restore
-from marksheet.plans.ingest.staging import sheet_entries
+from marksheet.plans.exchange import export, load, restore
 from marksheet.schema.sheet import PASSED
-from marksheet.schema.tables import MODEL
-from marksheet.sinks.database import Database, configured_database, load_tables, table_figures
+from marksheet.sinks.database import Database, configured_database
 from marksheet.sinks.dialects import ORACLE, SQLITE
 from marksheet.sinks.script import script_name
 from marksheet.sources.dataset import Dataset
@@ -36,9 +30,7 @@ def encode_sql_literals(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_oracle_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from the raw sheets to a load script for Oracle, and give its INSERT batches."""
-    entries = sheet_entries(Dataset(spark, folder).sheets())
-    order = export.in_load_order(normalize(entries), entries.count())
-    return export.export_script(order, ORACLE, output_store(spark, output, "script"))
+    return export.export_sheets(Dataset(spark, folder).sheets(), ORACLE, output_store(spark, output, "script"))
 
 
 def export_sqlite_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -67,8 +59,4 @@ def load_relational_database(
     spark: SparkSession, folder: str, database: Database | None = None
 ) -> DataFrame:
     """Build the five tables, load them over JDBC, and report what the database then holds."""
-    database = database or configured_database(spark)
-    built = normalize(sheet_entries(Dataset(spark, folder).sheets()))
-    saved = for_each(spark, lambda rows: checkpoint_as_parquet(fold_quotes(rows)), built.values())
-    loaded = load_tables(database, dict(zip(built, saved, strict=True)), MODEL)
-    return table_figures(database, MODEL).withColumn("loaded", F.lit(loaded))
+    return load.load_sheets(Dataset(spark, folder).sheets(), database or configured_database(spark))

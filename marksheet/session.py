@@ -14,6 +14,10 @@ RECOMMENDED = {
     _METHOD_LIMIT: _HOTSPOT_METHOD_BYTES,
     # Recording a call site for every column expression slows the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A rebuild generates far more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # One class loader for all sessions lets streams, which run in their own, reuse generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every candidate, which is more state than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (

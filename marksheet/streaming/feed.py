@@ -72,10 +72,13 @@ def route_rows(feed: DataFrame, schools: DataFrame) -> StreamJob:
 
 def register_candidates(feed: DataFrame, candidates: DataFrame) -> StreamJob:
     """Keep ``NEW_CANDIDATES``: those who are not stored, as their earliest feed row has them."""
-    stored = candidates.select("candidate_id").distinct()
+    key = ["candidate_id"]
 
     def apply(batch: DataFrame, store: Store) -> None:
-        NEW_CANDIDATES.upsert(store, _first_arrival(batch).join(stored, "candidate_id", "anti"))
+        # The batch's few codes are sent to the stored candidates, not the other way about.
+        seen = measure(_first_arrival(batch))
+        stored = lookup(candidates.select(*key), seen.select(*key), key, how="semi").distinct()
+        NEW_CANDIDATES.upsert(store, seen.frame.join(stored, key, "anti"))
 
     columns = ["candidate_id", "arrival_no", "received_at", *CANDIDATE_TRAITS, "siiir_code"]
     return StreamJob(feed_entries(feed).where(F.isnotnull("candidate_id")).select(*columns), apply)

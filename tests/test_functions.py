@@ -91,7 +91,7 @@ def test_literals_in_both_dialects(spark):
 
 def test_doubles_print_in_their_shortest_exact_form(spark):
     chance = random.Random(1)
-    numbers = [2.0**power for power in range(-900, 1000)] + [mark / 300 for mark in range(3001)]
+    numbers = [(-2.0) ** power for power in range(-900, 1000)] + [mark / 300 for mark in range(3001)]
     numbers += [struct.unpack("d", struct.pack("Q", chance.getrandbits(62)))[0] for _ in range(3000)]
     numbers += [-chance.uniform(0, 10.0 ** chance.randrange(25)) for _ in range(3000)]
     printed = values_of(frame(spark, "x double", *zip(numbers)).select(decimal_text("x")))

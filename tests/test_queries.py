@@ -8,7 +8,7 @@ import pytest
 from marksheet import crosscheck
 from marksheet.catalog import QUERIES
 from tests import brute_force, quality
-from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.compare import assert_same_rows, plan_of, rows_of, sql_rows
 
 SETTINGS = {
     "sample": ("spark", "sample_folder"),
