@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from marksheet.functions import ColumnOrName, as_column
-from marksheet.functions.text import empty_to_null, strip
+from marksheet.functions.text import empty_to_null, padded
 
 # What may stand before the decimal point, in a sheet saved as text and in a workbook cell.
 SAVED_TEXT_DIGITS = "[+-]?[0-9]{1,18}"
@@ -21,16 +21,13 @@ def without_nan(number: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName, data_type: DataType, digits: str) -> Column:
-    """Plain decimal text as a number; null for any other text.
+    """Plain decimal text, padded or not, as a number; null for any other text.
 
     Spark's own cast is both too lenient ('1e1', 'Infinity') and too strict ('12.0' as an
     integer). Integers never pass through a double, so long codes stay exact.
     """
-    if isinstance(data_type, IntegralType):
-        pattern = rf"\A({digits})(?:\.0+)?\z"
-    else:
-        pattern = rf"\A({digits}(?:\.[0-9]+)?)\z"
-    return empty_to_null(F.regexp_extract(strip(text), pattern, 1)).try_cast(data_type)
+    number = rf"({digits})(?:\.0+)?" if isinstance(data_type, IntegralType) else rf"({digits}(?:\.[0-9]+)?)"
+    return empty_to_null(F.regexp_extract(text, padded(number), 1)).try_cast(data_type)
 
 
 def whole_number(number: ColumnOrName) -> Column:

@@ -22,6 +22,11 @@ _COMBINING_ACCENTS = f"[{chr(0x300)}-{chr(0x36F)}]"
 _CURLY_QUOTE_LEAD = CURLY_DOUBLE_QUOTES.encode()[:2]
 
 
+def padded(pattern: str) -> str:
+    """A Java pattern for a whole text that matches ``pattern`` once it is stripped."""
+    return rf"\A{WHITE_SPACE_CLASS}*+(?:{pattern}){WHITE_SPACE_CLASS}*+\z"
+
+
 def strip(text: ColumnOrName) -> Column:
     """Text without the Unicode white space around it."""
     return F.btrim(text, F.lit(WHITE_SPACE))

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 )
 
 from marksheet.functions.numbers import SAVED_TEXT_DIGITS, decimal_text, parse_number, whole_number
-from marksheet.functions.text import strip
+from marksheet.functions.text import padded
 
 
 def conform(
@@ -52,7 +52,7 @@ def unfit_columns(frame: DataFrame, schema: StructType, digits: str = SAVED_TEXT
     names = [
         F.when(
             parse_number(field.name, field.dataType, digits).isNull()
-            & ~strip(field.name).rlike(r"(?i)\A(nan)?\z"),
+            & ~F.col(field.name).rlike(padded("(?i:nan)?")),
             field.name,
         )
         for field in sorted(schema, key=lambda field: field.name)

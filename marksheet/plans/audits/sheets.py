@@ -1,19 +1,18 @@
 """Audits of entries: what a load would silently discard, split or be dominated by."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.functions import sum_if
 from marksheet.functions.text import spelling_key, without_leading_zeros
-from marksheet.operators.counts import distribution, repeated_values
+from marksheet.operators.counts import distribution
 from marksheet.operators.edit_distance import nearest_names
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import checkpoint
 from marksheet.operators.reshape import union_all
 from marksheet.schema.sheet import ENTRY_NAMES, PAPERS, POSITION
 
+_SCHOOL_COLUMNS = ("unitate_sirues", "mediu_candidat")
 _CANDIDATE_COLUMNS = (
     "sex",
     "forma_de_invatamant",
@@ -31,19 +30,16 @@ _KEY_COLUMNS = ("cod_unic_candidat", "unitate_siiir", "specializare", "clasa")
 
 def first_row_conflicts(entries: DataFrame) -> DataFrame:
     """Attributes of schools and candidates on which later rows disagree with the first one."""
-    school_values = {
-        "unitate_sirues": without_leading_zeros("sirues_code"),
-        "mediu_candidat": F.col("residency_area"),
-    }
-    candidate_values = {name: F.col(ENTRY_NAMES[name]) for name in _CANDIDATE_COLUMNS}
-    # Most candidates have a single row, which cannot disagree with anything.
-    resitters = lookup(entries, repeated_values(entries, "candidate_id"), ["candidate_id"], how="semi")
-    return union_all(
-        [
-            _conflicts(entries.dropna(subset="siiir_code"), "school", "siiir_code", school_values),
-            _conflicts(resitters, "candidate", "candidate_id", candidate_values),
-        ]
-    )
+    schools = _variants(entries.dropna(subset="siiir_code"), "siiir_code", _SCHOOL_COLUMNS)
+    # One sheet holds this code as a number, so its leading zeros are no disagreement.
+    schools = schools.withColumn("unitate_sirues", without_leading_zeros("unitate_sirues"))
+
+    # Most candidates' rows are all alike. A fingerprint finds the others without shuffling text.
+    fingerprint = F.xxhash64(*(F.coalesce(ENTRY_NAMES[name], F.lit("")) for name in _CANDIDATE_COLUMNS))
+    codes = entries.groupBy("candidate_id").agg((F.min(fingerprint) != F.max(fingerprint)).alias("varies"))
+    varying = lookup(entries, codes.where("varies").drop("varies"), ["candidate_id"], how="semi")
+    candidates = _variants(varying, "candidate_id", _CANDIDATE_COLUMNS)
+    return union_all([_conflicts(schools, "school"), _conflicts(candidates, "candidate")])
 
 
 def spelling_variants(entries: DataFrame) -> DataFrame:
@@ -113,17 +109,21 @@ def _most_frequent(value: str, count: str) -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct(-F.col(count), value)))[value]
 
 
-def _conflicts(rows: DataFrame, entity: str, key: str, values: Mapping[str, Column]) -> DataFrame:
+def _variants(entries: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """Each ``key``'s combinations of values per source, with their ``rows`` and first position."""
     source, row = POSITION
-    variants = rows.groupBy(key, source, *(value.alias(name) for name, value in values.items())).agg(
+    return entries.groupBy(F.col(key).alias("key"), source, *_under_sheet_names(columns)).agg(
         F.count("*").alias("rows"), F.min(row).alias(row)
     )
+
+
+def _conflicts(variants: DataFrame, entity: str) -> DataFrame:
     by_value = (
-        variants.unpivot([key, "rows", *POSITION], list(values), "column_name", "value")
-        .groupBy(key, "column_name", "value")
+        variants.unpivot(["key", "rows", *POSITION], None, "column_name", "value")
+        .groupBy("key", "column_name", "value")
         .agg(F.sum("rows").alias("rows"), F.min(F.struct(*POSITION)).alias("position"))
     )
-    by_column = by_value.groupBy(key, "column_name").agg(
+    by_column = by_value.groupBy("key", "column_name").agg(
         F.min_by(F.struct("value", "rows"), "position").alias("kept"),
         _most_frequent("value", "rows").alias("usual_value"),
         sum_if(F.isnotnull("value"), "rows").alias("filled"),
@@ -131,7 +131,7 @@ def _conflicts(rows: DataFrame, entity: str, key: str, values: Mapping[str, Colu
     agreeing = F.when(F.isnull("kept.value"), 0).otherwise(F.col("kept.rows"))
     return by_column.select(
         F.lit(entity).alias("entity"),
-        F.col(key).cast("string").alias("entity_key"),
+        F.col("key").cast("string").alias("entity_key"),
         "column_name",
         F.col("kept.value").alias("kept_value"),
         "usual_value",

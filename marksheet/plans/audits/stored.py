@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.functions import all_of
+from marksheet.functions import all_of, any_of
 from marksheet.functions.marks import is_mark, standing_grade, was_appealed
 from marksheet.operators import constraints
 from marksheet.operators.cleaning import nan_to_null
@@ -66,6 +66,7 @@ def mark_findings(results: DataFrame) -> DataFrame:
     return (
         nan_to_null(results)
         .withColumns(standing)
+        .where(any_of(found for _, _, found in checks))
         .select("exam_result_id", rows_of(records))
         .where("found")
         .drop("found")
