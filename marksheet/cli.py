@@ -46,9 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build and publish the five tables and their SQL script from XLSX workbooks."""
     store = Store(spark, options.output)
-    dialects = [_SCRIPT_DIALECTS[name] for name in options.dialect or [SQLITE.name]]
-    sessions = [label for label, _ in options.sources]
-    load = rebuild.from_workbooks(workbook_files(spark, options.sources), store, dialects, sessions)
+    load = rebuild.from_workbooks(
+        workbook_files(spark, options.sources),
+        store,
+        dialects=[_SCRIPT_DIALECTS[name] for name in dict.fromkeys(options.dialect or [SQLITE.name])],
+        sessions=[label for label, _ in options.sources],
+        strict=options.strict,
+    )
     refused = rebuild.run_reports(store).read("refused_workbooks")
     if not refused.isEmpty():
         print("Refused workbooks:")
@@ -162,7 +166,7 @@ def _show(rows: DataFrame) -> None:
 def _show_load(load: rebuild.Load, store: Store) -> bool:
     _show(load.checks)
     if not load.published:
-        print("Not published: some rows break a constraint. The earlier load still stands.")
+        print("Not published, for the reasons above. Any earlier load still stands.")
     return load.published and _show_store(store)
 
 
@@ -198,9 +202,9 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument("sources", type=_pair, nargs="+", metavar="SESSION=PATH", help="in load order")
         return own
 
-    add("rebuild", _rebuild, "output", sources=True).add_argument(
-        "--dialect", choices=_SCRIPT_DIALECTS, action="append", help="may be repeated (default: sqlite)"
-    )
+    builder = add("rebuild", _rebuild, "output", sources=True)
+    builder.add_argument("--dialect", choices=_SCRIPT_DIALECTS, action="append", help="repeatable (default: sqlite)")
+    builder.add_argument("--strict", action="store_true", help="publish nothing if a workbook is refused")
     add("rebuild-sheets", _rebuild_sheets, "output", sources=True)
     add("append", _append, "tables", sources=True)
     for exporter in (

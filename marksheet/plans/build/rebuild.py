@@ -65,11 +65,17 @@ def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
 
 
 def from_workbooks(
-    workbooks: DataFrame, store: Store, dialects: Sequence[Dialect] = (SQLITE,), sessions: Sequence[str] = ()
+    workbooks: DataFrame,
+    store: Store,
+    *,
+    dialects: Sequence[Dialect] = (SQLITE,),
+    sessions: Sequence[str] = (),
+    strict: bool = False,
 ) -> Load:
     """Rebuild the store from a table of workbooks, along with a load script in each dialect.
 
-    ``sessions`` are recorded as loaded, so that a later append does not add them again.
+    ``sessions`` are recorded as loaded, so that a later append does not add them again. A refused
+    workbook is listed and left out; if ``strict``, it keeps the whole load from being published.
     """
     intake = read_workbooks(workbooks)
     tables = normalize(workbook_entries(intake.rows))
@@ -79,6 +85,8 @@ def from_workbooks(
         lambda: _written_and_checked(tables, store),
         lambda: export.write_scripts(export.in_load_order(tables, intake.rows.count()), dialects, store),
     )
+    if strict and not intake.refused.isEmpty():
+        load = load._replace(published=False)
     _report(store, checks=load.checks, refused_workbooks=intake.refused)
     _conclude(store, load, sessions)
     return load

@@ -15,6 +15,8 @@ from marksheet.plans.ingest.staging import sheet_entries
 from marksheet.schema.relational import Table
 from marksheet.schema.sheet import POSITION
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL, SCHOOLS, SUBJECT_IDS
+from marksheet.sinks.dialects import DIALECTS
+from marksheet.sinks.script import script_name
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
 
@@ -25,12 +27,15 @@ def append_sessions(sheets: Sheets, store: Store) -> DataFrame:
     """Add the sheets to the store's five tables, and give the ids that each sheet row received.
 
     Only new rows are written, parents before children, and all become visible in one commit. The
-    commit records the sessions' labels, so a session that is already in is not added again.
+    commit records the sessions' labels, so a session that is already in is not added again. Load
+    scripts in the store would be out of date, so they are withdrawn.
     """
     loaded = store.notes.get("sessions", [])
     pending = [(label, sheet) for label, sheet in sheets if label not in loaded]
     if pending:
         _append(sheet_entries(pending), store)
+        for dialect in DIALECTS.values():
+            store.forget(script_name(dialect))
         store.commit(sessions=loaded + [label for label, _ in pending])
     if RECEIPTS not in store:
         raise ValueError("The store was built from these sessions; there is nothing to append")

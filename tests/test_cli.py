@@ -35,6 +35,14 @@ def test_the_script_of_a_rebuild_holds_its_tables(published):
     assert "'XII ''A'''" in script_of(published, ORACLE)
 
 
+def test_a_strict_rebuild_publishes_nothing_if_a_workbook_is_refused(spark, tmp_path, output, capsys):
+    (tmp_path / "good.xlsx").write_bytes(as_workbook(JUNE_ROWS))
+    (tmp_path / "uncoded.xlsx").write_bytes(as_workbook([{"sex": "F"}]))
+    assert main(["rebuild", output, f"june={tmp_path}/*.xlsx", "--strict"]) == 1
+    assert "missing_code" in capsys.readouterr().out
+    assert Store(spark, output).version == 0
+
+
 def test_validate_tells_sound_tables_from_broken_ones(published, awkward_folder, output, capsys):
     assert main(["validate", published.root, output]) == 0
     assert "media_la_romana" in capsys.readouterr().out
@@ -61,9 +69,12 @@ def test_sheets_without_row_numbers_can_be_loaded_and_extended(spark, tmp_path,
     folder = write_dataset(tmp_path, june_sheet=JUNE_ROWS, second_sheet=SECOND_ROWS)
     spark.read.parquet(f"{folder}/june_sheet.parquet").drop("row_no").write.parquet(f"{folder}/plain")
     assert main(["rebuild-sheets", output, f"june={folder}/plain"]) == 0
+    assert main(["export-sheets", output, f"june={folder}/plain", "--dialect", "oracle"]) == 0
+    assert "oracle_script" in Store(spark, output)
     assert main(["append", output, f"june={folder}/plain", f"autumn={folder}/second_sheet.parquet"]) == 0
     results = tuples_of(Store(spark, output).read("exam_results"), "exam_result_id", "candidate_id")
     assert results == list(enumerate([30, 10, 20, 20, 10, 40], 1))
+    assert "oracle_script" not in Store(spark, output)
 
 
 def test_watch_takes_each_file_once(spark, tmp_path, output):
