@@ -1,11 +1,13 @@
 """The chance of passing, predicted from a candidate's background alone.
 
-The model is an additive logistic one, fitted stage by stage. Each stage groups the examples by a few
-features and takes one damped Newton step per group on what the earlier stages left unexplained.
-That costs one aggregate per stage, copes with any number of schools, and involves no randomness.
-The model is a plain table of weights; a value that it has not seen adds nothing.
+The model is an additive logistic one, fitted in stages. Starting from the overall pass rate, each value
+of a stage's features takes one damped Newton step on what the earlier stages left unexplained. That
+costs one aggregate per stage, copes with any number of schools, and involves no randomness.
+The model is a plain table of weights; a missing or unseen value adds nothing.
 """
 
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +22,17 @@ from marksheet.schema.tables import EXAM_RESULTS
 
 MODEL_TABLE = "pass_model"
 
-# Broad features come first, so that a school is credited only with what they do not explain.
-STAGES = {
-    "course": ("track", "profile"),
-    "attendance": ("years_since_graduation", "education_form"),
-    "background": ("sex", "residency_area"),
-    "specialization": ("specialization_name",),
-    "school": ("siiir_code",),
-}
-
-# Damping pulls the weights of small groups towards zero.
+# Broad features come first, so that a school is credited only with what they do not explain. Features
+# that overlap, such as track and profile, are in different stages, or their effect would count twice.
+STAGES = (
+    ("track", "years_since_graduation", "sex", "residency_area"),
+    ("profile", "education_form"),
+    ("specialization_name", "siiir_code"),
+)
+FEATURES = tuple(feature for stage in STAGES for feature in stage)
+
+_INTERCEPT = "intercept"
+# Damping pulls the weights of rare values towards zero.
 _DAMPING = 2.5
 _LARGEST_STEP = 3.0
 _MOST_YEARS = 5
@@ -41,47 +44,45 @@ def learning_rows(tables: Tables, session: str) -> DataFrame:
     """A stored session's results that have a candidate, with their cleaned background."""
     results = tables[EXAM_RESULTS.name].select("exam_session", "candidate_id", "final_status")
     rows = with_background(results.where(F.col("exam_session") == session), tables, "inner")
-    labelled = rows.withColumn("passed", has_passed()).drop("final_status")
-    return clean_strings(labelled)
+    return clean_strings(rows.withColumn("passed", has_passed()).drop("final_status"))
 
 
 def fit(rows: DataFrame) -> DataFrame:
-    """Learn from rows with a background and ``passed``. Gives ``stage``, ``level``, ``weight``."""
+    """Learn from rows with a background and ``passed``. Gives ``feature``, ``value``, ``weight``."""
     examples = checkpoint(
-        _with_levels(rows)
-        .groupBy(*STAGES)
+        _with_years_since_graduation(rows)
+        .groupBy(*FEATURES)
         .agg(F.count("*").alias("results"), F.count_if("passed").alias("passed"))
-        .withColumn("log_odds", F.lit(0.0))
     )
+    results, passed = (total or 0 for total in examples.agg(F.sum("results"), F.sum("passed")).first())
+    intercept = log((passed + 1) / (results - passed + 1))
+    model = [examples.agg(F.lit(_INTERCEPT).alias("feature"), F.lit(intercept).alias("weight"))]
+    examples = examples.withColumn("log_odds", F.lit(intercept))
+
     expected = F.col("results") * _probability()
     step = F.sum(F.col("passed") - expected) / (F.sum(expected * (1 - _probability())) + _DAMPING)
     weight = F.round(F.greatest(F.least(step, F.lit(_LARGEST_STEP)), F.lit(-_LARGEST_STEP)), _DECIMALS)
-    model = []
     for stage in STAGES:
-        weights = measure(examples.groupBy(F.col(stage).alias("level")).agg(weight.alias("weight")))
-        model.append(weights.frame.select(F.lit(stage).alias("stage"), "level", "weight"))
-        examples = _add_stage(examples, stage, weights)
-    return union_all(model)
+        values = examples.unpivot(["results", "passed", "log_odds"], list(stage), "feature", "value").dropna()
+        weights = measure(values.groupBy("feature", "value").agg(weight.alias("weight")))
+        model.append(weights.frame)
+        examples = _add_weights(examples, stage, weights)
+    return union_all(model).select("feature", "value", "weight")
 
 
 def score(entries: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``pass_probability``, which is never null."""
     weights = measure(model)
-    rows = _with_levels(entries).withColumn("log_odds", F.lit(0.0))
-    for stage in STAGES:
-        rows = _add_stage(rows, stage, weights.where(F.col("stage") == stage))
-    return rows.select(*entries.columns, _probability().alias("pass_probability"))
+    intercept = weights.frame.where(F.col("feature") == _INTERCEPT).first().weight
+    rows = _with_years_since_graduation(entries).withColumn("log_odds", F.lit(intercept))
+    return _add_weights(rows, FEATURES, weights).select(*entries.columns, _probability().alias("pass_probability"))
 
 
-def _with_levels(rows: DataFrame) -> DataFrame:
-    """Add one column per stage that holds the row's features for it, joined by a bar."""
+def _with_years_since_graduation(rows: DataFrame) -> DataFrame:
     years = F.col("years")
     capped = F.when(years > _MOST_YEARS, _MOST_YEARS).when(years < 0, 0).otherwise(years)
-    return (
-        rows.withColumn("years", _last_year("exam_session") - _last_year("promotion_year"))
-        .withColumn("years_since_graduation", capped.cast("string"))
-        .withColumns({stage: F.array_join(F.array(*features), "|", "") for stage, features in STAGES.items()})
-    )
+    rows = rows.withColumn("years", _last_year("exam_session") - _last_year("promotion_year"))
+    return rows.withColumn("years_since_graduation", capped.cast("string"))
 
 
 def _last_year(label: str) -> Column:
@@ -89,9 +90,12 @@ def _last_year(label: str) -> Column:
     return F.regexp_substr(label, F.lit("[0-9]{4}(?=[^0-9]*$)")).cast("int")
 
 
-def _add_stage(rows: DataFrame, stage: str, weights: Measured) -> DataFrame:
-    weighted = lookup(rows, weights.select(F.col("level").alias(stage), "weight"), [stage])
-    return weighted.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("weight")).drop("weight")
+def _add_weights(rows: DataFrame, features: tuple[str, ...], weights: Measured) -> DataFrame:
+    for feature in features:
+        own = weights.where(F.col("feature") == feature).select(F.col("value").alias(feature), "weight")
+        weighted = lookup(rows, own, [feature])
+        rows = weighted.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("weight")).drop("weight")
+    return rows
 
 
 def _probability() -> Column:

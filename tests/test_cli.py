@@ -88,7 +88,8 @@ def test_watch_takes_each_file_once(spark, tmp_path, output):
 
 def test_score_uses_a_saved_model(spark, tmp_path, output):
     model = Store(spark, tmp_path / "model")
-    model.replace("pass_model", frame(spark, "stage string, level string, weight double", ("school", "0020", 9.0)))
+    weights = ("intercept", None, 0.0), ("siiir_code", "0020", 9.0)
+    model.replace("pass_model", frame(spark, "feature string, value string, weight double", *weights))
     model.commit()
     sheet = f"{write_dataset(tmp_path, june_sheet=JUNE_ROWS)}/june_sheet.parquet"
     assert main(["score", model.root, output, f"iunie_2026={sheet}"]) == 0

@@ -48,7 +48,9 @@ def test_the_pass_model_is_repeatable_and_needs_only_the_background(data):
     columns = "exam_session promotion_year sex education_form siiir_code residency_area track profile"
     schema = ", ".join(f"{name} string" for name in [*columns.split(), "specialization_name"])
     strangers = frame(data.spark, schema, [None] * 9, ["unseen"] * 9)
-    assert all(0 < row.pass_probability < 1 for row in passing.score(strangers, model).collect())
+    base_rate = examples.where("passed").count() / examples.count()
+    for row in passing.score(strangers, model).collect():
+        assert row.pass_probability == pytest.approx(base_rate, abs=0.001)
 
 
 def test_peer_groups_do_not_depend_on_partitioning(data):
