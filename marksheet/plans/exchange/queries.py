@@ -7,7 +7,7 @@ from marksheet.functions.literals import row_tuple
 from marksheet.plans import output_store
 from marksheet.plans.exchange import export, load, restore
 from marksheet.schema.sheet import PASSED
-from marksheet.sinks.database import Database, configured_database
+from marksheet.sinks.database import configured_database
 from marksheet.sinks.dialects import ORACLE, SQLITE
 from marksheet.sinks.script import script_name
 from marksheet.sources.dataset import Dataset
@@ -55,8 +55,7 @@ def restore_sql_scripts(spark: SparkSession, folder: str, output: str | None = N
     return restore.archived_results(archive)
 
 
-def load_relational_database(
-    spark: SparkSession, folder: str, database: Database | None = None
-) -> DataFrame:
-    """Build the five tables, load them over JDBC, and report what the database then holds."""
-    return load.load_sheets(Dataset(spark, folder).sheets(), database or configured_database(spark))
+def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the five tables, load them into the configured database, and report what it holds."""
+    with configured_database(spark) as database:
+        return load.load_sheets(Dataset(spark, folder).sheets(), database)

@@ -1,6 +1,9 @@
-WITH passed AS (FROM ({{stored_results}}) WHERE final_status = 'Promovat'),
-means (media_la_romana, media_la_proba_obligatorie, media_la_alegere, media_finala) AS (
-    SELECT round(avg(COLUMNS('^(grade_e[acd]|final_average)$')), 2) FROM passed
-),
-extremes (nota_minima, nota_maxima) AS (SELECT min(final_average), max(final_average) FROM passed)
-FROM means POSITIONAL JOIN extremes
+SELECT
+    round(avg(grade_ea), 2) AS media_la_romana,
+    round(avg(grade_ec), 2) AS media_la_proba_obligatorie,
+    round(avg(grade_ed), 2) AS media_la_alegere,
+    round(avg(final_average), 2) AS media_finala,
+    min(final_average) AS nota_minima,
+    max(final_average) AS nota_maxima
+FROM ({{stored_results}})
+WHERE final_status = 'Promovat'

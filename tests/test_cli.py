@@ -60,9 +60,9 @@ def test_export_then_restore(spark, published, output):
 
 
 def test_load_database(spark, published):
-    database = configured_database(spark)
-    assert main(["load-database", published.root, database.url, "--connections", "2"]) == 0
-    assert tuples_of(database.query("SELECT * FROM exam_results")) == tuples_of(published.read("exam_results"))
+    with configured_database(spark) as database:
+        assert main(["load-database", published.root, database.url, "--connections", "2"]) == 0
+        assert tuples_of(database.query("SELECT * FROM exam_results")) == tuples_of(published.read("exam_results"))
 
 
 def test_sheets_without_row_numbers_can_be_loaded_and_extended(spark, tmp_path, output):
