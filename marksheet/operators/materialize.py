@@ -40,7 +40,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows once and read them from the shared folder afterwards."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns a new identity, so the result can be joined to its own source.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 def checkpoint_as_parquet(frame: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from marksheet.catalog import QUERIES
-from tests.compare import plan_of
+from tests.compare import assert_same_rows, plan_of, sql_rows
 
 
 def columns_read(plan: str) -> set[str]:
@@ -26,6 +26,13 @@ def test_only_the_needed_columns_are_read_and_cleaned(spark, awkward_folder):
     assert "trim" not in plan
 
 
+def test_results_do_not_depend_on_adaptive_execution(spark, awkward_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    results = QUERIES["build_exam_results"](session, awkward_folder)
+    assert_same_rows(results, sql_rows("build_exam_results", awkward_folder))
+
+
 def test_filters_reach_the_scan(spark, awkward_folder):
     assert "EqualNullSafe(final_status,Promovat)" in plan_of(QUERIES["passed_grade_stats"](spark, awkward_folder))
 
