@@ -89,6 +89,20 @@ class Store:
         fitted = rows.select(*schema.fieldNames()).to(schema)
         entry["parts"].append(self._write(name, fitted, entry["partition_by"]))
 
+    def compact(self, name: str, fan_in: int = 32) -> None:
+        """Merge an unpartitioned table's newest folders once ``fan_in`` of them are of one level.
+
+        Called after each of N appends, it keeps the folders, and the rewrites of a row, in the order
+        of log N.
+        """
+        entry = self._entry(name)
+        parts, level = entry["parts"], 0
+        while [part.get("level", 0) for part in parts[-fan_in:]] == [level] * fan_in:
+            level += 1
+            reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+            merged = self._write(name, reader.parquet(*map(self._location, parts[-fan_in:])), None)
+            parts[-fan_in:] = [merged | {"level": level}]
+
     def replace_partition(self, name: str, partition: str, rows: DataFrame) -> None:
         """Make ``rows``, even if there are none, the only rows of one partition."""
         entry = self._entry(name)

@@ -29,6 +29,8 @@ class StreamJob(NamedTuple):
             committed = store.notes.get("batch_id", -1)
             if batch_id > committed:
                 self.apply(batch, store)
+                for name in store.names:
+                    store.compact(name)
                 store.commit(batch_id=batch_id)
             elif batch_id == committed:
                 # A stateful stream saves its state only when the batch is computed.

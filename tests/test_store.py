@@ -69,6 +69,16 @@ def test_replacing_a_partition_rewrites_nothing(spark, output):
     assert files == {path: path.stat().st_mtime_ns for path in files}
 
 
+def test_many_appends_end_up_in_few_folders(spark, output):
+    store, folders = Store(spark, output), []
+    for number in range(10):
+        store.append("t", spark.range(number, number + 1, numPartitions=1))
+        store.compact("t", fan_in=3)
+        folders.append(len(store.folders("t")))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert tuples_of(store.read("t")) == [(number,) for number in range(10)]
+
+
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, output):
     table = KeyedTable("t", ["key"], lambda rows: keep_last(rows, ["key"], ["at"]), most_pending=2)
     store, expected = Store(spark, output), {}
