@@ -2,17 +2,21 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Its number
 of passes grows with the logarithm of a chain's length. Between passes each task also merges the
-links that meet within one Arrow batch, which settles short chains at once.
+links that it holds, a bounded number at a time, which settles short chains at once.
 """
 
 from collections.abc import Iterator
+from itertools import batched, chain
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from marksheet import settings
 from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import checkpoint, checkpoint_as_parquet, measure
+from marksheet.operators.materialize import Measured, checkpoint, measure
 from marksheet.operators.reshape import rows_of
 
 
@@ -26,7 +30,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
     while True:
-        edges = checkpoint_as_parquet(_merge_within_batches(edges.distinct()))
+        distinct = measure(edges.distinct())
+        if distinct.rows == 0:
+            return distinct.frame
+        edges = checkpoint(_merge_within_tasks(distinct))
         if _are_stars(edges):
             return edges
         edges = _small_star(checkpoint(_large_star(edges)))
@@ -55,7 +62,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return neighbours.select("root", "lowest").union(lowest.frame).toDF("node", "root")
 
 
-def _merge_within_batches(edges: DataFrame) -> DataFrame:
+def _merge_within_tasks(edges: Measured) -> DataFrame:
+    links_at_once = settings.hot_key_rows(edges.frame.sparkSession)
+    schema = to_arrow_schema(edges.frame.schema)
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
 
@@ -65,13 +75,14 @@ def _merge_within_batches(edges: DataFrame) -> DataFrame:
                 node = parent
             return node
 
-        for batch in batches:
+        pairs = (zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True) for batch in batches)
+        for links in batched(chain.from_iterable(pairs), links_at_once):
             parents.clear()
-            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist(), strict=True):
+            for ends in links:
                 lower, higher = sorted(map(root_of, ends))
                 if lower != higher:
                     parents[higher] = lower
             nodes = list(parents)
-            yield pa.record_batch([nodes, [root_of(node) for node in nodes]], batch.schema)
+            yield pa.record_batch([nodes, [root_of(node) for node in nodes]], schema)
 
-    return edges.mapInArrow(merge, edges.schema)
+    return edges.frame.coalesce(ceil(edges.rows / links_at_once)).mapInArrow(merge, edges.frame.schema)
