@@ -4,8 +4,8 @@ Two logistic regressions look at a document through different views. The *conten
 kinds of characters, word lengths and repetition. The *metadata* view sees only facts about the page: its
 descriptive columns, such as source and language, and its size, lines and compressed size. Both start from the
 labelled documents. Then, in turns, each labels all other documents, and those it is sure of become training
-data for the other. At the end each view is calibrated on labels that it was not fitted to, and a last
-regression learns how far to trust either.
+data for the other, unless that one is surer of the opposite: a weak view must not spoil a strong one. Each view
+is calibrated on labels that it was not fitted to, and a last regression learns how far to trust either.
 """
 
 from collections import Counter
@@ -47,6 +47,7 @@ _CATEGORY_SLOTS = 32
 _LOG_SCALE = 10
 _LEAST_DEVIATION = 0.05
 _PSEUDO_LABEL_WEIGHT = 0.2
+_CALIBRATION_PENALTY = 0.1
 _FOLDS = 4
 _NEWTON_STEPS = 30
 
@@ -61,10 +62,15 @@ class Linear:
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return (features * self.weights).sum(axis=1) + self.bias
 
+    def then(self, calibration: "Linear") -> "Linear":
+        """This function followed by one of a single number."""
+        (slope,) = calibration.weights
+        return Linear(self.weights * slope, float(self.bias * slope + calibration.bias))
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each of the ``VIEWS`` a classifier and its calibration, and how the two are combined.
+    """For each of the ``VIEWS`` a calibrated classifier, and how the two are combined.
 
     ``pseudo_labels`` tells, for each exchange, how many documents each view was sure of. A model without
     classifiers had no labels to learn from.
@@ -72,7 +78,6 @@ class QualityModel:
 
     metadata_columns: Sequence[str]
     classifiers: Sequence[Linear] = ()
-    calibrations: Sequence[Linear] = ()
     combination: Linear | None = None
     pseudo_labels: Sequence[dict[str, int]] = ()
 
@@ -80,8 +85,7 @@ class QualityModel:
         """One column per view, and a last one for both together."""
         if not self.classifiers:
             return np.ones((len(views[0]), len(VIEWS) + 1))
-        steps = zip(self.calibrations, self.classifiers, views, strict=True)
-        odds = np.column_stack([calibrate(classify(view)[:, None]) for calibrate, classify, view in steps])
+        odds = np.column_stack([classify(view) for classify, view in zip(self.classifiers, views, strict=True)])
         return _sigmoid(np.column_stack([odds, self.combination(odds)]))
 
 
@@ -126,20 +130,18 @@ def train_quality_model(
 
     good = labelled["good"].to_numpy()
     learners = [_Learner(view, as_matrix(labelled[view], np.float64), good) for view in VIEWS]
-    history = []
+    calibrations, history = [learner.calibrate()[0] for learner in learners], []
     for exchange in range(1, exchanges + 1):
         quota = min(max_pseudo_labelled, 2 * len(good)) * exchange // exchanges
         quotas = {True: round(quota * good.mean()), False: round(quota * (1 - good.mean()))}
-        sure, lessons = _pseudo_labels(rows.where("good IS NULL"), [each.fit() for each in learners], confidence, quotas)
+        sure, lessons = _pseudo_labels(rows.where("good IS NULL"), _calibrated(learners, calibrations), confidence, quotas)
         history.append(sure)
         for learner in learners:
             learner.learn_from(lessons)
 
-    held_out = [learner.held_out_odds()[:, None] for learner in learners]
-    calibrations = [_fit(odds, good) for odds in held_out]
-    calibrated = np.column_stack([calibrate(odds) for calibrate, odds in zip(calibrations, held_out, strict=True)])
-    classifiers = [learner.fit() for learner in learners]
-    return QualityModel(metadata_columns, classifiers, calibrations, _fit(calibrated, good), history)
+    calibrations, held_out = zip(*(learner.calibrate() for learner in learners), strict=True)
+    combination = _fit(np.column_stack(held_out), good, penalty=_CALIBRATION_PENALTY)
+    return QualityModel(metadata_columns, _calibrated(learners, calibrations), combination, history)
 
 
 def score_quality(
@@ -191,12 +193,17 @@ class _Learner:
         features = np.vstack([self._features[rows], self._taught_features])
         return _fit(features, np.concatenate([good, self._taught_good]), importance)
 
-    def held_out_odds(self) -> np.ndarray:
-        """The log-odds of each labelled document under a fit that did not see its fold."""
+    def calibrate(self) -> tuple[Linear, np.ndarray]:
+        """Platt scaling, from the odds of each label under a fit without its fold; and those odds, scaled."""
         folds, odds = np.argsort(np.argsort(self._good, kind="stable")) % _FOLDS, np.zeros(len(self._good))
         for fold in np.unique(folds):
             odds[folds == fold] = self.fit(folds != fold)(self._features[folds == fold])
-        return odds
+        calibration = _fit(odds[:, None], self._good, penalty=_CALIBRATION_PENALTY)
+        return calibration, calibration(odds[:, None])
+
+
+def _calibrated(learners: Sequence[_Learner], calibrations: Sequence[Linear]) -> list[Linear]:
+    return [learner.fit().then(calibration) for learner, calibration in zip(learners, calibrations, strict=True)]
 
 
 def _pseudo_labels(
@@ -204,23 +211,22 @@ def _pseudo_labels(
 ) -> tuple[dict[str, int], pa.Table]:
     """Let each view judge every document: how many it is sure of, and up to a quota of them for each verdict."""
     sure_odds = log(confidence / (1 - confidence))
-    verdicts = []
-    for view, classifier in zip(VIEWS, classifiers, strict=True):
-        terms = (f"{view}[{index}] * {weight:.17e}" for index, weight in enumerate(classifier.weights))
-        odds = F.expr(" + ".join(terms)) + classifier.bias
-        verdicts.append(F.width_bucket(odds, F.lit(-sure_odds), F.lit(sure_odds), 1).alias(f"{view}_says"))
-    # The bucket of the log-odds is 0 where a view is sure that a document is bad, and 2 where it is sure it is good.
-    judged = unlabelled.select("lot", *VIEWS, *verdicts)
-    counts = Counter()
-    for *buckets, count in judged.groupBy(*(f"{view}_says" for view in VIEWS)).count().collect():
-        counts.update(dict.fromkeys(zip(VIEWS, buckets, strict=True), count))
+    odds = {
+        f"{view}_odds": F.expr(" + ".join(f"{view}[{at}] * {weight:.17e}" for at, weight in enumerate(own.weights))) + own.bias
+        for view, own in zip(VIEWS, classifiers, strict=True)
+    }
+    together = sum(map(F.col, odds))
+    is_sure = [(F.col(name) * F.signum(together) >= sure_odds).alias(f"{view}_is_sure") for view, name in zip(VIEWS, odds, strict=True)]
+    judged = unlabelled.withColumns(odds).select("lot", *VIEWS, (together > 0).alias("good"), *is_sure)
+    totals = judged.groupBy("good").agg(*(F.count_if(f"{view}_is_sure").alias(view) for view in VIEWS)).collect()
+    counts = Counter({(view, row.good): row[view] for row in totals for view in VIEWS})
     samples = [
-        bounded_sample(judged.where(F.col(f"{view}_says") == 2 * good), F.col("lot"), counts[view, 2 * good], quota)
-        .select("lot", *VIEWS, F.lit(view).alias("teacher"), F.lit(good).alias("good"))
+        bounded_sample(judged.where(f"{view}_is_sure AND good = {good}"), F.col("lot"), counts[view, good], quota)
+        .select("lot", *VIEWS, "good", F.lit(view).alias("teacher"))
         for view in VIEWS
         for good, quota in quotas.items()
     ]
-    sure = {view: counts[view, 0] + counts[view, 2] for view in VIEWS}
+    sure = {view: counts[view, True] + counts[view, False] for view in VIEWS}
     return sure, reduce(DataFrame.union, samples).toArrow().sort_by("lot")
 
 
@@ -278,8 +284,8 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)
 
 
-def _fit(features: np.ndarray, good: np.ndarray, importance: np.ndarray | float = 1.0) -> Linear:
-    """Logistic regression on standardised features with a unit Gaussian prior, by damped Newton steps."""
+def _fit(features: np.ndarray, good: np.ndarray, importance: np.ndarray | float = 1.0, penalty: float = 1.0) -> Linear:
+    """Logistic regression on standardised features with a ridge penalty, by damped Newton steps."""
     if not len(good):
         return Linear(np.zeros(features.shape[1]), 0.0)
     centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_DEVIATION)
@@ -288,13 +294,13 @@ def _fit(features: np.ndarray, good: np.ndarray, importance: np.ndarray | float
 
     def loss(candidate: np.ndarray) -> float:
         odds = design @ candidate
-        return np.sum(importance * (np.logaddexp(0, odds) - good * odds)) + candidate @ candidate / 2
+        return np.sum(importance * (np.logaddexp(0, odds) - good * odds)) + penalty * candidate @ candidate / 2
 
     for _ in range(_NEWTON_STEPS):
         chance = _sigmoid(design @ weights)
-        slope = design.T @ (importance * (chance - good)) + weights
+        slope = design.T @ (importance * (chance - good)) + penalty * weights
         spread = design * np.sqrt(importance * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(spread.T @ spread + np.eye(len(weights)), slope)
+        step = np.linalg.solve(spread.T @ spread + penalty * np.eye(len(weights)), slope)
         if step @ slope < 1e-4:
             break
         before = loss(weights)
