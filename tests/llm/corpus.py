@@ -77,3 +77,12 @@ def documents(spark: SparkSession, rows: list[tuple[int | None, str | None]]) ->
 def with_clashing_columns(frame: DataFrame, *outputs: str) -> DataFrame:
     """Add text columns named like working columns and like the given outputs."""
     return frame.select("*", *(F.lit("mine").alias(name) for name in dict.fromkeys([*WORKING_NAMES, *outputs])))
+
+
+def components(size: int, links: list[tuple[int, int]]) -> list[int]:
+    """For each of ``size`` positions, the lowest that links connect it with."""
+    lowest = list(range(size))
+    while any(lowest[one] != lowest[other] for one, other in links):
+        for one, other in links:
+            lowest[one] = lowest[other] = min(lowest[one], lowest[other])
+    return lowest
