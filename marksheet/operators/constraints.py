@@ -4,6 +4,7 @@ Every audit first aggregates the key columns alone to find the offending values.
 few, so the wide rows meet them through a broadcast and are not shuffled.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -178,19 +179,24 @@ def _parents(checked: Sequence[Link]) -> list[Table]:
 def _id_usage(tables: Tables, parents: Sequence[Table], checked: Sequence[Link]) -> DataFrame:
     """Per ``parent`` table and ``id``: its ``holders``, and its uses under each foreign key's name.
 
-    A parent and all its children meet in one aggregate of the id, so there is no join to be skewed.
+    Each table is scanned once, whatever number of keys it has. A parent and all its children then meet
+    in one aggregate of the id, so there is no join to be skewed.
     """
-    usage = []
-    for parent in parents:
-        roles = {"holders": (parent, parent.key)}
-        roles |= {key.name: (table, key.column) for table, key in checked if key.parent == parent}
-        mentions = union_all(
-            tables[table.name].selectExpr(f"{column} AS id", f"{role_no} AS role_no")
-            for role_no, (table, column) in enumerate(roles.values())
-        )
-        counts = (F.expr(f"count_if(role_no = {role_no}) AS {role}") for role_no, role in enumerate(roles))
-        usage.append(mentions.groupBy("id").agg(F.lit(parent.name).alias("parent"), *counts))
-    return union_all(usage)
+    mentions, uses = defaultdict(list), []
+    for parent_no, parent in enumerate(parents):
+        mentions[parent].append(f"{parent_no}, {parent.key}, 0")
+        for role, (table, key) in enumerate((link for link in checked if link[1].parent == parent), 1):
+            mentions[table].append(f"{parent_no}, {key.column}, {role}")
+            uses.append(f"if(parent_no = {parent_no}, count_if(role = {role}), 0) AS {key.name}")
+    ids = union_all(
+        tables[table.name].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (parent_no, id, role)")
+        for table, own in mentions.items()
+    )
+    return (
+        ids.groupBy("parent_no", "id")
+        .agg(F.expr("count_if(role = 0) AS holders"), *map(F.expr, uses))
+        .withColumn("parent", F.get(F.lit([parent.name for parent in parents]), "parent_no"))
+    )
 
 
 def _width_counts(rows: DataFrame, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that broadcast only what was measured to be small, and split hot keys otherwise."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,19 +24,21 @@ def lookup(
     how: str = "left",
     match_nulls: bool = False,
     may_be_skewed: bool = True,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``table`` to ``rows`` on columns of the same name and type.
 
     ``how`` is 'left', 'inner', 'semi' or 'anti'. A plain DataFrame is measured first. If it is
     small, ``rows`` is not shuffled. If not, each hot key's rows are dealt over several tasks, and
     only the table's rows for those keys are copied. Finding hot keys takes a pass over the key
-    columns, which ``may_be_skewed=False`` saves where ``rows`` has few rows per key.
+    columns, which ``may_be_skewed=False`` saves where ``rows`` has few rows per key. If ``rows``
+    comes from earlier joins, that pass can go over their ``base`` table and need not repeat them.
     """
     side = table if isinstance(table, Measured) else measure(table)
     side_keys = {key: f"_lookup_{key}" for key in keys}
     right = side.join_side().withColumnsRenamed(side_keys)
     if may_be_skewed and not side.fits_broadcast:
-        rows, right = _split_hot_keys(rows, right, side_keys)
+        rows, right = _split_hot_keys(rows, right, side_keys, rows if base is None else base)
         side_keys["_piece"] = "_lookup_piece"
     matches = all_of(
         F.equal_null(key, other) if match_nulls else F.col(key) == F.col(other)
@@ -45,13 +47,29 @@ def lookup(
     return rows.join(right, matches, how).drop("_piece", *side_keys.values())
 
 
-def flag_members(rows: DataFrame, column: str, values: Measured, flag: str) -> DataFrame:
+def lookups(
+    rows: DataFrame,
+    tables: Iterable[tuple[Measured | DataFrame, Sequence[str]]],
+    *,
+    match_nulls: bool = False,
+    base: DataFrame | None = None,
+) -> DataFrame:
+    """A left ``lookup`` of each table by its keys, all of which ``rows`` has from the start."""
+    base = rows if base is None else base
+    for table, keys in tables:
+        rows = lookup(rows, table, keys, match_nulls=match_nulls, base=base)
+    return rows
+
+
+def flag_members(
+    rows: DataFrame, column: str, values: Measured, flag: str, base: DataFrame | None = None
+) -> DataFrame:
     """Add ``flag``: whether ``column`` is among ``values``, one column of distinct values."""
     if values.rows == 0:
         return rows.withColumn(flag, F.lit(False))
     (value,) = values.frame.columns
     members = values.select(F.col(value).alias(column), F.lit(True).alias(flag))
-    return lookup(rows, members, [column]).withColumn(flag, F.isnotnull(flag))
+    return lookup(rows, members, [column], base=base).withColumn(flag, F.isnotnull(flag))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,7 +79,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _split_hot_keys(
-    rows: DataFrame, table: DataFrame, table_keys: Mapping[str, str]
+    rows: DataFrame, table: DataFrame, table_keys: Mapping[str, str], base: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Add the piece of its key that a row belongs to, and every such piece to the table.
 
@@ -70,8 +88,8 @@ def _split_hot_keys(
     when a task is retried.
     """
     needed = F.ceil(F.col("count") / settings.hot_key_rows(rows.sparkSession))
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*table_keys))
-    heaviest = hot_keys(hashed, ["_key_hash"]).orderBy(F.desc("count")).limit(_MOST_SPLIT_KEYS)
+    hashed, counted = (frame.withColumn("_key_hash", F.xxhash64(*table_keys)) for frame in (rows, base))
+    heaviest = hot_keys(counted, ["_key_hash"]).orderBy(F.desc("count")).limit(_MOST_SPLIT_KEYS)
     split = measure(
         heaviest.select("_key_hash", F.least(needed, F.lit(_MOST_PIECES_PER_KEY)).alias("_pieces"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
 from marksheet import settings
 from marksheet.functions import ColumnOrName
+from marksheet.sinks.files import Folder
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
@@ -37,6 +38,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/marksheet/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A ``fresh_folder`` for intermediate rows, which is removed when the application ends."""
+    path = fresh_folder(spark, "rows")
+    Folder(spark, path).create_until_exit()
+    return f"{path}/data"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute the rows once and read them from the shared folder afterwards."""
     shared_folder(frame.sparkSession)
@@ -46,7 +54,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 def checkpoint_as_parquet(frame: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but readers can skip columns and Spark learns the true size."""
-    folder = fresh_folder(frame.sparkSession, "rows")
+    folder = scratch_folder(frame.sparkSession)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
@@ -71,6 +79,11 @@ class Measured:
         """The rows, marked for broadcast if their size allows it."""
         return F.broadcast(self.frame) if self.fits_broadcast else self.frame
 
+    def gathered(self) -> DataFrame:
+        """The rows, in one partition if they are few. Grouping or sorting them then needs no shuffle."""
+        few = self.fits_broadcast and self.rows <= settings.hot_key_rows(self.frame.sparkSession)
+        return self.frame.coalesce(1) if few else self.frame
+
     def where(self, condition: Column) -> Measured:
         """Some of the rows. If all were too large to broadcast, these are measured anew."""
         rows = self.frame.where(condition)

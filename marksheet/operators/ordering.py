@@ -25,10 +25,28 @@ def number_rows(
     frame: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0
 ) -> Measured:
     """Add ``name`` as the first column: gap-free numbers in ``order``, from ``after + 1``."""
-    sliced = _sort_into_slices(frame, order)
+    return number_in_slices(frame, order, name, after=after)[0]
+
+
+def number_in_slices(
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    name: str,
+    *,
+    after: int = 0,
+    columns: Sequence[ColumnOrName] = (),
+    most_slices: int | None = None,
+) -> tuple[Measured, list[int]]:
+    """Like ``number_rows``, and also the number of rows before each slice.
+
+    Each partition of the result is a slice, and they are in order. With ``columns``, only these
+    expressions are kept of the sorted rows.
+    """
+    sliced = _sort_into_slices(frame, order, columns, most_slices)
+    starts = _totals_of_earlier_slices(sliced, F.lit(1))
     index = F.col("_place").bitwiseAND((1 << _ROW_INDEX_BITS) - 1)
-    number = _total_of_earlier_slices(sliced, F.lit(1)) + index + (after + 1)
-    return sliced.select(number.alias(name), *frame.columns)
+    number = _of_own_slice(starts) + index + (after + 1)
+    return sliced.select(number.alias(name), *sliced.frame.columns[:-1]), starts
 
 
 def running_total(
@@ -41,7 +59,7 @@ def running_total(
         .orderBy("_place")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    total = _total_of_earlier_slices(sliced, amount) + F.sum(amount).over(so_far) - amount
+    total = _of_own_slice(_totals_of_earlier_slices(sliced, amount)) + F.sum(amount).over(so_far) - amount
     return replace(sliced, frame=sliced.frame.select(*frame.columns, total.alias(name)))
 
 
@@ -90,22 +108,31 @@ def with_neighbour(
     )
 
 
-def _sort_into_slices(frame: DataFrame, order: Sequence[ColumnOrName]) -> Measured:
+def _sort_into_slices(
+    frame: DataFrame,
+    order: Sequence[ColumnOrName],
+    columns: Sequence[ColumnOrName] = (),
+    most_slices: int | None = None,
+) -> Measured:
     """Sort and add ``_place``. Ties go by input partition, so that they can span slices."""
-    return measure(
-        frame.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order, "_origin")
-        .select(*frame.columns, F.monotonically_increasing_id().alias("_place"))
-    )
+    rows, order = frame.withColumn("_origin", F.spark_partition_id()), [*order, "_origin"]
+    if most_slices and most_slices < settings.shuffle_partitions(frame.sparkSession):
+        rows = rows.repartitionByRange(most_slices, *order).sortWithinPartitions(*order)
+    else:
+        rows = rows.orderBy(*order)
+    return measure(rows.select(*columns or frame.columns, F.monotonically_increasing_id().alias("_place")))
 
 
 def _slice() -> Column:
     return F.shiftright("_place", _ROW_INDEX_BITS).cast("int")
 
 
-def _total_of_earlier_slices(sliced: Measured, amount: Column) -> Column:
+def _totals_of_earlier_slices(sliced: Measured, amount: Column) -> list[int]:
     if sliced.partitions <= 1:
-        return F.lit(0)
+        return [0]
     totals = dict(sliced.frame.groupBy(_slice()).agg(F.sum(amount)).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(sliced.partitions)), initial=0)
-    return F.get(F.expr(f"array({', '.join(f'{start}L' for start in starts)})"), _slice())
+    return list(accumulate((totals.get(index, 0) for index in range(sliced.partitions - 1)), initial=0))
+
+
+def _of_own_slice(values: Sequence[int]) -> Column:
+    return F.get(F.expr(f"array({', '.join(f'{value}L' for value in values)})"), _slice())

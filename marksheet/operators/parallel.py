@@ -8,14 +8,20 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def for_each(spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any]) -> list:
+def for_each(
+    spark: SparkSession, action: Callable[[Any], Any], items: Iterable[Any], at_once: int | None = None
+) -> list:
     """Call ``action`` on a handful of items at once and return the results in their order.
 
-    Jobs keep the caller's job group and tags. An error is raised once all calls have ended.
+    Jobs keep the caller's job group and tags. After an error no further call starts, and it is raised once
+    the running ones have ended.
     """
-    with ThreadPoolExecutor() as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [call.result() for call in calls]
+        return [call.result() for call in calls]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

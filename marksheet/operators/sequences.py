@@ -6,9 +6,10 @@ to 64 times before anything is shuffled or sorted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marksheet.functions import ColumnOrName
 from marksheet.operators.ordering import number_rows, running_total, with_neighbour
 
 
@@ -19,21 +20,46 @@ class PositionIndex:
     the wide rows need only a join. No word matches more than 64 rows, so no key is hot.
     """
 
-    def __init__(self, frame: DataFrame, position: Sequence[str]):
+    def __init__(self, frame: DataFrame, position: Sequence[str], *, packed: bool = False):
+        """``frame`` has the positions, or if ``packed`` one row per source and ``word_of`` with its ``bits_of``."""
         self._source, self._row = position
-        words = _pack_into_words(frame, self._source, self._row)
+        words = frame if packed else _pack_into_words(frame, self._source, self._row)
         self._words = running_total(
             words, [self._source, "_word"], F.bit_count("_bits"), "_earlier_rows"
         )
 
+    def count(self) -> int:
+        """The number of positions."""
+        return self.total(F.bit_count("_bits"))
+
+    def total(self, amount: ColumnOrName) -> int:
+        """The sum of a further column that came with the packed words."""
+        return self._words.gathered().agg(F.sum(amount)).first()[0] or 0
+
     def number(self, frame: DataFrame, name: str, after: int = 0) -> DataFrame:
         """Add ``name`` as the first column of the indexed rows, counting from ``after + 1``."""
-        within_word = F.expr(f"bit_count(shiftleft(_bits, 63 - int({self._row} & 63)))")
-        return (
-            frame.withColumn("_word", F.shiftright(self._row, 6))
-            .join(self._words.join_side(), [self._source, "_word"], "left")
-            .select((F.col("_earlier_rows") + within_word + after).alias(name), *frame.columns)
-        )
+        return self._with_words(frame).select((self._rank() + after).alias(name), *frame.columns)
+
+    def pick(self, frame: DataFrame, name: str) -> DataFrame:
+        """Of rows that are not all indexed, those that are, with their number as ``name``."""
+        indexed = self._with_words(frame).where(f"getbit(_bits, int({self._row} & 63)) = 1")
+        return indexed.select(self._rank().alias(name), *frame.columns)
+
+    def _with_words(self, frame: DataFrame) -> DataFrame:
+        return frame.select("*", word_of(self._row)).join(self._words.join_side(), [self._source, "_word"], "left")
+
+    def _rank(self) -> Column:
+        return F.expr(f"_earlier_rows + bit_count(shiftleft(_bits, 63 - int({self._row} & 63)))")
+
+
+def word_of(number: str) -> Column:
+    """Which 64-bit word holds the bit of an integer."""
+    return F.shiftright(number, 6).alias("_word")
+
+
+def bits_of(number: str) -> Column:
+    """An aggregate of the integers of one word: the word with their bits set."""
+    return F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("_bits")
 
 
 def missing_ranges(frame: DataFrame, group: str, number: str) -> DataFrame:
@@ -67,6 +93,4 @@ def missing_ranges(frame: DataFrame, group: str, number: str) -> DataFrame:
 
 
 def _pack_into_words(frame: DataFrame, group: str, number: str) -> DataFrame:
-    return frame.groupBy(group, F.shiftright(number, 6).alias("_word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("_bits")
-    )
+    return frame.groupBy(group, word_of(number)).agg(bits_of(number))

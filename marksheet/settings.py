@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.marksheet.broadcastBytes"
 HOT_KEY_ROWS = "spark.marksheet.hotKeyRows"
 JDBC_URL = "spark.marksheet.jdbcUrl"
+JDBC_CONNECTIONS = "spark.marksheet.jdbcConnections"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -19,6 +20,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def jdbc_connections(spark: SparkSession) -> int:
+    """The number of tasks that write to a database at once."""
+    return int(spark.conf.get(JDBC_CONNECTIONS, "8"))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks after a shuffle, as the cluster has sized it."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

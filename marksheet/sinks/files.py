@@ -36,6 +36,13 @@ class Folder:
         finally:
             stream.close()
 
+    def create_until_exit(self) -> None:
+        """Create the folder, which must not exist yet, and have it removed when the application ends."""
+        if self._files.exists(self._path):
+            raise FileExistsError(self.uri)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
     def create(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. It must not exist yet."""
         draft = self._path_of(self._path, f"draft-{uuid.uuid4().hex}")
