@@ -117,9 +117,12 @@ def headcount_summaries(entries: DataFrame) -> DataFrame:
 def headcounts(summaries: DataFrame) -> DataFrame:
     """Estimated distinct candidates per school and session, and over all of either (null).
 
-    ``summaries`` may be stacked from any number of runs.
+    ``summaries`` may be stacked from any number of runs. The overall total is there even without any.
     """
-    return summaries.cube("siiir_code", "exam_session").agg(
-        F.sum("result_rows").alias("result_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("summary")).alias("candidates"),
-    )
+    figures = [
+        F.zeroifnull(F.sum("result_rows")).alias("result_rows"),
+        F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("summary"))).alias("candidates"),
+    ]
+    groups = ["siiir_code", "exam_session"]
+    subtotals = summaries.groupingSets([groups, *([name] for name in groups)], *groups).agg(*figures)
+    return union_all([subtotals, summaries.agg(*figures)])

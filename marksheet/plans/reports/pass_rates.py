@@ -128,10 +128,13 @@ def _outcomes() -> list[Column]:
 
 
 def _matched(tallies: DataFrame, parent: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Tallies with some columns of their parent rows, counted once for each such row."""
+    """Tallies with some columns of their parent rows, counted once for each such row.
+
+    An id has few tallies but may have any number of parent rows, so those are the side that is split.
+    """
     variants = parent.groupBy(key, *columns).agg(F.count("*").alias("copies"))
     scaled = {name: F.expr(f"{name} * copies") for name in _TALLIES}
-    return tallies.join(variants, key).withColumns(scaled).drop("copies")
+    return lookup(variants, tallies, [key], how="inner", base=parent).withColumns(scaled).drop("copies")
 
 
 def _by_candidate_columns(tables: Tables, results: DataFrame, *columns: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marksheet.functions.marks import standing_grade
 from marksheet.operators.cleaning import nan_to_null
 from marksheet.operators.dedup import keep_first, nulls_last
-from marksheet.operators.joins import lookup
+from marksheet.operators.joins import lookup, lookups
 from marksheet.operators.materialize import Measured, measure
 from marksheet.operators.parallel import for_each, together
 from marksheet.operators.reshape import unpivot_roles
@@ -53,18 +53,16 @@ def papers(results: DataFrame) -> DataFrame:
 def with_background(results: DataFrame, tables: Tables, how: str = "left") -> DataFrame:
     """Add the candidate's traits, school and specialization without multiplying results.
 
-    With ``how='inner'``, results of unknown candidates are left out.
+    Candidates get their parents first, so the results take part in one join only. With ``how='inner'``,
+    results of unknown candidates are left out.
     """
     candidates, schools, specializations = for_each(
         results.sparkSession,
         lambda table: _one_per_id(tables, table, _BACKGROUND[table]),
         _BACKGROUND,
     )
-    return (
-        results.transform(lookup, candidates, [CANDIDATES.key], how=how)
-        .transform(lookup, schools, [SCHOOLS.key])
-        .transform(lookup, specializations, [SPECIALIZATIONS.key])
-    )
+    described = lookups(candidates.frame, [(schools, [SCHOOLS.key]), (specializations, [SPECIALIZATIONS.key])])
+    return lookup(results, described.drop(SCHOOLS.key, SPECIALIZATIONS.key), [CANDIDATES.key], how=how)
 
 
 def wide_results(tables: Tables) -> DataFrame:
@@ -80,7 +78,7 @@ def wide_results(tables: Tables) -> DataFrame:
         names = subjects.select(
             F.col("subject_id").alias(key), F.col("subject_name").alias(f"subject_{paper}")
         )
-        rows = lookup(rows, names, [key])
+        rows = lookup(rows, names, [key], base=results)
     return rows.select(
         *_RESULT_IDENTITY,
         *(name for names in _BACKGROUND.values() for name in names),

@@ -20,6 +20,7 @@ from marksheet.schema.relational import Table, Tables
 from marksheet.sinks.files import Folder
 
 _PARTITION = "partition"
+_HASHED = "hash-"
 
 
 class Store:
@@ -71,7 +72,8 @@ class Store:
                 rows = rows.where(~folder.eqNullSafe(_partition_folder(F.lit(replaced))))
             if partition is not None:
                 rows = rows.where(folder == _partition_folder(F.lit(partition)))
-            parts.append(rows.select(*columns))
+            sides = [rows] if "adopted" in part else self._labelled_by_folder(rows, entry["partition_by"], part)
+            parts += [side.select(*columns) for side in sides]
         return union_all(parts)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -152,6 +154,13 @@ class Store:
         self._markers.create(_marker_name(self.version + 1), marker)
         self.version += 1
 
+    def _labelled_by_folder(self, rows: DataFrame, label: str, part: dict) -> list[DataFrame]:
+        """Take each label from its folder's name where that spells it, so that a filter on it skips folders."""
+        if not any(_HASHED in name for name in Folder(self.spark, self._location(part)).names()):
+            return [rows.withColumn(label, F.col(_PARTITION))]
+        hashed = F.col(_PARTITION).startswith(_HASHED).eqNullSafe(True)
+        return [rows.where(~hashed).withColumn(label, F.col(_PARTITION)), rows.where(hashed)]
+
     def _newest_version(self) -> int:
         """Markers are numbered without gaps, so a few probes find the last of any number."""
         beyond = 1
@@ -198,5 +207,5 @@ def _partition_folder(label: Column) -> Column:
 
     Partitioning by the label directly would turn empty text into null and fail on long text.
     """
-    hashed = F.concat(F.lit("hash-"), F.sha1(label))
+    hashed = F.concat(F.lit(_HASHED), F.sha1(label))
     return F.when(label.rlike(r"\A[a-z0-9_]{1,64}\z"), label).otherwise(hashed)

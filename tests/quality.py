@@ -11,7 +11,7 @@ from tests.compare import sql_rows
 
 
 def approx_distinct_candidates(rows: list[dict], folder: str) -> None:
-    codes = defaultdict(list)
+    codes = defaultdict(list, {(None, None): []})
     for entry in sql_rows("cleaned_sheets", folder):
         if entry["unitate_siiir"]:
             for group in product([entry["unitate_siiir"], None], [entry["exam_session"], None]):
