@@ -1,5 +1,7 @@
 """Models and linkage: accuracy on held-out answers, repeatability and degenerate input."""
 
+from statistics import fmean, mode
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from marksheet.plans.reports.grades import paper_correlations
 from marksheet.schema.sheet import JUNE, PREVIOUS_JUNE, SECOND
 from marksheet.sources.dataset import Dataset
 from tests import quality
-from tests.builders import frame
+from tests.builders import frame, write_dataset
 from tests.compare import rows_of, tuples_of
+from tests.examples import JUNE_ROWS
 
 
 @pytest.fixture(scope="module")
@@ -25,19 +28,42 @@ def test_hidden_codes_are_recovered(data):
 
     entries, feed = sheet_entries(data.sheets()), feed_entries(data.read("late_rows"))
     truth = {
-        (source, session, row): code
+        (source, session, row): (code, school)
         for source, rows, position in (("sheet", entries, "row_no"), ("feed", feed, "arrival_no"))
-        for session, row, code in rows.select("exam_session", position, "candidate_id").collect()
+        for session, row, code, school in rows.select("exam_session", position, "candidate_id", "siiir_code").collect()
         if code not in (None, 999_999_999)
     }
     links = linkage.link_miscoded(hide(entries, "row_no"), hide(feed, "arrival_no"))
     answers = {(row.source, row.exam_session, row.source_row): row.candidate_id for row in links.collect()}
 
-    visible = {code for entry, code in truth.items() if entry not in answers}
-    hidden = [(code, answers[entry]) for entry, code in truth.items() if entry in answers]
-    right = sum(code == answer for code, answer in hidden)
-    assert right >= 0.98 * sum(answer is not None for _, answer in hidden)
-    assert right >= 0.9 * sum(code in visible for code, _ in hidden) > 100
+    visible = {code for entry, (code, _) in truth.items() if entry not in answers}
+    hidden = [(code, answers[entry], school) for entry, (code, school) in truth.items() if entry in answers]
+    right = sum(code == answer for code, answer, _ in hidden)
+    assert right >= 0.98 * sum(answer is not None for _, answer, _ in hidden)
+    assert right >= 0.9 * sum(code in visible for code, _, _ in hidden) > 100
+    largest = mode(school for _, school in truth.values())
+    assert fmean([code == answer for code, answer, school in hidden if school == largest and code in visible]) >= 0.9
+
+
+def test_shared_keys_are_refined_twins_are_ambiguous_and_a_lone_repdigit_is_a_code(spark, tmp_path):
+    def person(number: int, **changes) -> dict:
+        marks = {f"nota_{paper}": 1 + number * step % 900 / 100 for paper, step in (("ea", 7), ("ec", 11), ("ed", 13))}
+        own = {"cod_unic_candidat": 1_111_000 + number, "punctaj_digitale": number % 100, "limba_moderna": "en"}
+        return JUNE_ROWS[0] | marks | own | changes
+
+    twin = person(1, cod_unic_candidat=7)
+    # These share every match key with person 2, and have both lower and higher codes.
+    lookalikes = [person(2, cod_unic_candidat=code, limba_moderna="fr") for code in (8, 9, 2_000_001, 2_000_002)]
+    uncoded = [person(number, cod_unic_candidat=None) for number in (1, 2, 111)]
+    sheet = [row | {"row_no": place} for place, row in enumerate([*map(person, range(200)), twin, *lookalikes])]
+    late = [{name: row[name] for name in row if name != "row_no"} | {"arrival_no": place} for place, row in enumerate(uncoded)]
+    data = Dataset(spark, write_dataset(tmp_path, june_sheet=sheet, late_rows=late))
+    links = linkage.link_miscoded(sheet_entries(data.sheets()), feed_entries(data.read("late_rows")))
+    assert tuples_of(links, "source_row", "outcome", "candidate_id") == [
+        (0, "ambiguous", None),
+        (1, "linked", 1_111_002),
+        (2, "linked", 1_111_111),
+    ]
 
 
 def test_the_pass_model_is_repeatable_and_needs_only_the_background(data):
