@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 # the speed. At HotSpot's own limit, Spark generates many small methods instead.
 _METHOD_LIMIT, _HOTSPOT_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", "8000"
 
+# Streams remember every candidate, which is more state than a heap should hold. With a change log, a batch
+# saves only the keys that it changed.
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,11 +28,7 @@ RECOMMENDED = {
     # One class loader for all sessions lets streams, which run in their own, reuse generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every candidate, which is more state than a heap should hold.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **_LARGE_STATE,
 }
 
 
@@ -35,5 +40,15 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 
 def prepare_for_wide_rows(spark: SparkSession) -> None:
     """Set the limit on generated methods in a session that has not chosen its own."""
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _HOTSPOT_METHOD_BYTES)
+    _set_unless_chosen(spark, {_METHOD_LIMIT: _HOTSPOT_METHOD_BYTES})
+
+
+def prepare_for_large_state(spark: SparkSession) -> None:
+    """Keep the state of streams in RocksDB in a session that has not chosen its own state store."""
+    _set_unless_chosen(spark, _LARGE_STATE)
+
+
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

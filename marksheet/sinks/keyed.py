@@ -4,11 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import Measured
 from marksheet.operators.merge import Resolver, merge_by_key
-from marksheet.operators.reshape import union_all
 from marksheet.sinks.store import Store
 
 
@@ -16,14 +14,14 @@ from marksheet.sinks.store import Store
 class KeyedTable:
     """Updates are written beside the table and merged when it is read.
 
-    An update therefore costs its own size, not the table's. After ``most_pending`` updates they
-    are merged into the table for good. ``resolve`` must not depend on the order of updates.
+    They are merged into the table for good once they have more rows than it has. A rewrite thus handles at
+    most twice the rows that arrived since the last one, and an update costs its own size, not the table's.
+    ``resolve`` must not depend on the order of updates.
     """
 
     name: str
     keys: Sequence[str]
     resolve: Resolver
-    most_pending: int = 16
 
     @property
     def _pending(self) -> str:
@@ -31,10 +29,15 @@ class KeyedTable:
 
     def upsert(self, store: Store, changes: DataFrame) -> None:
         """Merge rows into the table, as part of the store's next commit."""
-        store.append(self._pending if self.name in store else self.name, self.resolve(changes))
-        if self._pending in store and len(store.folders(self._pending)) >= self.most_pending:
-            store.replace(self.name, self.read(store))
-            store.forget(self._pending)
+        rows_until_merge = f"{self.name}_rows_until_merge"
+        if self.name in store:
+            store.append(self._pending, self.resolve(changes))
+            store.notes[rows_until_merge] = store.notes.get(rows_until_merge, 0) - _newest_rows(store, self._pending)
+            if store.notes[rows_until_merge] >= 0:
+                return
+        store.replace(self.name, self.read(store) if self.name in store else self.resolve(changes))
+        store.forget(self._pending)
+        store.notes[rows_until_merge] = _newest_rows(store, self.name)
 
     def read(self, store: Store) -> DataFrame:
         """The standing row of every key."""
@@ -43,9 +46,7 @@ class KeyedTable:
             return rows
         return merge_by_key(rows, store.read(self._pending), self.keys, self.resolve)
 
-    def read_keys(self, store: Store, wanted: Measured) -> DataFrame:
-        """The standing rows of some distinct keys only."""
-        stored = union_all(store.read(name) for name in (self.name, self._pending) if name in store)
-        return self.resolve(
-            lookup(stored, wanted, self.keys, how="semi", match_nulls=True, may_be_skewed=False)
-        )
+
+def _newest_rows(store: Store, name: str) -> int:
+    """The rows of a table's last write. With no columns to read, the count comes from the files' footers."""
+    return store.spark.read.schema(StructType()).parquet(store.folders(name)[-1]).count()

@@ -8,7 +8,7 @@ from marksheet.functions.marks import valid_mark, was_appealed
 from marksheet.functions.numbers import fixed_point_mean, to_fixed_point
 from marksheet.operators.dedup import keep_first, keep_last
 from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import checkpoint, measure
+from marksheet.operators.materialize import measure
 from marksheet.operators.parallel import together
 from marksheet.operators.reshape import union_all
 from marksheet.plans.build.dimensions import SCHOOL
@@ -18,6 +18,7 @@ from marksheet.plans.updates.corrections import EDIT_ORDER, names_a_result
 from marksheet.schema.sheet import PAPERS
 from marksheet.sinks.keyed import KeyedTable
 from marksheet.sinks.store import Store
+from marksheet.streaming.latest import latest_value_changes
 from marksheet.streaming.runner import StreamJob
 
 _DAY_SECONDS = 86_400
@@ -44,7 +45,6 @@ CURRENT_RESULTS = KeyedTable("current_results", RESULT_KEY, _latest_edit)
 SET_ASIDE = KeyedTable("set_aside", ["arrival_no"], _once_each)
 NEW_CANDIDATES = KeyedTable("new_candidates", ["candidate_id"], _first_arrival)
 RESITTERS = KeyedTable("resitters", ["candidate_id"], _fullest_count)
-_LATEST_STATUS = KeyedTable("latest_status", RESULT_KEY, _latest_edit)
 
 
 def route_rows(feed: DataFrame, schools: DataFrame) -> StreamJob:
@@ -70,18 +70,28 @@ def route_rows(feed: DataFrame, schools: DataFrame) -> StreamJob:
     return StreamJob(feed_entries(feed).select("arrival_no", *RESULT_KEY, *RESULT_VALUES), apply)
 
 
-def register_candidates(feed: DataFrame, candidates: DataFrame) -> StreamJob:
-    """Keep ``NEW_CANDIDATES``: those who are not stored, as their earliest feed row has them."""
-    key = ["candidate_id"]
+def register_candidates(feed: DataFrame, candidates: DataFrame, output: str) -> StreamJob:
+    """Keep ``NEW_CANDIDATES``: those who are not stored, as their earliest feed row has them.
 
-    def apply(batch: DataFrame, store: Store) -> None:
-        # The batch's few codes are sent to the stored candidates, not the other way about.
-        seen = measure(_first_arrival(batch))
-        stored = lookup(candidates.select(*key), seen.select(*key), key, how="semi").distinct()
-        NEW_CANDIDATES.upsert(store, seen.frame.join(stored, key, "anti"))
-
-    columns = ["candidate_id", "arrival_no", "received_at", *CANDIDATE_TRAITS, "siiir_code"]
-    return StreamJob(feed_entries(feed).where(F.isnotnull("candidate_id")).select(*columns), apply)
+    The stored codes are copied into ``output`` when the job first runs and enter Spark's state with the first
+    batch, so no later batch reads them.
+    """
+    known = Store(feed.sparkSession, f"{output}/_known")
+    if not known.version:
+        known.replace("codes", candidates.select("candidate_id"))
+        known.commit()
+    codes = feed.sparkSession.readStream.schema("candidate_id bigint").parquet(*known.folders("codes"))
+
+    entry = F.struct("arrival_no", "received_at", *CANDIDATE_TRAITS, "siiir_code")
+    newcomers = (
+        union_all([feed_entries(feed).select("candidate_id", entry.alias("entry")), codes])
+        .where(F.isnotnull("candidate_id"))
+        .groupBy("candidate_id")
+        .agg(F.min("entry").alias("first"), F.bool_or(F.isnull("entry")).alias("is_stored"))
+        .where("NOT is_stored")
+        .select("candidate_id", "first.*")
+    )
+    return StreamJob(newcomers, lambda batch, store: NEW_CANDIDATES.upsert(store, batch), "update")
 
 
 def upsert_results(feed: DataFrame) -> StreamJob:
@@ -106,24 +116,13 @@ def count_statuses(feed: DataFrame) -> StreamJob:
     nobody else is counted again. Sums are fixed-point, so taking out leaves no residue.
     """
 
-    def apply(batch: DataFrame, store: Store) -> None:
-        edits = measure(_latest_edit(batch))
-        if _LATEST_STATUS.name in store:
-            before = checkpoint(_LATEST_STATUS.read_keys(store, edits.select(*RESULT_KEY)))
-            after = _latest_edit(union_all([before, edits.frame]))
-            parts = [store.read("status_totals"), _signed(before, -1), _signed(after, 1)]
-        else:
-            parts = [_signed(edits.frame, 1)]
+    def apply(changes: DataFrame, store: Store) -> None:
+        parts = [_signed(changes), *([store.read("status_totals")] if "status_totals" in store else [])]
         sums = (F.sum(name).alias(name) for name in ("nr_candidati", "averages", "average_sum"))
-        totals = union_all(parts).groupBy(*_STATUS).agg(*sums).where(F.col("nr_candidati") > 0)
-        together(
-            store.spark,
-            lambda: store.replace("status_totals", totals),
-            lambda: _LATEST_STATUS.upsert(store, edits.frame),
-        )
+        store.replace("status_totals", union_all(parts).groupBy(*_STATUS).agg(*sums).where("nr_candidati > 0"))
 
-    columns = [*RESULT_KEY, *EDIT_ORDER, "final_status", "final_average"]
-    return StreamJob(feed_entries(feed).where(names_a_result()).select(*columns), apply)
+    edits = feed_entries(feed).where(names_a_result()).withColumn("average", valid_mark("final_average"))
+    return StreamJob(latest_value_changes(edits, RESULT_KEY, *map(F.col, EDIT_ORDER), [*_STATUS, "average"]), apply)
 
 
 def status_counts(store: Store) -> DataFrame:
@@ -175,12 +174,12 @@ def spot_resitters(feed: DataFrame, june: str, second: str) -> StreamJob:
     return StreamJob(resitters, lambda batch, store: RESITTERS.upsert(store, batch), "update")
 
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
-    """What each row adds to (1) or takes from (-1) the totals of its status."""
-    average = valid_mark("final_average")
-    return rows.select(
+def _signed(changes: DataFrame) -> DataFrame:
+    """What each change adds to the totals of its status, or with a negative ``sign`` takes from them."""
+    average, sign = F.col("average"), F.col("sign")
+    return changes.select(
         *_STATUS,
-        F.lit(sign).alias("nr_candidati"),
+        sign.alias("nr_candidati"),
         (average.isNotNull().cast("int") * sign).alias("averages"),
         to_fixed_point(average * sign).alias("average_sum"),
     )

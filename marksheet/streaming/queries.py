@@ -27,8 +27,9 @@ def stream_clean_late_rows(spark: SparkSession, folder: str, output: str | None
 
 def stream_new_candidates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Register the candidates first seen in the feed, once each."""
-    job = feed.register_candidates(_feed(spark, folder), Dataset(spark, folder).table(CANDIDATES))
-    return feed.NEW_CANDIDATES.read(job.catch_up(output or fresh_folder(spark, "newcomers")))
+    output = output or fresh_folder(spark, "newcomers")
+    job = feed.register_candidates(_feed(spark, folder), Dataset(spark, folder).table(CANDIDATES), output)
+    return feed.NEW_CANDIDATES.read(job.catch_up(output))
 
 
 def stream_upsert_results(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

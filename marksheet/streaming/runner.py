@@ -4,8 +4,10 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marksheet.session import prepare_for_large_state
 from marksheet.sinks.store import Store
 
 
@@ -38,6 +40,7 @@ class StreamJob(NamedTuple):
             else:
                 raise RuntimeError(f"The checkpoint in {output} is older than the tables beside it")
 
+        prepare_for_large_state(self.stream.sparkSession)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
@@ -48,6 +51,14 @@ class StreamJob(NamedTuple):
         )
 
     def catch_up(self, output: str) -> Store:
-        """Process everything that has arrived since the last run, and open the result."""
+        """Process everything that has arrived since the last run, and open the result.
+
+        If nothing has ever arrived, the tables are there but empty.
+        """
         self.start(output).awaitTermination()
-        return Store(self.stream.sparkSession, output)
+        store = Store(self.stream.sparkSession, output)
+        if not store.version:
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.stream.schema)
+            self.apply(store.spark.range(0).select(*columns), store)
+            store.commit()
+        return store

@@ -55,6 +55,16 @@ def test_any_label_survives_partitioning_and_can_be_read_alone(spark, output):
     assert "= iunie_2025)], PushedFilters" in plan_of(store.read("t", "iunie_2025"))
 
 
+@pytest.mark.parametrize("labels", [LABELS, ["iunie_2025", "007", None]])
+def test_a_filter_on_the_label_skips_the_other_folders(spark, output, labels):
+    store = Store(spark, output)
+    store.replace("t", frame(spark, "n int, session string", *enumerate(labels)), partition_by="session")
+    june = store.read("t").where("session = 'iunie_2025'")
+    assert "= iunie_2025)" in plan_of(june, "formatted").partition("PartitionFilters:")[2].splitlines()[0]
+    assert tuples_of(june) == [(0, "iunie_2025")]
+    assert tuples_of(store.read("t")) == list(enumerate(labels))
+
+
 def test_replacing_a_partition_rewrites_nothing(spark, output):
     store, rows = Store(spark, output), frame(spark, "session string, n int", ("a", 1), ("b", 2), (None, 3))
     store.replace("t", rows, partition_by="session")
@@ -80,7 +90,7 @@ def test_many_appends_end_up_in_few_folders(spark, output):
 
 
 def test_a_keyed_table_is_the_same_before_and_after_compaction(spark, output):
-    table = KeyedTable("t", ["key"], lambda rows: keep_last(rows, ["key"], ["at"]), most_pending=2)
+    table = KeyedTable("t", ["key"], lambda rows: keep_last(rows, ["key"], ["at"]))
     store, expected = Store(spark, output), {}
     for changes in ([(1, 5), (None, 1)], [(1, 4), (2, 1)], [(None, 2), (2, 3), (2, 2)], [(1, 6)]):
         table.upsert(store, frame(spark, "key int, at int", *changes))

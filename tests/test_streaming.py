@@ -1,21 +1,29 @@
 """Streams give the same tables however their input is cut, ordered or interrupted."""
 
 import random
+from functools import partialmethod
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from marksheet import crosscheck
 from marksheet.catalog import QUERIES
+from marksheet.schema.sheet import JUNE, SECOND
 from marksheet.sinks.store import Store
+from marksheet.sources.dataset import Dataset
 from marksheet.streaming import feed
 from tests import brute_force
 from tests.builders import add_file, read_table, write_dataset
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.events import recorded
 from tests.faults import stop_at_commit
 
+STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+
+@pytest.mark.parametrize("name", STREAMS)
 def test_three_shuffled_deliveries_with_two_stops(spark, awkward_folder, tmp_path, output, name):
     source = "late_rows" if name in crosscheck.names() else "workbooks"
     rows = read_table(awkward_folder, source)
@@ -41,6 +49,46 @@ def test_three_shuffled_deliveries_with_two_stops(spark, awkward_folder, tmp_pat
         assert tuples_of(store.read("refused_workbooks"), "verdict") == [("missing_code",), ("unreadable",)]
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_status_distribution", "stream_new_candidates", "stream_upsert_results", "stream_both_sessions"]
+)
+def test_many_small_batches_neither_read_nor_rewrite_what_is_stored(spark, awkward_folder, tmp_path, output, name):
+    session, size = spark.newSession(), 3_000
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    edit = read_table(awkward_folder, "late_rows")[0]
+    rows = [
+        edit | {"arrival_no": number, "cod_unic_candidat": number // 2 % size, "status": str(number % 7)}
+        | {"exam_session": (JUNE, SECOND)[number % 2]}
+        for number in range(2 * size + 17)
+    ]
+    folder = write_dataset(tmp_path / "data", late_rows=rows[:-17], candidates=[{"candidate_id": -n} for n in range(size)])
+    QUERIES[name](session, folder, output)
+    for row in rows[-17:]:
+        add_file(folder, "late_rows", [row])
+    file_by_file = patch.object(Dataset, "stream", partialmethod(Dataset.stream, bytes_per_batch=1))
+    with file_by_file, recorded(session, tmp_path) as work:
+        result = QUERIES[name](session, folder, output)
+    assert Store(spark, output).notes["batch_id"] == 17
+    assert 17 <= work.read + work.shuffled + work.written < size / 2
+    assert_same_rows(result, sql_rows(name, folder))
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_folder_without_files_gives_no_rows(spark, tmp_path, output, name):
+    for table in ("schools", "candidates"):
+        add_file(tmp_path, table, [])
+    for table in ("late_rows", "workbooks"):
+        (tmp_path / f"{table}.parquet").mkdir()
+    assert QUERIES[name](spark, str(tmp_path), output).isEmpty()
+
+
+def test_a_plain_session_keeps_its_state_in_rocksdb(spark, awkward_folder, output):
+    plain = spark.newSession()
+    plain.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    QUERIES["stream_both_sessions"](plain, awkward_folder, output)
+    assert "RocksDBStateStoreProvider" in Path(output, "_checkpoint/offsets/0").read_text()
+
+
 def test_rows_delivered_again_change_nothing(spark, awkward_folder, tmp_path, output):
     states = []
     for _ in range(2):
