@@ -22,7 +22,6 @@ from marksheet.sinks.database import Database, load_tables, table_figures
 from marksheet.sinks.dialects import ORACLE, SQLITE
 from marksheet.sinks.store import Store
 from marksheet.sources.dataset import Dataset
-from marksheet.sources.scripts import script_files
 from marksheet.sources.sheets import read_sheets
 from marksheet.sources.workbooks import arriving_workbook_files, workbook_files
 from marksheet.streaming.workbooks import ingest_workbooks
@@ -46,13 +45,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build and publish the five tables and their SQL script from XLSX workbooks."""
     store = Store(spark, options.output)
-    load = rebuild.from_workbooks(
+    load, log = rebuild.from_workbooks(
         workbook_files(spark, options.sources),
         store,
         dialects=[_SCRIPT_DIALECTS[name] for name in dict.fromkeys(options.dialect or [SQLITE.name])],
         sessions=[label for label, _ in options.sources],
         strict=options.strict,
+        allow_empty=False,
     )
+    _show(log.drop("published"))
     refused = rebuild.run_reports(store).read("refused_workbooks")
     if not refused.isEmpty():
         print("Refused workbooks:")
@@ -70,24 +71,29 @@ def _rebuild_sheets(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Add new sessions, held as Parquet sheets, to published tables."""
-    added = append.append_sessions(read_sheets(spark, options.sources), Store(spark, options.tables))
+    try:
+        added = append.append_sessions(read_sheets(spark, options.sources), Store(spark, options.tables))
+    except append.ChangedSheetError as error:
+        print(error)
+        return False
     _show(added.groupBy("exam_session", "new_candidate").count())
     return True
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write stored tables as a SQL load script."""
-    store = Store(spark, options.output)
-    order = export.in_value_order(Dataset(spark, options.tables).tables())
-    export.write_scripts(order, [_SCRIPT_DIALECTS[options.dialect]], store)
-    store.commit()
-    return _show_store(store)
+    return _write_script(spark, export.in_value_order(Dataset(spark, options.tables).tables()), options)
 
 
 def _export_sheets(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Go from Parquet sheets straight to a SQL load script."""
+    return _write_script(spark, export.from_sheets(read_sheets(spark, options.sources)), options)
+
+
+def _write_script(spark: SparkSession, order: export.RowOrder, options: argparse.Namespace) -> bool:
     store = Store(spark, options.output)
-    export.export_sheets(read_sheets(spark, options.sources), _SCRIPT_DIALECTS[options.dialect], store)
+    export.write_scripts(order, [_SCRIPT_DIALECTS[options.dialect]], store)
+    store.commit()
     return _show_store(store)
 
 
@@ -105,8 +111,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a Spark SQL query on the five stored tables."""
     for name, rows in Dataset(spark, options.tables).tables().items():
         rows.createOrReplaceTempView(name)
-    _show(spark.sql(options.query))
-    return True
+    return _save_or_show(spark.sql(options.query), options.save)
 
 
 def _load_database(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -118,11 +123,14 @@ def _load_database(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _restore(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Read archived SQL scripts back into tables."""
+    """Read archived SQL scripts, or the output folder of an export, back into tables."""
     store = Store(spark, options.output)
-    restore.restore_archive(script_files(spark, options.scripts), store)
-    _show(store.read("refused_scripts"))
-    return _show_store(store)
+    restore.restore_archive(restore.archive_files(spark, options.scripts), store)
+    findings = {name: store.read(name) for name in ("refused_scripts", "unfit_cells")}
+    for name, rows in findings.items():
+        print(name)
+        _show(rows)
+    return _show_store(store) and findings["refused_scripts"].isEmpty()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -152,10 +160,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> bool:
     query = QUERIES[options.query]
     writes = "output" in inspect.signature(query).parameters
     result = query(spark, options.folder, options.output) if writes else query(spark, options.folder)
-    if options.save:
-        result.write.parquet(options.save)
+    return _save_or_show(result, options.save)
+
+
+def _save_or_show(result: DataFrame, folder: str | None) -> bool:
+    if folder:
+        result.write.parquet(folder)
     else:
         _show(result)
+        print(f"At most {_SHOWN_ROWS} rows of shortened values are shown. --save FOLDER writes the whole result.")
     return True
 
 
@@ -213,9 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     ):
         exporter.add_argument("--dialect", choices=_SCRIPT_DIALECTS, default=SQLITE.name)
     add("validate", _validate, "tables", "output")
-    add("sql", _sql, "tables", "query")
+    sql = add("sql", _sql, "tables", "query")
     add("load-database", _load_database, "tables", "url").add_argument(
-        "--connections", type=int, default=Database.connections, help="tasks that write at once"
+        "--connections", type=int, help="tasks that write at once"
     )
     add("restore", _restore, "scripts", "output")
     add("watch", _watch, "output", sources=True).add_argument(
@@ -227,5 +240,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("query", choices=QUERIES, metavar="query")
     run.add_argument("folder")
     run.add_argument("--output", help="where a query that writes tables keeps them")
-    run.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of showing it")
+    for own in (sql, run):
+        own.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet instead of showing some")
     return parser

@@ -7,44 +7,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksheet.operators.dedup import keep_first
-from marksheet.operators.joins import lookup
+from marksheet.operators.joins import lookups
 from marksheet.operators.materialize import Measured, measure
 from marksheet.operators.ordering import number_rows
-from marksheet.operators.parallel import for_each
-from marksheet.operators.reshape import unpivot_roles
+from marksheet.operators.parallel import for_each, together
+from marksheet.operators.sequences import PositionIndex, bits_of, word_of
 from marksheet.schema.relational import Table, Tables
 from marksheet.schema.sheet import PAPERS, POSITION
 from marksheet.schema.tables import EXAM_SUBJECTS, SCHOOLS, SPECIALIZATIONS
 
-
-def _subject_mentions(entries: DataFrame) -> DataFrame:
-    mentions = unpivot_roles(entries, POSITION, "exam_code", PAPERS, subject_name="subject_{}")
-    return mentions.where(F.isnotnull("subject_name"))
+# A mention of any dimension fits these columns.
+_VALUES = ("first_text", "second_text", "third_text")
+_POSITIONS = -1
 
 
 class Dimension(NamedTuple):
     """How a dimension table derives from entries.
 
-    ``order`` decides the ids. ``mentions`` reshapes entries to have the table's columns.
+    ``order`` decides the ids. ``roles`` gives, for each of several mentions in one entry, the SQL
+    expressions of the table's columns; a mention whose last one is null does not count.
     ``partial_keys`` says whether a stored row with a null in its natural key can be matched.
     """
 
     table: Table
     natural_key: tuple[str, ...]
     order: tuple[str, ...] = POSITION
-    mentions: Callable[[DataFrame], DataFrame] = lambda entries: entries
+    roles: tuple[tuple[str, ...], ...] = ()
     partial_keys: bool = False
 
     def first_rows(self, entries: DataFrame) -> DataFrame:
         """Each natural key with the attributes and position of its first mention."""
-        source, row = POSITION
-        # Reducing by value first needs only a hash table and leaves few rows to sort.
-        variants = (
-            self.mentions(entries)
-            .groupBy(*self.table.columns[1:], source)
-            .agg(F.min(row).alias(row))
-        )
-        return keep_first(variants, self.natural_key, POSITION)
+        return self.first_of(_variants(entries, [self]))
+
+    def first_of(self, variants: DataFrame) -> DataFrame:
+        """``first_rows``, from the variants of several dimensions."""
+        names = self.table.columns[1:]
+        own = variants.where(F.col("kind") == DIMENSIONS.index(self))
+        own = own.select(*_VALUES[: len(names)], *POSITION).toDF(*names, *POSITION)
+        return keep_first(own.dropna(subset=names[-1]) if self.roles else own, self.natural_key, POSITION)
 
     def numbered(self, first_rows: DataFrame, after: int = 0) -> Measured:
         """The table's rows, with gap-free ids in order of first appearance."""
@@ -73,7 +73,7 @@ SUBJECT = Dimension(
     EXAM_SUBJECTS,
     ("exam_code", "subject_name"),
     order=("exam_code", *POSITION),
-    mentions=_subject_mentions,
+    roles=tuple((f"'{paper}'", f"subject_{paper}") for paper in PAPERS),
 )
 DIMENSIONS = (SCHOOL, SPECIALIZATION, SUBJECT)
 
@@ -89,8 +89,21 @@ def per_dimension(
 
 
 def build_dimensions(entries: DataFrame, wanted: Sequence[Dimension] = DIMENSIONS) -> KeyMaps:
-    """The dimensions of a new load."""
-    return per_dimension(entries.sparkSession, lambda dimension: dimension.build(entries), wanted)
+    """The dimensions of a new load, from one scan of its entries."""
+    return _key_maps(measure(_variants(entries, wanted)).gathered(), wanted)
+
+
+def build_with_positions(
+    entries: DataFrame, wanted: Sequence[Dimension] = DIMENSIONS
+) -> tuple[KeyMaps, PositionIndex]:
+    """Like ``build_dimensions``, and from the same scan the index of the entries' positions."""
+    variants = measure(_variants(entries, wanted, with_positions=True)).gathered()
+    words = variants.where(F.col("kind") == _POSITIONS).select(POSITION[0], "_word", "_bits")
+    return together(
+        entries.sparkSession,
+        lambda: _key_maps(variants, wanted),
+        lambda: PositionIndex(words, POSITION, packed=True),
+    )
 
 
 def stored_key_maps(tables: Tables) -> KeyMaps:
@@ -99,24 +112,58 @@ def stored_key_maps(tables: Tables) -> KeyMaps:
     return per_dimension(spark, lambda each: measure(each.stored_ids(tables[each.table.name])))
 
 
-def with_school_and_specialization(rows: DataFrame, key_maps: KeyMaps) -> DataFrame:
-    """Add ``school_id`` and ``specialization_id``. A null matches a null in the key map."""
-    for dimension in (SPECIALIZATION, SCHOOL):
-        ids = key_maps[dimension.table.name].select(*dimension.natural_key, dimension.table.key)
-        rows = lookup(rows, ids, dimension.natural_key, match_nulls=True)
-    return rows
+def with_school_and_specialization(
+    rows: DataFrame, key_maps: KeyMaps, base: DataFrame | None = None
+) -> DataFrame:
+    """Add ``school_id`` and ``specialization_id``. A null matches a null in the key map.
+
+    ``base`` is the table that ``rows`` comes from, if it has been joined already.
+    """
+    ids = (
+        (key_maps[each.table.name].select(*each.natural_key, each.table.key), each.natural_key)
+        for each in (SPECIALIZATION, SCHOOL)
+    )
+    return lookups(rows, ids, match_nulls=True, base=base)
 
 
 def with_subjects(rows: DataFrame, key_maps: KeyMaps) -> DataFrame:
     """Add the four ``subject_X_id`` columns. A null subject has no id."""
-    for paper in PAPERS:
-        ids = (
-            key_maps[EXAM_SUBJECTS.name]
-            .where(F.col("exam_code") == paper)
-            .select(
-                F.col("subject_name").alias(f"subject_{paper}"),
-                F.col("subject_id").alias(f"subject_{paper}_id"),
-            )
+
+    def ids(paper: str) -> Measured:
+        own = key_maps[EXAM_SUBJECTS.name].where(F.col("exam_code") == paper)
+        return own.select(
+            F.col("subject_name").alias(f"subject_{paper}"), F.col("subject_id").alias(f"subject_{paper}_id")
         )
-        rows = lookup(rows, ids, [f"subject_{paper}"])
-    return rows
+
+    return lookups(rows, ((ids(paper), [f"subject_{paper}"]) for paper in PAPERS))
+
+
+def with_all_ids(rows: DataFrame, key_maps: KeyMaps) -> DataFrame:
+    """Add the ids of a row's school, specialization and four subjects."""
+    return with_school_and_specialization(with_subjects(rows, key_maps), key_maps, base=rows)
+
+
+def _key_maps(variants: DataFrame, wanted: Sequence[Dimension]) -> KeyMaps:
+    return per_dimension(variants.sparkSession, lambda each: each.numbered(each.first_of(variants)), wanted)
+
+
+def _variants(entries: DataFrame, wanted: Sequence[Dimension], with_positions: bool = False) -> DataFrame:
+    """Per ``kind`` of mention and source, the distinct values with their first row, or the packed positions.
+
+    Reducing by value needs only a hash table and leaves few rows to sort.
+    """
+    source, row = POSITION
+    mentions = [
+        (DIMENSIONS.index(each), values, "NULL") for each in wanted for values in each.roles or [each.table.columns[1:]]
+    ]
+    mentions += [(_POSITIONS, [], "_word")] if with_positions else []
+    cells = ", ".join(
+        ", ".join([str(kind), *values, *["string(NULL)"] * (len(_VALUES) - len(values)), f"bigint({word})"])
+        for kind, values, word in mentions
+    )
+    return (
+        entries.select("*", word_of(row))
+        .selectExpr(source, row, f"stack({len(mentions)}, {cells}) AS (kind, {', '.join(_VALUES)}, _word)")
+        .groupBy("kind", *_VALUES, source, "_word")
+        .agg(bits_of(row), F.min(row).alias(row))
+    )

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from marksheet.operators.joins import lookup
 from marksheet.operators.parallel import together
-from marksheet.operators.sequences import PositionIndex
 from marksheet.plans import output_store
-from marksheet.plans.build import dimensions, rebuild, tables
+from marksheet.plans.build import dimensions, duplicates, rebuild, tables
 from marksheet.plans.build.dimensions import SCHOOL, SPECIALIZATION, SUBJECT
 from marksheet.plans.ingest.staging import sheet_entries
-from marksheet.schema.sheet import JUNE, POSITION
+from marksheet.schema.sheet import JUNE
 from marksheet.schema.tables import (
     CANDIDATES,
     EXAM_RESULTS,
@@ -41,37 +40,32 @@ def build_exam_subjects(spark: SparkSession, folder: str) -> DataFrame:
 def build_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """One row per candidate from their first entry, with school and specialization ids."""
     entries = sheet_entries(Dataset(spark, folder).sheets())
-    key_maps = dimensions.build_dimensions(entries, (SCHOOL, SPECIALIZATION))
-    return tables.candidates(entries, key_maps).select(*CANDIDATES.columns)
+    key_maps, firsts = together(
+        spark,
+        lambda: dimensions.build_dimensions(entries, (SCHOOL, SPECIALIZATION)),
+        lambda: tables.first_entry_index(entries),
+    )
+    return tables.candidates(entries, key_maps, firsts).select(*CANDIDATES.columns)
 
 
 def build_exam_results(spark: SparkSession, folder: str) -> DataFrame:
     """One result per sheet row, with a gap-free id and four subject ids."""
     entries = sheet_entries(Dataset(spark, folder).sheets())
-    key_maps, positions = together(
-        spark,
-        lambda: dimensions.build_dimensions(entries, (SUBJECT,)),
-        lambda: PositionIndex(entries, POSITION),
-    )
-    return tables.exam_results(entries, key_maps, positions)
+    return tables.exam_results(entries, *dimensions.build_with_positions(entries, (SUBJECT,)))
 
 
 def resolve_stored_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The June sheet's natural keys as ids of the stored dimensions; unknown keys are null."""
     data = Dataset(spark, folder)
     key_maps = dimensions.stored_key_maps(data.tables(SCHOOLS, SPECIALIZATIONS, EXAM_SUBJECTS))
-    return (
-        sheet_entries(data.sheets(JUNE))
-        .transform(dimensions.with_subjects, key_maps)
-        .transform(dimensions.with_school_and_specialization, key_maps)
-        .select("row_no", "candidate_id", "school_id", "specialization_id", *SUBJECT_IDS)
-    )
+    resolved = dimensions.with_all_ids(sheet_entries(data.sheets(JUNE)), key_maps)
+    return resolved.select("row_no", "candidate_id", "school_id", "specialization_id", *SUBJECT_IDS)
 
 
 def rebuild_from_workbooks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn workbooks into five checked tables and their SQL script, and list the results."""
     store = output_store(spark, output, "tables")
-    load = rebuild.from_workbooks(Dataset(spark, folder).read("workbooks"), store)
+    load, _ = rebuild.from_workbooks(Dataset(spark, folder).read("workbooks"), store)
     placed = load.tables[CANDIDATES.name].select("candidate_id", "school_id", "specialization_id")
     return lookup(load.tables[EXAM_RESULTS.name], placed, ["candidate_id"]).select(
         "exam_result_id",
@@ -85,6 +79,12 @@ def rebuild_from_workbooks(spark: SparkSession, folder: str, output: str | None
     )
 
 
+def workbook_run_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Run the workbook job, and give its log of source rows, cleared sentinels and resitters."""
+    _, log = rebuild.from_workbooks(Dataset(spark, folder).read("workbooks"), output_store(spark, output, "tables"))
+    return log
+
+
 def rebuild_from_sheets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rebuild and publish the five tables from the sessions' sheets, and give the run's log."""
     store = output_store(spark, output, "tables")
@@ -92,6 +92,12 @@ def rebuild_from_sheets(spark: SparkSession, folder: str, output: str | None = N
     return log
 
 
+def merge_duplicate_dimensions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the five tables, and merge the specializations and subjects that differ only in spelling."""
+    built = tables.normalize(sheet_entries(Dataset(spark, folder).sheets()))
+    return duplicates.merge_spellings(built.tables, output_store(spark, output, "tables"))
+
+
 def publish_checked_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the stored tables if they keep every constraint, and count their bad rows."""
     load = rebuild.publish(Dataset(spark, folder).tables(), output_store(spark, output, "tables"))

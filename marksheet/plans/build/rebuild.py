@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from marksheet.operators import constraints
 from marksheet.operators.cleaning import fold_quotes
-from marksheet.operators.counts import repeated_values
 from marksheet.operators.materialize import checkpoint
 from marksheet.operators.parallel import together
 from marksheet.operators.reshape import union_all
-from marksheet.plans.build.tables import normalize
+from marksheet.plans.build.tables import Built, normalize
 from marksheet.plans.exchange import export
-from marksheet.plans.ingest.profiles import sentinel_profile
+from marksheet.plans.ingest.profiles import sheet_digests, sheet_figures, workbook_figures
 from marksheet.plans.ingest.staging import sheet_entries, workbook_entries
 from marksheet.schema.relational import Tables
-from marksheet.schema.tables import MODEL
+from marksheet.schema.sheet import SHEET_GRADES
+from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
 from marksheet.sinks.dialects import SQLITE, Dialect
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
@@ -44,24 +44,24 @@ def publish(tables: Tables, store: Store) -> Load:
     if load.published:
         store.start_over()
         store.replace_tables(load.tables, MODEL)
-        store.commit()
+    _conclude(store, load)
     return load
 
 
 def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
     """Rebuild the store from labelled sheets. Also gives the run's log of counts."""
-    entries = sheet_entries(sheets)
+
+    def build() -> tuple[Built, Load]:
+        built = normalize(sheet_entries(sheets))
+        return built, _written_and_checked(built.tables, store)
+
     store.start_over()
-    load, input_counts = together(
-        store.spark,
-        lambda: _written_and_checked(normalize(entries), store),
-        lambda: checkpoint(_input_counts(sheets, entries)),
-    )
-    table_rows = load.checks.select(F.lit("table_rows"), "table_name", "row_count")
-    log = input_counts.union(table_rows).withColumn("published", F.lit(load.published))
+    (built, load), figures = together(store.spark, build, lambda: sheet_figures(sheets))
+    source_rows = figures.groupBy("exam_session").agg(F.sum("source_rows").alias("source_rows"))
+    log = _log(source_rows, figures, built, load)
     _report(store, checks=load.checks, log=log)
-    _conclude(store, load, [label for label, _ in sheets])
-    return load, log
+    _conclude(store, load, sessions=[label for label, _ in sheets], digests=sheet_digests(figures))
+    return load, run_reports(store).read("log")
 
 
 def from_workbooks(
@@ -71,25 +71,36 @@ def from_workbooks(
     dialects: Sequence[Dialect] = (SQLITE,),
     sessions: Sequence[str] = (),
     strict: bool = False,
-) -> Load:
-    """Rebuild the store from a table of workbooks, along with a load script in each dialect.
+    allow_empty: bool = True,
+) -> tuple[Load, DataFrame]:
+    """Rebuild the store from a table of workbooks, with a load script in each dialect. Also gives the log.
 
     ``sessions`` are recorded as loaded, so that a later append does not add them again. A refused
     workbook is listed and left out; if ``strict``, it keeps the whole load from being published.
+    Unless ``allow_empty``, neither is a load without any rows.
     """
     intake = read_workbooks(workbooks)
-    tables = normalize(workbook_entries(intake.rows))
-    store.start_over()
-    load, _ = together(
+    built, figures = together(
         store.spark,
-        lambda: _written_and_checked(tables, store),
-        lambda: export.write_scripts(export.in_load_order(tables, intake.rows.count()), dialects, store),
+        lambda: normalize(workbook_entries(intake.rows)),
+        lambda: workbook_figures(workbooks, intake),
     )
-    if strict and not intake.refused.isEmpty():
+    # The script takes its rows from the store, which does not keep the order of the candidates.
+    candidates = {CANDIDATES.name: checkpoint(built.tables[CANDIDATES.name])}
+    store.start_over()
+    load = _written_and_checked(built.tables | candidates, store)
+    if (strict and not intake.refused.isEmpty()) or not (allow_empty or built.row_counts[EXAM_RESULTS.name]):
         load = load._replace(published=False)
-    _report(store, checks=load.checks, refused_workbooks=intake.refused)
-    _conclude(store, load, sessions)
-    return load
+
+    stored = built._replace(tables=load.tables | candidates)
+    log = _log(figures.drop(*SHEET_GRADES), figures, built, load)
+    together(
+        store.spark,
+        lambda: export.write_scripts(export.in_load_order(stored), dialects if load.published else [], store),
+        lambda: _report(store, checks=load.checks, refused_workbooks=intake.refused, log=log),
+    )
+    _conclude(store, load, sessions=list(sessions))
+    return load, run_reports(store).read("log")
 
 
 def _folded(tables: Tables) -> Tables:
@@ -108,9 +119,10 @@ def _written_and_checked(tables: Tables, store: Store) -> Load:
     return _checked(store.read_tables(MODEL))
 
 
-def _conclude(store: Store, load: Load, sessions: Sequence[str]) -> None:
+def _conclude(store: Store, load: Load, **notes) -> None:
+    """The notes tell a later append what is in the store, and that its text is folded."""
     if load.published:
-        store.commit(sessions=list(sessions))
+        store.commit(folded=True, **notes)
     else:
         store.reopen()
 
@@ -122,13 +134,14 @@ def _report(store: Store, **findings: DataFrame) -> None:
     reports.commit()
 
 
-def _input_counts(sheets: Sheets, entries: DataFrame) -> DataFrame:
-    def line(rows: DataFrame, measure: str, name: str) -> DataFrame:
-        return rows.agg(F.lit(measure), F.lit(name), F.count("*"))
-
+def _log(per_session: DataFrame, sentinels: DataFrame, built: Built, load: Load) -> DataFrame:
+    """One ``total`` per ``measure`` and ``name``. Each column of ``per_session`` is a measure."""
+    cleared = sentinels.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in SHEET_GRADES))
     lines = [
-        *(line(sheet, "source_rows", label) for label, sheet in sheets),
-        sentinel_profile(sheets).select(F.lit("sentinels"), "column_name", "sentinels"),
-        line(repeated_values(entries, "candidate_id"), "repeated_candidates", "all"),
+        per_session.unpivot("exam_session", None, "measure", "total").select("measure", "exam_session", "total"),
+        cleared.unpivot([], None, "name", "total").select(F.lit("sentinels"), "name", "total"),
+        load.checks.select(F.lit("table_rows"), "table_name", "row_count"),
+        cleared.select(F.lit("repeated_candidates"), F.lit("all"), F.lit(built.repeated_candidates)),
     ]
-    return union_all(counts.toDF("measure", "name", "total") for counts in lines)
+    log = union_all(counts.toDF("measure", "name", "total") for counts in lines)
+    return log.withColumn("published", F.lit(load.published))

@@ -5,37 +5,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.functions import ColumnOrName
 from marksheet.operators.cleaning import nan_to_null
-from marksheet.operators.materialize import checkpoint
-from marksheet.operators.ordering import number_rows
-from marksheet.operators.parallel import for_each, together
-from marksheet.operators.reshape import union_all
-from marksheet.plans.build.tables import normalize
+from marksheet.operators.parallel import for_each
+from marksheet.plans.build.tables import APPEARANCE, Built, normalize
 from marksheet.plans.ingest.staging import sheet_entries
 from marksheet.schema.relational import Table, Tables
-from marksheet.schema.sheet import POSITION
-from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
+from marksheet.schema.tables import CANDIDATES, MODEL
 from marksheet.sinks.dialects import Dialect
-from marksheet.sinks.script import Section, insert_batches, write_script
+from marksheet.sinks.script import Section, insert_batches, numbered_section, sorted_section, write_script
 from marksheet.sinks.store import Store
 from marksheet.sources.sheets import Sheets
 
-RowOrder = Callable[[Table], Section]
+RowOrder = Callable[[Table, Dialect], Section]
 """Gives a table's rows with their places in the script."""
 
 
-def in_load_order(tables: Tables, entry_count: int) -> RowOrder:
-    """Newly built tables by first appearance: by their id, and candidates by their position.
+def in_load_order(built: Built) -> RowOrder:
+    """Newly built tables by first appearance, which for all but the candidates is by id."""
 
-    There is one result per entry, so ``entry_count`` saves building the results only to count them.
-    """
-
-    def section(table: Table) -> Section:
-        rows = tables[table.name]
-        if table is CANDIDATES:
-            return _sorted_section(table, rows, POSITION)
-        return Section(table, rows, table.key, entry_count if table is EXAM_RESULTS else rows.count())
+    def section(table: Table, dialect: Dialect) -> Section:
+        position = APPEARANCE if table is CANDIDATES else table.key
+        return numbered_section(table, built.tables[table.name], position, built.row_counts[table.name], dialect)
 
     return section
 
@@ -43,39 +33,30 @@ def in_load_order(tables: Tables, entry_count: int) -> RowOrder:
 def in_value_order(tables: Tables) -> RowOrder:
     """Stored tables sorted by all their columns, since their ids may repeat or be missing."""
 
-    def section(table: Table) -> Section:
+    def section(table: Table, dialect: Dialect) -> Section:
         order = [F.asc_nulls_last(name) for name in table.columns]
-        return _sorted_section(table, nan_to_null(tables[table.name]), order)
+        return sorted_section(table, nan_to_null(tables[table.name]), order, dialect)
 
     return section
 
 
 def write_scripts(order: RowOrder, dialects: Sequence[Dialect], store: Store) -> None:
     """Write a script in each dialect, as part of the store's next commit."""
-    sections = for_each(store.spark, order, MODEL)
 
     def write(dialect: Dialect) -> None:
-        batches = for_each(store.spark, lambda section: insert_batches(section, dialect), sections)
-        write_script(store, dict(zip(MODEL, batches, strict=True)), dialect)
+        write_script(store, for_each(store.spark, lambda table: order(table, dialect), MODEL), dialect)
 
     for_each(store.spark, write, dialects)
 
 
 def export_script(order: RowOrder, dialect: Dialect, store: Store) -> DataFrame:
     """Replace the store's script in one dialect, and also give its INSERT batches as rows."""
-    batches = for_each(store.spark, lambda table: checkpoint(insert_batches(order(table), dialect)), MODEL)
-    write_script(store, dict(zip(MODEL, batches, strict=True)), dialect)
+    sections = for_each(store.spark, lambda table: order(table, dialect).saved(), MODEL)
+    write_script(store, sections, dialect)
     store.commit()
-    return union_all(batches)
-
-
-def export_sheets(sheets: Sheets, dialect: Dialect, store: Store) -> DataFrame:
-    """Like ``export_script``, for the tables that raw sheets give. No table is stored."""
-    entries = sheet_entries(sheets)
-    tables, entry_count = together(store.spark, lambda: normalize(entries), entries.count)
-    return export_script(in_load_order(tables, entry_count), dialect, store)
+    return insert_batches(sections)
 
 
-def _sorted_section(table: Table, rows: DataFrame, order: Sequence[ColumnOrName]) -> Section:
-    numbered = number_rows(rows, order, "line_no")
-    return Section(table, numbered.frame, "line_no", numbered.rows)
+def from_sheets(sheets: Sheets) -> RowOrder:
+    """The tables that raw sheets give, in load order. No table is stored."""
+    return in_load_order(normalize(sheet_entries(sheets)))

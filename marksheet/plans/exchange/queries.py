@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marksheet.functions.literals import row_tuple
 from marksheet.plans import output_store
-from marksheet.plans.exchange import export, load, restore
+from marksheet.plans.exchange import consolidate, export, load, restore
 from marksheet.schema.sheet import PASSED
 from marksheet.sinks.database import configured_database
 from marksheet.sinks.dialects import ORACLE, SQLITE
@@ -30,7 +30,8 @@ def encode_sql_literals(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_oracle_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Go from the raw sheets to a load script for Oracle, and give its INSERT batches."""
-    return export.export_sheets(Dataset(spark, folder).sheets(), ORACLE, output_store(spark, output, "script"))
+    order = export.from_sheets(Dataset(spark, folder).sheets())
+    return export.export_script(order, ORACLE, output_store(spark, output, "script"))
 
 
 def export_sqlite_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def export_sqlite_script(spark: SparkSession, folder: str, output: str | None =
 
 
 def verify_exported_script(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Export the stored tables for SQLite, read the files back, and count the rows that differ."""
+    """Export the stored tables for SQLite, read the files back, and check their form and rows."""
     tables, store = Dataset(spark, folder).tables(), output_store(spark, output, "script")
     export.write_scripts(export.in_value_order(tables), [SQLITE], store)
     store.commit()
@@ -55,6 +56,13 @@ def restore_sql_scripts(spark: SparkSession, folder: str, output: str | None = N
     return restore.archived_results(archive)
 
 
+def consolidate_archives(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Combine the archived SQL scripts into one set of five tables with new ids, and list its results."""
+    store = output_store(spark, output, "consolidated")
+    consolidate.consolidate(Dataset(spark, folder).read("sql_scripts"), store)
+    return consolidate.consolidated_results(store)
+
+
 def load_relational_database(spark: SparkSession, folder: str) -> DataFrame:
     """Build the five tables, load them into the configured database, and report what it holds."""
     with configured_database(spark) as database:

@@ -1,45 +1,90 @@
 """Bring load scripts back into tables."""
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marksheet.operators.cleaning import columns_of_type, nan_to_null
 from marksheet.operators.counts import row_differences
 from marksheet.operators.joins import lookup
+from marksheet.operators.materialize import checkpoint
 from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Tables
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, GRADES, MODEL, SCHOOLS
-from marksheet.sinks.dialects import Dialect
+from marksheet.sinks.dialects import ORACLE, SQLITE, Dialect
+from marksheet.sinks.script import BATCH_ROWS, opening_statements, script_name
 from marksheet.sinks.store import Store
-from marksheet.sources.scripts import read_scripts, script_files
+from marksheet.sources.scripts import Restored, read_scripts, script_files
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """A table of the scripts under a path, or of the current script of an export's output folder."""
+    store = Store(spark, path)
+    if not store.version:
+        return script_files(spark, path)
+    # The scripts of one store hold the same rows, and the SQLite dialect changes the fewest of them.
+    names = [script_name(dialect) for dialect in (SQLITE, ORACLE) if script_name(dialect) in store]
+    if not names:
+        raise ValueError(f"The current load in {path} has no script")
+    return script_files(spark, *store.folders(names[0]))
 
 
 def restore_archive(scripts: DataFrame, store: Store) -> Tables:
-    """Replace the store's five tables by the scripts' rows, and list the ``refused_scripts``."""
+    """Replace the store's five tables by the scripts' rows, and list the ``refused_scripts`` and ``unfit_cells``."""
     restored = read_scripts(scripts, MODEL)
-    store.replace_all({**restored.tables, "refused_scripts": restored.refused})
+    store.replace_all({**restored.tables, "refused_scripts": restored.refused, "unfit_cells": restored.unfit_cells})
     store.commit()
     return store.read_tables(MODEL)
 
 
 def reconcile_script(script_folder: str, tables: Tables, dialect: Dialect) -> DataFrame:
-    """Read an exported script's files back and compare their rows with the tables they came from.
+    """Read an exported script back, check its form and compare its rows with the tables they came from.
 
     Per table, ``missing_rows`` are absent from the script and ``surplus_rows`` are only there. The
-    dialect's rewriting of quotes is expected and is no difference.
+    dialect's rewriting of quotes is expected and is no difference. ``faults`` names what is wrong with the
+    script's form, and ``ok`` says that there is neither a difference nor a fault.
     """
-    spark = tables[EXAM_RESULTS.name].sparkSession
-    # Each file holds whole statements, so it reads as a script of its own once it is closed.
-    files = script_files(spark, script_folder)
-    closed = files.withColumn("script_text", F.concat("script_text", F.lit("COMMIT;")))
-    exported = read_scripts(closed, MODEL).tables
+    restored = read_scripts(script_files(tables[EXAM_RESULTS.name].sparkSession, script_folder), MODEL)
+    faults = _faults_of_form(restored, dialect)
     counts = []
     for table in MODEL:
         stored = nan_to_null(tables[table.name].select(*table.columns))
         quoted = {name: dialect.quote_rule(F.col(name)) for name in columns_of_type(stored, "string")}
-        differences = row_differences(stored.withColumns(quoted), exported[table.name])
+        differences = row_differences(stored.withColumns(quoted), restored.tables[table.name])
         counts.append(differences.select(F.lit(table.name).alias("table_name"), "*"))
-    return union_all(counts)
+    ok = (F.col("missing_rows") + F.col("surplus_rows") == 0) & F.lit(not faults)
+    return union_all(counts).withColumns({"faults": F.lit(", ".join(faults)), "ok": ok})
+
+
+def _faults_of_form(restored: Restored, dialect: Dialect) -> list[str]:
+    """A script must be its opening, full batches table by table with parents first, and COMMIT."""
+    opening, names = opening_statements(MODEL, dialect), [table.name for table in MODEL]
+    statements = checkpoint(restored.statements)
+    others = statements.dropna(subset="other").orderBy("place").head(len(opening) + 2)
+    extents = (
+        statements.dropna(subset="table_name")
+        .groupBy(F.when(F.col("table_name").isin(names), F.col("table_name")).alias("name"))
+        .agg(
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
+            F.min(F.when(F.col("row_count") != BATCH_ROWS, F.col("place"))).alias("first_uneven"),
+            F.zeroifnull(F.max("row_count")).alias("largest"),
+        )
+        .collect()
+    )
+    extents.sort(key=lambda extent: extent.first)
+    found = [extent.name for extent in extents]
+    header = [row.other for row in others[: len(opening)] if not extents or row.place < extents[0].first]
+    faults = {
+        "wrong_header": header != opening,
+        "stray_statement": len(others) > len(opening) + 1,
+        "wrong_table_order": found != [name for name in names if name in found]
+        or any(one.last > following.first for one, following in pairwise(extents)),
+        "wrong_batch_size": any(own.first_uneven not in (None, own.last) or own.largest > BATCH_ROWS for own in extents),
+    }
+    reasons = [row.reason for row in restored.refused.select("reason").distinct().collect()]
+    return sorted(reasons + [fault for fault, is_found in faults.items() if is_found])
 
 
 def archived_results(archive: Tables) -> DataFrame:

@@ -1,16 +1,18 @@
-"""What cleaning would change in raw sheets."""
+"""What raw sheets hold, and what cleaning would change in them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.functions import sum_if
-from marksheet.functions.text import strip
+from marksheet.functions.text import clean_text, straight_quotes, strip
 from marksheet.operators.counts import cell_counts
+from marksheet.operators.materialize import measure
 from marksheet.operators.reshape import union_all
 from marksheet.plans.ingest.staging import stack_sheets
 from marksheet.schema.relational import TEXT
-from marksheet.schema.sheet import SENTINELS, SHEET_COLUMNS, SHEET_GRADES
+from marksheet.schema.sheet import ENTRY_NAMES, SENTINELS, SHEET_COLUMNS, SHEET_GRADES
 from marksheet.sources.sheets import Sheets
+from marksheet.sources.workbooks import Intake
 
 _TEXT_COLUMNS = [column.name for column in SHEET_COLUMNS if column.type == TEXT]
 
@@ -22,6 +24,44 @@ def sentinel_profile(sheets: Sheets) -> DataFrame:
     return counts.withColumn("sentinels", F.col("minus_one") + F.col("minus_two"))
 
 
+def sheet_figures(sheets: Sheets) -> DataFrame:
+    """Per sheet, from one scan: its ``source_rows``, its sentinels per grade column and a ``digest`` of its cells."""
+    # A hash passes over nulls, so their places are hashed too.
+    cells = ", ".join(f"{name}, {name} IS NULL" for name in ("row_no", *ENTRY_NAMES))
+    figures = (
+        stack_sheets([(label, sheet)]).agg(
+            F.lit(label).alias("exam_session"),
+            F.count("*").alias("source_rows"),
+            F.expr(f"zeroifnull(bit_xor(xxhash64({cells}))) AS digest"),
+            *_sentinel_counts(),
+        )
+        for label, sheet in sheets
+    )
+    return measure(union_all(figures)).gathered()
+
+
+def sheet_digests(figures: DataFrame) -> dict[str, list[int]]:
+    """By session label, the digests in ``sheet_figures``. They tell a rerun from a changed sheet."""
+    return dict(figures.groupBy("exam_session").agg(F.sort_array(F.collect_list("digest"))).collect())
+
+
+def workbook_figures(workbooks: DataFrame, intake: Intake) -> DataFrame:
+    """Per cleaned session: workbooks read and refused, ``source_rows``, and sentinels per grade column."""
+    counts = union_all(
+        [
+            workbooks.selectExpr("exam_session", "1 AS workbooks_read"),
+            intake.refused.selectExpr("exam_session", "-1 AS workbooks_read", "1 AS workbooks_refused"),
+            intake.rows.groupBy("exam_session").agg(F.count("*").alias("source_rows"), *_sentinel_counts()),
+        ]
+    )
+    sessions = counts.withColumn("exam_session", straight_quotes(clean_text("exam_session"))).groupBy("exam_session")
+    return measure(sessions.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts.columns[1:]))).gathered()
+
+
+def _sentinel_counts() -> list[Column]:
+    return [F.count_if(F.col(name).isin(*SENTINELS)).alias(name) for name in SHEET_GRADES]
+
+
 def text_profile(sheets: Sheets) -> DataFrame:
     """Per session and text column: null, blank, padded and clean cells, and distinct values.
 

@@ -18,7 +18,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """For each workbook, whether a load would take it and how its headers deviate."""
-    return workbooks.inspect_workbooks(Dataset(spark, folder).read("workbooks")).drop("error")
+    return workbooks.inspect_workbooks(Dataset(spark, folder).read("workbooks")).drop("exam_session", "error")
 
 
 def conform_schema(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from marksheet.functions import any_of
+from marksheet.operators.cleaning import clean_strings, fold_quotes
 from marksheet.operators.joins import flag_members, lookup
 from marksheet.operators.materialize import Measured, measure
 from marksheet.operators.parallel import together
@@ -11,8 +13,9 @@ from marksheet.operators.reshape import union_all
 from marksheet.operators.sequences import PositionIndex
 from marksheet.plans.build import dimensions, tables
 from marksheet.plans.build.dimensions import SCHOOL, Dimension
+from marksheet.plans.ingest.profiles import sheet_digests, sheet_figures
 from marksheet.plans.ingest.staging import sheet_entries
-from marksheet.schema.relational import Table
+from marksheet.schema.relational import INTEGER, TEXT, Table
 from marksheet.schema.sheet import POSITION
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL, SCHOOLS, SUBJECT_IDS
 from marksheet.sinks.dialects import DIALECTS
@@ -22,24 +25,48 @@ from marksheet.sources.sheets import Sheets
 
 RECEIPTS = "appended_results"
 
+_RECEIPT = StructType(
+    [
+        StructField(EXAM_RESULTS.key, INTEGER),
+        StructField("exam_session", TEXT),
+        StructField(CANDIDATES.key, INTEGER),
+        StructField("new_candidate", BooleanType()),
+        *(StructField(name, INTEGER) for name in ("school_id", "specialization_id", *SUBJECT_IDS)),
+    ]
+)
+
+
+class ChangedSheetError(ValueError):
+    """A session is in the store already, but not from the sheet that was given for it."""
+
 
 def append_sessions(sheets: Sheets, store: Store) -> DataFrame:
     """Add the sheets to the store's five tables, and give the ids that each sheet row received.
 
     Only new rows are written, parents before children, and all become visible in one commit. The
-    commit records the sessions' labels, so a session that is already in is not added again. Load
-    scripts in the store would be out of date, so they are withdrawn.
+    commit records each session's label and a digest of its sheet. The same sheet is thus never added
+    twice, and another sheet under a loaded label is an error before anything is written. If a
+    rebuild folded the store's quotes, those of the sheets are folded too. Load scripts in the store
+    would be out of date, so they are withdrawn.
     """
-    loaded = store.notes.get("sessions", [])
+    loaded, recorded = store.notes.get("sessions", []), store.notes.get("digests", {})
+    figures = sheet_figures(sheets)
+    digests = sheet_digests(figures)
+    if changed := sorted(label for label in digests if label in loaded and digests[label] != recorded.get(label)):
+        raise ChangedSheetError(
+            f"The store has {', '.join(changed)} from another source. Use a new label for further rows, or rebuild."
+        )
+    as_stored = fold_quotes if store.notes.get("folded") else lambda rows: rows
     pending = [(label, sheet) for label, sheet in sheets if label not in loaded]
     if pending:
-        _append(sheet_entries(pending), store)
+        _append(as_stored(sheet_entries(pending)), store)
         for dialect in DIALECTS.values():
             store.forget(script_name(dialect))
-        store.commit(sessions=loaded + [label for label, _ in pending])
+        store.commit(sessions=loaded + [label for label, _ in pending], digests=recorded | digests)
     if RECEIPTS not in store:
-        raise ValueError("The store was built from these sessions; there is nothing to append")
-    return store.read(RECEIPTS).where(F.col("exam_session").isin([label for label, _ in sheets]))
+        return store.spark.createDataFrame([], _RECEIPT)
+    sessions = as_stored(clean_strings(figures.select("exam_session")))
+    return lookup(store.read(RECEIPTS), sessions, ["exam_session"], how="semi", match_nulls=True)
 
 
 def merge_schools(entries: DataFrame, schools: DataFrame) -> DataFrame:
@@ -80,23 +107,15 @@ def _append(entries: DataFrame, store: Store) -> None:
         lambda: _largest_id(stored[EXAM_RESULTS.name], EXAM_RESULTS),
     )
     unknown = lookup(entries, returning, [CANDIDATES.key], how="anti")
-    resolved = (
-        entries.transform(dimensions.with_subjects, key_maps)
-        .transform(dimensions.with_school_and_specialization, key_maps)
-        .transform(flag_members, CANDIDATES.key, returning, "returning")
-    )
-    receipts = positions.number(resolved, EXAM_RESULTS.key, last_result).select(
-        EXAM_RESULTS.key,
-        "exam_session",
-        CANDIDATES.key,
-        (~F.col("returning")).alias("new_candidate"),
-        "school_id",
-        "specialization_id",
-        *SUBJECT_IDS,
+    resolved = flag_members(dimensions.with_all_ids(entries, key_maps), CANDIDATES.key, returning, "returning", entries)
+    receipts = (
+        positions.number(resolved, EXAM_RESULTS.key, last_result)
+        .withColumn("new_candidate", ~F.col("returning"))
+        .select(*_RECEIPT.fieldNames())
     )
 
     def append_children() -> None:
-        store.append(CANDIDATES.name, tables.candidates(unknown, key_maps))
+        store.append(CANDIDATES.name, tables.candidates(entries, key_maps, tables.first_entry_index(unknown)))
         store.append(EXAM_RESULTS.name, tables.exam_results(entries, key_maps, positions, last_result))
 
     together(spark, append_children, lambda: store.append(RECEIPTS, receipts))

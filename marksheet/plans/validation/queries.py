@@ -15,10 +15,10 @@ def run_validation_suite(spark: SparkSession, folder: str, output: str | None =
 
 
 def validate_new_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Rebuild the five tables from the sheets, then run the validation suite on what was built."""
+    """Rebuild the five tables from the sheets, then judge the load and run the validation suite on it."""
     store = output_store(spark, output, "tables")
-    load, _ = rebuild.from_sheets(Dataset(spark, folder).sheets(), store)
-    return suite.run_suite(load.tables, rebuild.run_reports(store))
+    load, log = rebuild.from_sheets(Dataset(spark, folder).sheets(), store)
+    return suite.run_suite(load.tables, rebuild.run_reports(store), suite.load_checks(load.checks, log))
 
 
 def table_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marksheet.functions import sum_if
 from marksheet.operators.counts import repeated_values
 from marksheet.operators.parallel import for_each, together
 from marksheet.operators.reshape import union_all
@@ -14,12 +15,13 @@ from marksheet.sinks.store import Store
 REPORT_NAMES = tuple(report.__name__ for report in reports.REPORTS)
 
 
-def run_suite(tables: Tables, store: Store) -> DataFrame:
+def run_suite(tables: Tables, store: Store, *further_checks: DataFrame) -> DataFrame:
     """Save the ten reports and their ``verdicts``: ``observed``, ``expected`` and ``ok``.
 
     A failed check is a row like any other and stops nothing. Broken foreign keys and leftover
     sentinels should number zero. The candidates with two sessions should be as many as those with
-    several results; a difference points to double entries or a third session.
+    several results; a difference points to double entries or a third session. ``further_checks`` have
+    ``check_name``, ``observed`` and ``expected``, and are judged alike.
     """
     sat = tables[EXAM_RESULTS.name].where(F.isnotnull("exam_session"))
 
@@ -36,12 +38,23 @@ def run_suite(tables: Tables, store: Store) -> DataFrame:
         reports.leftover_sentinels: 0,
         reports.both_sessions: resitters,
     }
-    verdicts = union_all(
+    checks = [
         store.read(report.__name__)
         .unpivot([], None, "check_name", "observed")
         .withColumn("expected", F.lit(expected).cast("bigint"))
         for report, expected in expectations.items()
-    )
+    ]
+    verdicts = union_all([*checks, *further_checks])
     store.replace("verdicts", verdicts.withColumn("ok", F.col("observed") == F.col("expected")))
     store.commit()
     return store.read("verdicts")
+
+
+def load_checks(checks: DataFrame, log: DataFrame) -> DataFrame:
+    """Two checks on a rebuild: no row kept it from being published, and every source row became a result."""
+    results = (F.col("measure") == "table_rows") & (F.col("name") == EXAM_RESULTS.name)
+    lines = [
+        checks.agg(F.lit("rows_that_prevent_publishing"), F.sum("bad_rows"), F.lit(0)),
+        log.agg(F.lit("results_for_source_rows"), sum_if(results, "total"), sum_if(F.col("measure") == "source_rows", "total")),
+    ]
+    return union_all(line.toDF("check_name", "observed", "expected") for line in lines)

@@ -1,22 +1,24 @@
 """Table rows recovered from archived SQL load scripts.
 
-A table of scripts has ``script_id``, ``file_name`` and ``script_text``. Nothing is executed.
-Regular expressions cut scripts into statements, which are spread over the cluster so that a long
-script keeps many tasks busy, and then into rows and values.
+A table of scripts has ``script_id``, ``file_name`` and ``script_text``. With a column ``part`` that orders them,
+a script may take several rows of whole statements. Nothing is executed. Regular expressions cut the text into
+statements, which are spread over the cluster so that a long script keeps many tasks busy, and then into rows
+and values. Comments and byte-order marks outside quoted text count as white space.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksheet.functions.literals import literal_content, typed_content
 from marksheet.functions.text import WHITE_SPACE_CLASS
 from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import checkpoint, measure
+from marksheet.operators.materialize import checkpoint, checkpoint_as_parquet, measure
 from marksheet.operators.ordering import number_rows
-from marksheet.schema.relational import Table
+from marksheet.operators.reshape import union_all
+from marksheet.schema.relational import TEXT, Table
 
 # Every repetition is possessive, which keeps matching linear and off the call stack.
 _SPACE = f"{WHITE_SPACE_CLASS}*+"
@@ -30,105 +32,159 @@ def _list_of(item: str) -> str:
     return f"{_SPACE}{item}{_SPACE}(?:,{_SPACE}{item}{_SPACE})*+"
 
 
+_COMMENT = r"--[^\r\n]*+|/\*(?:[^*]++|\*(?!/))*+\*/|\x{FEFF}"
+_CODE = r"[^';/\x{FEFF}-]++|'[^']*+'|-(?!-)|/(?!\*)"
+_CODE_THEN_COMMENT = rf"\G((?:{_CODE}|;)*+)(?:{_COMMENT}|/\*(?s:.*+))"
+_WHOLE_STATEMENTS = rf"\A(?:(?:{_CODE}|{_COMMENT})*+;)*+(?:{WHITE_SPACE_CLASS}|{_COMMENT})*+\z"
 _STATEMENT = f"\\G{_SPACE}((?:[^';]++|'[^']*+'?+)++;?+|;)"
 _COMMIT = rf"\A(?i:COMMIT){_SPACE};\z"
 _INSERT = r"\A(?i:INSERT)\b"
+_HOLDS_AN_INSERT = rf"(?i:INSERT{WHITE_SPACE_CLASS}++INTO)\b"
 _INSERT_HEAD = (
     rf"{_INSERT}{_SPACE}(?i:INTO)\b{_SPACE}({_NAME}){_SPACE}\(({_list_of(_NAME)})\){_SPACE}(?i:VALUES)"
 )
 _WELL_FORMED_INSERT = _INSERT_HEAD + _list_of(rf"\({_list_of(_VALUE)}\)") + r";\z"
 _BRACKETS = r"\((?:[^')]++|'[^']*+')*+\)"
 
+# Files are read in pieces that end before this text.
+_CUT = "\nINSERT INTO "
+
 
 class Restored(NamedTuple):
-    """The ``tables`` of all loaded scripts, and each ``refused`` script with its ``reason``."""
+    """What some scripts hold.
+
+    ``placed_tables`` has the rows of all loaded scripts, each with its ``script_id`` and its ``place`` in the
+    script. ``refused`` lists the other scripts with their ``reason``, and ``unfit_cells`` the values that became
+    null because they do not fit their column. ``statements`` outlines all scripts: for an INSERT its
+    ``table_name`` and ``row_count``, for any ``other`` statement its text.
+    """
 
-    tables: dict[str, DataFrame]
+    placed_tables: dict[str, DataFrame]
     refused: DataFrame
+    unfit_cells: DataFrame
+    statements: DataFrame
 
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: rows.drop("place") for name, rows in self.placed_tables.items()}
 
-def script_files(spark: SparkSession, path: str) -> DataFrame:
-    """A table of scripts from the UTF-8 files under a path, numbered by file name."""
-    files = spark.read.format("binaryFile").load(path)
-    ids = number_rows(files.select("path"), ["path"], "script_id")
-    return files.join(ids.join_side(), "path").select(
-        "script_id",
-        F.col("path").alias("file_name"),
-        F.col("content").cast("string").alias("script_text"),
+
+def script_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """A table of scripts from UTF-8 files, numbered by name. A folder's ``part-*`` files form one script.
+
+    Many tasks read a file, and a row holds about one INSERT, provided that INSERTs begin a line in upper case.
+    Where such a line turns out to be quoted text or a comment, the rest of its script stays in one row.
+    """
+    path = F.col("_metadata.file_path")
+    place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id())
+    pieces = checkpoint_as_parquet(
+        spark.read.text(list(paths), lineSep=_CUT).select(path.alias("path"), place.alias("place"), "value")
+    )
+    files = checkpoint(
+        pieces.groupBy("path", F.regexp_replace("path", r"/part-\d[^/]*\z", "").alias("file_name"))
+        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
     )
+    ids = number_rows(files.select("file_name").distinct(), ["file_name"], "script_id")
+    # The first piece of a file goes on with the last piece that began at a cut.
+    script = Window.partitionBy("file_name").orderBy("path")
+    last_cut = F.max(F.when(F.col("last") > F.col("first"), F.col("last")))
+    continued = F.coalesce(last_cut.over(script.rowsBetween(Window.unboundedPreceding, -1)), F.min("first").over(script))
+    files = lookup(files.withColumn("continued", continued), ids, ["file_name"], may_be_skewed=False)
+
+    opens_file = F.col("place") == F.col("first")
+    parts = checkpoint(
+        _joined(
+            lookup(pieces, files, ["path"]),
+            F.when(opens_file, F.col("continued")).otherwise(F.col("place")),
+            F.when(opens_file, F.col("value")).otherwise(F.concat(F.lit(_CUT), "value")),
+        )
+    )
+    unfinished = parts.where(~F.col("script_text").rlike(_WHOLE_STATEMENTS))
+    false_cuts = measure(unfinished.groupBy("script_id").agg(F.min("part").alias("false_cut")))
+    if not false_cuts.rows:
+        return parts
+    marked = lookup(parts, false_cuts, ["script_id"]).withColumnRenamed("part", "place")
+    return _joined(marked, F.least("place", "false_cut"), F.col("script_text"))
 
 
 def read_scripts(scripts: DataFrame, model: Sequence[Table]) -> Restored:
-    """The rows that the scripts insert into the model's tables, each with its ``script_id``.
+    """The rows that the scripts insert into the model's tables.
 
-    A script counts wholly or not at all: it is refused if it does not end in COMMIT or one of its
-    INSERTs is malformed. Columns that an INSERT leaves out, and values of the wrong type, are null.
+    A script counts wholly or not at all: it is refused if it does not end in COMMIT, or if one of its INSERTs is
+    malformed or does not begin a statement. Columns that an INSERT leaves out are null.
     """
     records = checkpoint(_records(_statements(scripts), model))
+    opens_statement = F.zeroifnull("place.row_no") == 0
+    committed = F.max_by("other", "place").rlike(_COMMIT)
     refused = measure(
-        records.where(F.isnotnull("reason"))
+        records.where(opens_statement | F.col("malformed"))
         .groupBy("script_id", "file_name")
-        .agg(F.min("reason").alias("reason"))
+        .agg(F.when(committed, F.when(F.bool_or("malformed"), "malformed_insert")).otherwise("no_commit").alias("reason"))
+        .where(F.isnotnull("reason"))
     )
     loaded = lookup(records, refused.select("script_id"), ["script_id"], how="anti")
-    tables = {
-        table.name: loaded.where(F.col("table_name") == table.name).select(
-            "script_id",
-            *(
-                typed_content(F.get("cells", place), field.type).alias(field.name)
-                for place, field in enumerate(table.fields)
-            ),
-        )
-        for table in model
-    }
-    return Restored(tables, refused.frame)
+    tables, unfit = {}, []
+    for table in model:
+        own = loaded.where(F.col("table_name") == table.name)
+        cells = {field: F.get("cells", place) for place, field in enumerate(table.fields)}
+        typed = {field: typed_content(cell, field.type) for field, cell in cells.items()}
+        tables[table.name] = own.select("script_id", "place", *(typed[field].alias(field.name) for field in cells))
+        lost = (F.when(typed[field].isNull(), cell).alias(field.name) for field, cell in cells.items() if field.type != TEXT)
+        origin = ["script_id", "table_name"]
+        unfit.append(own.select(*origin, *lost).unpivot(origin, None, "column_name", "value").dropna(subset="value"))
+    statements = records.where(opens_statement).select("script_id", "place", "table_name", "row_count", "other")
+    return Restored(tables, refused.frame, union_all(unfit), statements)
+
+
+def _joined(pieces: DataFrame, part: Column, text: Column) -> DataFrame:
+    texts = F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"]
+    return pieces.groupBy("script_id", "file_name", part.alias("part")).agg(F.array_join(texts, "").alias("script_text"))
 
 
 def _statements(scripts: DataFrame) -> DataFrame:
-    """The INSERTs of committed scripts. Any other script gives one null ``statement``."""
-    cut = scripts.withColumn("all", F.regexp_extract_all("script_text", F.lit(_STATEMENT), 1))
-    committed = F.try_element_at("all", F.lit(-1)).rlike(_COMMIT)
-    return (
-        cut.select(
-            "script_id",
-            "file_name",
-            F.posexplode_outer(F.when(committed, F.col("all"))).alias("statement_no", "statement"),
-        )
-        .where(F.isnull("statement") | F.col("statement").rlike(_INSERT))
-        .repartition("script_id", "statement_no")
-    )
+    """One row per ``statement``. A text without any gives a null one."""
+    code = F.regexp_replace("script_text", _CODE_THEN_COMMENT, "$1 ")
+    cut = F.posexplode_outer(F.regexp_extract_all(code, F.lit(_STATEMENT), 1)).alias("statement_no", "statement")
+    if "part" in scripts.columns:
+        return scripts.select("script_id", "file_name", "part", cut)
+    return scripts.select("script_id", "file_name", F.lit(0).alias("part"), cut).repartition("script_id", "statement_no")
 
 
 def _records(statements: DataFrame, model: Sequence[Table]) -> DataFrame:
-    """One record per inserted row, with ``cells`` in declared order or a ``reason`` to refuse."""
+    """One record per inserted row, with ``cells`` in declared order, and one for every other statement."""
     statement = F.col("statement")
+    is_insert = statement.rlike(_INSERT)
     declared = F.create_map(*(F.lit(part) for table in model for part in (table.name, table.columns)))
     column_list = F.lower(F.regexp_extract(statement, _INSERT_HEAD, 2))
     heads = statements.withColumns(
         {
-            "table_name": F.lower(F.regexp_extract(statement, _INSERT_HEAD, 1)),
+            "table_name": F.when(is_insert, F.lower(F.regexp_extract(statement, _INSERT_HEAD, 1))),
             "columns": F.regexp_extract_all(column_list, F.lit(_NAME), 0),
-            "reason": F.when(statement.isNull(), "no_commit").when(
-                ~statement.rlike(_WELL_FORMED_INSERT), "malformed_insert"
+            "other": F.when(~is_insert, statement),
+            "malformed": F.when(is_insert, ~statement.rlike(_WELL_FORMED_INSERT)).otherwise(
+                F.regexp_replace(statement, _TEXT, "").rlike(_HOLDS_AN_INSERT)
             ),
         }
     )
     after_columns = F.substr(statement, F.instr(statement, ")"))
-    tuples = F.when(F.isnull("reason"), F.regexp_extract_all(after_columns, F.lit(_BRACKETS), 0))
+    tuples = F.when(is_insert & ~F.col("malformed"), F.regexp_extract_all(after_columns, F.lit(_BRACKETS), 0))
     places = F.transform(
         F.try_element_at(declared, "table_name"),
         lambda name: F.array_position("columns", name).cast("int") - 1,
     )
     rows = (
-        heads.withColumns({"places": places, "width": F.size("columns")})
-        .withColumn("tuple", F.explode_outer(tuples))
+        heads.withColumns({"places": places, "width": F.size("columns"), "tuples": tuples})
+        .withColumn("row_count", F.array_size("tuples"))
+        .select("*", F.posexplode_outer("tuples").alias("row_no", "tuple"))
         .withColumn("literals", F.regexp_extract_all("tuple", F.lit(_VALUE), 0))
     )
-    miscounted = F.when(F.size("literals") != F.col("width"), "malformed_insert")
     return rows.select(
         "script_id",
         "file_name",
+        F.struct("part", "statement_no", "row_no").alias("place"),
         "table_name",
-        F.coalesce("reason", miscounted).alias("reason"),
+        "row_count",
+        "other",
+        (F.col("malformed") | (F.array_size("literals") != F.col("width"))).alias("malformed"),
         F.transform("places", lambda at: literal_content(F.get("literals", at))).alias("cells"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from marksheet import settings
 from marksheet.functions.numbers import WORKBOOK_DIGITS
 from marksheet.operators.conform import conform
 from marksheet.operators.joins import lookup
@@ -99,7 +100,7 @@ def inspect_workbooks(workbooks: DataFrame) -> DataFrame:
 
 
 def _findings(decoded: DataFrame) -> DataFrame:
-    totals = decoded.groupBy("workbook_id", "file_name").agg(
+    totals = decoded.groupBy(*_IDENTITY).agg(
         F.count("row_no").alias("rows"),
         (F.count("row_no") - F.count(CANDIDATE_CODE.name)).alias("uncoded"),
         F.max("headers").alias("headers"),
@@ -119,8 +120,7 @@ def _findings(decoded: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return totals.select(
-        "workbook_id",
-        "file_name",
+        *_IDENTITY,
         verdict.alias("verdict"),
         *(F.when(F.isnull("error"), value).alias(name) for name, value in findings.items()),
         "error",
@@ -128,20 +128,32 @@ def _findings(decoded: DataFrame) -> DataFrame:
 
 
 def _share_out(workbooks: DataFrame) -> DataFrame:
-    """Spread the workbooks evenly over tasks, repeating a large one once per ``share``."""
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    size = F.col("length") if "length" in workbooks.columns else F.octet_length("content")
-    total = workbooks.agg(F.sum(size)).first()[0] or 0
+    """Repeat a large workbook once per ``share``, and deal the shares over tasks.
+
+    The other workbooks are decoded where they are read, unless the input is too small, or has too few
+    splits, to keep all cores busy. Its size comes from the file listing, for which no content is read.
+    """
+    spark, plan = workbooks.sparkSession, workbooks._jdf.queryExecution()
+    cores = spark.sparkContext.defaultParallelism
+    if "length" in workbooks.columns:
+        size, total = F.col("length"), workbooks.agg(F.sum("length")).first()[0] or 0
+    else:
+        size, total = F.octet_length("content"), int(str(plan.optimizedPlan().stats().sizeInBytes()))
     task_bytes = min(max(ceil(total / cores), _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
-    shares = F.least(F.floor(size / task_bytes) + 1, F.lit(_MOST_SHARES))
-    return (
-        workbooks.select(*_IDENTITY, "content", shares.alias("shares"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .repartitionById(
-            max(1, ceil(total / task_bytes)),
-            (F.shiftrightunsigned(F.hash("workbook_id"), 2) + F.col("share")).cast("int"),
-        )
-    )
+    tasks = max(1, min(ceil(total / task_bytes), max(cores, settings.shuffle_partitions(spark))))
+
+    def in_shares(chosen: DataFrame) -> DataFrame:
+        shares = F.least(F.floor(size / task_bytes) + 1, F.lit(_MOST_SHARES))
+        numbered = F.explode(F.sequence(F.lit(0), shares - 1))
+        return chosen.select(*_IDENTITY, "content", shares.alias("shares"), numbered.alias("share"))
+
+    def dealt(chosen: DataFrame) -> DataFrame:
+        task = F.shiftrightunsigned(F.hash("workbook_id"), 2) + F.col("share")
+        return in_shares(chosen).repartitionById(tasks, task.cast("int"))
+
+    if task_bytes < _MOST_TASK_BYTES or plan.toRdd().getNumPartitions() < cores:
+        return dealt(workbooks)
+    return in_shares(workbooks.where(size < task_bytes)).union(dealt(workbooks.where(size >= task_bytes)))
 
 
 def _decode(workbooks: DataFrame, layout: Sequence[SheetColumn]) -> DataFrame:

@@ -139,6 +139,8 @@ def write_awkward_dataset(folder: Path, seed: int = 5) -> str:
     contents += [contents[0][:-30], workbook([["Cod unic candidat", "Sex"], [1, "F"], [None, "M"]])]
     sessions = ["iunie_2025", "iunie_2025", " ", " sesiunea2_2025", "iunie_2025", "iunie_2025"]
     script = script_text({name: rows[:40] for name, rows in stored.items()})
+    later = script_text({name: rows[5:45][::-1] for name, rows in stored.items()}).replace('"', "''")
+    later = f"INSERT INTO specializations (specialization_id, profile) VALUES ('x', 'Real'); -- it's text\n{later}"
     number_columns = [column.name for column in SHEET_COLUMNS if column.type.typeName() != "string"]
     return write_dataset(
         folder,
@@ -152,7 +154,8 @@ def write_awkward_dataset(folder: Path, seed: int = 5) -> str:
             *zip([7, 2, -4, 2**50, 3, 5], "abcdef", sessions, contents, strict=True),
         ),
         sql_scripts=records(
-            "script_id file_name script_text", (1, "a", script), (2, "b", script[:-300]), (3, "c", script)
+            "script_id file_name script_text",
+            *zip([1, 2, 3, -7], "abcd", [script, script[:-300], script, later], strict=True),
         ),
         **stored,
     )

@@ -7,6 +7,7 @@ import sqlite3
 import unicodedata
 import zipfile
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from contextlib import closing
 from itertools import batched
 from statistics import fmean
@@ -16,8 +17,8 @@ import numpy as np
 
 from marksheet.schema.relational import INTEGER, TEXT
 from marksheet.schema.sheet import PAPERS, SHEET_COLUMNS
-from marksheet.schema.tables import MODEL
-from tests.builders import read_table
+from marksheet.schema.tables import MODEL, SUBJECT_IDS
+from tests.builders import read_table, records
 from tests.compare import sql_rows
 
 FOLD = str.maketrans("“”„‘’", "\"\"\"''")
@@ -69,7 +70,7 @@ def export_sqlite_script(folder: str) -> list[dict]:
 
 def verify_exported_script(folder: str) -> list[dict]:
     return [
-        dict(table_name=row["tabela"], expected_rows=row["total"], missing_rows=0, surplus_rows=0)
+        dict(table_name=row["tabela"], expected_rows=row["total"], missing_rows=0, surplus_rows=0, faults="", ok=True)
         for row in sql_rows("table_counts", folder)
     ]
 
@@ -94,16 +95,18 @@ def validate_new_load(folder: str) -> list[dict]:
         sum(len(set(sat)) == 2 for sat in sessions.values()),
         sum(len(sat) > 1 for sat in sessions.values()),
     )
+    figures["results_for_source_rows"] = (sum(map(len, sessions.values())),) * 2
+    codes = Counter(row["siiir_code"] and row["siiir_code"].translate(FOLD) for row in sql_rows("build_schools", folder))
+    figures["rows_that_prevent_publishing"] = sum(count for code, count in codes.items() if count > 1 or not code), 0
     return [
         dict(check_name=name, observed=observed, expected=expected, ok=observed == expected)
         for name, (observed, expected) in figures.items()
     ]
 
 
-def restore_sql_scripts(folder: str) -> list[dict]:
+def _archives(folder: str) -> Iterator[tuple[int, sqlite3.Connection]]:
     """Let SQLite run each complete script's INSERTs."""
-    rows = []
-    for script in read_table(folder, "sql_scripts"):
+    for script in sorted(read_table(folder, "sql_scripts"), key=lambda script: script["script_id"]):
         text = script["script_text"]
         if text.rstrip().endswith("\nCOMMIT;"):
             with closing(sqlite3.connect(":memory:")) as database:
@@ -111,13 +114,39 @@ def restore_sql_scripts(folder: str) -> list[dict]:
                 for table in MODEL:
                     database.execute(f"CREATE TABLE {table.name} ({', '.join(table.columns)})")
                 database.executescript("BEGIN;" + text[text.index("INSERT INTO") :])
-                found = database.execute(
-                    "SELECT exam_result_id, candidate_id, exam_session, grade_ea, grade_eb, grade_ec,"
-                    " grade_ed, digital_score, final_average, final_status, class, siiir_code FROM exam_results"
-                    " LEFT JOIN candidates USING (candidate_id) LEFT JOIN schools USING (school_id)"
-                )
-                rows += [dict(row, script_id=script["script_id"]) for row in found]
-    return rows
+                yield script["script_id"], database
+
+
+def restore_sql_scripts(folder: str) -> list[dict]:
+    query = (
+        "SELECT exam_result_id, candidate_id, exam_session, grade_ea, grade_eb, grade_ec,"
+        " grade_ed, digital_score, final_average, final_status, class, siiir_code FROM exam_results"
+        " LEFT JOIN candidates USING (candidate_id) LEFT JOIN schools USING (school_id)"
+    )
+    return [dict(row, script_id=number) for number, database in _archives(folder) for row in database.execute(query)]
+
+
+def consolidate_archives(folder: str) -> list[dict]:
+    new_ids, places, results = defaultdict(dict), {None: (None, None)}, []
+    for script_id, database in _archives(folder):
+        local = {}
+        for table, key_length in (("schools", 1), ("specializations", 3), ("exam_subjects", 2)):
+            local[table] = {None: None}
+            for old_id, *texts in database.execute(f"SELECT * FROM {table} ORDER BY rowid"):
+                key = tuple(text and text.translate(TO_APOSTROPHES) for text in texts[:key_length])
+                local[table].setdefault(old_id, new_ids[table].setdefault(key, len(new_ids[table]) + 1))
+        for row in database.execute("SELECT * FROM candidates ORDER BY rowid"):
+            place = local["schools"].get(row["school_id"]), local["specializations"].get(row["specialization_id"])
+            places.setdefault(row["candidate_id"], place)
+        for row in database.execute("SELECT * FROM exam_results ORDER BY rowid"):
+            results.append(
+                {"exam_result_id": len(results) + 1, "script_id": script_id, "archived_id": row["exam_result_id"]}
+                | {name: row[name] for name in ("candidate_id", "exam_session", "final_average", "final_status")}
+                | {name: local["exam_subjects"].get(row[name]) for name in SUBJECT_IDS}
+            )
+    for row in results:
+        row["school_id"], row["specialization_id"] = places.get(row["candidate_id"], (None, None))
+    return results
 
 
 def _first_sheet(content: bytes) -> dict[int, dict[str, str | float]] | None:
@@ -221,6 +250,32 @@ def rebuild_from_workbooks(folder: str) -> list[dict]:
     ]
 
 
+def workbook_run_log(folder: str) -> list[dict]:
+    def session(row: dict) -> str | None:
+        return (row["exam_session"] or "").strip().translate(FOLD) or None
+
+    rows, totals = _cleaned_workbook_rows(folder), Counter()
+    for book, finding in zip(read_table(folder, "workbooks"), check_workbooks(folder), strict=True):
+        is_read = finding["verdict"] in ("ok", "empty")
+        totals["workbooks_read", session(book)] += is_read
+        totals["workbooks_refused", session(book)] += not is_read
+        totals["source_rows", session(book)] += finding["row_count"] if is_read else 0
+    for paper in PAPERS:
+        totals["sentinels", f"nota_{paper}"] = sum(row[f"nota_{paper}"] in (-1, -2) for row in rows)
+    tables = {
+        "schools": {row["unitate_siiir"] for row in rows},
+        "specializations": {(row["specializare"], row["profil"], row["fileira"]) for row in rows},
+        "exam_subjects": {(p, row[f"subiect_{p}"]) for p in PAPERS for row in rows if row[f"subiect_{p}"]},
+        "candidates": {row["cod_unic_candidat"] for row in rows},
+        "exam_results": rows,
+    }
+    totals.update({("table_rows", name): len(own) for name, own in tables.items()})
+    sittings = Counter(row["cod_unic_candidat"] for row in rows if session(row))
+    totals["repeated_candidates", "all"] = sum(count > 1 for count in sittings.values())
+    published = all(row["published"] for row in rebuild_from_workbooks(folder))
+    return [dict(measure=measure, name=name, total=total, published=published) for (measure, name), total in totals.items()]
+
+
 def stream_workbook_ingest(folder: str) -> list[dict]:
     groups = defaultdict(list)
     for row in _cleaned_workbook_rows(folder):
@@ -237,13 +292,32 @@ def stream_workbook_ingest(folder: str) -> list[dict]:
     ]
 
 
+def spelling_key(spelling: str | None) -> str | None:
+    letters = (c for c in unicodedata.normalize("NFD", spelling or "") if not 0x300 <= ord(c) <= 0x36F)
+    return spelling and " ".join("".join(letters).lower().translate(TO_APOSTROPHES).split())
+
+
+def merge_duplicate_dimensions(folder: str) -> list[dict]:
+    uses = {
+        "specializations": Counter(row["specialization_id"] for row in sql_rows("build_candidates", folder)),
+        "exam_subjects": Counter(row[name] for row in sql_rows("build_exam_results", folder) for name in SUBJECT_IDS),
+    }
+    moves = []
+    for table, counts in uses.items():
+        groups = defaultdict(list)
+        for old_id, *names in (row.values() for row in sql_rows(f"build_{table}", folder)):
+            groups[*map(spelling_key, names)].append(old_id)
+        for ids in groups.values():
+            survivor, total = max(sorted(ids), key=counts.__getitem__), sum(counts[own] for own in ids)
+            moves += [(table, own, survivor, counts[own], total * (own == survivor)) for own in ids]
+    return records("table_name old_id new_id references_before references_after", *moves)
+
+
 def spelling_variants(folder: str) -> list[dict]:
     entries, families = sql_rows("cleaned_sheets", folder), defaultdict(dict)
     for column in ("specializare", *(f"subiect_{paper}" for paper in PAPERS)):
         for spelling, count in Counter(row[column] for row in entries if row[column]).items():
-            letters = (c for c in unicodedata.normalize("NFD", spelling) if not 0x300 <= ord(c) <= 0x36F)
-            key = " ".join("".join(letters).lower().translate(TO_APOSTROPHES).split())
-            families[column, key][spelling] = count
+            families[column, spelling_key(spelling)][spelling] = count
     return [
         dict(column_name=column, spelling=spelling, row_count=count, preferred=max(sorted(counts), key=counts.get))
         for (column, _), counts in families.items()

@@ -43,6 +43,13 @@ def test_a_strict_rebuild_publishes_nothing_if_a_workbook_is_refused(spark, tmp_
     assert Store(spark, output).version == 0
 
 
+def test_a_rebuild_without_any_usable_workbook_keeps_the_old_tables(spark, published, tmp_path, capsys):
+    (tmp_path / "broken.xlsx").write_bytes(b"not a workbook")
+    assert main(["rebuild", published.root, f"june={tmp_path}"]) == 1
+    assert "workbooks_refused" in capsys.readouterr().out
+    assert Store(spark, published.root).version == published.version
+
+
 def test_validate_tells_sound_tables_from_broken_ones(published, awkward_folder, output, capsys):
     assert main(["validate", published.root, output]) == 0
     assert "media_la_romana" in capsys.readouterr().out
@@ -54,9 +61,10 @@ def test_export_then_restore(spark, published, output):
     archive = f"{output}/2025.sql"
     with open(archive, "w", encoding="utf-8") as file:
         file.write(script_of(Store(spark, f"{output}/script"), SQLITE))
-    assert main(["restore", archive, f"{output}/restored"]) == 0
-    for name, rows in Store(spark, f"{output}/restored").read_tables(MODEL).items():
-        assert tuples_of(rows.drop("script_id")) == tuples_of(published.read(name))
+    for source in (archive, f"{output}/script"):
+        assert main(["restore", source, f"{source}-restored"]) == 0
+        for name, rows in Store(spark, f"{source}-restored").read_tables(MODEL).items():
+            assert tuples_of(rows.drop("script_id")) == tuples_of(published.read(name))
 
 
 def test_load_database(spark, published):
@@ -102,6 +110,12 @@ def test_sql_sees_the_five_tables(published, capsys):
     assert "d'Arc" in capsys.readouterr().out
 
 
+def test_sql_can_save_its_whole_result(spark, published, output):
+    query = "SELECT explode(sequence(1, 30)) AS n, repeat(exam_session, 50) AS text FROM exam_results"
+    assert main(["sql", published.root, query, "--save", output]) == 0
+    assert spark.read.parquet(output).where("length(text) >= 200").count() == 150
+
+
 def test_list_run_and_status(spark, published, output, capsys):
     assert main(["list"]) == main(["status", published.root]) == 0
     printed = capsys.readouterr().out

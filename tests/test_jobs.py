@@ -1,20 +1,24 @@
 """What the batch jobs leave behind: after success, after bad data, after a stop and after a rerun."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from marksheet.catalog import QUERIES
 from marksheet.operators import constraints
-from marksheet.plans.build import rebuild
+from marksheet.plans.build import duplicates, rebuild
 from marksheet.plans.ingest.staging import feed_entries
-from marksheet.plans.updates import corrections
+from marksheet.plans.updates import append, corrections
 from marksheet.plans.validation.suite import REPORT_NAMES
+from marksheet.schema.sheet import JUNE, SECOND
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, MODEL
 from marksheet.sinks.store import Store
 from marksheet.sources.dataset import Dataset
+from tests import brute_force
 from tests.builders import read_table, records, workbook_rows, write_dataset
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
-from tests.examples import JUNE_ROWS, as_workbook
+from tests.examples import JUNE_ROWS, SECOND_ROWS, as_workbook
 from tests.faults import Stopped, stop_at_commit
 
 
@@ -40,6 +44,8 @@ def test_codes_that_clash_only_after_folding_are_not_published(spark, tmp_path,
     findings = rebuild.run_reports(Store(spark, output))
     assert tuples_of(findings.read("checks").where("bad_rows > 0")) == [("schools", 2, 2)]
     assert tuples_of(findings.read("refused_workbooks"), "file_name", "verdict") == [("2.xlsx", "unreadable")]
+    assert_same_rows(findings.read("log"), brute_force.workbook_run_log(folder))
+    assert not (Path(output) / "sqlite_script").exists()
 
 
 def test_a_stopped_rebuild_changes_nothing_and_can_be_rerun(spark, tmp_path, output, earlier_load):
@@ -90,7 +96,41 @@ def test_appending_twice_or_after_a_stop_adds_nothing_twice(spark, awkward_folde
         assert constraints.orphan_rows(after | {table.name: added[table.name]}, [table]).isEmpty()
 
 
-@pytest.mark.parametrize("name", ["merge_schools", "upsert_late_results", "replace_session", "restore_sql_scripts"])
+def test_an_append_folds_quotes_as_the_rebuild_did_and_refuses_a_changed_sheet(spark, tmp_path, output):
+    names = {"specializare": "Tehnician „X”", "profil": None, "fileira": None, "subiect_ea": "L’atelier"}
+    june, second = ([row | names for row in rows] for rows in (JUNE_ROWS, SECOND_ROWS))
+    data = Dataset(spark, write_dataset(tmp_path, june_sheet=june, second_sheet=second))
+    rebuild.from_sheets(data.sheets(JUNE), Store(spark, output))
+    assert append.append_sessions(data.sheets(JUNE), Store(spark, output)).isEmpty()
+    assert append.append_sessions(data.sheets(), Store(spark, output)).count() == len(second)
+    stored = contents(spark, output)
+    assert stored["specializations"] == [(1, 'Tehnician "X"', None, None)]
+    assert [row for row in stored["exam_subjects"] if row[1] == "ea"] == [(1, "ea", "L'atelier")]
+
+    for session, change in ((JUNE, {"clasa": F.lit("XI")}), (SECOND, {"cod_unic_candidat": F.col("row_no") + 500})):
+        ((_, sheet),) = data.sheets(session)
+        with pytest.raises(append.ChangedSheetError, match=session):
+            append.append_sessions([(session, sheet.withColumns(change))], Store(spark, output))
+    assert contents(spark, output) == stored
+
+
+def test_a_refused_load_fails_its_validation(spark, tmp_path):
+    folder = write_dataset(tmp_path, june_sheet=[JUNE_ROWS[0] | {"unitate_siiir": None}])
+    failed = QUERIES["validate_new_load"](spark, folder).where("NOT ok")
+    assert tuples_of(failed) == [("rows_that_prevent_publishing", 1, 0, False)]
+
+
+def test_merging_spellings_leaves_no_orphan_and_can_be_repeated(spark, awkward_folder, output):
+    assert not QUERIES["merge_duplicate_dimensions"](spark, awkward_folder, output).where("old_id != new_id").isEmpty()
+    first, tables = contents(spark, output), Dataset(spark, output).tables()
+    assert constraints.orphan_rows(tables, MODEL).isEmpty()
+    assert duplicates.merge_spellings(tables, Store(spark, output)).where("old_id != new_id").isEmpty()
+    assert contents(spark, output) == first
+
+
+@pytest.mark.parametrize(
+    "name", ["merge_schools", "upsert_late_results", "replace_session", "restore_sql_scripts", "consolidate_archives"]
+)
 def test_a_rerun_changes_no_stored_value(spark, awkward_folder, output, name):
     QUERIES[name](spark, awkward_folder, output)
     first = contents(spark, output)

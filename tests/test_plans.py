@@ -5,6 +5,7 @@ import re
 import pytest
 
 from marksheet.catalog import QUERIES
+from marksheet.schema.tables import MODEL
 from tests.compare import assert_same_rows, plan_of, sql_rows
 
 
@@ -13,7 +14,8 @@ def columns_read(plan: str) -> set[str]:
 
 
 @pytest.mark.parametrize(
-    "name", ["build_staging", "build_exam_results", "stack_session_sheets", "resolve_stored_keys", "audit_marks"]
+    "name",
+    ["build_staging", "build_candidates", "build_exam_results", "stack_session_sheets", "resolve_stored_keys", "audit_marks"],
 )
 def test_wide_rows_are_not_shuffled(spark, awkward_folder, name):
     plan = plan_of(QUERIES[name](spark, awkward_folder), "formatted")
@@ -40,5 +42,5 @@ def test_filters_reach_the_scan(spark, awkward_folder):
 @pytest.mark.parametrize("name", ["fk_integrity", "audit_foreign_keys"])
 def test_foreign_keys_are_counted_without_a_join(spark, awkward_folder, name):
     plan = plan_of(QUERIES[name](spark, awkward_folder))
-    parents = 4
-    assert "Join" not in plan and plan.count("hashpartitioning") == parents
+    assert "Join" not in plan and plan.count("hashpartitioning") == 1
+    assert plan.count("FileScan") == len(MODEL)

@@ -2,7 +2,6 @@
 
 import sqlite3
 from contextlib import closing
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,18 +10,32 @@ from marksheet.plans.exchange import export, restore
 from marksheet.plans.exchange.queries import export_oracle_script
 from marksheet.schema.tables import EXAM_RESULTS, MODEL, SCHOOLS, SPECIALIZATIONS
 from marksheet.sinks.dialects import ORACLE, SQLITE
-from marksheet.sinks.script import Section, insert_batches, write_script
+from marksheet.sinks.script import (
+    Section,
+    insert_batches,
+    numbered_section,
+    opening_statements,
+    sorted_section,
+    write_script,
+)
 from marksheet.sinks.store import Store
 from marksheet.sources.dataset import Dataset
-from marksheet.sources.scripts import read_scripts
+from marksheet.sources.scripts import read_scripts, script_files
 from tests.builders import frame, records, write_dataset
 from tests.compare import script_of, tuples_of
 from tests.examples import JUNE_ROWS
 
 
-def section(spark, table, count: int) -> Section:
+def numbered_rows(spark, table, count: int):
     cells = [F.col("id").cast(field.type).alias(field.name) for field in table.fields]
-    return Section(table, spark.range(1, count + 1).repartition(3).select(*cells), table.key, count)
+    return spark.range(1, count + 1).repartition(3).select(*cells)
+
+
+def section(spark, table, count: int, dialect=SQLITE, batch_rows: int = 500, by_value: bool = False) -> Section:
+    rows = numbered_rows(spark, table, count)
+    if by_value:
+        return sorted_section(table, rows, table.columns, dialect, batch_rows)
+    return numbered_section(table, rows, table.key, count, dialect, batch_rows)
 
 
 def restored(spark, *texts: str):
@@ -32,15 +45,22 @@ def restored(spark, *texts: str):
 
 @pytest.mark.parametrize(("rows", "sizes"), [(0, []), (1, [1]), (500, [500]), (501, [500, 1]), (1000, [500, 500])])
 def test_batches_hold_five_hundred_rows(spark, rows, sizes):
-    batches = insert_batches(section(spark, SCHOOLS, rows), SQLITE)
+    batches = insert_batches([section(spark, SCHOOLS, rows)])
     assert tuples_of(batches, "batch_no", "row_count") == list(enumerate(sizes, 1))
 
 
-def test_many_files_form_one_script_that_sqlite_runs(spark, output):
-    store = Store(spark, output)
-    sections = [section(spark, table, 205 if table in (SCHOOLS, SPECIALIZATIONS) else 0) for table in MODEL]
-    write_script(store, {own.table: insert_batches(own, SQLITE, batch_rows=3) for own in sections}, SQLITE)
+@pytest.mark.parametrize("by_value", [False, True])
+def test_many_files_form_one_script_that_sqlite_runs(stretched_spark, output, by_value):
+    spark, store = stretched_spark, Store(stretched_spark, output)
+    counts = {table: 205 if table in (SCHOOLS, SPECIALIZATIONS) else 0 for table in MODEL}
+    sections = [section(spark, table, count, batch_rows=7, by_value=by_value) for table, count in counts.items()]
+    write_script(store, sections, SQLITE)
     script = script_of(store, SQLITE)
+    statements = [row[-1] for row in tuples_of(insert_batches(sections))]
+    assert script == "\n\n".join([*opening_statements(MODEL, SQLITE), *statements, "COMMIT;\n"])
+    assert len(statements) == 60 and bool(sections[0].cut_batches) == by_value
+    parts = script_files(spark, *store.folders("sqlite_script")).orderBy("part").collect()
+    assert "".join(part.script_text for part in parts) == script and len(parts) > 50
     assert script.startswith("PRAGMA foreign_keys = ON;\n\nBEGIN TRANSACTION;\n\nCREATE TABLE IF NOT EXISTS")
     assert script.endswith(");\n\nCOMMIT;\n")
     ids = [int(line[3:].partition(",")[0]) for line in script.splitlines() if line.startswith("  (")]
@@ -49,7 +69,7 @@ def test_many_files_form_one_script_that_sqlite_runs(spark, output):
 
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(script)
-        assert database.execute("SELECT * FROM schools").fetchall() == tuples_of(sections[0].rows)
+        assert database.execute("SELECT * FROM schools").fetchall() == tuples_of(numbered_rows(spark, SCHOOLS, 205))
         for breach in (
             "schools VALUES (1, 'new', NULL, NULL)",
             "schools VALUES (999, '1', NULL, NULL)",
@@ -62,7 +82,7 @@ def test_many_files_form_one_script_that_sqlite_runs(spark, output):
 
 def test_the_oracle_script_and_its_replacement(spark, tmp_path, output):
     store = Store(spark, output)
-    write_script(store, {SCHOOLS: insert_batches(section(spark, SCHOOLS, 600), ORACLE)}, ORACLE)
+    write_script(store, [section(spark, SCHOOLS, 600, ORACLE)], ORACLE)
     store.commit()
     export_oracle_script(spark, write_dataset(tmp_path, june_sheet=JUNE_ROWS), output)
     script = script_of(Store(spark, output), ORACLE)
@@ -78,14 +98,59 @@ def test_the_oracle_script_and_its_replacement(spark, tmp_path, output):
     assert "VALUES\n  (30, 'F', NULL, 'XII ''A''', NULL, NULL, 1, 1),\n  (10, " in script
 
 
-def test_a_changed_script_no_longer_reconciles(spark, tmp_path, output):
-    schools = records("school_id siiir_code", (1, "„a”"), (2, "b"))
-    tables, store = Dataset(spark, write_dataset(tmp_path, schools=schools)).tables(), Store(spark, output)
-    write_script(store, {SCHOOLS: insert_batches(export.in_value_order(tables)(SCHOOLS), ORACLE)}, ORACLE)
-    changed = Path(output) / "changed.sql"
-    changed.write_text(script_of(store, ORACLE).replace("'b'", "'c'"), encoding="utf-8")
-    differences = restore.reconcile_script(str(changed), tables, ORACLE).where("table_name = 'schools'")
-    assert tuples_of(differences) == [("schools", 2, 1, 1)]
+@pytest.fixture(scope="module")
+def exported(spark, tmp_path_factory):
+    """Two small tables, and the statements of their Oracle script."""
+    folder = write_dataset(
+        tmp_path_factory.mktemp("exported"),
+        schools=records("school_id siiir_code", (1, "„a”"), (2, "b")),
+        candidates=records("candidate_id school_id", (7, 1)),
+    )
+    tables, store = Dataset(spark, folder).tables(), Store(spark, f"{folder}/script")
+    export.write_scripts(export.in_value_order(tables), [ORACLE], store)
+    return tables, script_of(store, ORACLE).split("\n\n")
+
+
+def test_a_changed_script_no_longer_reconciles(exported, tmp_path):
+    tables, statements = exported
+    (tmp_path / "changed.sql").write_text("\n".join(statements).replace("'b'", "'c'"), encoding="utf-8")
+    differences = restore.reconcile_script(str(tmp_path), tables, ORACLE).where("NOT ok")
+    assert tuples_of(differences) == [("schools", 2, 1, 1, "", False)]
+
+
+@pytest.mark.parametrize(
+    ("order", "faults"),
+    [
+        ([5, 6, 7], "wrong_header"),
+        ([5, 0, 1, 2, 3, 4, 6, 7], "wrong_header"),
+        ([0, 1, 2, 3, 4, 5, 6], "no_commit"),
+        ([0, 1, 2, 3, 4, 6, 5, 7], "wrong_table_order"),
+        ([0, 1, 2, 3, 4, 5, 5, 7, 6, 7], "stray_statement, wrong_batch_size"),
+    ],
+)
+def test_a_script_in_the_wrong_form_fails(exported, tmp_path, order, faults):
+    tables, statements = exported
+    for number, index in enumerate(order):
+        (tmp_path / f"part-{number:05d}.txt").write_text(f"{statements[index]}\n", encoding="utf-8")
+    verdicts = restore.reconcile_script(str(tmp_path), tables, ORACLE)
+    assert tuples_of(verdicts, "faults", "ok") == [(faults, False)] * len(MODEL)
+
+
+def test_comments_and_a_byte_order_mark_hide_no_insert(spark, tmp_path):
+    insert = "INSERT INTO schools (school_id, siiir_code) VALUES"
+    text = (
+        f"\N{BYTE ORDER MARK}{insert} (1, '-- a');\n-- don't; stop\n{insert} (2, /* it's; */ '/* b'), -- two\n(-3, 'c');"
+        f"\n{insert} (4, ';\n{insert}');/*\n{insert} (9, 'no');\n*/\n{insert} (5, 'e');\nCOMMIT; -- done"
+    )
+    (tmp_path / "commented.sql").write_text(text, encoding="utf-8")
+    expected = [(-3, "c"), (1, "-- a"), (2, "/* b"), (4, f";\n{insert}"), (5, "e")]
+    for archive in (restored(spark, text), read_scripts(script_files(spark, str(tmp_path)), MODEL)):
+        assert tuples_of(archive.tables["schools"], "school_id", "siiir_code") == expected
+
+
+def test_cells_that_do_not_fit_are_reported(spark):
+    archive = restored(spark, "INSERT INTO exam_results (candidate_id, grade_ea) VALUES ('abc', NULL), (1.5, 2); COMMIT;")
+    assert tuples_of(archive.unfit_cells) == [(0, "exam_results", "candidate_id", value) for value in ("1.5", "abc")]
 
 
 def test_quoted_text_is_taken_literally(spark):
@@ -124,6 +189,9 @@ def test_a_script_loads_wholly_or_not_at_all(spark):
         f"{insert} (1, 'a') (2, 'b'); COMMIT;": "malformed_insert",
         f"{insert}; COMMIT;": "malformed_insert",
         "INSERT INTO candidates VALUES (1); COMMIT;": "malformed_insert",
+        f"# no comment in SQL\n{insert} (1, 'a'); COMMIT;": "malformed_insert",
+        f"/* never closed; {insert} (1, 'a'); COMMIT;": "no_commit",
+        "-- COMMIT;": "no_commit",
     }
     archive = restored(spark, good + "COMMIT;", *(good + ending for ending in endings), "")
     assert tuples_of(archive.refused, "script_id", "reason") == list(enumerate([*endings.values(), "no_commit"], 1))
