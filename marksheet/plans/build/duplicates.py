@@ -70,7 +70,9 @@ def _references(tables: Tables, parent: Table) -> DataFrame:
 
 def _survivors(tables: Tables, table: Table) -> Measured:
     names = table.columns[1:]
-    spelled = tables[table.name].select(F.col(table.key).alias("old_id"), *(spelling_key(name).alias(name) for name in names))
+    spelled = tables[table.name].select(
+        F.col(table.key).alias("old_id"), *(spelling_key(name).alias(name) for name in names)
+    )
     used = spelled.join(_references(tables, table), "old_id", "left")
     rows = measure(used.withColumn("references_before", F.zeroifnull("count"))).gathered()
     survivor = F.min_by("old_id", F.struct(-F.col("references_before"), "old_id"))

@@ -81,7 +81,9 @@ def _faults_of_form(restored: Restored, dialect: Dialect) -> list[str]:
         "stray_statement": len(others) > len(opening) + 1,
         "wrong_table_order": found != [name for name in names if name in found]
         or any(one.last > following.first for one, following in pairwise(extents)),
-        "wrong_batch_size": any(own.first_uneven not in (None, own.last) or own.largest > BATCH_ROWS for own in extents),
+        "wrong_batch_size": any(
+            own.first_uneven not in (None, own.last) or own.largest > BATCH_ROWS for own in extents
+        ),
     }
     reasons = [row.reason for row in restored.refused.select("reason").distinct().collect()]
     return sorted(reasons + [fault for fault, is_found in faults.items() if is_found])

@@ -55,6 +55,10 @@ def load_checks(checks: DataFrame, log: DataFrame) -> DataFrame:
     results = (F.col("measure") == "table_rows") & (F.col("name") == EXAM_RESULTS.name)
     lines = [
         checks.agg(F.lit("rows_that_prevent_publishing"), F.sum("bad_rows"), F.lit(0)),
-        log.agg(F.lit("results_for_source_rows"), sum_if(results, "total"), sum_if(F.col("measure") == "source_rows", "total")),
+        log.agg(
+            F.lit("results_for_source_rows"),
+            sum_if(results, "total"),
+            sum_if(F.col("measure") == "source_rows", "total"),
+        ),
     ]
     return union_all(line.toDF("check_name", "observed", "expected") for line in lines)

@@ -88,7 +88,9 @@ def script_files(spark: SparkSession, *paths: str) -> DataFrame:
     # The first piece of a file goes on with the last piece that began at a cut.
     script = Window.partitionBy("file_name").orderBy("path")
     last_cut = F.max(F.when(F.col("last") > F.col("first"), F.col("last")))
-    continued = F.coalesce(last_cut.over(script.rowsBetween(Window.unboundedPreceding, -1)), F.min("first").over(script))
+    continued = F.coalesce(
+        last_cut.over(script.rowsBetween(Window.unboundedPreceding, -1)), F.min("first").over(script)
+    )
     files = lookup(files.withColumn("continued", continued), ids, ["file_name"], may_be_skewed=False)
 
     opens_file = F.col("place") == F.col("first")
@@ -119,7 +121,9 @@ def read_scripts(scripts: DataFrame, model: Sequence[Table]) -> Restored:
     refused = measure(
         records.where(opens_statement | F.col("malformed"))
         .groupBy("script_id", "file_name")
-        .agg(F.when(committed, F.when(F.bool_or("malformed"), "malformed_insert")).otherwise("no_commit").alias("reason"))
+        .agg(
+            F.when(committed, F.when(F.bool_or("malformed"), "malformed_insert")).otherwise("no_commit").alias("reason")
+        )
         .where(F.isnotnull("reason"))
     )
     loaded = lookup(records, refused.select("script_id"), ["script_id"], how="anti")
@@ -129,7 +133,9 @@ def read_scripts(scripts: DataFrame, model: Sequence[Table]) -> Restored:
         cells = {field: F.get("cells", place) for place, field in enumerate(table.fields)}
         typed = {field: typed_content(cell, field.type) for field, cell in cells.items()}
         tables[table.name] = own.select("script_id", "place", *(typed[field].alias(field.name) for field in cells))
-        lost = (F.when(typed[field].isNull(), cell).alias(field.name) for field, cell in cells.items() if field.type != TEXT)
+        lost = (
+            F.when(typed[field].isNull(), cell).alias(field.name) for field, cell in cells.items() if field.type != TEXT
+        )
         origin = ["script_id", "table_name"]
         unfit.append(own.select(*origin, *lost).unpivot(origin, None, "column_name", "value").dropna(subset="value"))
     statements = records.where(opens_statement).select("script_id", "place", "table_name", "row_count", "other")
@@ -138,7 +144,9 @@ def read_scripts(scripts: DataFrame, model: Sequence[Table]) -> Restored:
 
 def _joined(pieces: DataFrame, part: Column, text: Column) -> DataFrame:
     texts = F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))["text"]
-    return pieces.groupBy("script_id", "file_name", part.alias("part")).agg(F.array_join(texts, "").alias("script_text"))
+    return pieces.groupBy("script_id", "file_name", part.alias("part")).agg(
+        F.array_join(texts, "").alias("script_text")
+    )
 
 
 def _statements(scripts: DataFrame) -> DataFrame:
@@ -147,7 +155,8 @@ def _statements(scripts: DataFrame) -> DataFrame:
     cut = F.posexplode_outer(F.regexp_extract_all(code, F.lit(_STATEMENT), 1)).alias("statement_no", "statement")
     if "part" in scripts.columns:
         return scripts.select("script_id", "file_name", "part", cut)
-    return scripts.select("script_id", "file_name", F.lit(0).alias("part"), cut).repartition("script_id", "statement_no")
+    statements = scripts.select("script_id", "file_name", F.lit(0).alias("part"), cut)
+    return statements.repartition("script_id", "statement_no")
 
 
 def _records(statements: DataFrame, model: Sequence[Table]) -> DataFrame:

@@ -96,7 +96,9 @@ def validate_new_load(folder: str) -> list[dict]:
         sum(len(sat) > 1 for sat in sessions.values()),
     )
     figures["results_for_source_rows"] = (sum(map(len, sessions.values())),) * 2
-    codes = Counter(row["siiir_code"] and row["siiir_code"].translate(FOLD) for row in sql_rows("build_schools", folder))
+    codes = Counter(
+        row["siiir_code"] and row["siiir_code"].translate(FOLD) for row in sql_rows("build_schools", folder)
+    )
     figures["rows_that_prevent_publishing"] = sum(count for code, count in codes.items() if count > 1 or not code), 0
     return [
         dict(check_name=name, observed=observed, expected=expected, ok=observed == expected)
@@ -273,7 +275,9 @@ def workbook_run_log(folder: str) -> list[dict]:
     sittings = Counter(row["cod_unic_candidat"] for row in rows if session(row))
     totals["repeated_candidates", "all"] = sum(count > 1 for count in sittings.values())
     published = all(row["published"] for row in rebuild_from_workbooks(folder))
-    return [dict(measure=measure, name=name, total=total, published=published) for (measure, name), total in totals.items()]
+    return [
+        dict(measure=measure, name=name, total=total, published=published) for (measure, name), total in totals.items()
+    ]
 
 
 def stream_workbook_ingest(folder: str) -> list[dict]:

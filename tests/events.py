@@ -52,7 +52,9 @@ def _join_counters(node: dict) -> Iterator[int]:
 
 
 def _add_up(events: list[dict], work: Work) -> None:
-    joins = {counter for event in events if "sparkPlanInfo" in event for counter in _join_counters(event["sparkPlanInfo"])}
+    joins = {
+        counter for event in events if "sparkPlanInfo" in event for counter in _join_counters(event["sparkPlanInfo"])
+    }
     for event in events:
         work.jobs += event["Event"] == "SparkListenerJobStart"
         if metrics := event.get("Task Metrics"):

@@ -57,5 +57,7 @@ def test_the_oracle_export_shuffles_each_row_once_and_each_code_once_more(cost,
 
 
 def test_no_join_runs_twice_when_nothing_is_broadcast(cost, rows, without_broadcasts):
-    assert 0 < cost("denormalize_results", without_broadcasts).joined <= 2 * rows["candidates"] + 5 * rows["exam_results"]
+    assert 0 < cost(
+        "denormalize_results", without_broadcasts
+    ).joined <= 2 * rows["candidates"] + 5 * rows["exam_results"]
     assert 0 < cost("build_candidates", without_broadcasts).joined <= 3 * rows["entries"]

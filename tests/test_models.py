@@ -56,7 +56,10 @@ def test_shared_keys_are_refined_twins_are_ambiguous_and_a_lone_repdigit_is_a_co
     lookalikes = [person(2, cod_unic_candidat=code, limba_moderna="fr") for code in (8, 9, 2_000_001, 2_000_002)]
     uncoded = [person(number, cod_unic_candidat=None) for number in (1, 2, 111)]
     sheet = [row | {"row_no": place} for place, row in enumerate([*map(person, range(200)), twin, *lookalikes])]
-    late = [{name: row[name] for name in row if name != "row_no"} | {"arrival_no": place} for place, row in enumerate(uncoded)]
+    late = [
+        {name: row[name] for name in row if name != "row_no"} | {"arrival_no": place}
+        for place, row in enumerate(uncoded)
+    ]
     data = Dataset(spark, write_dataset(tmp_path, june_sheet=sheet, late_rows=late))
     links = linkage.link_miscoded(sheet_entries(data.sheets()), feed_entries(data.read("late_rows")))
     assert tuples_of(links, "source_row", "outcome", "candidate_id") == [

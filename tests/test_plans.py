@@ -15,7 +15,14 @@ def columns_read(plan: str) -> set[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["build_staging", "build_candidates", "build_exam_results", "stack_session_sheets", "resolve_stored_keys", "audit_marks"],
+    [
+        "build_staging",
+        "build_candidates",
+        "build_exam_results",
+        "stack_session_sheets",
+        "resolve_stored_keys",
+        "audit_marks",
+    ],
 )
 def test_wide_rows_are_not_shuffled(spark, awkward_folder, name):
     plan = plan_of(QUERIES[name](spark, awkward_folder), "formatted")

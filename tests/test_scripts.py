@@ -139,7 +139,8 @@ def test_a_script_in_the_wrong_form_fails(exported, tmp_path, order, faults):
 def test_comments_and_a_byte_order_mark_hide_no_insert(spark, tmp_path):
     insert = "INSERT INTO schools (school_id, siiir_code) VALUES"
     text = (
-        f"\N{BYTE ORDER MARK}{insert} (1, '-- a');\n-- don't; stop\n{insert} (2, /* it's; */ '/* b'), -- two\n(-3, 'c');"
+        f"\N{BYTE ORDER MARK}{insert} (1, '-- a');\n-- don't; stop\n"
+        f"{insert} (2, /* it's; */ '/* b'), -- two\n(-3, 'c');"
         f"\n{insert} (4, ';\n{insert}');/*\n{insert} (9, 'no');\n*/\n{insert} (5, 'e');\nCOMMIT; -- done"
     )
     (tmp_path / "commented.sql").write_text(text, encoding="utf-8")
@@ -149,7 +150,9 @@ def test_comments_and_a_byte_order_mark_hide_no_insert(spark, tmp_path):
 
 
 def test_cells_that_do_not_fit_are_reported(spark):
-    archive = restored(spark, "INSERT INTO exam_results (candidate_id, grade_ea) VALUES ('abc', NULL), (1.5, 2); COMMIT;")
+    archive = restored(
+        spark, "INSERT INTO exam_results (candidate_id, grade_ea) VALUES ('abc', NULL), (1.5, 2); COMMIT;"
+    )
     assert tuples_of(archive.unfit_cells) == [(0, "exam_results", "candidate_id", value) for value in ("1.5", "abc")]
 
 

@@ -61,7 +61,9 @@ def test_many_small_batches_neither_read_nor_rewrite_what_is_stored(spark, awkwa
         | {"exam_session": (JUNE, SECOND)[number % 2]}
         for number in range(2 * size + 17)
     ]
-    folder = write_dataset(tmp_path / "data", late_rows=rows[:-17], candidates=[{"candidate_id": -n} for n in range(size)])
+    folder = write_dataset(
+        tmp_path / "data", late_rows=rows[:-17], candidates=[{"candidate_id": -n} for n in range(size)]
+    )
     QUERIES[name](session, folder, output)
     for row in rows[-17:]:
         add_file(folder, "late_rows", [row])
