@@ -6,13 +6,13 @@ Long outputs are reported as SHA-256 digests, so that two runs can be compared r
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksheet.llm import sentence_pieces
 from marksheet.llm.embedding_dedup import near_duplicate_vectors
 from marksheet.llm.html_text import extract_text
 from marksheet.llm.kd_search import quantise, top_inner_products
 from marksheet.llm.mixing import Mix
 from marksheet.llm.quality import score_quality, train_quality_model
 from marksheet.llm.secret_scan import PATTERNS, find_secrets, train_secret_tagger
+from marksheet.llm.sentence_pieces import encode, read_model
 from marksheet.llm.simhash import near_duplicate_groups
 from marksheet.llm.substring_dedup import remove_repeated_passages
 from marksheet.llm.suffix_dedup import remove_repeated_bytes
@@ -36,12 +36,12 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token ids, and the text that they decode to."""
-    model = sentence_pieces.read_model(TOKENIZER)
-    return sentence_pieces.encode(read_table(spark, folder, "documents"), model).select(
+    documents = read_table(spark, folder, "documents")
+    return encode(documents, read_model(TOKENIZER), outputs=["n_tokens", "packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(sentence_pieces.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(sentence_pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -87,7 +87,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     documents = read_table(spark, folder, "documents")
     return find_secrets(documents, train_secret_tagger(documents)).select(

@@ -27,9 +27,11 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
+from marksheet import settings
 from marksheet.llm.arrays import (
     bounded_slices,
     changes,
@@ -40,32 +42,37 @@ from marksheet.llm.arrays import (
     pack,
     rechunk,
     runs,
+    text_slices,
     unpack,
 )
 from marksheet.llm.rows import unstow, valid_text
 
-BLOCK_BYTES = 12 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
+
+# What encoding can give: the number of ids, their list, the same as little-endian unsigned 32-bit integers,
+# which is the usual layout of token files, and the text that they decode to.
+OUTPUTS = {"n_tokens": LongType(), "ids": ArrayType(IntegerType()), "packed_ids": BinaryType(), "decoded": StringType()}
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
-_BLOCKS_PER_SHARD = 2
-_LEAST_SHARD_BYTES = 256 * 1024
 _SLICE_ITEMS = 256 * 1024
 
+# Distinct chunks grow far more slowly than text, and a request costs the less per chunk the longer it is. So
+# there are only as many shards as keep the cores busy and their tables in memory.
+_BLOCKS_PER_SHARD = 16
+_MOST_TABLE_CHUNKS = 1_000_000
+_LEAST_SHARD_BYTES = 256 * 1024
+_MOST_SMALL_SHARDS = 512
+
 # A model is a protocol buffer, in which later fields override earlier ones. These bytes are its normalizer_spec
 # (field 3) with add_dummy_prefix (3) and remove_extra_whitespaces (4) switched off.
 _TAKE_MARKERS_AS_GIVEN = bytes([3 << 3 | 2, 4, 3 << 3, 0, 4 << 3, 0])
 
-# A parcel holds lists: ``sizes`` says how long each is, and ``items`` has their bytes, ids or slots. A layout
-# has no shard. It also brings the shard of each slot, ``homes``, and the block's other columns, ``rows``.
-_PARCELS = "block long, shard long, sizes binary, items binary, homes binary, rows binary"
-_PARCEL_TYPES = {
-    "block": pa.int64(),
-    "shard": pa.int64(),
-    "sizes": pa.binary(),
-    "items": pa.binary(),
-    "homes": pa.binary(),
-    "rows": pa.binary(),
-}
+# A parcel is addressed ``to`` a block or, if negative, to a shard. It holds lists: ``sizes`` says how long each
+# is, and ``items`` has their bytes, ids or slots. A layout also brings the shard of each slot, ``homes``, and the
+# block's other columns, ``rows``.
+_PARCEL = pa.schema(
+    {"to": pa.int64(), "sender": pa.int64()} | dict.fromkeys(["sizes", "items", "homes", "rows"], pa.binary())
+)
 
 
 def read_model(name: str, folder: str | None = None) -> bytes:
@@ -78,6 +85,7 @@ def encode(
     model: bytes,
     *,
     keep: Sequence[str] = ("doc_id",),
+    outputs: Sequence[str] = ("ids",),
     text_column: str = "text",
     add_begin: bool = True,
     add_end: bool = True,
@@ -85,8 +93,8 @@ def encode(
 ) -> DataFrame:
     """Encode each text as the sentencepiece library does without sampling.
 
-    Returns one row per input row: the columns ``keep`` and ``ids``, which replaces a kept column of that
-    name. Other columns are ignored. A null or empty text has only its begin and end ids, texts of any length
+    Returns one row per input row: the columns ``keep`` and the chosen ``OUTPUTS``, which replace kept columns
+    of their names. Other columns are ignored. A null or empty text has only its begin and end ids, texts of any length
     are encoded whole, and kept columns may be null or repeat. No rows give no rows. Raises ValueError for a
     model with a piece that spans words, or without a begin or end id that is asked for.
     """
@@ -97,55 +105,52 @@ def encode(
         raise ValueError("The model has no begin or end id")
 
     texts = documents.select(F.struct(*keep).alias("row"), valid_text(text_column).alias("text"))
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = settings.shuffle_partitions(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    shards = max(1, ceil(size / block_bytes / _BLOCKS_PER_SHARD), min(2 * partitions, size // _LEAST_SHARD_BYTES))
+    side_by_side = min(2 * partitions, size // _LEAST_SHARD_BYTES, _MOST_SMALL_SHARDS)
+    shards = max(1, side_by_side, ceil(size / block_bytes / _BLOCKS_PER_SHARD))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalizer = SentencePieceProcessor(model_proto=model)
         blocks = rechunk(batches, lambda batch: pc.binary_length(batch["text"]), block_bytes)
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
-            yield _parcels([{"block": number, **parcel} for parcel in _split_block(block, normalizer, shards)])
+            yield pa.RecordBatch.from_pylist(list(_split_block(number, block, normalizer, shards)), _PARCEL)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _ChunkTable(model)
-        for batch in batches:
-            for row in range(len(batch)):
-                parcel = batch[row : row + 1]
-                yield _parcels([table.answer(*parcel.to_pylist())]) if batch["shard"][row].is_valid else parcel
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _assemble_block(list(chain.from_iterable(batch.to_pylist() for batch in batches)), begin, end)
+        for requests in rechunk(batches, lambda batch: pc.binary_length(batch["items"]), _SLICE_ITEMS):
+            yield pa.RecordBatch.from_pylist(list(map(table.answer, requests.to_pylist())), _PARCEL)
+
+    def assemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
+        decoder = SentencePieceProcessor(model_proto=model)
+        parts = _assemble_block(*layout.to_pylist(), answers.sort_by("sender").to_pylist(), begin, end)
+        return pa.Table.from_batches(
+            pa.record_batch({"row": rows} | {name: _output(name, ids, decoder) for name in outputs})
+            for rows, ids in parts
+        )
 
     # The local sort makes a task that runs again form the same blocks, in whatever order its rows arrive.
-    parcels = texts.sortWithinPartitions(F.xxhash64("text"), F.to_json("row")).mapInArrow(split, _PARCELS)
-    dealt = parcels.repartition(F.coalesce("shard", -F.col("block") - 1)).sortWithinPartitions("shard")
-    schema = StructType([texts.schema["row"], StructField("ids", ArrayType(IntegerType()))])
-    return unstow(dealt.mapInArrow(answer, _PARCELS).groupBy("block").applyInArrow(assemble, schema), ids=F.col("ids"))
+    ordered = texts.sortWithinPartitions(F.xxhash64("text"), F.to_json("row"))
+    parcels = ordered.mapInArrow(split, from_arrow_schema(_PARCEL)).repartition("to")
+    # One shuffle delivers requests and layouts alike. Asking for the partition keeps Spark from moving the two
+    # filters in front of that shuffle, for which it would split every block twice.
+    is_request = F.col("to") < F.least(F.spark_partition_id(), F.lit(0))
+    answers = parcels.where(is_request).sortWithinPartitions("to").mapInArrow(answer, parcels.schema)
+    schema = StructType([texts.schema["row"], *(StructField(name, OUTPUTS[name]) for name in outputs)])
+    encoded = parcels.where(~is_request).groupBy("to").cogroup(answers.groupBy("to")).applyInArrow(assemble, schema)
+    return unstow(encoded, **{name: F.col(name) for name in outputs})
 
 
 def decode(ids: Column | str, model: bytes) -> Column:
     """The text of each list of ids, as the library decodes it. Null ids are skipped; a null list is empty."""
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        for lists in batches:
-            rows = (np.asarray(row.values.drop_null()).tolist() if row.is_valid else [] for row in lists)
-            yield pa.array((processor.decode(row) if row else "" for row in rows), pa.string())
+        decoder = SentencePieceProcessor(model_proto=model)
+        return (_output("decoded", lists, decoder) for lists in batches)
 
     return F.arrow_udf(texts, "string")(ids)
 
 
-def ids_as_bytes(ids: Column | str) -> Column:
-    """Non-null lists of ids as little-endian unsigned 32-bit integers, the usual layout of token files."""
-
-    def packed(lists: pa.Array) -> pa.Array:
-        values = np.asarray(lists.flatten()).astype("<i4", copy=False)
-        return cut_at(values, offsets_of(np.asarray(lists.value_lengths())) * values.itemsize).cast(pa.binary())
-
-    return F.arrow_udf(packed, "binary")(ids)
-
-
 def require_separate_words(pieces: Sequence[str]) -> None:
     """Raise ValueError if a piece has a whitespace marker after another character."""
     spanning = [piece for piece in pieces if re.search(f"[^{_MARKER}]{_MARKER}", piece)]
@@ -154,7 +159,10 @@ def require_separate_words(pieces: Sequence[str]) -> None:
 
 
 class _ChunkTable:
-    """The ids of the distinct chunks of one shard at a time."""
+    """The ids of the distinct chunks of one shard at a time.
+
+    A table that outgrows its bound starts afresh, which repeats some work but changes no answer.
+    """
 
     def __init__(self, model: bytes):
         self._processor = SentencePieceProcessor(model_proto=model + _TAKE_MARKERS_AS_GIVEN)
@@ -162,8 +170,8 @@ class _ChunkTable:
         self._ids: dict[bytes, bytes] = {}
 
     def answer(self, request: dict) -> dict:
-        if request["shard"] != self._shard:
-            self._shard, self._ids = request["shard"], {}
+        if request["to"] != self._shard or len(self._ids) > _MOST_TABLE_CHUNKS:
+            self._shard, self._ids = request["to"], {}
         chunks = _separate(inflate(request["items"]), unpack(request["sizes"], np.int32))
         unseen = [chunk for chunk in chunks if chunk not in self._ids]
         if unseen:
@@ -172,11 +180,8 @@ class _ChunkTable:
             self._ids.update(zip(unseen, _separate(ids.tobytes(), _lengths(segmented) * ids.itemsize), strict=True))
         found = list(map(self._ids.__getitem__, chunks))
         ids = np.frombuffer(b"".join(found), np.int32)
-        return {**request, "sizes": pack(_lengths(found) // ids.itemsize), "items": pack(ids)}
-
-
-def _parcels(rows: list[dict]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist(rows, pa.schema(_PARCEL_TYPES))
+        sizes = _lengths(found) // ids.itemsize
+        return {"to": request["sender"], "sender": request["to"], "sizes": pack(sizes), "items": pack(ids)}
 
 
 def _lengths(items: Sequence) -> np.ndarray:
@@ -187,7 +192,7 @@ def _separate(data: bytes, sizes: np.ndarray) -> list[bytes]:
     return cut_at(data, offsets_of(sizes)).to_numpy(zero_copy_only=False).tolist()
 
 
-def _chunks(texts: pa.ChunkedArray, normalizer: SentencePieceProcessor) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _chunks(texts: pa.ChunkedArray, normalizer: SentencePieceProcessor) -> tuple[pa.Array, np.ndarray]:
     """The chunks of some texts in a row, and how many each text has."""
     marked = [normalizer.normalize(text.as_py()).encode() for text in texts]
     text_offsets, marked = offsets_of(_lengths(marked)), b"".join(marked)
@@ -197,33 +202,40 @@ def _chunks(texts: pa.ChunkedArray, normalizer: SentencePieceProcessor) -> tuple
     after_a_word = np.diff(markers, prepend=-1 - len(marker)) != len(marker)
     offsets = np.sort(np.concatenate([markers[after_a_word], text_offsets]), kind="stable")
     offsets = offsets[changes(offsets)]
-    return cut_at(marked, offsets).dictionary_encode(), np.diff(np.searchsorted(offsets, text_offsets))
-
-
-def _split_block(block: pa.Table, normalizer: SentencePieceProcessor, shards: int) -> Iterator[dict]:
-    """A block's layout and its request to each shard. Slots number the chunks by first appearance."""
-    chunks, counts = _chunks(block["text"], normalizer)
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    homes = (np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64) % np.uint64(shards)).astype(np.int32)
+    return cut_at(marked, offsets).cast(pa.binary()), np.diff(np.searchsorted(offsets, text_offsets)).astype(np.int32)
+
+
+def _split_block(number: int, block: pa.Table, normalizer: SentencePieceProcessor, shards: int) -> Iterator[dict]:
+    """A block's layout and its request to each shard. Frequent chunks get the low slots, which compress best."""
+    slices = text_slices(block["text"], _SLICE_ITEMS)
+    chunks, counts = zip(*(_chunks(texts, normalizer) for texts in slices), strict=True)
+    chunks = pa.concat_arrays(chunks).dictionary_encode()
+    codes = np.asarray(chunks.indices)
+    by_frequency = np.argsort(-np.bincount(codes), kind="stable")
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)[by_frequency]
+    homes = ~(np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64) % np.uint64(shards)).astype(np.int32)
     rows = pa.BufferOutputStream()
     with pa.ipc.new_stream(rows, block.select(["row"]).schema) as writer:
         writer.write_table(block.select(["row"]))
     yield {
-        "sizes": pack(counts.astype(np.int32)),
-        "items": pack(np.asarray(chunks.indices)),
+        "to": number,
+        "sizes": pack(np.concatenate(counts)),
+        "items": pack(np.argsort(by_frequency).astype(np.int32)[codes]),
         "homes": pack(homes),
         "rows": rows.getvalue().to_pybytes(),
     }
     order = np.argsort(homes, kind="stable")
     for run in runs(homes[order]):
         wanted = distinct[order[run]].tolist()
-        yield {"shard": homes[order[run.start]], "sizes": pack(_lengths(wanted)), "items": deflate(b"".join(wanted))}
+        request = {"sizes": pack(_lengths(wanted)), "items": deflate(b"".join(wanted))}
+        yield {"to": homes[order[run.start]], "sender": number, **request}
 
 
-def _assemble_block(parcels: list[dict], begin: list[int], end: list[int]) -> Iterator[pa.RecordBatch]:
-    """Look up the ids of each position of a block's layout in the answers."""
-    layout, *answers = sorted(parcels, key=lambda parcel: -1 if parcel["shard"] is None else parcel["shard"])
-    rows = pa.ipc.open_stream(layout["rows"]).read_all()
+def _assemble_block(
+    layout: dict, answers: list[dict], begin: list[int], end: list[int]
+) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+    """Look up the ids of each position of a block's layout in the answers. Gives some rows and their ids at a time."""
+    rows = pa.ipc.open_stream(layout["rows"]).read_all()["row"].combine_chunks()
     sizes, ids = (
         np.concatenate([np.array(framing, np.int32), *(unpack(answer[part], np.int32) for answer in answers)])
         for part, framing in (("sizes", [len(begin), len(end)]), ("items", begin + end))
@@ -241,6 +253,16 @@ def _assemble_block(parcels: list[dict], begin: list[int], end: list[int]) -> It
         entries = np.insert(entries, np.repeat(edges, 2)[1:-1], np.tile([0, 1], len(edges) - 1))
         found = table.take(entries)
         offsets = np.asarray(found.offsets)[edges + 2 * np.arange(len(edges))].astype(np.int32)
-        yield pa.record_batch(
-            {"row": rows["row"][part].combine_chunks(), "ids": pa.ListArray.from_arrays(offsets, found.values)}
-        )
+        yield rows[part], pa.ListArray.from_arrays(offsets, found.values)
+
+
+def _output(name: str, ids: pa.ListArray, decoder: SentencePieceProcessor) -> pa.Array:
+    if name == "n_tokens":
+        return ids.value_lengths().cast(pa.int64())
+    if name == "packed_ids":
+        values = np.asarray(ids.values).astype("<u4")
+        return cut_at(values, np.asarray(ids.offsets) * np.int64(values.itemsize)).cast(pa.binary())
+    if name == "decoded":
+        lists = (np.asarray(own.values.drop_null()).tolist() if own.is_valid else [] for own in ids)
+        return pa.array((decoder.decode(own) if own else "" for own in lists), pa.string())
+    return ids

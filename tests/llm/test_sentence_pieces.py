@@ -6,7 +6,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from marksheet.llm.queries import TOKENIZER
-from marksheet.llm.sentence_pieces import decode, encode, ids_as_bytes, read_model, require_separate_words
+from marksheet.llm.sentence_pieces import OUTPUTS, decode, encode, read_model, require_separate_words
+from tests.compare import plan_of
 from tests.llm.corpus import documents, odd_rows, overlapping_texts, with_clashing_columns
 
 
@@ -23,13 +24,22 @@ def test_ids_and_decoded_texts_are_the_librarys(spark, model, block_bytes):
     rows = [*enumerate(overlapping_texts(0) + jumbles), *odd_rows()]
     library = SentencePieceProcessor(model_proto=model)
     expected = Counter(
-        (doc_id, tuple(ids), struct.pack(f"<{len(ids)}I", *ids), library.decode(ids))
+        (doc_id, len(ids), tuple(ids), struct.pack(f"<{len(ids)}I", *ids), library.decode(ids))
         for doc_id, text in rows
         for ids in [library.encode(text or "", add_bos=True, add_eos=True)]
     )
-    encoded = encode(documents(spark, rows), model, block_bytes=block_bytes)
-    found = encoded.select("doc_id", "ids", ids_as_bytes("ids"), decode("ids", model)).collect()
-    assert Counter((doc_id, tuple(ids), bytes(packed), text) for doc_id, ids, packed, text in found) == expected
+    encoded = encode(documents(spark, rows), model, outputs=list(OUTPUTS), block_bytes=block_bytes)
+    found = encoded.withColumn("again", decode("ids", model)).collect()
+    assert Counter(
+        (row.doc_id, row.n_tokens, tuple(row.ids), bytes(row.packed_ids), row.decoded) for row in found
+    ) == expected
+    assert all(row.again == row.decoded for row in found)
+
+
+def test_blocks_are_split_and_shuffled_once(spark, model):
+    encoded = encode(documents(spark, [(1, "a few words")]), model)
+    encoded.collect()
+    assert "ReusedExchange" in plan_of(encoded)
 
 
 def test_texts_without_a_chunk_and_without_framing_have_no_ids(spark, model):
