@@ -12,7 +12,7 @@ from marksheet.llm.mixing import Mix
 from marksheet.llm.quality import keep_good_documents, train_quality_model
 from marksheet.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table
 from marksheet.llm.secret_scan import redact_secrets, train_secret_tagger
-from marksheet.llm.sentence_pieces import decode, encode, read_model
+from marksheet.llm.sentence_pieces import encode, read_model
 from marksheet.llm.simhash import drop_near_duplicates
 from marksheet.operators.materialize import checkpoint_as_parquet
 
@@ -43,17 +43,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``round_trips`` tells whether that is the text they came from.
     """
-    model = read_model(TOKENIZER)
-    texts = docs.select("doc_id", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    encoded = encode(texts, model, keep=["doc_id", "source", "text_sha256"])
-    return encoded.withColumn("decoded_sha256", F.sha2(decode("ids", model), 256)).select(
-        "doc_id",
-        "source",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        "decoded_sha256",
-        (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trips"),
-    )
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    encoded = encode(
+        docs.select("doc_id", "source", "text", digest),
+        read_model(TOKENIZER),
+        keep=["doc_id", "source", "text_sha256"],
+        outputs=["n_tokens", "ids", "decoded"],
+    ).withColumn("decoded_sha256", F.sha2("decoded", 256))
+    round_trips = (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trips")
+    return encoded.select("doc_id", "source", "n_tokens", "ids", "decoded_sha256", round_trips)
 
 
 STAGES = [
