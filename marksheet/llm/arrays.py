@@ -114,7 +114,8 @@ def cut_at(data: bytes, offsets: np.ndarray) -> pa.Array:
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     """Lists of equal length as the rows of a matrix."""
-    values = np.asarray(pc.list_flatten(vectors)).astype(dtype)
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    values = np.concatenate([np.empty(0, dtype), *(np.asarray(chunk.flatten()) for chunk in chunks)], dtype=dtype)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 

@@ -11,9 +11,9 @@ is calibrated on labels that it was not fitted to, and a last regression learns
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 from math import log, log1p
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,9 @@ _BYTE_KINDS = (
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF_BYTE = bytes(sum(kind * (byte in members) for kind, members in enumerate(_BYTE_KINDS, 1)) for byte in range(256))
+_KIND_OF_BYTE = bytes(
+    sum(kind * (byte in members) for kind, members in enumerate(_BYTE_KINDS, 1)) for byte in range(256)
+)
 _LONGEST_WORD = 16
 _CATEGORY_SLOTS = 32
 
@@ -50,6 +52,7 @@ _PSEUDO_LABEL_WEIGHT = 0.2
 _CALIBRATION_PENALTY = 0.1
 _FOLDS = 4
 _NEWTON_STEPS = 30
+_ROWS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,12 @@ class Linear:
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return (features * self.weights).sum(axis=1) + self.bias
 
+    def of_column(self, array: str) -> Column:
+        """The same function of an array column."""
+        return F.expr(
+            " + ".join(f"{array}[{at}] * {weight:.17e}" for at, weight in enumerate(self.weights))
+        ) + self.bias
+
     def then(self, calibration: "Linear") -> "Linear":
         """This function followed by one of a single number."""
         (slope,) = calibration.weights
@@ -120,24 +129,23 @@ def train_quality_model(
         F.xxhash64(id_column, text_column, *metadata_columns).alias("lot"),
         _views(documents, text_column, metadata_columns).alias("views"),
     )
-    rows = checkpoint(described).select("id", "lot", "views.*")
-    rows = lookup(rows, verdicts, ["id"])
-    counts = Counter(dict(rows.groupBy("good").count().collect()))
-    labelled = bounded_sample(rows.where("good IS NOT NULL"), F.col("lot"), counts[True] + counts[False], max_labelled)
-    labelled = labelled.toArrow().sort_by("lot")
-    if not len(labelled):
+    rows = checkpoint(lookup(described, verdicts, ["id"]).select("lot", "views.*", "good"))
+    known = rows.where("good IS NOT NULL")
+    labelled = _Examples.of(bounded_sample(known, F.col("lot"), known.count(), max_labelled))
+    if not len(good := labelled.good):
         return QualityModel(metadata_columns)
 
-    good = labelled["good"].to_numpy()
-    learners = [_Learner(view, as_matrix(labelled[view], np.float64), good) for view in VIEWS]
+    learners = [_Learner(view, labelled) for view in VIEWS]
     calibrations, history = [learner.calibrate()[0] for learner in learners], []
     for exchange in range(1, exchanges + 1):
         quota = min(max_pseudo_labelled, 2 * len(good)) * exchange // exchanges
         quotas = {True: round(quota * good.mean()), False: round(quota * (1 - good.mean()))}
-        sure, lessons = _pseudo_labels(rows.where("good IS NULL"), _calibrated(learners, calibrations), confidence, quotas)
+        sure, lessons = _pseudo_labels(
+            rows.where("good IS NULL"), _calibrated(learners, calibrations), confidence, quotas
+        )
         history.append(sure)
-        for learner in learners:
-            learner.learn_from(lessons)
+        for learner, lesson in zip(learners, reversed(lessons), strict=True):
+            learner.lesson = lesson
 
     calibrations, held_out = zip(*(learner.calibrate() for learner in learners), strict=True)
     combination = _fit(np.column_stack(held_out), good, penalty=_CALIBRATION_PENALTY)
@@ -155,7 +163,9 @@ def score_quality(
     """
     content, metadata, both = (F.col("scores")[index] for index in range(len(VIEWS) + 1))
     scored = _with_scores(documents, model, text_column)
-    return unstow(scored, content_score=content, metadata_score=metadata, quality_score=both, accepted=both >= threshold)
+    return unstow(
+        scored, content_score=content, metadata_score=metadata, quality_score=both, accepted=both >= threshold
+    )
 
 
 def keep_good_documents(
@@ -175,23 +185,32 @@ def _with_scores(documents: DataFrame, model: QualityModel, text_column: str) ->
     return stow(documents, scores.otherwise(F.lit([0.0] * (len(VIEWS) + 1))).alias("scores"))
 
 
-class _Learner:
-    """One view's training data: the labelled documents, and the latest pseudo-labels of the other view."""
+class _Examples(NamedTuple):
+    """A bounded sample of documents: their features in some views, and whether they are ``good``."""
 
-    def __init__(self, view: str, features: np.ndarray, good: np.ndarray):
-        self._view, self._features, self._good = view, features, good
-        self._taught_features, self._taught_good = features[:0], good[:0]
+    features: dict[str, np.ndarray]
+    good: np.ndarray
+
+    @classmethod
+    def of(cls, sample: DataFrame) -> "_Examples":
+        table = sample.toArrow()
+        order = np.argsort(table["lot"].to_numpy())
+        views = {view: as_matrix(table[view], np.float32)[order] for view in VIEWS if view in sample.columns}
+        return cls(views, table["good"].to_numpy()[order])
+
+
+class _Learner:
+    """One view's training data: the labelled documents, and as its ``lesson`` the other view's pseudo-labels."""
 
-    def learn_from(self, lessons: pa.Table) -> None:
-        lessons = lessons.filter(lessons["teacher"].to_numpy() != self._view)
-        self._taught_features = as_matrix(lessons[self._view], np.float64).reshape(-1, self._features.shape[1])
-        self._taught_good = lessons["good"].to_numpy()
+    def __init__(self, view: str, labelled: _Examples):
+        self._view, self._features, self._good = view, labelled.features[view], labelled.good
+        self.lesson = _Examples({view: self._features[:0]}, self._good[:0])
 
-    def fit(self, rows: np.ndarray | slice = slice(None)) -> Linear:
-        good = self._good[rows]
-        importance = np.repeat([1, _PSEUDO_LABEL_WEIGHT], [len(good), len(self._taught_good)])
-        features = np.vstack([self._features[rows], self._taught_features])
-        return _fit(features, np.concatenate([good, self._taught_good]), importance)
+    def fit(self, rows: np.ndarray | bool = True) -> Linear:
+        """Fit to the lesson and the chosen labelled rows."""
+        taught = self.lesson.features[self._view].reshape(-1, self._features.shape[1])
+        importance = np.append(np.ones(len(self._good)) * rows, np.full(len(taught), _PSEUDO_LABEL_WEIGHT))
+        return _fit(np.vstack([self._features, taught]), np.append(self._good, self.lesson.good), importance)
 
     def calibrate(self) -> tuple[Linear, np.ndarray]:
         """Platt scaling, from the odds of each label under a fit without its fold; and those odds, scaled."""
@@ -208,26 +227,29 @@ def _calibrated(learners: Sequence[_Learner], calibrations: Sequence[Linear]) ->
 
 def _pseudo_labels(
     unlabelled: DataFrame, classifiers: Sequence[Linear], confidence: float, quotas: dict[bool, int]
-) -> tuple[dict[str, int], pa.Table]:
-    """Let each view judge every document: how many it is sure of, and up to a quota of them for each verdict."""
+) -> tuple[dict[str, int], list[_Examples]]:
+    """Let each view judge every document: how many it is sure of, and a quota of those as the other sees them."""
     sure_odds = log(confidence / (1 - confidence))
-    odds = {
-        f"{view}_odds": F.expr(" + ".join(f"{view}[{at}] * {weight:.17e}" for at, weight in enumerate(own.weights))) + own.bias
-        for view, own in zip(VIEWS, classifiers, strict=True)
-    }
+    odds = {f"{view}_odds": own.of_column(view) for view, own in zip(VIEWS, classifiers, strict=True)}
     together = sum(map(F.col, odds))
-    is_sure = [(F.col(name) * F.signum(together) >= sure_odds).alias(f"{view}_is_sure") for view, name in zip(VIEWS, odds, strict=True)]
+    is_sure = [
+        (F.col(name) * F.signum(together) >= sure_odds).alias(f"{view}_is_sure")
+        for view, name in zip(VIEWS, odds, strict=True)
+    ]
     judged = unlabelled.withColumns(odds).select("lot", *VIEWS, (together > 0).alias("good"), *is_sure)
     totals = judged.groupBy("good").agg(*(F.count_if(f"{view}_is_sure").alias(view) for view in VIEWS)).collect()
     counts = Counter({(view, row.good): row[view] for row in totals for view in VIEWS})
-    samples = [
-        bounded_sample(judged.where(f"{view}_is_sure AND good = {good}"), F.col("lot"), counts[view, good], quota)
-        .select("lot", *VIEWS, "good", F.lit(view).alias("teacher"))
-        for view in VIEWS
-        for good, quota in quotas.items()
-    ]
-    sure = {view: counts[view, True] + counts[view, False] for view in VIEWS}
-    return sure, reduce(DataFrame.union, samples).toArrow().sort_by("lot")
+
+    def lesson(teacher: str) -> _Examples:
+        good, bad = (
+            bounded_sample(
+                judged.where(f"{teacher}_is_sure AND good = {verdict}"), F.col("lot"), counts[teacher, verdict], quota
+            )
+            for verdict, quota in quotas.items()
+        )
+        return _Examples.of(good.union(bad).drop(teacher))
+
+    return {view: counts[view, True] + counts[view, False] for view in VIEWS}, list(map(lesson, VIEWS))
 
 
 def _has_words(text_column: str) -> Column:
@@ -285,26 +307,35 @@ def _sigmoid(odds: np.ndarray) -> np.ndarray:
 
 
 def _fit(features: np.ndarray, good: np.ndarray, importance: np.ndarray | float = 1.0, penalty: float = 1.0) -> Linear:
-    """Logistic regression on standardised features with a ridge penalty, by damped Newton steps."""
-    if not len(good):
-        return Linear(np.zeros(features.shape[1]), 0.0)
-    centre, scale = features.mean(axis=0), np.maximum(features.std(axis=0), _LEAST_DEVIATION)
-    design = np.column_stack([(features - centre) / scale, np.ones(len(good))])
-    weights = np.zeros(design.shape[1])
-
-    def loss(candidate: np.ndarray) -> float:
-        odds = design @ candidate
-        return np.sum(importance * (np.logaddexp(0, odds) - good * odds)) + penalty * candidate @ candidate / 2
+    """Logistic regression with a ridge penalty on the weights of standardised features, by damped Newton steps.
 
+    Rows are standardised a few at a time, so no second copy of the features is ever held.
+    """
+    importance = np.broadcast_to(importance, len(good))
+    blocks = [slice(start, start + _ROWS_AT_ONCE) for start in range(0, len(good), _ROWS_AT_ONCE)]
+    centre = features.mean(axis=0, dtype=np.float64)
+    variance = sum(((features[rows] - centre) ** 2).sum(axis=0) for rows in blocks) / len(good)
+    scale = np.maximum(np.sqrt(variance), _LEAST_DEVIATION)
+
+    def loss_and_derivatives(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        loss, slope, curvature = penalty * weights @ weights / 2, penalty * weights, penalty * np.eye(len(weights))
+        for rows in blocks:
+            design = np.column_stack([(features[rows] - centre) / scale, np.ones(len(good[rows]))])
+            odds = design @ weights
+            chance = _sigmoid(odds)
+            loss += importance[rows] @ (np.logaddexp(0, odds) - good[rows] * odds)
+            slope += design.T @ (importance[rows] * (chance - good[rows]))
+            design *= np.sqrt(importance[rows] * chance * (1 - chance))[:, None]
+            curvature += design.T @ design
+        return loss, slope, curvature
+
+    weights, step, least_loss = np.zeros(len(centre) + 1), 0.0, np.inf
     for _ in range(_NEWTON_STEPS):
-        chance = _sigmoid(design @ weights)
-        slope = design.T @ (importance * (chance - good)) + penalty * weights
-        spread = design * np.sqrt(importance * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(spread.T @ spread + penalty * np.eye(len(weights)), slope)
-        if step @ slope < 1e-4:
-            break
-        before = loss(weights)
-        while loss(weights - step) > before:
+        loss, slope, curvature = loss_and_derivatives(weights - step)
+        if loss > least_loss:
             step /= 2
-        weights -= step
+            continue
+        weights, least_loss, step = weights - step, loss, np.linalg.solve(curvature, slope)
+        if step @ slope < 1e-3:
+            break
     return Linear(weights[:-1] / scale, float(weights[-1] - weights[:-1] / scale @ centre))
