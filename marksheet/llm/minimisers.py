@@ -15,18 +15,20 @@ scatters them.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from marksheet import settings
 from marksheet.llm.arrays import (
     changes,
-    deflate,
-    inflate,
     offsets_of,
     pack,
     rechunk,
@@ -44,17 +46,20 @@ from marksheet.operators.materialize import checkpoint, measure
 BUCKET_BYTES = 8 * 1024**2
 
 _LEAST_BUCKET_BYTES = 256 * 1024
+_BUCKETS_PER_TASK = 4
 _CHUNK_BYTES = 4 * 1024**2
 _TILE_WINDOWS = 32 * 1024
 _LOW_HALF = np.uint64(2**32 - 1)
 
+_DICTIONARY_BYTES = 64 * 1024
+_EXCERPTS = _EXCERPT_BYTES = 1_024
+
 # Where a piece comes from. ``start``, ``units`` and the offset of its minimiser, ``anchor``, count units;
 # ``size`` counts bytes. In a parcel, a place of size 0 has no text and marks a span known to be repeated.
 _PLACE = np.dtype(
     [("owner", "i8"), ("text_key", "i8"), ("start", "i4"), ("units", "i4"), ("anchor", "i4"), ("size", "i4")]
 )
-_PARCELS = "bucket long, size long, places binary, data binary"
-_PARCEL_TYPES = {"bucket": pa.int64(), "size": pa.int64(), "places": pa.binary(), "data": pa.binary()}
+_PARCEL = pa.schema({"bucket": pa.int32(), "size": pa.int64(), "places": pa.binary(), "data": pa.binary()})
 _SPAN_ROWS = "owner long, text_key long, span long"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -106,59 +111,105 @@ def later_occurrences(groups: np.ndarray, places: np.ndarray, offsets: np.ndarra
     return later
 
 
+@dataclass(frozen=True)
+class _Packer:
+    """Wraps and unwraps parcels.
+
+    The more buckets there are, the smaller a parcel is, until it holds a single piece. Its text still compresses
+    well because all parcels share a ``dictionary``, which is learnt from excerpts and changes no result.
+    """
+
+    dictionary: bytes
+
+    @classmethod
+    def learnt_from(cls, excerpts: list[bytes]) -> "_Packer":
+        try:
+            return cls(zstandard.train_dictionary(_DICTIONARY_BYTES, excerpts, k=512, d=6, steps=1).as_bytes())
+        except zstandard.ZstdError:
+            # Too little text to learn from, and so too little to matter.
+            return cls(b"")
+
+    def wrap(self, data: bytes, places: np.ndarray, begins: np.ndarray, parcels: Sequence[slice]) -> list[list[bytes]]:
+        """The columns ``places`` and ``data`` for some slices of the places."""
+        compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary)).compress
+        texts = _texts(data, places, begins)
+        return [
+            [pack(places[parcel]) for parcel in parcels],
+            [compress(b"".join(islice(texts, parcel.stop - parcel.start))) for parcel in parcels],
+        ]
+
+    def unwrap(self, parcels: pa.Table) -> tuple[Pieces, np.ndarray]:
+        """The pieces in some parcels, and the places that are already known to be repeated."""
+        expand = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(self.dictionary)).decompress
+        places = _places_in(parcels)
+        settled = places["size"] == 0
+        return Pieces(b"".join(map(expand, parcels["data"].to_pylist())), places[~settled]), places[settled]
+
+
 def _repeated_spans(source: DataFrame, search: WindowSearch, bucket_bytes: int) -> DataFrame:
     """Search the buckets that fit a task, and cut the others again, until none is left."""
-    partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source_bytes = source.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    partitions = settings.shuffle_partitions(source.sparkSession)
+    source_bytes, packer = _survey(source)
     # The last pass only combines the copies of single windows that the one before left, one per chunk.
     lengths = [search.minimiser, (search.minimiser + search.window) // 2, search.window, search.window]
     growth, found = 1.0, []
 
     def search_bucket(parcels: pa.Table) -> pa.Table:
-        return pa.table(_search_bucket(parcels, search))
+        return pa.table(_search_bucket(*packer.unwrap(parcels), search))
 
     while lengths:
         length = lengths.pop(0)
         load = source_bytes * _growth(search.window, length) / growth
-        buckets = max(1, ceil(load / bucket_bytes), min(2 * partitions, int(load / _LEAST_BUCKET_BYTES)))
-        parcels = _parcels(source, search, length, buckets)
-        loads = _parcels(source, search, length, buckets, filled=False).groupBy("bucket").agg(F.sum("size").alias("load"))
+        buckets = max(1, ceil(load / bucket_bytes), min(partitions, int(load / _LEAST_BUCKET_BYTES)))
+        parcels, sizes = (_parcels(source, search, packer, length, buckets, filled) for filled in (True, False))
+        loads = sizes.groupBy("bucket").agg(F.sum("size").alias("load"))
         overloaded = measure(loads.where(F.col("load") > 2 * bucket_bytes))
         if overloaded.rows and lengths:
             source_bytes, growth = overloaded.frame.agg(F.sum("load")).first()[0], _growth(search.window, length)
-            heavy = lookup(parcels, overloaded, ["bucket"], how="semi")
+            heavy = lookup(parcels, overloaded, ["bucket"], how="semi", base=sizes)
             source = checkpoint(heavy.repartition(ceil(source_bytes / BUCKET_BYTES), F.xxhash64("places")))
             found.append(source.select("places").mapInArrow(_settled_spans, _SPAN_ROWS))
-            parcels = lookup(parcels, overloaded, ["bucket"], how="anti")
+            parcels = lookup(parcels, overloaded, ["bucket"], how="anti", base=sizes)
         else:
             lengths = []
-        found.append(parcels.groupBy("bucket").applyInArrow(search_bucket, _SPAN_ROWS))
+        dealt = parcels.repartitionById(max(min(partitions, buckets), ceil(buckets / _BUCKETS_PER_TASK)), "bucket")
+        found.append(dealt.groupBy("bucket").applyInArrow(search_bucket, _SPAN_ROWS))
     return reduce(DataFrame.union, found)
 
 
+def _survey(texts: DataFrame) -> tuple[int, _Packer]:
+    """The bytes of all texts, and a packer for them that learns from one excerpt per hash class."""
+    short = texts.select(
+        "text_key", F.octet_length("data").alias("size"), F.substring("data", 1, _EXCERPT_BYTES).alias("start")
+    )
+    classes = short.groupBy(F.pmod("text_key", F.lit(_EXCERPTS)))
+    rows = classes.agg(F.sum("size").alias("size"), F.min_by("start", "text_key").alias("excerpt")).collect()
+    return sum(row.size for row in rows), _Packer.learnt_from([bytes(row.excerpt) for row in rows])
+
+
 def _growth(window: int, length: int) -> float:
     """The expected size of all pieces relative to the text, for minimisers of this length."""
     return 1 + 2 * (window - 1) / (window - length + 2)
 
 
-def _parcels(source: DataFrame, search: WindowSearch, length: int, buckets: int, filled: bool = True) -> DataFrame:
+def _parcels(
+    source: DataFrame, search: WindowSearch, packer: _Packer, length: int, buckets: int, filled: bool
+) -> DataFrame:
     """Cut documents, or the pieces in earlier parcels, into parcels. Unless ``filled``, they are only weighed."""
-    read = _read_parcels if "places" in source.columns else _read_documents
+    from_parcels = "places" in source.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in read(batches, search):
+        for pieces in _read_parcels(batches, search, packer) if from_parcels else _read_documents(batches, search):
             places, begins, hashes = _settle_copies(pieces.data, *_super_kmers(pieces, search, length), search)
-            targets = (scramble(hashes) % np.uint64(buckets)).astype(np.int64)
+            targets = (scramble(hashes) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(targets, kind="stable")
             places, begins, targets = places[order], begins[order], targets[order]
-            rows = [
-                {"bucket": targets[run.start], "size": int(places["size"][run].sum()) + places[run].nbytes}
-                | (_wrap(pieces.data, places[run], begins[run]) if filled else {})
-                for run in runs(targets)
-            ]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(_PARCEL_TYPES))
+            firsts = np.flatnonzero(changes(targets))
+            sizes = np.add.reduceat(places["size"] + _PLACE.itemsize, firsts, dtype=np.int64)
+            content = packer.wrap(pieces.data, places, begins, runs(targets)) if filled else [[None] * len(firsts)] * 2
+            yield pa.record_batch([targets[firsts], sizes, *content], _PARCEL)
 
-    return source.mapInArrow(cut, _PARCELS)
+    return source.mapInArrow(cut, from_arrow_schema(_PARCEL))
 
 
 def _read_documents(batches: Iterator[pa.RecordBatch], search: WindowSearch) -> Iterator[Pieces]:
@@ -170,21 +221,10 @@ def _read_documents(batches: Iterator[pa.RecordBatch], search: WindowSearch) ->
         yield Pieces(b"".join(texts), places)
 
 
-def _read_parcels(batches: Iterator[pa.RecordBatch], search: WindowSearch) -> Iterator[Pieces]:
+def _read_parcels(batches: Iterator[pa.RecordBatch], search: WindowSearch, packer: _Packer) -> Iterator[Pieces]:
     """Cut into single windows, pieces grow by the window's length, so these chunks are smaller."""
     for chunk in rechunk(batches, lambda batch: batch["size"], 16 * _CHUNK_BYTES // max(search.window, 16)):
-        yield _unwrap(chunk)[0]
-
-
-def _wrap(data: bytes, places: np.ndarray, begins: np.ndarray) -> dict[str, bytes]:
-    return {"places": pack(places), "data": deflate(b"".join(_texts(data, places, begins)))}
-
-
-def _unwrap(parcels: pa.Table) -> tuple[Pieces, np.ndarray]:
-    """The pieces in some parcels, and the places that are already known to be repeated."""
-    places = _places_in(parcels)
-    settled = places["size"] == 0
-    return Pieces(b"".join(map(inflate, parcels["data"].to_pylist())), places[~settled]), places[settled]
+        yield packer.unwrap(chunk)[0]
 
 
 def _places_in(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -246,8 +286,7 @@ def _settle_copies(
     return places, begins[chosen], hashes[chosen]
 
 
-def _search_bucket(parcels: pa.Table, search: WindowSearch) -> dict[str, np.ndarray]:
-    pieces, settled = _unwrap(parcels)
+def _search_bucket(pieces: Pieces, settled: np.ndarray, search: WindowSearch) -> dict[str, np.ndarray]:
     rows, offsets = search.find(pieces)
     windows = pieces.places.take(rows)
     windows["start"] += offsets
