@@ -66,7 +66,9 @@ def near_duplicate_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     vector, label = F.col(vector_column), F.col(label_column) if label_column else F.lit(0)
     usable = label.isNotNull() & all_finite(vector) & F.exists(vector, lambda component: component != 0)
-    rows = embeddings.select(F.col(id_column).alias("vec_id"), label.alias("label"), F.when(usable, vector).alias("vector"))
+    rows = embeddings.select(
+        F.col(id_column).alias("vec_id"), label.alias("label"), F.when(usable, vector).alias("vector")
+    )
     distinct = rows.where("vector IS NOT NULL").groupBy("label", "vector")
     points = checkpoint(
         distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))

@@ -57,7 +57,9 @@ def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
     """
 
     def rendered(sources: pa.Array) -> pa.Array:
-        return pa.array((render(page.as_py()) for page in sources), pa.struct({"title": pa.string(), "text": pa.string()}))
+        return pa.array(
+            (render(page.as_py()) for page in sources), pa.struct({"title": pa.string(), "text": pa.string()})
+        )
 
     # Marked so that a later filter on the text does not make Spark render every page a second time.
     page = F.arrow_udf(rendered, "title string, text string").asNondeterministic()(valid_text(html_column))
@@ -308,4 +310,6 @@ def _width(text: str) -> int:
     """Columns on a terminal: two for a wide East Asian character, none for a combining mark."""
     if text.isascii():
         return len(text)
-    return sum(1 + (unicodedata.east_asian_width(letter) in "WF") for letter in text if not unicodedata.combining(letter))
+    return sum(
+        1 + (unicodedata.east_asian_width(letter) in "WF") for letter in text if not unicodedata.combining(letter)
+    )

@@ -75,7 +75,7 @@ class Page:
 
 def parse(html: str) -> Page:
     builder = _TreeBuilder()
-    html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
+    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     position = 0
     while markup := _MARKUP.search(html, position):
         builder.add_text(_unescape(html[position : markup.start()]))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marksheet import settings
 from marksheet.llm.arrays import as_matrix
 from marksheet.operators.materialize import checkpoint
 
@@ -68,7 +69,7 @@ def top_inner_products(
     (rows, values), (_, query_values) = (
         side.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first() for side in (candidates, queries)
     )
-    partitions = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = settings.shuffle_partitions(queries.sparkSession)
     shards = max(1, ceil(values / task_values), min(partitions, rows // (_LEAST_SHARD_LEAVES * leaf_rows)))
     blocks = max(1, ceil(query_values / task_values))
 
@@ -176,7 +177,9 @@ def _best(scores: np.ndarray, ids: np.ndarray, new_scores: np.ndarray, new_ids:
 
 def _usable(frame: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """The rows that take part, each with a ``number`` of its own."""
-    rows = frame.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"))
+    rows = frame.select(
+        F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector")
+    )
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     return rows.where(F.isnotnull("id") & (F.size("vector") > 0) & (squared_length < _SQUARED_LENGTH_LIMIT)).select(
         "id",
@@ -193,7 +196,9 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, leaf_rows: int, skip
         own, vectors, floors = block["id"].to_numpy(), as_matrix(block["vector"], np.int32), block["floor"].to_numpy()
         # Queries that lie close together want the same nodes, so a tree over them forms the parties.
         for party in KDTree(own, vectors, _QUERIES_PER_WALK).leaves:
-            scores[party], ids[party] = tree.search(vectors[party], k, floors[party], own[party] if skip_own_id else None)
+            scores[party], ids[party] = tree.search(
+                vectors[party], k, floors[party], own[party] if skip_own_id else None
+            )
     rows, places = np.nonzero(scores > _NO_SCORE)
     asked = block.select(["number", "id"]).take(rows)
     return pa.table(

@@ -67,10 +67,11 @@ class Mix:
         self._entries = _schedule(checkpoint(sized), weights, budget, max_epochs, seed)
 
     def report(self) -> DataFrame:
-        """One row per input row: ``doc_id``, ``size``, its ``source_size`` and ``target``, words ``taken``, ``source``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, ``source``."""
         facts = ["doc_id", "size", "source_size", "target"]
         taken = F.sum(F.when(F.col("is_taken"), F.col("size")).otherwise(0))
-        return self._entries.groupBy("number", "source", *facts).agg(taken.alias("taken")).select(*facts, "taken", "source")
+        per_document = self._entries.groupBy("number", "source", *facts).agg(taken.alias("taken"))
+        return per_document.select(*facts, "taken", "source")
 
     def documents(self, position: str | None = None) -> DataFrame:
         """The input rows in the order of the mix, once for each time they are taken.
@@ -115,7 +116,9 @@ def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
         weight = F.get(F.lit([float(value) for value in weights]), (F.col("turn") % len(weights)).cast("int"))
         return numbered.withColumn("weight", weight).drop("turn")
     named = {name: float(value) for name, value in weights.items() if name is not None}
-    table = F.map_from_arrays(F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>"))
+    table = F.map_from_arrays(
+        F.lit(list(named)).cast("array<string>"), F.lit(list(named.values())).cast("array<double>")
+    )
     weight = F.when(F.isnull("source"), float(weights.get(None, 0))).otherwise(F.try_element_at(table, "source"))
     return checkpoint(sources.withColumn("weight", F.zeroifnull(weight)))
 

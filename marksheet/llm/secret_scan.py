@@ -154,7 +154,9 @@ def _matched_spans(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
         promising = pc.match_substring_regex(texts, f"{lead}{start}[{characters}]{{{least}}}")
         for number in pc.indices_nonzero(promising).to_pylist():
             matches = pattern.finditer(texts[number].as_py())
-            found[number] += [(each.start(1), kind, each.end(1)) for each in matches if len(each[1]) >= len(start) + least]
+            found[number] += [
+                (each.start(1), kind, each.end(1)) for each in matches if len(each[1]) >= len(start) + least
+            ]
     return found
 
 

@@ -109,7 +109,9 @@ class _Kinds:
     def __init__(self, tokens: list[bytes]):
         data, sizes = b"".join(tokens), np.fromiter(map(len, tokens), np.int64)
         firsts, positions = offsets_of(sizes)[:-1], ranges(np.zeros_like(sizes), sizes)
-        raw, lowered, classes = (np.frombuffer(form, np.uint8) for form in (data, data.lower(), data.translate(_CLASSES)))
+        raw, lowered, classes = (
+            np.frombuffer(form, np.uint8) for form in (data, data.lower(), data.translate(_CLASSES))
+        )
         visible = classes != _SPACE
 
         def total(values: np.ndarray) -> np.ndarray:

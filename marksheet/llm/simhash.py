@@ -164,7 +164,9 @@ def _with_leaders(
         )
     )
     distinct = checkpoint(
-        prints.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY, "doc_id")).alias("first"), F.count("*").alias("rows"))
+        prints.groupBy("fingerprint").agg(
+            F.min(F.struct(*IDENTITY, "doc_id")).alias("first"), F.count("*").alias("rows")
+        )
     )
     roots = connected_components(close_links(distinct, max_bits, block_rows)).toDF("fingerprint", "root")
     rooted = lookup(distinct, roots, ["fingerprint"], may_be_skewed=False)

@@ -13,7 +13,6 @@ it: the transform holds the first part, and the common prefixes tell which suffi
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,7 +109,8 @@ def _collection(pieces: Pieces, minimiser: int) -> tuple[np.ndarray, ...]:
     A piece whose minimiser no other piece has cannot hold a repeated string, and stays out.
     """
     offsets = offsets_of(pieces.places["size"])
-    anchors = sliding_window_view(np.frombuffer(pieces.data, np.uint8), minimiser)[offsets[:-1] + pieces.places["anchor"]]
+    stretches = sliding_window_view(np.frombuffer(pieces.data, np.uint8), minimiser)
+    anchors = stretches[offsets[:-1] + pieces.places["anchor"]]
     members = np.flatnonzero(shared(anchors.view(f"S{minimiser}").ravel()))
     places = pieces.places[members]
     leads = -places["anchor"] % SYMBOL_BYTES

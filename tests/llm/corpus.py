@@ -52,7 +52,7 @@ def odd_rows(seed: int = 0) -> list[tuple[int | None, str | None]]:
         (1002, ""),
         (1003, " \t\r\n\x0b\x0c "),
         (1004, "one"),
-        (1005, "  no break  wide　space \x00nul \x1fsep ▁marker ▁▁ 😀 İ K  "),
+        (1005, "  no\u00a0break  wide\u3000space \x00nul \x1fsep ▁marker ▁▁ 😀 İ K  "),
         (1006, prose(rng, 40_000)),
         (1007, "a" * 3_000),
         (1008, twice),

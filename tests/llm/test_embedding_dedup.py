@@ -44,7 +44,9 @@ def test_odd_rows(spark):
     rows = [(100 + index, vector, 1) for index, vector in enumerate(unusable * 2)]
     rows += [(120, [1.0, 1.0], None), (121, [1.0, 1.0], None), (122, [1.0, 1.0, 0.0], 1), (123, [-1.0, -1.0], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(2, [1.0, 1.0], 1), (2, [1.0, 1.0], 1), (3, [3e38, 3e38], 1), (None, [1e-40, 1e-40], 1), (None, [1.0, 1.0], 2)]
+    rows += [
+        (2, [1.0, 1.0], 1), (2, [1.0, 1.0], 1), (3, [3e38, 3e38], 1), (None, [1e-40, 1e-40], 1), (None, [1.0, 1.0], 2)
+    ]
     expected += [(2, 3, 2, True), (2, 3, 2, True), (3, 3, 2, False), (None, 3, 2, False), (None, 0, None, True)]
     found = near_duplicate_vectors(with_clashing_columns(frame(spark, EMBEDDINGS, *rows), "vector", "point", "kept"))
     assert Counter(map(tuple, found.collect())) == Counter(expected)

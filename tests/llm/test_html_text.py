@@ -35,7 +35,8 @@ VISIBILITY = {
     '<script>x = "</p><p>no"</script><style>p{}</style><!-- <p>no --><noscript>no</noscript>yes': "yes",
     '<div hidden>no</div><p style="color:red; DISPLAY: none !important">no</p><template><p>no</template>yes': "yes",
     '<div style="visibility:hidden">no <b style="visibility:visible">yes</b></div>': "yes",
-    "<style>.ad, p#x {display:none} @media print {.a {display:none}}</style><p id=x>no<p class='b ad'>no<p class=a>yes": "yes",
+    "<style>.ad, p#x {display:none}</style><p id=x>no<p class='b ad'>no<p class=a>yes": "yes",
+    "<style>@media print {.a {display:none}} /* p {display:none} */</style><p class=a>yes": "yes",
     "<details><summary>yes</summary>no<p>no</details><dialog>no</dialog>": "yes",
     '<input type=hidden value=no><input value="yes"><img alt=no><svg><title>no</title><defs/></svg>': "yes",
     '<a title="a > b" href=x>yes</a><a href="cut off': "yes",
@@ -84,7 +85,9 @@ def test_hostile_pages_neither_fail_nor_stall(part):
 
 def test_every_row_is_rendered_once_and_keeps_its_columns(spark):
     long_page = "<p>word" * 100_000
-    rows = [(1, "<title> A\n&amp; B </title>x"), (1, "<title> A\n&amp; B </title>x"), (None, None), (2, ""), (3, long_page)]
+    rows = [
+        (1, "<title> A\n&amp; B </title>x"), (1, "<title> A\n&amp; B </title>x"), (None, None), (2, ""), (3, long_page)
+    ]
     pages = with_clashing_columns(frame(spark, "page_id long, html string", *rows), "text", "page")
     result = extract_text(pages)
     assert result.columns == [*pages.columns, "title"]

@@ -23,7 +23,9 @@ def brute_force(queries, candidates, k):
 
 
 def search(spark, queries, candidates, k, **options):
-    sides = (with_clashing_columns(frame(spark, VECTORS, *rows), "score", "rank", "id") for rows in (queries, candidates))
+    sides = (
+        with_clashing_columns(frame(spark, VECTORS, *rows), "score", "rank", "id") for rows in (queries, candidates)
+    )
     return sorted(map(tuple, top_inner_products(*sides, k, **options).collect()))
 
 

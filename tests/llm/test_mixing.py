@@ -14,7 +14,7 @@ SCHEMA = "doc_id long, text string, source string"
 
 def skewed_rows(count: int = 900) -> list[tuple]:
     rng = random.Random(0)
-    sources = rng.choices(["Z", "a", "b", "c", "é", "😀", "￮", None], [40, 2, 1, 20, 14, 5, 9, 9], k=count)
+    sources = rng.choices(["Z", "a", "b", "c", "é", "😀", "\uffee", None], [40, 2, 1, 20, 14, 5, 9, 9], k=count)
     return [(number, "w " * rng.randint(1, 30), source) for number, source in enumerate(sources)]
 
 
@@ -22,7 +22,9 @@ def water_fill(sizes: dict, weights: dict, words: float, epochs: int = 3) -> dic
     fixed = {}
     while True:
         free = {source: weight for source, weight in weights.items() if source not in fixed}
-        shares = {source: (words - sum(fixed.values())) * weight / sum(free.values()) for source, weight in free.items()}
+        shares = {
+            source: (words - sum(fixed.values())) * weight / sum(free.values()) for source, weight in free.items()
+        }
         over = {source: epochs * sizes[source] for source in free if shares[source] > epochs * sizes[source]}
         if not over:
             return fixed | shares
@@ -39,7 +41,9 @@ def assert_sound(report: list, rows: list[tuple]) -> None:
         assert row.taken in {times * row.size for times in range(4)}
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = water_fill(sizes, {source: 1 + turn % 3 for turn, source in enumerate(ordered)}, sum(sizes.values()))
-    assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in report)
+    assert all(
+        (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in report
+    )
     longest = max(row.size for row in report)
     assert all(abs(taken[source] - targets[source]) <= 2 * longest for source in sizes)
     assert sum(sizes.values()) - longest < sum(taken.values()) <= sum(sizes.values())

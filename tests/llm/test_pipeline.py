@@ -69,7 +69,9 @@ def test_the_mix_repeats_some_documents_and_leaves_out_others(stages):
 
 def test_every_row_of_the_mix_is_encoded(stages):
     library = SentencePieceProcessor(model_proto=read_model(TOKENIZER))
-    expected = Counter((row.doc_id, *library.encode(row.text, add_bos=True, add_eos=True)) for row in stages["source_mix"])
+    expected = Counter(
+        (row.doc_id, *library.encode(row.text, add_bos=True, add_eos=True)) for row in stages["source_mix"]
+    )
     assert Counter((row.doc_id, *row.ids) for row in stages["sentencepiece"]) == expected
     assert all(row.round_trips == (row.doc_id != 1005) for row in stages["sentencepiece"])
 

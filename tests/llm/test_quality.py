@@ -43,7 +43,10 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_without_labels(spark):
     rng = random.Random(0)
     spoil = {"clean": str, "shouting": str.upper, "symbols": lambda text: text.replace(" ", "# ")}
     kinds = ["clean"] * 40 + ["shouting"] * 40 + ["clean"] * 150 + ["symbols"] * 150
-    rows = [(number, spoil[kind](prose(rng, 80)), "wiki" if kind == "clean" else "spam") for number, kind in enumerate(kinds)]
+    rows = [
+        (number, spoil[kind](prose(rng, 80)), "wiki" if kind == "clean" else "spam")
+        for number, kind in enumerate(kinds)
+    ]
     corpus = frame(spark, "doc_id long, text string, source string", *rows)
     labels = frame(spark, LABELS, *((number, int(kinds[number] == "clean")) for number in range(80)))
 

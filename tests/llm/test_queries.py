@@ -9,9 +9,13 @@ from marksheet.llm import queries
 from tests.compare import assert_same_rows, sql_rows
 
 RESULTS = {
-    queries.sentencepiece_round_trip: ("documents", "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"),
+    queries.sentencepiece_round_trip: (
+        "documents", "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    ),
     queries.simhash_near_dedup: ("documents", "doc_id bigint, fingerprint string, component_id bigint"),
-    queries.source_mix: ("documents", "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string"),
+    queries.source_mix: (
+        "documents", "doc_id bigint, size bigint, source_size bigint, target double, taken bigint, source string"
+    ),
     queries.html_extraction: ("pages", "page_id bigint, url string, title string, text string"),
     queries.quality_scores: (
         "documents",
@@ -33,7 +37,9 @@ def test_one_row_for_every_input_row(spark, sample_folder, query):
     table, columns = RESULTS[query]
     result = query(spark, sample_folder)
     assert ", ".join(map(" ".join, result.dtypes)) == columns
-    assert sorted(row[0] for row in result.collect()) == sorted(pq.read_table(f"{sample_folder}/{table}.parquet")[0].to_pylist())
+    assert sorted(row[0] for row in result.collect()) == sorted(
+        pq.read_table(f"{sample_folder}/{table}.parquet")[0].to_pylist()
+    )
 
 
 def test_substring_dedup_agrees_with_its_sql(spark, sample_folder):
@@ -45,9 +51,15 @@ def test_vector_queries_agree_with_their_sql(spark, sample_folder, tmp_path, que
     table = pq.read_table(f"{sample_folder}/embeddings.parquet")
     rng = np.random.default_rng(0)
     neighbours = [
-        row | {"vec_id": 10_000 + number, "embedding": (row["embedding"] + rng.normal(0, 0.022, len(row["embedding"]))).tolist()}
+        row | {
+            "vec_id": 10_000 + number,
+            "embedding": (row["embedding"] + rng.normal(0, 0.022, len(row["embedding"]))).tolist(),
+        }
         for number, row in enumerate(table[:50].to_pylist() * 3)
     ]
     broken = [{"vec_id": 20_000, "label": 1}, {"vec_id": 20_050, "label": 1, "embedding": [float("nan")] * 64}]
-    pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(neighbours + broken, table.schema)]), tmp_path / "embeddings.parquet")
+    pq.write_table(
+        pa.concat_tables([table, pa.Table.from_pylist(neighbours + broken, table.schema)]),
+        tmp_path / "embeddings.parquet",
+    )
     assert_same_rows(query(spark, tmp_path), sql_rows(query.__name__, tmp_path))

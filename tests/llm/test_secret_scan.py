@@ -45,8 +45,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 def test_pattern_matches_agree_with_plain_regular_expressions(tagger):
     rng = random.Random(0)
-    parts = ["token", "PassWd", "api_key", "ſecret", "toKen", "=", ":", " ", '"', "'", "\n", "😀", "AKIA", "ABCD1234", "x"]
-    parts += ["0123456789ab", "abcde", "token=", "secret: "]
+    parts = ["token", "PassWd", "api_key", "ſecret", "to\N{KELVIN SIGN}en", "token=", "secret: ", "=", ":", " "]
+    parts += ['"', "'", "\n", "😀", "AKIA", "ABCD1234", "x", "0123456789ab", "abcde"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3_000)]
     kinds = set()
     for text, found in zip(texts, scan(pa.array(texts), tagger), strict=True):
@@ -100,7 +100,9 @@ def test_finding_and_redacting_keep_every_row_and_column(spark, tagger):
     corpus = with_clashing_columns(documents(spark, rows), "secrets")
     found = [[tuple(span) for span in row.secrets] for row in find_secrets(corpus, tagger).collect()]
     spans = [("assign", 11, 51), ("hex", 11, 51), ("access", 57, 77)]
-    assert found == [[]] * 6 + [spans] * 2 + [[(kind, start + 1_500_000, end + 1_500_000) for kind, start, end in spans]]
+    assert found == [[]] * 6 + [spans] * 2 + [
+        [(kind, start + 1_500_000, end + 1_500_000) for kind, start, end in spans]
+    ]
 
     redacted = redact_secrets(corpus, tagger, placeholder="X")
     assert redacted.columns == corpus.columns

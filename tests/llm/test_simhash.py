@@ -42,7 +42,9 @@ def test_every_way_to_spread_four_bits_leaves_a_shared_key():
     for counts in (counts for counts in product(range(5), repeat=3) if sum(counts) <= 4):
         for _ in range(60):
             parts = zip([range(23), range(23, 46), range(46, 64)], counts, strict=True)
-            value, flips = rng.getrandbits(64), sum(1 << bit for part, count in parts for bit in rng.sample(part, count))
+            value, flips = rng.getrandbits(64), sum(
+                1 << bit for part, count in parts for bit in rng.sample(part, count)
+            )
             one, other = fuzzy_keys(signed([value, value ^ flips]))
             assert np.intersect1d(one[one >= 0], other).size
 
@@ -75,8 +77,13 @@ def test_groups_agree_with_brute_force(request, session):
     values = [simhash(text) for _, text in rows]
     roots = components(len(rows), close_pairs(values))
     assert len(set(roots)) < len(set(values))
-    ids = {root: [row[0] for row, own in zip(rows, roots, strict=True) if own == root and row[0] is not None] for root in roots}
-    expected = Counter((row[0], value, min(ids[root], default=None)) for row, value, root in zip(rows, values, roots, strict=True))
+    ids = {
+        root: [row[0] for row, own in zip(rows, roots, strict=True) if own == root and row[0] is not None]
+        for root in roots
+    }
+    expected = Counter(
+        (row[0], value, min(ids[root], default=None)) for row, value, root in zip(rows, values, roots, strict=True)
+    )
     found = near_duplicate_groups(documents(request.getfixturevalue(session), rows)).collect()
     assert Counter((doc_id, value % 2**64, component) for doc_id, value, component in found) == expected
 

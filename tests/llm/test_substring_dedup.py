@@ -10,7 +10,8 @@ from tests.llm.corpus import documents, odd_rows, overlapping_texts, with_clashi
 
 def brute_force(rows, window):
     split = [
-        (float("inf") if doc_id is None else doc_id, re.findall(r"[^\x20\x09-\x0D]+", text or "")) for doc_id, text in rows
+        (float("inf") if doc_id is None else doc_id, re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+        for doc_id, text in rows
     ]
     first = {}
     for rank, parts in split:
@@ -56,7 +57,9 @@ def test_of_two_texts_under_one_id_one_keeps_the_passage(spark):
 def test_other_columns_pass_and_outputs_replace_their_namesakes(spark):
     frame = with_clashing_columns(documents(spark, [(1, "a  b")]), "n_words")
     (row,) = remove_repeated_passages(frame).collect()
-    assert row.asDict() == frame.first().asDict() | {"n_words": 2, "n_removed": 0, "removed_spans": [], "kept_text": "a b"}
+    assert row.asDict() == frame.first().asDict() | {
+        "n_words": 2, "n_removed": 0, "removed_spans": [], "kept_text": "a b"
+    }
 
 
 def test_no_rows_give_no_rows(spark):

@@ -41,7 +41,9 @@ def outcome(frame, **options):
 @given(st.lists(st.lists(SYMBOLS, min_size=1, max_size=9), min_size=1, max_size=7), st.integers(1, 12))
 def test_the_index_equals_sorted_suffixes(tmp_path_factory, strings, block_rows):
     scratch = tmp_path_factory.mktemp("index")
-    suffixes = [(b"".join(string[at:]), string[at - 1] if at else bytes(8)) for string in strings for at in range(len(string))]
+    suffixes = [
+        (b"".join(string[at:]), string[at - 1] if at else bytes(8)) for string in strings for at in range(len(string))
+    ]
     order = sorted(range(len(suffixes)), key=lambda index: suffixes[index][0])
     texts = [b"", *(suffixes[index][0] for index in order)]
 
