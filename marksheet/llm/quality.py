@@ -11,18 +11,18 @@ is calibrated on labels that it was not fitted to, and a last regression learns
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, permutations
 from math import log, log1p
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marksheet.llm.arrays import as_lists, as_matrix, deflate
-from marksheet.llm.rows import bounded_sample, stow, unstow, utf8
+from marksheet.llm.arrays import as_lists, as_matrix, cut_at, deflate
+from marksheet.llm.rows import bounded_sample, fraction, stow, unstow, utf8
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import checkpoint
 
@@ -65,12 +65,6 @@ class Linear:
     def __call__(self, features: np.ndarray) -> np.ndarray:
         return (features * self.weights).sum(axis=1) + self.bias
 
-    def of_column(self, array: str) -> Column:
-        """The same function of an array column."""
-        return F.expr(
-            " + ".join(f"{array}[{at}] * {weight:.17e}" for at, weight in enumerate(self.weights))
-        ) + self.bias
-
     def then(self, calibration: "Linear") -> "Linear":
         """This function followed by one of a single number."""
         (slope,) = calibration.weights
@@ -131,7 +125,7 @@ def train_quality_model(
     )
     rows = checkpoint(lookup(described, verdicts, ["id"]).select("lot", "views.*", "good"))
     known = rows.where("good IS NOT NULL")
-    labelled = _Examples.of(bounded_sample(known, F.col("lot"), known.count(), max_labelled))
+    labelled = _Examples.of(bounded_sample(known, F.col("lot"), known.count(), max_labelled).collect(), VIEWS)
     if not len(good := labelled.good):
         return QualityModel(metadata_columns)
 
@@ -144,7 +138,7 @@ def train_quality_model(
             rows.where("good IS NULL"), _calibrated(learners, calibrations), confidence, quotas
         )
         history.append(sure)
-        for learner, lesson in zip(learners, reversed(lessons), strict=True):
+        for learner, lesson in zip(learners, lessons, strict=True):
             learner.lesson = lesson
 
     calibrations, held_out = zip(*(learner.calibrate() for learner in learners), strict=True)
@@ -177,7 +171,7 @@ def keep_good_documents(
 
 def _with_scores(documents: DataFrame, model: QualityModel, text_column: str) -> DataFrame:
     def probabilities(views: pa.Array) -> pa.Array:
-        return as_lists(model.probabilities([as_matrix(views.field(view), np.float64) for view in VIEWS]))
+        return as_lists(model.probabilities([_unpacked(views.field(view).to_pylist()) for view in VIEWS]))
 
     # Marked so that a filter on the result does not make Spark describe every document a second time.
     judge = F.arrow_udf(probabilities, "array<double>").asNondeterministic()
@@ -192,11 +186,9 @@ class _Examples(NamedTuple):
     good: np.ndarray
 
     @classmethod
-    def of(cls, sample: DataFrame) -> "_Examples":
-        table = sample.toArrow()
-        order = np.argsort(table["lot"].to_numpy())
-        views = {view: as_matrix(table[view], np.float32)[order] for view in VIEWS if view in sample.columns}
-        return cls(views, table["good"].to_numpy()[order])
+    def of(cls, rows: Sequence[Row], views: Sequence[str]) -> "_Examples":
+        features = {view: _unpacked([row[view] for row in rows]) for view in views}
+        return cls(features, np.array([row.good for row in rows], bool))
 
 
 class _Learner:
@@ -228,28 +220,30 @@ def _calibrated(learners: Sequence[_Learner], calibrations: Sequence[Linear]) ->
 def _pseudo_labels(
     unlabelled: DataFrame, classifiers: Sequence[Linear], confidence: float, quotas: dict[bool, int]
 ) -> tuple[dict[str, int], list[_Examples]]:
-    """Let each view judge every document: how many it is sure of, and a quota of those as the other sees them."""
+    """Let each view judge every document. Gives how many each is sure of, and for each the other's lesson."""
     sure_odds = log(confidence / (1 - confidence))
-    odds = {f"{view}_odds": own.of_column(view) for view, own in zip(VIEWS, classifiers, strict=True)}
-    together = sum(map(F.col, odds))
-    is_sure = [
-        (F.col(name) * F.signum(together) >= sure_odds).alias(f"{view}_is_sure")
-        for view, name in zip(VIEWS, odds, strict=True)
-    ]
-    judged = unlabelled.withColumns(odds).select("lot", *VIEWS, (together > 0).alias("good"), *is_sure)
-    totals = judged.groupBy("good").agg(*(F.count_if(f"{view}_is_sure").alias(view) for view in VIEWS)).collect()
+
+    def verdicts(content: pa.Array, metadata: pa.Array) -> pa.Array:
+        odds = [own(_unpacked(rows.to_pylist())) for own, rows in zip(classifiers, (content, metadata), strict=True)]
+        is_sure = [own * np.sign(sum(odds)) >= sure_odds for own in odds]
+        return pa.StructArray.from_arrays([sum(odds) > 0, *is_sure], ["good", *VIEWS])
+
+    judge = F.arrow_udf(verdicts, "good boolean, content boolean, metadata boolean").asNondeterministic()
+    judged = unlabelled.withColumn("verdict", judge(*VIEWS)).withColumn("good", F.col("verdict.good"))
+    totals = judged.groupBy("good").agg(*(F.count_if(f"verdict.{view}").alias(view) for view in VIEWS)).collect()
     counts = Counter({(view, row.good): row[view] for row in totals for view in VIEWS})
 
-    def lesson(teacher: str) -> _Examples:
-        good, bad = (
-            bounded_sample(
-                judged.where(f"{teacher}_is_sure AND good = {verdict}"), F.col("lot"), counts[teacher, verdict], quota
-            )
-            for verdict, quota in quotas.items()
-        )
-        return _Examples.of(good.union(bad).drop(teacher))
+    def is_drawn(teacher: str) -> Column:
+        good, bad = (quotas[verdict] / max(counts[teacher, verdict], 1) for verdict in (True, False))
+        return F.col(f"verdict.{teacher}") & (fraction(F.col("lot")) < F.when(F.col("good"), good).otherwise(bad))
 
-    return {view: counts[view, True] + counts[view, False] for view in VIEWS}, list(map(lesson, VIEWS))
+    # A view's features are kept where the other one teaches. The limit only trims what the draw gave too much.
+    taught = {student: F.when(is_drawn(teacher), F.col(student)) for student, teacher in permutations(VIEWS)}
+    drawn = judged.withColumns(taught).dropna(how="all", subset=VIEWS).select("lot", "good", *VIEWS)
+    size = sum(quotas.values())
+    rows = drawn.orderBy("lot").limit(len(VIEWS) * size).collect()
+    lessons = [_Examples.of([row for row in rows if row[view]][:size], [view]) for view in VIEWS]
+    return {view: counts[view, True] + counts[view, False] for view in VIEWS}, lessons
 
 
 def _has_words(text_column: str) -> Column:
@@ -257,7 +251,7 @@ def _has_words(text_column: str) -> Column:
 
 
 def _views(documents: DataFrame, text_column: str, metadata_columns: Sequence[str]) -> Column:
-    """A struct with the features of both views. Numeric columns count by their size, others as categories."""
+    """A struct with the packed features of both views. Numeric columns count by their size, others as categories."""
     numbers, slots = [], []
     for name, field in zip(metadata_columns, documents.select(*metadata_columns).schema, strict=True):
         if isinstance(field.dataType, NumericType):
@@ -272,13 +266,23 @@ def _views(documents: DataFrame, text_column: str, metadata_columns: Sequence[st
         present = np.zeros((len(texts), _CATEGORY_SLOTS))
         np.put_along_axis(present, as_matrix(categories, np.int64), 1, axis=1)
         metadata = np.hstack([page, as_matrix(sizes, np.float64), present])
-        return pa.StructArray.from_arrays([as_lists(view.astype(np.float32)) for view in (content, metadata)], VIEWS)
+        return pa.StructArray.from_arrays([_packed(content), _packed(metadata)], VIEWS)
 
-    return F.arrow_udf(describe, "content array<float>, metadata array<float>")(
+    return F.arrow_udf(describe, "content binary, metadata binary")(
         utf8(text_column), F.array(*numbers).cast("array<double>"), F.array(*slots).cast("array<long>")
     )
 
 
+def _packed(features: np.ndarray) -> pa.Array:
+    """Each row as the bytes of its single-precision numbers, which Spark moves without looking at them."""
+    values = features.astype(np.float32)
+    return cut_at(values, np.arange(len(values) + 1) * values[0].nbytes).cast(pa.binary())
+
+
+def _unpacked(rows: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows), np.float32).reshape(len(rows), -1 if rows else 0)
+
+
 def _content_features(text: bytes) -> np.ndarray:
     """Square roots of shares: of each pair of byte kinds, of each word length, and of repeated words and pairs."""
     kinds = np.frombuffer(text.translate(_KIND_OF_BYTE), np.uint8)

@@ -59,11 +59,15 @@ def one_row_each(stowed: DataFrame) -> DataFrame:
     return stowed.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def fraction(lot: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to 1."""
+    return F.shiftrightunsigned(lot, 11) / 2**53
+
+
 def bounded_sample(frame: DataFrame, lot: Column, rows: int, bound: int, distinct: bool = False) -> DataFrame:
     """At most ``bound`` of about ``rows`` rows to fit a model on, drawn by the 64-bit hash ``lot``.
 
     A filter leaves about twice as many first, so the final choice stays small however large the input is.
     """
-    fraction = F.shiftrightunsigned(lot, 11) / 2**53
-    drawn = frame.where(fraction < 2 * bound / max(rows, 1))
-    return (drawn.distinct() if distinct else drawn).orderBy(fraction).limit(bound)
+    drawn = frame.where(fraction(lot) < 2 * bound / max(rows, 1))
+    return (drawn.distinct() if distinct else drawn).orderBy(fraction(lot)).limit(bound)
