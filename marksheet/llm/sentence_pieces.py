@@ -55,6 +55,7 @@ OUTPUTS = {"n_tokens": LongType(), "ids": ArrayType(IntegerType()), "packed_ids"
 
 _MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 _SLICE_ITEMS = 256 * 1024
+_TURN_STRIDE = 1_000_003
 
 # Distinct chunks grow far more slowly than text, and a request costs the less per chunk the longer it is. So
 # there are only as many shards as keep the cores busy and their tables in memory.
@@ -107,8 +108,9 @@ def encode(
     texts = documents.select(F.struct(*keep).alias("row"), valid_text(text_column).alias("text"))
     partitions = settings.shuffle_partitions(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    side_by_side = min(2 * partitions, size // _LEAST_SHARD_BYTES, _MOST_SMALL_SHARDS)
+    side_by_side = min(partitions, size // _LEAST_SHARD_BYTES, _MOST_SMALL_SHARDS)
     shards = max(1, side_by_side, ceil(size / block_bytes / _BLOCKS_PER_SHARD))
+    tasks = min(partitions, shards + size // block_bytes)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         normalizer = SentencePieceProcessor(model_proto=model)
@@ -129,15 +131,21 @@ def encode(
             for rows, ids in parts
         )
 
+    def dealt(parcels: DataFrame) -> DataFrame:
+        """Blocks and shards go to the tasks in turn. They are too few for a hash to spread them evenly."""
+        turn = F.shiftright("to", 32) * _TURN_STRIDE + F.col("to").bitwiseAND(2**32 - 1)
+        return parcels.withColumn("task", F.pmod(turn, F.lit(tasks)).cast("int")).repartitionById(tasks, "task")
+
     # The local sort makes a task that runs again form the same blocks, in whatever order its rows arrive.
-    ordered = texts.sortWithinPartitions(F.xxhash64("text"), F.to_json("row"))
-    parcels = ordered.mapInArrow(split, from_arrow_schema(_PARCEL)).repartition("to")
+    ordered, parcel = texts.sortWithinPartitions(F.xxhash64("text"), F.to_json("row")), from_arrow_schema(_PARCEL)
+    parcels = dealt(ordered.mapInArrow(split, parcel))
     # One shuffle delivers requests and layouts alike. Asking for the partition keeps Spark from moving the two
     # filters in front of that shuffle, for which it would split every block twice.
     is_request = F.col("to") < F.least(F.spark_partition_id(), F.lit(0))
-    answers = parcels.where(is_request).sortWithinPartitions("to").mapInArrow(answer, parcels.schema)
+    layouts = parcels.where(~is_request).groupBy("task", "to")
+    answers = dealt(parcels.where(is_request).sortWithinPartitions("to").mapInArrow(answer, parcel))
     schema = StructType([texts.schema["row"], *(StructField(name, OUTPUTS[name]) for name in outputs)])
-    encoded = parcels.where(~is_request).groupBy("to").cogroup(answers.groupBy("to")).applyInArrow(assemble, schema)
+    encoded = layouts.cogroup(answers.groupBy("task", "to")).applyInArrow(assemble, schema)
     return unstow(encoded, **{name: F.col(name) for name in outputs})
 
 
