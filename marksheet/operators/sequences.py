@@ -52,9 +52,14 @@ class PositionIndex:
         return F.expr(f"_earlier_rows + bit_count(shiftleft(_bits, 63 - int({self._row} & 63)))")
 
 
+def word_sql(number: str) -> str:
+    """Which 64-bit word holds the bit of an integer, in SQL."""
+    return f"shiftright({number}, 6)"
+
+
 def word_of(number: str) -> Column:
-    """Which 64-bit word holds the bit of an integer."""
-    return F.shiftright(number, 6).alias("_word")
+    """``word_sql`` as the column that packed words are grouped by."""
+    return F.expr(f"{word_sql(number)} AS _word")
 
 
 def bits_of(number: str) -> Column:

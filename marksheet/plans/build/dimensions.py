@@ -1,6 +1,7 @@
 """Schools, specializations and subjects: extracting them from entries and resolving their ids."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from marksheet.operators.joins import lookups
 from marksheet.operators.materialize import Measured, measure
 from marksheet.operators.ordering import number_rows
 from marksheet.operators.parallel import for_each, together
-from marksheet.operators.sequences import PositionIndex, bits_of, word_of
+from marksheet.operators.sequences import PositionIndex, bits_of, word_sql
 from marksheet.schema.relational import Table, Tables
 from marksheet.schema.sheet import PAPERS, POSITION
 from marksheet.schema.tables import EXAM_SUBJECTS, SCHOOLS, SPECIALIZATIONS
@@ -150,20 +151,18 @@ def _key_maps(variants: DataFrame, wanted: Sequence[Dimension]) -> KeyMaps:
 def _variants(entries: DataFrame, wanted: Sequence[Dimension], with_positions: bool = False) -> DataFrame:
     """Per ``kind`` of mention and source, the distinct values with their first row, or the packed positions.
 
-    Reducing by value needs only a hash table and leaves few rows to sort.
+    Reducing by value needs only a hash table and leaves few rows to sort. Unused cells are not null, because
+    Spark's fastest hash table takes no null keys.
     """
     source, row = POSITION
     mentions = [
-        (DIMENSIONS.index(each), values, "NULL") for each in wanted for values in each.roles or [each.table.columns[1:]]
+        (DIMENSIONS.index(each), values, "0L") for each in wanted for values in each.roles or [each.table.columns[1:]]
     ]
-    mentions += [(_POSITIONS, [], "_word")] if with_positions else []
-    cells = ", ".join(
-        ", ".join([str(kind), *values, *["string(NULL)"] * (len(_VALUES) - len(values)), f"bigint({word})"])
-        for kind, values, word in mentions
-    )
-    return (
-        entries.select("*", word_of(row))
-        .selectExpr(source, row, f"stack({len(mentions)}, {cells}) AS (kind, {', '.join(_VALUES)}, _word)")
-        .groupBy("kind", *_VALUES, source, "_word")
-        .agg(bits_of(row), F.min(row).alias(row))
-    )
+    mentions += [(_POSITIONS, [], word_sql(row))] if with_positions else []
+    names = ["kind", *_VALUES, "_word"]
+    cells = [[str(kind), *values, *["''"] * (len(_VALUES) - len(values)), word] for kind, values, word in mentions]
+    if len(cells) == 1:
+        columns = [f"{cell} AS {name}" for cell, name in zip(*cells, names, strict=True)]
+    else:
+        columns = [f"stack({len(cells)}, {', '.join(chain(*cells))}) AS ({', '.join(names)})"]
+    return entries.selectExpr(source, row, *columns).groupBy(*names, source).agg(bits_of(row), F.min(row).alias(row))

@@ -1,4 +1,8 @@
-"""Full loads: build the five tables, check them, and only then let them replace the old ones."""
+"""Full loads: build the five tables, check them, and only then let them replace the old ones.
+
+New tables are written before they are checked, so that each is computed once. No reader sees the files before the
+commit.
+"""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -53,14 +57,19 @@ def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
 
     def build() -> tuple[Built, Load]:
         built = normalize(sheet_entries(sheets))
-        return built, _written_and_checked(built.tables, store)
+        store.replace_tables(_folded(built.tables), MODEL)
+        return built, _checked(store.read_tables(MODEL))
+
+    def survey() -> tuple[DataFrame, dict]:
+        figures = sheet_figures(sheets)
+        return figures, sheet_digests(figures)
 
     store.start_over()
-    (built, load), figures = together(store.spark, build, lambda: sheet_figures(sheets))
+    (built, load), (figures, digests) = together(store.spark, build, survey)
     source_rows = figures.groupBy("exam_session").agg(F.sum("source_rows").alias("source_rows"))
     log = _log(source_rows, figures, built, load)
     _report(store, checks=load.checks, log=log)
-    _conclude(store, load, sessions=[label for label, _ in sheets], digests=sheet_digests(figures))
+    _conclude(store, load, sessions=[label for label, _ in sheets], digests=digests)
     return load, run_reports(store).read("log")
 
 
@@ -85,10 +94,17 @@ def from_workbooks(
         lambda: normalize(workbook_entries(intake.rows)),
         lambda: workbook_figures(workbooks, intake),
     )
-    # The script takes its rows from the store, which does not keep the order of the candidates.
-    candidates = {CANDIDATES.name: checkpoint(built.tables[CANDIDATES.name])}
+    tables, others = _folded(built.tables), [table for table in MODEL if table is not CANDIDATES]
+
+    def write_candidates() -> Tables:
+        """The script takes its rows from the store, which does not keep the order of the candidates."""
+        in_order = {CANDIDATES.name: checkpoint(tables[CANDIDATES.name])}
+        store.replace_tables(in_order, [CANDIDATES])
+        return in_order
+
     store.start_over()
-    load = _written_and_checked(built.tables | candidates, store)
+    candidates, _ = together(store.spark, write_candidates, lambda: store.replace_tables(tables, others))
+    load = _checked(store.read_tables(MODEL))
     if (strict and not intake.refused.isEmpty()) or not (allow_empty or built.row_counts[EXAM_RESULTS.name]):
         load = load._replace(published=False)
 
@@ -113,12 +129,6 @@ def _checked(tables: Tables) -> Load:
     return Load(tables, checks, published=checks.where("bad_rows > 0").isEmpty())
 
 
-def _written_and_checked(tables: Tables, store: Store) -> Load:
-    """Writing first computes each table once. No reader sees the files before the commit."""
-    store.replace_tables(_folded(tables), MODEL)
-    return _checked(store.read_tables(MODEL))
-
-
 def _conclude(store: Store, load: Load, **notes) -> None:
     """The notes tell a later append what is in the store, and that its text is folded."""
     if load.published:
