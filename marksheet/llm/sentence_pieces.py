@@ -61,7 +61,7 @@ _TURN_STRIDE = 1_000_003
 # there are only as many shards as keep the cores busy and their tables in memory.
 _BLOCKS_PER_SHARD = 16
 _MOST_TABLE_CHUNKS = 1_000_000
-_LEAST_SHARD_BYTES = 256 * 1024
+_LEAST_TASK_BYTES = 256 * 1024
 _MOST_SMALL_SHARDS = 512
 
 # A model is a protocol buffer, in which later fields override earlier ones. These bytes are its normalizer_spec
@@ -108,8 +108,9 @@ def encode(
     texts = documents.select(F.struct(*keep).alias("row"), valid_text(text_column).alias("text"))
     partitions = settings.shuffle_partitions(documents.sparkSession)
     size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    side_by_side = min(partitions, size // _LEAST_SHARD_BYTES, _MOST_SMALL_SHARDS)
+    side_by_side = min(partitions, size // _LEAST_TASK_BYTES, _MOST_SMALL_SHARDS)
     shards = max(1, side_by_side, ceil(size / block_bytes / _BLOCKS_PER_SHARD))
+    block_bytes = min(block_bytes, max(size // partitions, _LEAST_TASK_BYTES))
     tasks = min(partitions, shards + size // block_bytes)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
