@@ -149,7 +149,7 @@ class _Packer:
 def _repeated_spans(source: DataFrame, search: WindowSearch, bucket_bytes: int) -> DataFrame:
     """Search the buckets that fit a task, and cut the others again, until none is left."""
     partitions = settings.shuffle_partitions(source.sparkSession)
-    source_bytes, packer = _survey(source)
+    source_bytes, packer = _size_and_packer(source)
     # The last pass only combines the copies of single windows that the one before left, one per chunk.
     lengths = [search.minimiser, (search.minimiser + search.window) // 2, search.window, search.window]
     growth, found = 1.0, []
@@ -177,7 +177,7 @@ def _repeated_spans(source: DataFrame, search: WindowSearch, bucket_bytes: int)
     return reduce(DataFrame.union, found)
 
 
-def _survey(texts: DataFrame) -> tuple[int, _Packer]:
+def _size_and_packer(texts: DataFrame) -> tuple[int, _Packer]:
     """The bytes of all texts, and a packer for them that learns from one excerpt per hash class."""
     short = texts.select(
         "text_key", F.octet_length("data").alias("size"), F.substring("data", 1, _EXCERPT_BYTES).alias("start")
