@@ -60,12 +60,12 @@ def from_sheets(sheets: Sheets, store: Store) -> tuple[Load, DataFrame]:
         store.replace_tables(_folded(built.tables), MODEL)
         return built, _checked(store.read_tables(MODEL))
 
-    def survey() -> tuple[DataFrame, dict]:
+    def count_inputs() -> tuple[DataFrame, dict]:
         figures = sheet_figures(sheets)
         return figures, sheet_digests(figures)
 
     store.start_over()
-    (built, load), (figures, digests) = together(store.spark, build, survey)
+    (built, load), (figures, digests) = together(store.spark, build, count_inputs)
     source_rows = figures.groupBy("exam_session").agg(F.sum("source_rows").alias("source_rows"))
     log = _log(source_rows, figures, built, load)
     _report(store, checks=load.checks, log=log)
