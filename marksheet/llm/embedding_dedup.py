@@ -8,29 +8,34 @@ nodes and takes the vectors in crowded ones several levels further down.
 Vectors are compared within leaves. A pair usually shares many leaves and is counted in the one with the
 lowest number, so link counts add up without any list of pairs. Identical vectors are compared as one, and a
 cluster too dense for any split is compared in tiles.
+
+The *core* of such a cluster are its vectors within half the threshold's angle of its centre. By the triangle
+inequality any two of them are linked, so their links are counted without comparing them. They only meet the
+other vectors of their leaves, and the trees are grown until those are few.
 """
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from math import sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.llm.arrays import as_matrix, bounded_slices, runs, scramble
-from marksheet.llm.linking import TILE, DisjointSets, with_tiles
+from marksheet.llm.arrays import as_lists, as_matrix, bounded_slices, runs, scramble
+from marksheet.llm.linking import TILE, DisjointSets, rows_of_sole_core, with_tiles
 from marksheet.llm.rows import all_finite
 from marksheet.operators.components import connected_components
 from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import checkpoint, measure
+from marksheet.operators.materialize import Measured, checkpoint, measure
 
 _DIRECTIONS = 4_096
 _MOST_LEVELS_PER_PASS = 8
 _VALUES_AT_ONCE = 1024**2
 _ROWS_JOINED_AT_ONCE = 128
+_ROUNDING_MARGIN = 1e-9
 
 # A node that kept more than this share of its vectors over a whole pass is too dense to split.
 _DENSE_SHARE = 0.75
@@ -75,8 +80,7 @@ def near_duplicate_vectors(
         .withColumn("point", F.monotonically_increasing_id())
     )
 
-    leaves = _grow_forest(points, trees, leaf_rows, spill * sqrt(2 - 2 * threshold), seed)
-    found = checkpoint(_compare_within_leaves(points, leaves, threshold, 2 * leaf_rows))
+    found = checkpoint(_find_links(points, threshold, trees, leaf_rows, spill, seed))
     roots = connected_components(found.select("point", "root")).toDF("point", "root")
     degrees = found.groupBy("point").agg(F.sum("links").alias("links"))
     linked = checkpoint(
@@ -94,8 +98,55 @@ def near_duplicate_vectors(
     )
 
 
+def _find_links(points: DataFrame, threshold: float, trees: int, leaf_rows: int, spill: float, seed: int) -> DataFrame:
+    """Rows of a ``point``, a part of its number of ``links``, and a ``root`` that it is connected with."""
+    grow = partial(_grow_forest, trees=trees, leaf_rows=leaf_rows, margin=spill * sqrt(2 - 2 * threshold), seed=seed)
+    block_rows = 2 * leaf_rows
+    loose = points.withColumn("core", F.lit(None).cast("long"))
+    leaves = grow(loose)
+    dense = measure(leaves.groupBy("node").count().where(F.col("count") > block_rows))
+    if not dense.rows or not (cores := _find_cores(points, leaves, dense, threshold, leaf_rows)).rows:
+        return _compare_within_leaves(loose, leaves, threshold, block_rows)
+    marked = checkpoint(lookup(points, cores.select("point", "core"), ["point"], may_be_skewed=False))
+    within_cores = cores.frame.select("point", "links", F.col("core").alias("root"))
+    return _compare_within_leaves(marked, grow(marked), threshold, block_rows).unionByName(within_cores)
+
+
+def _find_cores(points: DataFrame, leaves: DataFrame, dense: Measured, threshold: float, least_points: int) -> Measured:
+    """Each ``point`` of a large core, the ``core``, named after its first point, and the point's ``links`` in it.
+
+    A point is only tried for the largest of its ``dense`` leaves, so cores do not overlap.
+    """
+
+    def units(vectors: pa.Array) -> pa.Array:
+        lengths = np.asarray(vectors.value_lengths())
+        return pa.concat_arrays([as_lists(_unit_vectors(vectors[run])) for run in runs(lengths)])
+
+    def dot(one: str, other: str) -> Column:
+        return F.aggregate(F.zip_with(one, other, lambda x, y: x * y), F.lit(0.0), lambda total, term: total + term)
+
+    leaf = ["label", "length", "node"]
+    largest = F.max_by("node", F.struct("count", "node")).alias("node")
+    homes = lookup(leaves, dense, ["node"], how="inner").groupBy("point").agg(largest)
+    members = checkpoint(
+        points.join(homes, "point")
+        .withColumns({"length": F.size("vector"), "unit": F.arrow_udf(units, "array<double>")("vector")})
+        .select(*leaf, "point", "copies", "unit")
+    )
+    sums = members.select(*leaf, F.posexplode("unit")).groupBy(*leaf, "pos").agg(F.sum("col").alias("sum"))
+    centres = sums.groupBy(*leaf).agg(F.array_sort(F.collect_list(F.struct("pos", "sum")))["sum"].alias("centre"))
+    half_angle_cosine = sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    is_central = dot("unit", "centre") > half_angle_cosine * F.sqrt(dot("centre", "centre"))
+    central = checkpoint(lookup(members, centres, leaf).where(is_central).drop("unit", "centre"))
+    cores = central.groupBy(*leaf).agg(
+        F.min("point").alias("core"), F.count("*").alias("points"), F.sum("copies").alias("rows")
+    )
+    named = lookup(central, cores.where(F.col("points") > least_points), leaf, how="inner")
+    return measure(named.select("point", "core", (F.col("rows") - F.col("copies")).alias("links")))
+
+
 def _grow_forest(points: DataFrame, trees: int, leaf_rows: int, margin: float, seed: int) -> DataFrame:
-    """Every ``point`` with each leaf ``node`` that it ends up in."""
+    """Every ``point`` with each leaf ``node`` that it ends up in. A node's sole core does not count as crowding it."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,10 +158,10 @@ def _grow_forest(points: DataFrame, trees: int, leaf_rows: int, margin: float, s
                     yield _descend(alike[part], directions, margin)
 
     roots = F.array(*(F.xxhash64("label", F.size("vector"), F.lit(seed), F.lit(tree)) for tree in range(trees)))
-    members = points.select("point", F.explode(roots).alias("node"), F.lit(2**63 - 1).alias("rows_before"))
-    leaves = []
+    members = points.select("point", "core", F.explode(roots).alias("node"), F.lit(2**63 - 1).alias("rows_before"))
+    leaves, crowd = [], F.count("*") - rows_of_sole_core("core")
     while True:
-        sizes = members.groupBy("node").agg(F.count("*").alias("rows"), F.min("rows_before").alias("rows_before"))
+        sizes = members.groupBy("node").agg(crowd.alias("rows"), F.min("rows_before").alias("rows_before"))
         splittable = (F.col("rows") > leaf_rows) & (F.col("rows") <= _DENSE_SHARE * F.col("rows_before"))
         levels = F.least(F.ceil(F.log2(2 * F.col("rows") / leaf_rows)), F.lit(_MOST_LEVELS_PER_PASS))
         crowded = measure(sizes.where(splittable).select("node", "rows", levels.alias("levels")))
@@ -119,8 +170,8 @@ def _grow_forest(points: DataFrame, trees: int, leaf_rows: int, margin: float, s
         leaves.append(lookup(members, crowded, ["node"], how="anti"))
         moving = lookup(members, crowded, ["node"], how="inner").groupBy("point")
         nodes = moving.agg(F.collect_list(F.struct("node", "rows", "levels")).alias("nodes"))
-        with_vectors = nodes.join(points.select("point", "vector"), "point")
-        members = checkpoint(with_vectors.mapInArrow(descend, "point long, node long, rows_before long"))
+        with_vectors = nodes.join(points.select("point", "core", "vector"), "point")
+        members = checkpoint(with_vectors.mapInArrow(descend, "point long, core long, node long, rows_before long"))
 
 
 def _descend(points: pa.RecordBatch, directions: np.ndarray, margin: float) -> pa.RecordBatch:
@@ -138,6 +189,7 @@ def _descend(points: pa.RecordBatch, directions: np.ndarray, margin: float) -> p
     return pa.record_batch(
         {
             "point": points["point"].take(point_of[origins]),
+            "core": points["core"].take(point_of[origins]),
             "node": nodes.view(np.int64),
             "rows_before": starts.field("rows").take(origins),
         }
@@ -157,7 +209,7 @@ def _compare_within_leaves(points: DataFrame, leaves: DataFrame, threshold: floa
         .withColumn("lower_leaves", F.slice("leaves", 1, F.col("index")))
         .drop("first_id", "leaves", "index")
     )
-    tiles = with_tiles(members, ["leaf"], "point", block_rows).groupBy("label", "length", "leaf", *TILE)
+    tiles = with_tiles(members, ["leaf"], "point", block_rows, "core").groupBy("label", "length", "leaf", *TILE)
     return tiles.applyInArrow(compare, "point long, links long, root long")
 
 
@@ -167,7 +219,8 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     left = np.flatnonzero(~is_upper)
     right = left if one_block else np.flatnonzero(is_upper)
     units = _unit_vectors(tile["vector"])
-    close = units[left] @ units[right].T >= threshold
+    cores = pc.coalesce(tile["core"], tile["point"]).to_numpy()
+    close = (units[left] @ units[right].T >= threshold) & (cores[left, None] != cores[right])
     if one_block:
         close = np.triu(close, 1)
     rows, columns = close.any(axis=1), close.any(axis=0)

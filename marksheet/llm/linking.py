@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.operators.joins import lookup
@@ -12,19 +12,38 @@ from marksheet.operators.materialize import measure
 TILE = ("lower_block", "upper_block")
 
 
-def with_tiles(members: DataFrame, bucket: Sequence[str], member: str, block_rows: int) -> DataFrame:
+def rows_of_sole_core(core: Column | str) -> Column:
+    """An aggregate: the number of rows with a ``core`` if all of them have the same one, and else 0."""
+    return F.when(F.min(core) == F.max(core), F.count(core)).otherwise(0)
+
+
+def with_tiles(
+    members: DataFrame, bucket: Sequence[str], member: str, block_rows: int, core_column: str | None = None
+) -> DataFrame:
     """Add the ``TILE`` columns, such that a tile is small and any two members of a bucket meet in exactly one.
 
     A bucket of more than ``block_rows`` members is dealt into blocks of about that many, and each member is
     copied to the tiles that pair its block with every block. Where a tile has two different blocks, only
-    members that differ in ``is_upper`` are to be compared.
+    members that differ in ``is_upper`` need to be compared.
+
+    Members with the same value in ``core_column`` are known to be linked, and need not meet. The sole core of a
+    crowded bucket therefore gets blocks of its own, which are only paired with those of the other members.
     """
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
-    crowded = measure(sizes.where("_blocks > 1"))
-    sized = lookup(members, crowded, bucket) if crowded.rows else members.withColumn("_blocks", F.lit(1))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own = F.pmod(F.hash(member), blocks)
-    return sized.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+    core = F.col(core_column) if core_column else F.lit(None).cast("long")
+    rows, core_rows = F.count("*"), rows_of_sole_core(core) if core_column else F.lit(0)
+    sizes = members.groupBy(*bucket).agg(
+        (rows > block_rows).alias("_is_crowded"),
+        F.ceil((rows - core_rows) / block_rows).cast("int").alias("_blocks"),
+        F.ceil(core_rows / block_rows).cast("int").alias("_core_blocks"),
+    )
+    crowded = measure(sizes.where("_is_crowded").drop("_is_crowded"))
+    undivided = {"_blocks": F.lit(1), "_core_blocks": F.lit(0)}
+    sized = lookup(members, crowded, bucket) if crowded.rows else members.withColumns(undivided)
+    blocks, core_blocks = (F.coalesce(name, default) for name, default in undivided.items())
+    in_core = core.isNotNull() & (core_blocks > 0)
+    own = F.when(in_core, blocks + F.pmod(F.hash(member), core_blocks)).otherwise(F.pmod(F.hash(member), blocks))
+    partners = F.when(in_core, blocks).otherwise(blocks + core_blocks)
+    return sized.withColumn("_other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1)))).select(
         *members.columns,
         F.least(own, "_other").alias("lower_block"),
         F.greatest(own, "_other").alias("upper_block"),

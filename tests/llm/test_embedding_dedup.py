@@ -1,10 +1,13 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 from math import inf, nan
 
 import numpy as np
 import pytest
 
+from marksheet.llm import embedding_dedup
 from marksheet.llm.embedding_dedup import near_duplicate_vectors
+from marksheet.llm.linking import with_tiles
 from tests.builders import frame
 from tests.llm.corpus import components, with_clashing_columns
 
@@ -23,22 +26,62 @@ def clustered(count: int, dense: int) -> tuple[np.ndarray, np.ndarray]:
     return vectors.astype(np.float32).astype(np.float64), labels
 
 
-@pytest.mark.parametrize(
-    ("session", "count", "dense", "leaf_rows"), [("spark", 1_200, 300, 48), ("stretched_spark", 90, 30, 30)]
-)
-def test_links_and_components_agree_with_brute_force(request, session, count, dense, leaf_rows):
-    vectors, labels = clustered(count, dense)
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def assert_agrees_with_brute_force(spark, vectors: np.ndarray, labels: np.ndarray, leaf_rows: int) -> None:
+    count, units = len(vectors), vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(count, dtype=bool)
     roots = components(count, np.argwhere(np.triu(close)).tolist())
 
     rows = zip(range(count), vectors.tolist(), labels.tolist(), strict=True)
-    found = near_duplicate_vectors(frame(request.getfixturevalue(session), EMBEDDINGS, *rows), leaf_rows=leaf_rows)
+    found = near_duplicate_vectors(frame(spark, EMBEDDINGS, *rows), leaf_rows=leaf_rows)
     assert sorted(map(tuple, found.collect())) == [
         (row, close[row].sum(), roots[row], roots[row] == row) for row in range(count)
     ]
 
 
+@pytest.mark.parametrize(
+    ("session", "count", "dense", "leaf_rows"), [("spark", 1_200, 300, 48), ("stretched_spark", 90, 30, 30)]
+)
+def test_links_and_components_agree_with_brute_force(request, session, count, dense, leaf_rows):
+    assert_agrees_with_brute_force(request.getfixturevalue(session), *clustered(count, dense), leaf_rows)
+
+
+def test_a_tight_group_becomes_a_core_and_keeps_the_links_to_its_fringe(spark, monkeypatch):
+    vectors, labels = clustered(1_500, 0)
+    noise = np.repeat([0.01, 0.1, 0.2], [600, 30, 30])[:, None] * np.random.default_rng(0).standard_normal((660, 24))
+    vectors[:660], labels[:660] = (vectors[0] + noise).astype(np.float32), np.arange(660) % 3 == 0
+    vectors[660:690], labels[660:690] = vectors[:30], labels[:30]
+    tiled = []
+
+    def remember(members, *arguments):
+        tiled.append(members)
+        return with_tiles(members, *arguments)
+
+    monkeypatch.setattr(embedding_dedup, "with_tiles", remember)
+    assert_agrees_with_brute_force(spark, vectors, labels, leaf_rows=64)
+    cores = Counter(row.core for row in tiled[0].select("point", "core").dropna().distinct().collect())
+    assert len(cores) == 2 and cores.total() >= 600
+
+
+def test_all_members_of_a_bucket_meet_once_except_those_of_its_sole_core(spark):
+    cores = {"fringed": [7] * 40 + [None] * 12, "bare": [7] * 40, "two": [7, 8] * 10, "small": [7, 7, None]}
+    rows = [(bucket, member, core) for bucket, own in cores.items() for member, core in enumerate(own)]
+    members, tiles = frame(spark, "bucket string, member int, core long", *rows), defaultdict(list)
+    for row in with_tiles(members, ["bucket"], "member", 5, "core").orderBy("member").collect():
+        tiles[row.bucket, row.lower_block, row.upper_block].append(row)
+    met = Counter(
+        (bucket, one.member, other.member)
+        for (bucket, lower, upper), tile in tiles.items()
+        for one, other in combinations(tile, 2)
+        if lower == upper or one.is_upper != other.is_upper
+    )
+    assert met == Counter(
+        (bucket, one, other)
+        for bucket, own in cores.items()
+        for one, other in combinations(range(len(own)), 2)
+        if bucket in ("two", "small") or own[other] is None
+    )
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [inf, 1.0]]
     rows = [(100 + index, vector, 1) for index, vector in enumerate(unusable * 2)]
