@@ -10,11 +10,11 @@ codeword index (see ``golay``). However four differing bits fall, two fingerprin
 
 Indices alone would make only 4,096 buckets; these keys have 23 to 30 bits, and a fingerprint has about 41 of
 them. Distinct fingerprints are joined on their keys inside tasks, which verify the bit distance and pass on
-only the links that connect something new.
+only the links that connect something new. Where many share a key, most pairs are never looked at (see ``Linker``).
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ MOST_BITS = 4
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16 - 1
 _KEY_BITS = 32
+_SMALL_BUCKET_ROWS = 256
+_FIRST_PARTNERS = 4
 
 
 def fingerprint(text_column: str, shingle: int = 4) -> Column:
@@ -115,8 +117,8 @@ def close_links(fingerprints: DataFrame, max_bits: int = MOST_BITS, block_rows:
             yield _links_within(tiles, max_bits)
 
     keyed = fingerprints.select("fingerprint").mapInArrow(keys, "key long, fingerprint long")
-    tiled = with_tiles(keyed, ["key"], "fingerprint", block_rows).repartition("key", *TILE)
-    return tiled.sortWithinPartitions("key", *TILE, "is_upper").mapInArrow(verify, "node long, root long")
+    tiled = with_tiles(keyed, ["key"], "fingerprint", block_rows).drop("is_upper").repartition("key", *TILE)
+    return tiled.sortWithinPartitions("key", *TILE).mapInArrow(verify, "node long, root long")
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> np.ndarray:
@@ -138,6 +140,52 @@ def fuzzy_keys(fingerprints: np.ndarray) -> np.ndarray:
     return np.hstack([keys | kind << _KEY_BITS for kind, keys in enumerate(kinds)])
 
 
+class Linker:
+    """Connects the distinct signed ``fingerprints`` of a task that share a bucket and are at most ``max_bits`` apart.
+
+    A small bucket is compared pair by pair. For a large one the bits are dealt into ``max_bits + 1`` stripes: a
+    close pair agrees on a whole stripe, so only fingerprints that do are compared, and only while they are not
+    yet connected. A first sweep over a few partners each connects most of a cluster of near copies.
+    """
+
+    def __init__(self, fingerprints: np.ndarray, max_bits: int):
+        self._bits, self._max_bits = fingerprints.view(np.uint64), max_bits
+        self.groups = DisjointSets(len(fingerprints))
+        self.compared_pairs = 0
+
+    def link(self, members: np.ndarray, buckets: np.ndarray) -> None:
+        """``members`` are positions of fingerprints, and ``buckets`` the ascending numbers of their buckets."""
+        small = np.bincount(buckets)[buckets] <= _SMALL_BUCKET_ROWS
+        self._compare(members[small], np.arange(small.sum()) + 1, _run_ends(buckets[small]))
+        if small.all():
+            return
+        members, buckets, stripes = members[~small], buckets[~small], self._max_bits + 1
+        masks = [np.uint64(sum(1 << bit for bit in range(first, 64, stripes))) for first in range(stripes)]
+        for reach, mask in product((_FIRST_PARTNERS, len(members)), masks):
+            keys = (self.groups.roots()[members], self._bits[members] & mask, buckets)
+            order = np.lexsort(keys)
+            group, *cell = (key[order] for key in keys)
+            strangers = _run_ends(group, *cell)
+            self._compare(members[order], strangers, np.minimum(_run_ends(*cell), strangers + reach))
+
+    def _compare(self, members: np.ndarray, partners: np.ndarray, ends: np.ndarray) -> None:
+        """Compare each member with those from its first partner up to its end. All advance by one at a time."""
+        rows, bits = np.arange(len(members)), self._bits[members]
+        while len(rows):
+            left = partners < ends
+            rows, partners, ends = rows[left], partners[left], ends[left]
+            close = np.bitwise_count(bits[rows] ^ bits[partners]) <= self._max_bits
+            self.groups.join(members[rows[close]], members[partners[close]])
+            self.compared_pairs += len(rows)
+            partners += 1
+
+
+def _run_ends(*keys: np.ndarray) -> np.ndarray:
+    """For each element, where the stretch ends over which all keys stay the same."""
+    edges = np.append(np.flatnonzero(changes(*keys)), len(keys[0]))
+    return np.repeat(edges[1:], np.diff(edges))
+
+
 def _simhash(text: bytes, shingle: int) -> bytes:
     words = text.lower().split()
     shingles = zip(*(islice(words, start, None) for start in range(min(shingle, len(words)))), strict=False)
@@ -176,8 +224,8 @@ def _with_leaders(
     return lookup(prints, leaders.select("fingerprint", "leader"), ["fingerprint"])
 
 
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(changes(*(np.asarray(rows[name]) for name in ("key", *TILE))))
+def _opens_tile(rows: pa.RecordBatch) -> np.ndarray:
+    return changes(*(np.asarray(rows[name]) for name in ("key", *TILE)))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +233,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
-        last = _tile_starts(rows)[-1]
+        last = np.flatnonzero(_opens_tile(rows))[-1]
         held = [rows[last:]]
         if last:
             yield rows[:last]
@@ -193,22 +241,8 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _links_within(tiles: pa.RecordBatch, max_bits: int) -> pa.RecordBatch:
-    """Compare every row with its partners in its tile. All rows advance by one partner at a time."""
-    values, is_upper = np.asarray(tiles["fingerprint"]), tiles["is_upper"].to_numpy(zero_copy_only=False)
-    starts = _tile_starts(tiles)
-    sizes = np.diff(starts, append=len(values))
-    rows, ends = np.arange(len(values)), np.repeat(starts + sizes, sizes)
-    first_upper = ends - np.repeat(np.add.reduceat(is_upper, starts, dtype=np.int64), sizes)
-    one_block = np.asarray(tiles["lower_block"]) == np.asarray(tiles["upper_block"])
-    partners = np.select([one_block, is_upper], [rows + 1, ends], first_upper)
-
-    distinct, numbers = np.unique(values, return_inverse=True)
-    groups, bits = DisjointSets(len(distinct)), values.view(np.uint64)
-    while len(rows):
-        left = partners < ends
-        rows, partners, ends = rows[left], partners[left], ends[left]
-        close = np.bitwise_count(bits[rows] ^ bits[partners]) <= max_bits
-        groups.join(numbers[rows[close]], numbers[partners[close]])
-        partners += 1
-    roots = distinct[groups.roots()]
+    distinct, members = np.unique(np.asarray(tiles["fingerprint"]), return_inverse=True)
+    linker = Linker(distinct, max_bits)
+    linker.link(members, np.cumsum(_opens_tile(tiles)))
+    roots = distinct[linker.groups.roots()]
     return pa.record_batch({"node": distinct[roots != distinct], "root": roots[roots != distinct]})

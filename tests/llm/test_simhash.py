@@ -9,7 +9,7 @@ import xxhash
 
 from marksheet.llm.golay import NO_INDEX, nearby_indices
 from marksheet.llm.linking import DisjointSets
-from marksheet.llm.simhash import close_links, drop_near_duplicates, fuzzy_keys, near_duplicate_groups
+from marksheet.llm.simhash import Linker, close_links, drop_near_duplicates, fuzzy_keys, near_duplicate_groups
 from tests.llm.corpus import components, documents, odd_rows, overlapping_texts, prose, with_clashing_columns
 
 
@@ -58,6 +58,32 @@ def test_disjoint_sets_settle_chains_and_random_links():
     assert sets.roots().tolist() == components(500, links.tolist())
 
 
+def near_copies(rng, count, unsure_bits):
+    """Distinct fingerprints of near copies, which differ in the bits whose votes are almost tied."""
+    chances = rng.permutation(np.where(np.arange(64) < unsure_bits, 0.3, 0.005))
+    flips = np.packbits(rng.random((count, 64)) < chances, axis=1).view(np.int64).ravel()
+    return np.unique(flips ^ rng.integers(-(2**63), 2**63 - 1))
+
+
+@pytest.mark.parametrize("bits", range(5))
+def test_large_and_small_buckets_lose_no_link(bits):
+    rng = np.random.default_rng(bits)
+    buckets = [near_copies(rng, count, unsure) for count, unsure in [(700, 22), (40, 9), (600, 12), (1, 0), (500, 64)]]
+    distinct, members = np.unique(np.concatenate(buckets), return_inverse=True)
+    linker = Linker(distinct, bits)
+    linker.link(members, np.repeat(np.arange(len(buckets)), list(map(len, buckets))))
+    expected = components(len(distinct), close_pairs(distinct.view(np.uint64).tolist(), bits))
+    assert linker.groups.roots().tolist() == expected
+
+
+@pytest.mark.parametrize("unsure_bits", [18, 64])
+def test_few_pairs_of_a_crowded_bucket_are_compared(unsure_bits):
+    values = near_copies(np.random.default_rng(0), 16_000, unsure_bits)
+    linker = Linker(values, 4)
+    linker.link(np.arange(len(values)), np.zeros(len(values), int))
+    assert linker.compared_pairs < 100 * len(values)
+
+
 @pytest.mark.parametrize(("bits", "block_rows"), [(4, 16_384), (4, 9), (2, 9)])
 def test_links_connect_what_all_close_pairs_connect(stretched_spark, bits, block_rows):
     rng = random.Random(bits)
