@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marksheet.llm.html_styles import Cascade, Names, names_of
 from marksheet.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse
 from marksheet.llm.rows import stow, unstow, valid_text
 
@@ -28,7 +29,7 @@ _SET_OFF = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre t
 _OWN_LINE = BLOCKS | CELLS | frozenset("caption legend option tr".split())
 _INDENTED = frozenset("blockquote dd".split())
 _INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
-_BLOCK_DISPLAYS = frozenset("block flex grid list-item table table-row".split())
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-caption table-row".split())
 
 _INDENT = "    "
 _BULLET = "- "
@@ -40,7 +41,6 @@ _MOST_COLUMN_WIDTH = 80
 
 _WHITE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
@@ -49,7 +49,7 @@ def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by a blank line. List items
     get a bullet or their number, table cells stand in aligned columns, and preformatted text keeps its spaces.
     Scripts and the like are left out, as is whatever the ``hidden`` attribute, a closed ``details`` or
-    ``dialog``, an inline style or a style rule for one tag, class or id hides.
+    ``dialog``, an inline style or the page's own style sheets hide (see ``html_styles``).
 
     A null or empty page has empty text, and a page without a title a null one. Broken or cut-off markup is
     repaired as in a browser. Pages of any length are read whole. Every row gives one row, whatever its other
@@ -69,14 +69,17 @@ def extract_text(pages: DataFrame, *, html_column: str = "html") -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     page = parse(html)
-    lines = _Renderer(page.styles).lines_of(page.body, _Style())
+    root = _Style(path=(names_of(Element("html")), names_of(page.body)))
+    lines = _Renderer(Cascade(page.styles)).lines_of(page.body, root)
     return page.title and _WHITE_SPACE.sub(" ", page.title).strip(" "), "\n".join(lines)
 
 
 class _Style(NamedTuple):
-    """How an element is shown. All but ``display`` pass to its children."""
+    """How an element is shown, and its ``path`` from the root. All but ``display`` and ``align`` are inherited."""
 
+    path: tuple[Names, ...]
     display: str = "block"
+    align: str = ""
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -138,12 +141,8 @@ class _Flow:
 
 
 class _Renderer:
-    def __init__(self, style_sheets: list[str]):
-        self._rules: dict[str, dict[str, str]] = {}
-        for sheet in style_sheets:
-            for selectors, declarations in _top_level_rules(sheet):
-                for selector in selectors.split(","):
-                    self._rules.setdefault(selector.strip(), {}).update(declarations)
+    def __init__(self, cascade: Cascade):
+        self._cascade = cascade
 
     def lines_of(self, element: Element, style: _Style) -> list[str]:
         flow = _Flow()
@@ -161,19 +160,17 @@ class _Renderer:
                 yield child, style
 
     def _style(self, element: Element, inherited: _Style) -> _Style:
-        tag, attributes, declared = element.tag, element.attributes, {}
-        if self._rules:
-            classes = (f".{name}" for name in attributes.get("class", "").split())
-            for selector in (tag, *classes, f"#{attributes.get('id', '')}"):
-                declared |= self._rules.get(selector, {}) | self._rules.get(tag + selector, {})
-        if "style" in attributes:
-            declared |= _declarations(attributes["style"])
+        tag, attributes = element.tag, element.attributes
+        path = (*inherited.path, names_of(element)) if self._cascade.has_rules else ()
+        declared = self._cascade.values(path, attributes.get("style"))
         hidden = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         display = declared.get("display", "none" if hidden else "block" if tag in _OWN_LINE else "inline")
         visibility = declared.get("visibility", "inherit")
         spacing = declared.get("white-space", "pre" if inherited.preformatted or tag in _PREFORMATTED else "normal")
         return _Style(
+            path=path,
             display="none" if tag in _NEVER_SHOWN else display,
+            align=declared.get("text-align") or attributes.get("align", "").lower(),
             visible=inherited.visible if visibility == "inherit" else visibility not in ("hidden", "collapse"),
             preformatted=spacing.startswith("pre"),
             in_list=inherited.in_list or tag == "li",
@@ -202,6 +199,10 @@ class _Renderer:
                 else:
                     self._children(child, style, flow)
                 flow.block_edge(blank)
+            elif style.display == "table-cell":
+                flow.add_text(" ")
+                self._children(child, style, flow)
+                flow.add_text(" ")
             else:
                 self._children(child, style, flow)
 
@@ -213,7 +214,7 @@ class _Renderer:
             for child, style in self._shown(parent, parent_style):
                 tag = None if isinstance(child, str) else child.tag
                 if tag in CELLS and parent.tag == "tr":
-                    group[-1].append((child, self.lines_of(child, style)))
+                    group[-1].append((child, style.align, self.lines_of(child, style)))
                 elif tag == "tr":
                     group.append([])
                     gather(child, style, group)
@@ -226,25 +227,6 @@ class _Renderer:
         return self.lines_of(outside, inherited) + _align([row for group in rows.values() for row in _place(group)])
 
 
-def _declarations(css: str) -> dict[str, str]:
-    """The properties that matter for text."""
-    pairs = (declaration.partition("!")[0].partition(":") for declaration in css.lower().split(";"))
-    wanted = ("display", "text-align", "visibility", "white-space")
-    return {name.strip(): value.strip() for name, _, value in pairs if name.strip() in wanted}
-
-
-def _top_level_rules(sheet: str) -> Iterator[tuple[str, dict[str, str]]]:
-    """The rules that hold unconditionally, unlike those inside an @media block."""
-    parts = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet))
-    depth, selectors = 0, ""
-    for text, brace in zip(parts[::2], parts[1::2], strict=False):
-        if brace == "}" and depth == 1 and (declarations := _declarations(text)):
-            yield selectors, declarations
-        elif brace == "{" and depth == 0:
-            selectors = text.rpartition(";")[2]
-        depth = depth + 1 if brace == "{" else max(depth - 1, 0)
-
-
 def _number(element: Element, attribute: str, default: int) -> int:
     number = _NUMBER.match(element.attributes.get(attribute, ""))
     return int(number[1]) if number else default
@@ -264,17 +246,16 @@ def _hang(marker: str, lines: list[str]) -> list[str]:
     return [line and (" " * len(marker) if index else marker) + line for index, line in enumerate(lines)]
 
 
-def _place(rows: list[list[tuple[Element, list[str]]]]) -> Iterator[list[_Cell]]:
+def _place(rows: list[list[tuple[Element, str, list[str]]]]) -> Iterator[list[_Cell]]:
     """Give each cell the first column that no cell from a row above still occupies."""
     occupied_until = {}
     for number, row in enumerate(rows):
         cells, column = [], 0
-        for cell, lines in row:
+        for cell, align, lines in row:
             while occupied_until.get(column, 0) > number:
                 column += 1
             columns = min(max(_number(cell, "colspan", 1), 1), _MOST_SPANNED_COLUMNS)
-            align = _declarations(cell.attributes.get("style", "")).get("text-align", cell.attributes.get("align", ""))
-            cells.append(_Cell(column, columns, align.lower(), lines))
+            cells.append(_Cell(column, columns, align, lines))
             end = number + (_number(cell, "rowspan", 1) or len(rows))
             occupied_until.update(dict.fromkeys(range(column, column + columns), end))
             column += columns

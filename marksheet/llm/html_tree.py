@@ -124,6 +124,8 @@ class _TreeBuilder:
 
     def start(self, tag: str, attributes: dict[str, str], self_closing: bool = False) -> bool:
         """Add an element, and tell whether it stays open."""
+        if tag == "body":
+            self.page.body.attributes = self.page.body.attributes or attributes
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._make_room_in_table(tag)):
             return False
         if tag in _IMPLIED_ENDS:

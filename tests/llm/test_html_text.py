@@ -42,6 +42,19 @@ VISIBILITY = {
     '<a title="a > b" href=x>yes</a><a href="cut off': "yes",
     "1 < 2 <3 <!-- never closed": "1 < 2 <3",
 }
+CASCADE = {
+    "<style>.flex {display:flex} .off {display:none}</style><p class='off flex'>no</p>yes": "yes",
+    "<style>.off {display:none!important} #a {display:block}</style><p id=a class=off style=display:block>no": "",
+    "<style>#a {display:none}</style><p id=a style=display:block>yes": "yes",
+    "<style>.tab.on {display:block} .tab {display:none}</style><p class=tab>no<p class='on tab'>yes": "yes",
+    "<style>.menu UL {display:none}</style><div class=menu><div><ul>no</ul></div></div><ul>yes</ul>": "yes",
+    "<style>nav>b i {display:none}</style><nav><b><b><i>no</i></b></b><u><b><i>yes</i></b></u></nav>": "yes",
+    "<style>[data-ad], p[lang='xx'] {display:none}</style><p data-ad>no<p lang=xx>no<p lang=en>yes": "yes",
+    "<style>html > body.home .back {display:none}</style><body class=home><a class=back>no</a>yes": "yes",
+    "<style>p:hover, b + p, [id^=a], p >, {display:none}</style><b></b><p id=a>yes": "yes",
+    "<style>div {display:table-cell}</style><div>a</div><div>b</div>": "a b",
+    "<style>td.n {text-align:right}</style><table><td>total<tr><td class=n>7</table>": "total\n    7",
+}
 LISTS = {
     "<ul><li>a<ul><li>b<li>c<br>d</ul><li>e</ul>f": "- a\n  - b\n  - c\n    d\n- e\n\nf",
     "<ol start=9><li>a<li hidden>no<li>b<br>c<li value=3>d<li>e</ol>": "9. a\n10. b\n    c\n3. d\n4. e",
@@ -56,7 +69,7 @@ TABLES = {
     "<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table></table>": "a  b   c\n   dd  e",
     f"<table><td>{'x' * 90}<td>a<tr><td>y<td>b</table>": f"{'x' * 90}  a\ny{' ' * 81}b",
 }
-CASES = SPACING | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES
+CASES = SPACING | IMPLIED_TAGS | VISIBILITY | CASCADE | LISTS | TABLES
 
 TAGS = "a b blockquote br caption dd div h1 li ol p pre select table tbody td tr ul".split()
 MARKUP = st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<td colspan=2 rowspan=0>"])
@@ -83,6 +96,13 @@ def test_hostile_pages_neither_fail_nor_stall(part):
     assert time.process_time() - start < 5
 
 
+@pytest.mark.parametrize("part", ["i ", " ", "[a=", "i>", "b,", "b{display:inline}", "/*", "{"])
+def test_hostile_style_sheets_neither_fail_nor_stall(part):
+    start = time.process_time()
+    assert render(f"<style>{part * 20_000} b {{display:none}}</style>kept{'<b>' * 5_000}")[1] == "kept"
+    assert time.process_time() - start < 5
+
+
 def test_every_row_is_rendered_once_and_keeps_its_columns(spark):
     long_page = "<p>word" * 100_000
     rows = [
