@@ -82,6 +82,12 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return runs(offsets_of(sizes)[:-1] // limit)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would else keep the peaks of earlier jobs."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def rechunk(
     batches: Iterable[pa.RecordBatch], sizes: Callable[[pa.RecordBatch], pa.Array], limit: int
 ) -> Iterator[pa.Table]:

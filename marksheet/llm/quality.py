@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from marksheet.llm.arrays import as_lists, as_matrix, cut_at, deflate
+from marksheet.llm.arrays import as_lists, as_matrix, cut_at, deflate, release_memory
 from marksheet.llm.rows import bounded_sample, fraction, stow, unstow, utf8
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import checkpoint
@@ -261,6 +261,7 @@ def _views(documents: DataFrame, text_column: str, metadata_columns: Sequence[st
             slots.append(F.pmod(F.xxhash64(F.lit(name), name), F.lit(_CATEGORY_SLOTS)))
 
     def describe(texts: pa.Array, sizes: pa.Array, categories: pa.Array) -> pa.Array:
+        release_memory()
         described = ((_content_features(data), _page_features(data)) for data in map(pa.BinaryScalar.as_py, texts))
         content, page = map(np.array, zip(*described, strict=True))
         present = np.zeros((len(texts), _CATEGORY_SLOTS))

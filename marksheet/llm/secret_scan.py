@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.llm.arrays import runs, text_slices
+from marksheet.llm.arrays import release_memory, runs, text_slices
 from marksheet.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainModel, train_chain
 from marksheet.llm.rows import bounded_sample, stow, unstow, valid_text
 from marksheet.llm.secret_examples import Example, planted_examples
@@ -123,6 +123,7 @@ def scan(texts: pa.Array, tagger: ChainModel) -> Iterator[list[tuple[str, int, i
         for number, tagged in _tagged_spans(part.cast(pa.binary()).to_pylist(), tagger):
             found[number] += _uncovered(tagged, found[number])
         yield from ([(_KINDS[kind], start, end) for start, kind, end in sorted(spans)] for spans in found)
+    release_memory()
 
 
 def _secrets(text_column: str, tagger: ChainModel, merged: bool = False) -> Column:

@@ -41,6 +41,7 @@ from marksheet.llm.arrays import (
     offsets_of,
     pack,
     rechunk,
+    release_memory,
     runs,
     text_slices,
     unpack,
@@ -118,13 +119,16 @@ def encode(
         blocks = rechunk(batches, lambda batch: pc.binary_length(batch["text"]), block_bytes)
         for number, block in enumerate(blocks, TaskContext.get().partitionId() << 32):
             yield pa.RecordBatch.from_pylist(list(_split_block(number, block, normalizer, shards)), _PARCEL)
+            release_memory()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _ChunkTable(model)
         for requests in rechunk(batches, lambda batch: pc.binary_length(batch["items"]), _SLICE_ITEMS):
             yield pa.RecordBatch.from_pylist(list(map(table.answer, requests.to_pylist())), _PARCEL)
+        release_memory()
 
     def assemble(layout: pa.Table, answers: pa.Table) -> pa.Table:
+        release_memory()
         decoder = SentencePieceProcessor(model_proto=model)
         parts = _assemble_block(*layout.to_pylist(), answers.sort_by("sender").to_pylist(), begin, end)
         return pa.Table.from_batches(
@@ -219,6 +223,7 @@ def _split_block(number: int, block: pa.Table, normalizer: SentencePieceProcesso
     slices = text_slices(block["text"], _SLICE_ITEMS)
     chunks, counts = zip(*(_chunks(texts, normalizer) for texts in slices), strict=True)
     chunks = pa.concat_arrays(chunks).dictionary_encode()
+    release_memory()
     codes = np.asarray(chunks.indices)
     by_frequency = np.argsort(-np.bincount(codes), kind="stable")
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False)[by_frequency]

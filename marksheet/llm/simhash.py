@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marksheet.llm.arrays import changes
+from marksheet.llm.arrays import changes, release_memory
 from marksheet.llm.golay import INDEX_BITS, NO_INDEX, WORD_BITS, nearby_indices
 from marksheet.llm.linking import TILE, DisjointSets, with_tiles
 from marksheet.llm.rows import IDENTITY, identity, one_row_each, stow, unstow, utf8
@@ -47,6 +47,7 @@ def fingerprint(text_column: str, shingle: int = 4) -> Column:
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(np.frombuffer(b"".join(_simhash(text.as_py(), shingle) for text in texts), "<i8"))
 
     return F.arrow_udf(fingerprints, "long")(utf8(text_column))
