@@ -7,16 +7,18 @@ and values. Comments and byte-order marks outside quoted text count as white spa
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksheet import settings
 from marksheet.functions.literals import literal_content, typed_content
 from marksheet.functions.text import WHITE_SPACE_CLASS
 from marksheet.operators.joins import lookup
 from marksheet.operators.materialize import checkpoint, checkpoint_as_parquet, measure
-from marksheet.operators.ordering import number_rows
+from marksheet.operators.ordering import number_rows, running_total
 from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import TEXT, Table
 
@@ -49,6 +51,17 @@ _BRACKETS = r"\((?:[^')]++|'[^']*+')*+\)"
 # Files are read in pieces that end before this text.
 _CUT = "\nINSERT INTO "
 
+# The states in which a cut can find a script, each as a text that leads to it: between statements, in a
+# statement, in quotes, in a comment between statements, and in a comment within one.
+_STATES = ("", "x ", "' ", "/* ", "x /* ")
+# A text ends in the first state whose pattern it matches, or else in the last.
+_ENDINGS = (
+    _WHOLE_STATEMENTS,
+    rf"\A(?:{_CODE}|{_COMMENT}|;)*+\z",
+    rf"\A(?:{_CODE}|{_COMMENT}|;)*+'",
+    _WHOLE_STATEMENTS.removesuffix(r"\z") + r"/\*",
+)
+
 
 class Restored(NamedTuple):
     """What some scripts hold.
@@ -73,7 +86,7 @@ def script_files(spark: SparkSession, *paths: str) -> DataFrame:
     """A table of scripts from UTF-8 files, numbered by name. A folder's ``part-*`` files form one script.
 
     Many tasks read a file, and a row holds about one INSERT, provided that INSERTs begin a line in upper case.
-    Where such a line turns out to be quoted text or a comment, the rest of its script stays in one row.
+    Where such a line turns out to be quoted text or a comment, the row goes on to the next cut between statements.
     """
     path = F.col("_metadata.file_path")
     place = F.struct(path, "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -102,11 +115,11 @@ def script_files(spark: SparkSession, *paths: str) -> DataFrame:
         )
     )
     unfinished = parts.where(~F.col("script_text").rlike(_WHOLE_STATEMENTS))
-    false_cuts = measure(unfinished.groupBy("script_id").agg(F.min("part").alias("false_cut")))
-    if not false_cuts.rows:
+    miscut = measure(unfinished.select("script_id").distinct())
+    if not miscut.rows:
         return parts
-    marked = lookup(parts, false_cuts, ["script_id"]).withColumnRenamed("part", "place")
-    return _joined(marked, F.least("place", "false_cut"), F.col("script_text"))
+    openings = files.groupBy("script_id").agg(F.min("first").alias("opening"))
+    return _rejoined(parts, lookup(openings, miscut, ["script_id"], how="semi", may_be_skewed=False))
 
 
 def read_scripts(scripts: DataFrame, model: Sequence[Table]) -> Restored:
@@ -149,6 +162,56 @@ def _joined(pieces: DataFrame, part: Column, text: Column) -> DataFrame:
     )
 
 
+def _rejoined(parts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Undo the cuts within a statement or a comment, in the scripts whose ``opening`` part is given."""
+    keys = ["script_id", "part"]
+    # A script starts afresh, however the one before it ended.
+    follows = F.col("part") != F.col("opening")
+    texts = (F.concat(F.when(follows, lead).otherwise(""), "script_text") for lead in _STATES)
+    moves = lookup(parts, openings, ["script_id"], how="inner").select(
+        *keys, follows.alias("follows"), F.array(*map(_end_state, texts)).alias("move")
+    )
+    goes_on = F.col("follows") & (F.col("state") != 0)
+    torn = checkpoint(_with_states(checkpoint(moves), keys).where(goes_on | (F.get("move", "state") != 0)))
+    starts = (~goes_on).cast("int")
+    spans = running_total(torn, keys, starts, "earlier").frame
+    spans = measure(spans.select(*keys, F.min("part").over(Window.partitionBy(starts + F.col("earlier"))).alias("to")))
+    pieces = lookup(parts, spans, keys, how="inner", may_be_skewed=False).withColumnRenamed("part", "place")
+    whole = lookup(parts, spans, keys, how="anti", may_be_skewed=False)
+    return union_all([whole, _joined(pieces, F.col("to"), F.col("script_text"))])
+
+
+def _end_state(text: Column) -> Column:
+    matches = (F.when(text.rlike(ending), state) for state, ending in enumerate(_ENDINGS))
+    return F.coalesce(*matches, F.lit(len(_ENDINGS)))
+
+
+def _with_states(moves: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add the ``state`` in which each piece begins. Its ``move`` lists the state it ends in for each of those.
+
+    Pieces are handled in runs of bounded length. Only one move per run is collected to connect them.
+    """
+
+    def then(states: Column, piece: Column) -> Column:
+        return F.transform(states, lambda state: F.get(piece["move"], state))
+
+    def step(states: Column, piece: Column) -> Column:
+        return F.concat(states, F.array(F.get(piece["move"], F.element_at(states, -1))))
+
+    run = F.expr(f"int((piece_no - 1) div {settings.hot_key_rows(moves.sparkSession)})")
+    runs = checkpoint(
+        number_rows(moves, order, "piece_no")
+        .frame.groupBy(run.alias("run"))
+        .agg(F.sort_array(F.collect_list(F.struct("piece_no", *moves.columns))).alias("pieces"))
+    )
+    unmoved = F.lit(list(range(len(_STATES)))).cast("array<int>")
+    totals = sorted(runs.select("run", F.aggregate("pieces", unmoved, then).alias("move")).collect())
+    firsts = accumulate(totals, lambda state, total: total.move[state], initial=0)
+    first = F.array(F.get(F.expr(f"array({', '.join(map(str, firsts))})"), "run"))
+    states = F.slice(F.aggregate("pieces", first, step), 1, F.size("pieces"))
+    return runs.select(F.inline(F.arrays_zip("pieces", states.alias("state")))).select("pieces.*", "state")
+
+
 def _statements(scripts: DataFrame) -> DataFrame:
     """One row per ``statement``. A text without any gives a null one."""
     code = F.regexp_replace("script_text", _CODE_THEN_COMMENT, "$1 ")

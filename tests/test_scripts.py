@@ -149,6 +149,29 @@ def test_comments_and_a_byte_order_mark_hide_no_insert(spark, tmp_path):
         assert tuples_of(archive.tables["schools"], "school_id", "siiir_code") == expected
 
 
+@pytest.mark.parametrize("session", ["spark", "stretched_spark"])
+def test_a_false_cut_joins_only_the_pieces_up_to_the_next_true_one(request, session, tmp_path):
+    insert = "\nINSERT INTO schools (school_id, siiir_code) VALUES"
+    plain = f"{insert} (1, 'a');"
+    torn = [
+        f"{insert} (2, 'it''s;{insert} (0, ''/*'');{insert} -- ');",
+        f"{insert} (3, 'b'); /* don't{plain}{plain} */ -- it's /*",
+        f"{insert} (4, /* '{plain} */ '*/{insert}');",
+        f"{insert} (5, 'no semicolon') /*{plain} */{plain}",
+    ]
+    scripts = [
+        [f"/*{plain} */", *(part for statement in torn for part in (statement, plain)), *torn, f"{plain}\nCOMMIT;"],
+        ["BEGIN;", plain, f"{insert} (6, 'cut off{insert}"],
+        ["BEGIN;", plain, torn[0], plain, f"{plain} /* never closed{plain}"],
+        ["BEGIN;", plain, plain],
+    ]
+    for number, parts in enumerate(scripts):
+        (tmp_path / f"{number}.sql").write_text("".join(parts), encoding="utf-8")
+    found = script_files(request.getfixturevalue(session), str(tmp_path)).orderBy("script_id", "part").collect()
+    expected = [(number, part) for number, parts in enumerate(scripts, 1) for part in parts]
+    assert [(row.script_id, row.script_text) for row in found] == expected
+
+
 def test_cells_that_do_not_fit_are_reported(spark):
     archive = restored(
         spark, "INSERT INTO exam_results (candidate_id, grade_ea) VALUES ('abc', NULL), (1.5, 2); COMMIT;"
