@@ -1,5 +1,7 @@
 """The corpus queries on the sample data: their columns, and their rows where SQL can state them."""
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,6 +44,20 @@ def test_one_row_for_every_input_row(spark, sample_folder, query):
     )
 
 
+def test_secret_scan_reports_an_assignment_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        f'😀 Token = "{"ab12" * 6}" AKIA{"X7" * 8}': "assign:2:35,hex:11:35,access:37:57",
+        "secret=short api_key': 'abcdef'": "assign:13:30",
+        None: "",
+    }
+    pq.write_table(pa.table({"doc_id": [0, 1, 2], "text": list(expected)}), tmp_path / "documents.parquet")
+    for row, base in zip(sorted(queries.secret_scan(spark, tmp_path).collect()), expected.values(), strict=True):
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(base.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == sha256(base.encode()).hexdigest()
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("crf")) == base
+
+
 def test_substring_dedup_agrees_with_its_sql(spark, sample_folder):
     assert_same_rows(queries.substring_dedup(spark, sample_folder), sql_rows("substring_dedup", sample_folder))
 
