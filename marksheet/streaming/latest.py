@@ -1,8 +1,9 @@
 """A stateful operator that reports how the latest value of each key changes.
 
 Spark's own aggregates give a key's new value, but not the one it replaces, which running totals need in order
-to take it out again. Here the latest value of each key lives in the state store, so a batch touches only its
-own keys.
+to take it out again. Here the latest value of each key lives in the state store. Calling Python with a state
+costs as much as following hundreds of keys, so keys share their state in groups, by hash. A batch touches only
+the groups of its own keys.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,42 +13,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_BEFORE_ALL_TIMES = -(2**63)
+_BEFORE_ALL = -(2**63)
+_EDIT = ("key", "time", "sequence", "value")
+_STATE = "key array<string>, time array<long>, sequence array<long>, value array<string>"
 
 
 def latest_value_changes(
-    stream: DataFrame, keys: Sequence[str], time: Column, sequence: Column, values: Sequence[str]
+    stream: DataFrame, keys: Sequence[str], time: Column, sequence: Column, values: Sequence[str], groups: int = 8_192
 ) -> DataFrame:
     """A stream of ``values`` with a ``sign``: 1 when they become a key's latest, and -1 when they cease to be.
 
     Latest is by the timestamp ``time``, null being earliest, and then by the integer ``sequence``. Keys must
     not be null. Each task first thins its own rows, so that a hot key sends few to the task that holds it.
+
+    The number of ``groups`` changes no result, but must stay the same for the life of a checkpoint. A group is
+    read and saved whole, so choose enough of them to keep each at a few thousand keys at most.
     """
     edits = stream.select(
-        *keys,
-        F.coalesce(F.unix_micros(time), F.lit(_BEFORE_ALL_TIMES)).alias("time"),
-        sequence.alias("sequence"),
+        F.pmod(F.xxhash64(*keys), F.lit(groups)).alias("group"),
+        F.to_json(F.struct(*keys)).alias("key"),
+        F.coalesce(F.unix_micros(time), F.lit(_BEFORE_ALL)).alias("time"),
+        F.coalesce(sequence, F.lit(_BEFORE_ALL)).alias("sequence"),
         F.to_json(F.struct(*values)).alias("value"),
     )
 
     def thin(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for chunk in chunks:
-            yield chunk.sort_values(["time", "sequence"]).drop_duplicates(list(keys), keep="last")
+            yield chunk.sort_values(["time", "sequence"]).drop_duplicates("key", keep="last")
 
     def follow(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        latest = max(edit for own in chunks for edit in zip(own["time"], own["sequence"], own["value"], strict=True))
-        known = state.getOption
-        if known is None or latest[:2] > known[:2]:
-            state.update(latest)
-            if known is None or latest[2] != known[2]:
-                changes = [(latest[2], 1), (known[2], -1)] if known else [(latest[2], 1)]
-                yield pd.DataFrame(changes, columns=["value", "sign"])
+        known = {edit[0]: edit for edit in zip(*state.getOption or (), strict=True)}
+        arrived = {}
+        for chunk in chunks:
+            for edit in zip(*(chunk[name].tolist() for name in _EDIT), strict=True):
+                arrived[edit[0]] = max(edit, arrived.get(edit[0], edit))
+        newer = {key: edit for key, edit in arrived.items() if key not in known or edit[:3] > known[key][:3]}
+        if newer:
+            state.update(tuple(map(list, zip(*(known | newer).values(), strict=True))))
+        if changed := [key for key, edit in newer.items() if key not in known or edit[3] != known[key][3]]:
+            come, gone = [newer[key][3] for key in changed], [known[key][3] for key in changed if key in known]
+            yield pd.DataFrame({"value": come + gone, "sign": [1] * len(come) + [-1] * len(gone)})
 
     signed = (
         edits.mapInPandas(thin, edits.schema)
-        .groupBy(*keys)
-        .applyInPandasWithState(
-            follow, "value string, sign long", edits.drop(*keys).schema, "append", GroupStateTimeout.NoTimeout
-        )
+        .groupBy("group")
+        .applyInPandasWithState(follow, "value string, sign long", _STATE, "append", GroupStateTimeout.NoTimeout)
     )
     return signed.withColumn("value", F.from_json("value", stream.select(*values).schema)).select("value.*", "sign")

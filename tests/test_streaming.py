@@ -75,6 +75,17 @@ def test_many_small_batches_neither_read_nor_rewrite_what_is_stored(spark, awkwa
     assert_same_rows(result, sql_rows(name, folder))
 
 
+def test_candidates_share_states_and_still_move_one_by_one(spark, awkward_folder, tmp_path, output):
+    edit, size = read_table(awkward_folder, "late_rows")[0] | {"exam_session": JUNE}, 20_000
+    for numbers in (range(size, 2 * size), [*range(0, size, 100), *range(2 * size, 3 * size, 150)]):
+        rows = [edit | {"arrival_no": n, "cod_unic_candidat": n % size, "status": str(n % 7)} for n in numbers]
+        add_file(tmp_path, "late_rows", rows)
+        query = feed.count_statuses(Dataset(spark, tmp_path).stream("late_rows")).start(output)
+        query.awaitTermination()
+        assert 0 < query.lastProgress["stateOperators"][0]["numRowsTotal"] < size / 2
+    assert_same_rows(feed.status_counts(Store(spark, output)), sql_rows("stream_status_distribution", str(tmp_path)))
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_folder_without_files_gives_no_rows(spark, tmp_path, output, name):
     for table in ("schools", "candidates"):
