compare_candidate_loads: shuffle each side once

Symptom: Comparing two loads wrote and read 210 MB of shuffle for 58 MB of input.
Evidence: Nearly every candidate crossed three shuffles that merged few rows: 89 MB to pick first rows, with each position stored twice, 75 MB to group by values and 46 MB to group by id.
Fix: Group both sides by id and join them there, and let keep_first carry only the compared values. Ids with over 100 stored rows still meet by value, so they never gather in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 494 -> 400 s, shuffle 2.14 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 638 -> 386 MB; at 6 GB of input CPU 1931 -> 1447 s, shuffle 14.00 -> 7.33 GB, spill 0.05 -> 0.08 GB, read 2.18 -> 2.40 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 944 -> 570 MB; with hot keys, at 1 GB of input CPU 456 -> 416 s, shuffle 2.07 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.34 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 638 -> 419 MB.

@@ -13,15 +13,20 @@ from marksheet.functions import ColumnOrName
 
 
 def keep_first(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Column
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    values: Sequence[str] | None = None,
+    **totals: Column,
 ) -> DataFrame:
     """The row of each key that is lowest in ``order``, nulls being lowest.
 
     The row is kept whole, its own nulls included. ``totals`` adds aggregates over all the key's
     rows. When ``keys`` and ``order`` are the only columns, the result is the distinct keys with
-    their first appearance.
+    their first appearance. With ``values``, only these columns of the row are kept, which saves
+    shuffling the columns of ``order`` twice.
     """
-    return _keep(F.min_by, frame, keys, order, totals)
+    return _keep(F.min_by, frame, keys, order, totals, values)
 
 
 def keep_last(
@@ -42,8 +47,10 @@ def _keep(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     totals: dict[str, Column],
+    values: Sequence[str] | None = None,
 ) -> DataFrame:
-    others = [name for name in frame.columns if name not in keys and name not in totals]
+    kept = frame.columns if values is None else values
+    others = [name for name in kept if name not in keys and name not in totals]
     return (
         frame.groupBy(*keys)
         .agg(

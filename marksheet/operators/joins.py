@@ -15,6 +15,9 @@ from marksheet.operators.materialize import Measured, measure
 _MOST_SPLIT_KEYS = 10_000
 _MOST_PIECES_PER_KEY = 4_096
 
+# Up to this many rows of one key are cheap to hold together. The number decides cost, never a result.
+FEW_ROWS = 100
+
 
 def lookup(
     rows: DataFrame,
@@ -78,6 +81,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > limit)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
+    """The keys with more than ``FEW_ROWS`` rows, such as a placeholder among ids."""
+    return measure(rows.groupBy(*keys).count().where(F.col("count") > FEW_ROWS).drop("count"))
+
+
 def _split_hot_keys(
     rows: DataFrame, table: DataFrame, table_keys: Mapping[str, str], base: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,22 +4,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.operators.dedup import keep_first
-from marksheet.operators.joins import lookup
+from marksheet.operators.joins import crowded_keys, lookup
 from marksheet.operators.reshape import union_all
 from marksheet.plans.build.tables import CANDIDATE_TRAITS
 from marksheet.schema.sheet import POSITION
 
-_COMPARED = ("candidate_id", *CANDIDATE_TRAITS, "siiir_code")
+_KEY = ["candidate_id"]
+_VALUES = (*CANDIDATE_TRAITS, "siiir_code")
+_COMPARED = (*_KEY, *_VALUES)
 
 
 def compare_candidates(entries: DataFrame, candidates: DataFrame, schools: DataFrame) -> DataFrame:
     """Per candidate, whether the sheets have 'added', 'removed', 'changed' or the 'same' values.
 
-    The sides are stacked and aggregated, not joined, so an id with many stored rows is no burden.
+    Ordinary ids take one shuffle per side; an id with many stored rows is spread over many tasks.
     """
     school_codes = schools.groupBy("school_id").agg(F.min("siiir_code").alias("siiir_code"))
-    old = lookup(candidates.dropna(subset="candidate_id"), school_codes, ["school_id"])
-    new = keep_first(entries.select(*_COMPARED, *POSITION), ["candidate_id"], POSITION)
+    stored = candidates.dropna(subset="candidate_id")
+    old = lookup(stored, school_codes, ["school_id"])
+    new = entries.select(*_COMPARED, *POSITION)
+    crowded = crowded_keys(stored, _KEY)
+    if crowded.rows == 0:
+        parts = [_paired_by_join(old, _first_rows(new))]
+    else:
+        parts = [
+            pair(lookup(old, crowded, _KEY, how=how), _first_rows(lookup(new, crowded, _KEY, how=how)))
+            for pair, how in ((_paired_by_join, "anti"), (_paired_by_stacking, "semi"))
+        ]
+    outcome = (
+        F.when(~F.col("in_old"), "added")
+        .when(~F.col("in_new"), "removed")
+        .when(F.col("alike"), "same")
+        .otherwise("changed")
+    )
+    return union_all(parts).select(*_KEY, outcome.alias("outcome"), "old_school", "new_school")
+
+
+def _first_rows(entries: DataFrame) -> DataFrame:
+    return keep_first(entries, _KEY, POSITION, _VALUES)
+
+
+def _paired_by_join(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sides are grouped by id, so the join needs no shuffle of its own. An id must have few old rows."""
+    values = F.struct(*_VALUES)
+    return (
+        old.groupBy(*_KEY)
+        .agg(F.collect_set(values).alias("old"))
+        .join(new.select(*_KEY, values.alias("new")), _KEY, "full")
+        .select(
+            *_KEY,
+            F.isnotnull("old").alias("in_old"),
+            F.isnotnull("new").alias("in_new"),
+            F.array_contains("old", F.col("new")).alias("alike"),
+            F.array_min("old.siiir_code").alias("old_school"),
+            F.col("new.siiir_code").alias("new_school"),
+        )
+    )
+
+
+def _paired_by_stacking(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sides meet by all their values, which spreads an id's rows but takes two more shuffles."""
     sides = union_all(
         side.select(*_COMPARED, F.lit(is_new).alias("is_new"))
         for side, is_new in ((old, False), (new, True))
@@ -27,14 +71,10 @@ def compare_candidates(entries: DataFrame, candidates: DataFrame, schools: DataF
     variants = sides.groupBy(*_COMPARED).agg(
         F.bool_or(~F.col("is_new")).alias("old"), F.bool_or("is_new").alias("new")
     )
-    outcome = (
-        F.when(F.bool_or(F.col("old") & F.col("new")), "same")
-        .when(~F.bool_or("old"), "added")
-        .when(~F.bool_or("new"), "removed")
-        .otherwise("changed")
-    )
-    return variants.groupBy("candidate_id").agg(
-        outcome.alias("outcome"),
+    return variants.groupBy(*_KEY).agg(
+        F.bool_or("old").alias("in_old"),
+        F.bool_or("new").alias("in_new"),
+        F.bool_or(F.col("old") & F.col("new")).alias("alike"),
         F.min(F.when(F.col("old"), F.col("siiir_code"))).alias("old_school"),
         F.min(F.when(F.col("new"), F.col("siiir_code"))).alias("new_school"),
     )

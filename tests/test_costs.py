@@ -56,6 +56,11 @@ def test_the_oracle_export_shuffles_each_row_once_and_each_code_once_more(cost,
     assert work.shuffled < work.written + 1.25 * rows["entries"]
 
 
+def test_comparing_loads_shuffles_each_row_once_and_each_stored_id_once_more(cost, rows):
+    once = rows["entries"] + rows["candidates"] + rows["schools"]
+    assert 0 < cost("compare_candidate_loads").shuffled <= once + rows["candidates"]
+
+
 def test_no_join_runs_twice_when_nothing_is_broadcast(cost, rows, without_broadcasts):
     assert 0 < cost(
         "denormalize_results", without_broadcasts

@@ -41,6 +41,11 @@ def test_the_kept_row_is_whole(spark):
     assert tuples_of(keep_first(rows, ["key"], nulls_last(["value"]))) == [(None, 3, "c"), (1, 2, "b")]
 
 
+def test_the_kept_row_can_leave_out_its_order(spark):
+    rows = frame(spark, "key int, at int, value string", (1, 2, "b"), (1, 1, None), (None, 3, "c"), (None, None, "d"))
+    assert tuples_of(keep_first(rows, ["key"], ["at"], ["value"], n=F.count("*"))) == [(None, "d", 2), (1, None, 2)]
+
+
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_numbers_are_gap_free_under_any_partitioning(session, partitions):
     chance = random.Random(partitions)
