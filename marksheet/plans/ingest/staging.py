top_candidates_per_school: shuffle only what can win a place

Symptom: Listing each school's best candidates wrote and read 85 MB of shuffle for 41 MB of input, and broadcast every school's top averages.
Evidence: Picking first entries took 62 MB, as each row carried its status, its position twice and values that cannot compete. Counting and ranking the averages took 22 MB more in two shuffles.
Fix: Carry only the school and average of competing rows, and rank in one shuffle to which a task sends at most twice as many rows per school as there are places. Only ties that reach the last of these rows are looked up, so a large tie stays whole and spread over tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 374 -> 291 s, shuffle 1.26 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 1262 -> 951 s, shuffle 7.66 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 340 -> 266 s, shuffle 1.17 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 235 -> 201 MB.

@@ -73,10 +73,13 @@ def feed_entries(feed: DataFrame) -> DataFrame:
     return as_entries(clean_rows(conform(feed, SHEET_SCHEMA)))
 
 
-def first_entries(entries: DataFrame, values: tuple[str, ...] = RESULT_VALUES) -> DataFrame:
+def first_entries(
+    entries: DataFrame, values: tuple[str, ...] = RESULT_VALUES, *, with_row_no: bool = True
+) -> DataFrame:
     """Each candidate's first row in each session, and the number of ``dropped_rows`` after it."""
     rows = entries.select(*RESULT_KEY, *POSITION, *values)
-    return keep_first(rows, RESULT_KEY, POSITION, dropped_rows=F.count("*") - 1).drop("source_no")
+    kept = (*POSITION, *values) if with_row_no else values
+    return keep_first(rows, RESULT_KEY, POSITION, kept, dropped_rows=F.count("*") - 1).drop("source_no")
 
 
 def typed_sheet(text_sheet: DataFrame) -> DataFrame:

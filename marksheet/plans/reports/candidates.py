@@ -20,24 +20,27 @@ _SUMMARY_BITS = 14
 def best_per_school(entries: DataFrame, places: int = 3) -> DataFrame:
     """The passing candidates in each school's top places of one session, ties included.
 
-    Places are worked out on counts per average, so a large tie never gathers in one task.
+    A task hands on only a school's first few rows, so a large tie never gathers in one task. The
+    members of a tie that reaches the last of these rows are looked up by their average instead.
     """
+    level = ("siiir_code", "final_average")
+    competes = F.isnotnull("siiir_code") & has_passed() & is_mark("final_average")
+    # A row that does not compete may still be a candidate's first, so it loses only its values.
+    contenders = entries.withColumns({name: F.when(competes, F.col(name)) for name in level})
     passed = checkpoint(
-        first_entries(entries, ("siiir_code", "final_average", "final_status"))
-        .where(F.isnotnull("siiir_code") & has_passed() & is_mark("final_average"))
-        .select("candidate_id", "siiir_code", "final_average")
+        first_entries(contenders, level, with_row_no=False).dropna(subset=level).select("candidate_id", *level)
     )
-    level = ["siiir_code", "final_average"]
     best_first = Window.partitionBy("siiir_code").orderBy(F.desc("final_average"))
-    top_levels = (
-        passed.groupBy(*level)
-        .count()
-        .withColumn("level_no", F.row_number().over(best_first))
-        .where(F.col("level_no") <= places)
-        .select(*level, (F.sum("count").over(best_first) - F.col("count") + 1).alias("place"))
-        .where(F.col("place") <= places)
+    # This leaves room for short ties. It decides cost, never a result.
+    last = 2 * places
+    leaders = checkpoint(
+        passed.withColumns({"leader_no": F.row_number().over(best_first), "place": F.rank().over(best_first)})
+        .where((F.col("leader_no") <= last) & (F.col("place") <= places))
+        .withColumn("in_long_tie", F.max("leader_no").over(best_first) == last)
     )
-    return lookup(passed, top_levels, level, how="inner")
+    long_ties = leaders.where(F.col("leader_no") == last).select(*level, "place")
+    best = union_all([leaders.where(~F.col("in_long_tie")), lookup(passed, long_ties, level, how="inner")])
+    return best.select(*passed.columns, F.col("place").cast("bigint"))
 
 
 def national_ranking(entries: DataFrame) -> DataFrame:

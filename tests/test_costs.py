@@ -61,6 +61,13 @@ def test_comparing_loads_shuffles_each_row_once_and_each_stored_id_once_more(cos
     assert 0 < cost("compare_candidate_loads").shuffled <= once + rows["candidates"]
 
 
+def test_the_best_candidates_are_found_without_shuffling_all_that_passed_again(cost, spark, sample_folder):
+    entries = Dataset(spark, sample_folder).read("june_sheet").count()
+    work = cost("top_candidates_per_school")
+    assert 0 < work.shuffled < 1.3 * entries
+    assert work.shuffled_bytes < 35 * entries
+
+
 def test_no_join_runs_twice_when_nothing_is_broadcast(cost, rows, without_broadcasts):
     assert 0 < cost(
         "denormalize_results", without_broadcasts

@@ -4,6 +4,7 @@ import pytest
 
 from marksheet.catalog import QUERIES
 from marksheet.operators.joins import FEW_ROWS
+from marksheet.schema.sheet import PASSED
 from tests.builders import records, write_dataset
 from tests.compare import assert_same_rows, rows_of, sql_rows, tuples_of
 from tests.events import Work, recorded
@@ -67,3 +68,33 @@ def test_a_crowded_id_does_not_make_the_others_shuffle_again(cost):
         june_sheet=records("row_no cod_unic_candidat", *((n, n) for n in range(3000))),
     )
     assert 3000 < work.shuffled < 3000 + 3 * FEW_ROWS
+
+
+def june_sheet(*entries: tuple) -> list[dict]:
+    rows = ((number, *entry) for number, entry in enumerate(entries))
+    return records("row_no cod_unic_candidat unitate_siiir medie status", *rows)
+
+
+def test_only_a_first_entry_competes_even_if_it_is_unfit(session, tmp_path):
+    unfit = [(None, 9.0, PASSED), (" ", 9.0, PASSED), ("a", 9.0, None), ("a", 9.0, "Absent")]
+    unfit += [("a", average, PASSED) for average in (None, float("nan"), -1.0, 10.5)]
+    firsts = [*unfit, ("a", 6.0, PASSED), (" a ", 7.0, f"{PASSED} ")]
+    sheet = june_sheet(
+        *((code, *entry) for code, entry in enumerate(firsts)),
+        *((code, "a", 10.0, PASSED) for code in range(len(firsts))),
+    )
+    best = QUERIES["top_candidates_per_school"](session, write_dataset(tmp_path, files=3, june_sheet=sheet * 2))
+    assert tuples_of(best) == [(8, "a", 6.0, 2), (9, "a", 7.0, 1)]
+    assert dict(best.dtypes)["place"] == "bigint"
+
+
+def test_a_tie_of_any_length_is_listed_whole_and_once(session, tmp_path):
+    marks = [
+        (f"{ahead} ahead of {tied}", average)
+        for ahead in range(4)
+        for tied in (*range(1, 20), 200)
+        for average in [9.5, 9.0, 8.5][:ahead] + [8.0] * tied + [7.0] * 15
+    ]
+    sheet = june_sheet(*((code, *mark, PASSED) for code, mark in enumerate(marks)))
+    folder, name = write_dataset(tmp_path, files=3, june_sheet=sheet), "top_candidates_per_school"
+    assert_same_rows(QUERIES[name](session, folder), sql_rows(name, folder))
