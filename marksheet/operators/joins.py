specialization_pass_rates: shuffle each side of the candidate join once

Symptom: Reporting pass rates wrote and read 52 MB of shuffle for 19 MB of input.
Evidence: Results (16 MB) and candidates (6 MB) were each shuffled for a sum that merged about 1% of their rows or less, then again for the join, with unused score columns. Looking for hot ids took 7 MB more.
Fix: When results are too large to broadcast, sum only ids with over 100 results first, and look for hot candidate ids only if partitions are uneven. Scores travel only where they are reported. The three other pass-rate reports share this join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 225 -> 144 s, shuffle 0.53 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 185 MB; at 6 GB of input CPU 678 -> 392 s, shuffle 3.27 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.09 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 470 -> 504 MB; with hot keys, at 1 GB of input CPU 249 -> 175 s, shuffle 0.53 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 168 -> 185 MB.

@@ -86,6 +86,17 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> Measured:
     return measure(rows.groupBy(*keys).count().where(F.col("count") > FEW_ROWS).drop("count"))
 
 
+def is_skewed(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a shuffle by ``keys`` would leave some task a hot key's worth of rows above the mean.
+
+    Unlike ``hot_keys``, this shuffles a count per partition and not per key.
+    """
+    partitions = settings.shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
+    (excess,) = loads.agg(F.zeroifnull(F.max("count") - F.sum("count") / partitions)).first()
+    return excess > settings.hot_key_rows(rows.sparkSession)
+
+
 def _split_hot_keys(
     rows: DataFrame, table: DataFrame, table_keys: Mapping[str, str], base: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

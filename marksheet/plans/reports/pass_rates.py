@@ -1,22 +1,26 @@
 """Pass rates by school, specialization and background.
 
-Rows match on equal ids, so repeated ids multiply. To keep that cheap, results are reduced to
-additive tallies before every join, and copies of a parent row to one row with a count.
+Rows match on equal ids, so repeated ids multiply. To keep that cheap, results travel as additive
+tallies, which are summed before a join wherever many of them share an id.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marksheet.functions import sum_if
 from marksheet.functions.marks import has_passed, valid_mark, valid_score
-from marksheet.operators.joins import lookup
-from marksheet.operators.materialize import checkpoint
+from marksheet.operators.joins import crowded_keys, is_skewed, lookup
+from marksheet.operators.materialize import checkpoint, measure
 from marksheet.operators.ordering import value_ranks
 from marksheet.operators.reshape import union_all
 from marksheet.schema.relational import Tables
 from marksheet.schema.tables import CANDIDATES, EXAM_RESULTS, SCHOOLS, SPECIALIZATIONS
 
-_TALLIES = ("results", "passed", "averages", "average_sum", "scores", "score_sum")
+_TALLIES = ("results", "passed", "averages", "average_sum")
+_WITH_SCORES = (*_TALLIES, "scores", "score_sum")
 _HIERARCHY = ("exam_session", "track", "profile", "specialization_name")
 _TRAITS = ("sex", "education_form", "promotion_year", "modern_language")
 
@@ -48,12 +52,12 @@ def by_background(tables: Tables) -> DataFrame:
     """Outcomes per session and school area, for all candidates and by each of their traits."""
     place = ["exam_session", "residency_area"]
     return (
-        _by_candidate_columns(tables, tables[EXAM_RESULTS.name], "school_id", *_TRAITS)
-        .transform(_matched, tables[SCHOOLS.name], "school_id", "residency_area")
+        _by_candidate_columns(tables, tables[EXAM_RESULTS.name], "school_id", *_TRAITS, names=_WITH_SCORES)
+        .transform(_matched, tables[SCHOOLS.name], "school_id", "residency_area", names=_WITH_SCORES)
         .withColumn("all", F.lit(None).cast("string"))
-        .unpivot([*place, *_TALLIES], [*_TRAITS, "all"], "trait", "trait_value")
+        .unpivot([*place, *_WITH_SCORES], [*_TRAITS, "all"], "trait", "trait_value")
         .groupBy(*place, "trait", "trait_value")
-        .agg(*_summed())
+        .agg(*_summed(_WITH_SCORES))
         .select(
             *place,
             "trait",
@@ -102,20 +106,26 @@ def year_on_year(tables: Tables, old_session: str, entries: DataFrame) -> DataFr
     )
 
 
-def _tally(results: DataFrame, *groups: str) -> DataFrame:
+def _single_tallies(results: DataFrame, *columns: str, names: Sequence[str]) -> DataFrame:
+    """Each result as a tally of its own."""
     average, score = valid_mark("final_average"), valid_score("digital_score")
-    return results.groupBy(*groups).agg(
-        F.count("*").alias("results"),
-        F.count_if(has_passed()).alias("passed"),
-        F.count(average).alias("averages"),
-        F.sum(average).alias("average_sum"),
-        F.count(score).alias("scores"),
-        F.sum(score).alias("score_sum"),
-    )
+    amounts = {
+        "results": F.lit(1),
+        "passed": has_passed().cast("int"),
+        "averages": F.isnotnull(average).cast("int"),
+        "average_sum": average,
+        "scores": F.isnotnull(score).cast("int"),
+        "score_sum": score,
+    }
+    return results.select(*columns, *(amounts[name].alias(name) for name in names))
+
+
+def _tally(results: DataFrame, *groups: str, names: Sequence[str] = _TALLIES) -> DataFrame:
+    return _single_tallies(results, *groups, names=names).groupBy(*groups).agg(*_summed(names))
 
 
-def _summed() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _TALLIES]
+def _summed(names: Sequence[str] = _TALLIES) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _outcomes() -> list[Column]:
@@ -127,24 +137,39 @@ def _outcomes() -> list[Column]:
     ]
 
 
-def _matched(tallies: DataFrame, parent: DataFrame, key: str, *columns: str) -> DataFrame:
+def _matched(
+    tallies: DataFrame, parent: DataFrame, key: str, *columns: str, names: Sequence[str] = _TALLIES
+) -> DataFrame:
     """Tallies with some columns of their parent rows, counted once for each such row.
 
     An id has few tallies but may have any number of parent rows, so those are the side that is split.
     """
     variants = parent.groupBy(key, *columns).agg(F.count("*").alias("copies"))
-    scaled = {name: F.expr(f"{name} * copies") for name in _TALLIES}
+    scaled = {name: F.expr(f"{name} * copies") for name in names}
     return lookup(variants, tallies, [key], how="inner", base=parent).withColumns(scaled).drop("copies")
 
 
-def _by_candidate_columns(tables: Tables, results: DataFrame, *columns: str) -> DataFrame:
-    """Tallies per session and the given columns of the results' candidates."""
-    return (
-        _tally(results, "candidate_id", "exam_session")
-        .transform(_matched, tables[CANDIDATES.name], "candidate_id", *columns)
-        .groupBy("exam_session", *columns)
-        .agg(*_summed())
-    )
+def _by_candidate_columns(
+    tables: Tables, results: DataFrame, *columns: str, names: Sequence[str] = _TALLIES
+) -> DataFrame:
+    """The tallies in ``names`` per session and the given columns of the results' candidates.
+
+    Each side is shuffled once: to be summed if the results fit a broadcast, otherwise to be joined.
+    """
+    key, groups = "candidate_id", ("candidate_id", "exam_session")
+    results, candidates = results.dropna(subset=key), tables[CANDIDATES.name].select(key, *columns)
+    tallies = measure(_single_tallies(results, *groups, names=names))
+    if tallies.fits_broadcast:
+        matched = _matched(_tally(results, *groups, names=names), candidates, key, *columns, names=names)
+    else:
+        # Only crowded ids are summed first, so that every candidate row meets few tallies.
+        crowded = crowded_keys(results, [key])
+        if crowded.rows:
+            ordinary = lookup(tallies.frame, crowded, [key], how="anti")
+            summed = _tally(lookup(results, crowded, [key], how="semi"), *groups, names=names)
+            tallies = replace(tallies, frame=union_all([ordinary, summed]))
+        matched = lookup(candidates, tallies, [key], how="inner", may_be_skewed=is_skewed(candidates, [key]))
+    return matched.groupBy("exam_session", *columns).agg(*_summed(names))
 
 
 def _by_school_code(tables: Tables, results: DataFrame) -> DataFrame:

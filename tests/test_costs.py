@@ -68,6 +68,11 @@ def test_the_best_candidates_are_found_without_shuffling_all_that_passed_again(c
     assert work.shuffled_bytes < 35 * entries
 
 
+def test_pass_rates_shuffle_each_row_once_and_each_id_of_a_result_once_more(cost, rows, without_broadcasts):
+    once = rows["exam_results"] + rows["candidates"]
+    assert 0 < cost("specialization_pass_rates", without_broadcasts).shuffled < once + 1.4 * rows["exam_results"]
+
+
 def test_no_join_runs_twice_when_nothing_is_broadcast(cost, rows, without_broadcasts):
     assert 0 < cost(
         "denormalize_results", without_broadcasts

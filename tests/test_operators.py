@@ -14,7 +14,7 @@ from marksheet.operators.components import connected_components
 from marksheet.operators.counts import row_differences
 from marksheet.operators.dedup import keep_first, keep_last, nulls_last
 from marksheet.operators.edit_distance import nearest_names
-from marksheet.operators.joins import lookup
+from marksheet.operators.joins import is_skewed, lookup
 from marksheet.operators.kmeans import cluster
 from marksheet.operators.materialize import fresh_folder, measure, shared_folder
 from marksheet.operators.ordering import number_rows, running_total, value_ranks
@@ -107,6 +107,13 @@ def test_a_hot_key_is_joined_by_several_tasks(stretched_spark):
     assert largest_partition(joined) < 800
 
 
+def test_skew_is_told_from_mere_size(stretched_spark):
+    rows = stretched_spark.range(24)
+    assert not is_skewed(rows, ["id"])
+    assert not is_skewed(rows.limit(0), ["id"])
+    assert is_skewed(rows.select(F.least("id", F.lit(1)).alias("id")), ["id"])
+
+
 def test_measuring_counts_text_and_decides_on_broadcast(spark, stretched_spark):
     measured = measure(frame(spark, "text string", ("ă" * 500,), (None,)))
     assert measured.rows == 2 and 1000 < measured.size_bytes < 1100 and measured.fits_broadcast

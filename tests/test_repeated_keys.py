@@ -19,10 +19,10 @@ def session(request):
 def cost(spark, tmp_path):
     """The work of a query on the given tables, once its rows have been compared with its SQL."""
 
-    def run(name: str, **tables: list[dict]) -> Work:
+    def run(name: str, session=spark, **tables: list[dict]) -> Work:
         folder = write_dataset(tmp_path / "data", files=2, **tables)
-        with recorded(spark, tmp_path) as work:
-            rows = rows_of(QUERIES[name](spark, folder))
+        with recorded(session, tmp_path) as work:
+            rows = rows_of(QUERIES[name](session, folder))
         assert_same_rows(rows, sql_rows(name, folder))
         return work
 
@@ -98,3 +98,34 @@ def test_a_tie_of_any_length_is_listed_whole_and_once(session, tmp_path):
     sheet = june_sheet(*((code, *mark, PASSED) for code, mark in enumerate(marks)))
     folder, name = write_dataset(tmp_path, files=3, june_sheet=sheet), "top_candidates_per_school"
     assert_same_rows(QUERIES[name](session, folder), sql_rows(name, folder))
+
+
+@pytest.mark.parametrize("repeats", [FEW_ROWS, FEW_ROWS + 1])
+def test_repeated_ids_multiply_in_pass_rates_and_null_ids_drop_out(session, tmp_path, repeats):
+    outcomes = [("june", 8.0, PASSED), ("june", float("nan"), None), (None, -1.0, PASSED), ("autumn", None, "Absent")]
+    results = [(code, *outcome) for code in (None, 1, 2, 3, 4, 5) for outcome in outcomes]
+    results += [(7, *outcomes[n % len(outcomes)]) for n in range(repeats)]
+    folder = write_dataset(
+        tmp_path,
+        files=2,
+        exam_results=records("candidate_id exam_session final_average final_status", *results),
+        candidates=records(
+            "candidate_id specialization_id",
+            *[(None, 1), (1, 1), (2, 1), (2, 1), (2, 2), (3, None), (4, 99), (6, 1), (7, 2), (7, 2), (7, 1)],
+        ),
+        specializations=records("specialization_id track", (1, "a"), (2, None), (2, None), (2, "b"), (None, "c")),
+    )
+    name = "specialization_pass_rates"
+    assert_same_rows(QUERIES[name](session, folder), sql_rows(name, folder))
+
+
+def test_an_id_crowded_on_both_sides_is_not_joined_pair_by_pair(cost, session):
+    work = cost(
+        "specialization_pass_rates",
+        session,
+        exam_results=records("candidate_id final_average", *((1, 5 + n / 1000) for n in range(1000))),
+        candidates=records("candidate_id specialization_id", *[(1, 1)] * 1000),
+        specializations=records("specialization_id", (1,)),
+    )
+    # There are a million pairs. Each of three lookups may pass both its sides through a join that splits hot keys.
+    assert 0 < work.joined < 7000
